@@ -10,10 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+Result = DataFrame | pa.Table
+
 # Makes a small input take the paths of a large one: shuffle joins, and many partitions in every stage.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
 }
 
 
@@ -41,9 +44,12 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def rows_of(result: Result) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in _as_table(result).columns]))
+
+
+def records(result: Result) -> list[dict]:
+    return _as_table(result).to_pylist()
 
 
 def in_any_order(rows: list[tuple]) -> list[tuple]:
@@ -57,14 +63,14 @@ def in_any_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple], ordered: bool = False) -> None:
+def assert_same_rows(actual: Result, expected: Result | list[tuple], ordered: bool = False) -> None:
     """Equal rows, up to the last digits of doubles. Against a table, names and types must agree too."""
-    table = actual.toArrow()
+    actual = _as_table(actual)
     if not isinstance(expected, list):
-        expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-        assert _columns(table) == _columns(expected), f"{_columns(table)} != {_columns(expected)}"
+        expected = _as_table(expected)
+        assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
         expected = rows_of(expected)
-    rows = rows_of(table)
+    rows = rows_of(actual)
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
     for row, wanted in zip(rows, expected) if ordered else zip(in_any_order(rows), in_any_order(expected)):
         assert row == wanted or len(row) == len(wanted) and all(map(_close, row, wanted)), f"{row} != {wanted}"
@@ -76,6 +82,15 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names them anew on every write."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -56,10 +56,11 @@ def strip_text(text: str) -> str:
 def title_case(text: str) -> str:
     """Capitalize every run of letters, as in ``Next-Day`` and ``2Nd Day``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one for the call.
+    ``initcap`` alone starts a word only after a space. The lambda has a second use: it makes Spark
+    compile a projection that cleans labels as many small methods, not one too large for the JIT.
     """
-    spaced = rf"regexp_replace({text}, r'\p{{L}}+', ' $0')"
-    return rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    runs = rf"regexp_extract_all({text}, r'\p{{L}}+|\P{{L}}+', 0)"
+    return f"array_join(transform({runs}, run -> initcap(run)), '')"
 
 
 def standard_label(text: str) -> str:

@@ -11,15 +11,16 @@ from tillstar.functions.dates import utc_date
 from tillstar.ingest.validation import DEFAULT_RULES, PASSED, Rules, judge_files, warn_of_missing_values
 from tillstar.operators.lookup import lookup
 from tillstar.sources.exports import Exports, read_exports
+from tillstar.sources.files import exists
 from tillstar.sources.scratch import scratch_scope, stage
-from tillstar.sources.tables import RAW_LINES, replace_table, table_path
+from tillstar.sources.tables import RAW_LINES, as_raw_lines, read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
 INGEST_REPORT = "ingest_report"
 DEFAULT_SOURCE = "branch-export"
-FILES_LOGGED = 50
 
+_FILES_LOGGED = 50
 _PREVIEW_ROWS = 3
 
 
@@ -34,22 +35,30 @@ class Landing:
 
 
 def ingest_exports(
-    spark: SparkSession, inbox: str, data_dir: str, source_label: str = DEFAULT_SOURCE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    source_label: str = DEFAULT_SOURCE,
+    rules: Rules = DEFAULT_RULES,
+    allow_empty: bool = False,
 ) -> Landing:
     """Replace the raw zone of ``data_dir`` with the exports in ``inbox`` that pass validation.
 
-    A rejected file lands nothing and does not stop the others. Every file's shape, first rows,
-    verdict and warnings go to the table ``ingest_report``.
+    A rejected file lands nothing and does not stop the others. If none passes, the ingest fails and
+    the raw zone stays as it was, unless ``allow_empty``. Every file's shape, first rows, verdict and
+    warnings go to the table ``ingest_report``.
     """
     with scratch_scope(spark):
         exports = read_exports(spark, inbox)
         report = replace_table(inspect_exports(exports, rules), data_dir, INGEST_REPORT)
         _log_report(report)
+        n_expected = report.where(f"status = '{PASSED}'").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+        if not n_expected and not allow_empty:
+            raise ValueError(f"no export in {inbox} passed validation; see {table_path(data_dir, INGEST_REPORT)}")
         raw_zone = replace_table(accepted_rows(exports, report, source_label), data_dir, RAW_LINES)
 
-    expected = report.where(f"status = '{PASSED}'").selectExpr("coalesce(sum(n_rows), 0)")
-    stored_kb = landed_files(spark, data_dir).selectExpr("sum(size_kb)")
-    n_rows, n_expected, size_kb = raw_zone.groupBy().count().select("count", expected.scalar(), stored_kb.scalar()).first()
+    stored_kb = landed_files(spark, data_dir).selectExpr("sum(size_kb)").scalar()
+    n_rows, size_kb = raw_zone.groupBy().count().select("count", stored_kb).first()
     if n_rows != n_expected or not size_kb:
         raise RuntimeError(f"the raw zone in {data_dir} holds {n_rows} rows instead of {n_expected}")
     log.info("landed %d rows, %.1f KB, in %s", n_rows, size_kb, data_dir)
@@ -74,6 +83,21 @@ def accepted_rows(exports: Exports, report: DataFrame, source_label: str) -> Dat
     return lookup(exports.rows(), passed, ["file_id"], "semi").withColumns(tags)
 
 
+def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone without the files that, by its ingest report, lack one of the twenty columns.
+
+    Such a file can pass validation and be landed. A load has to set it aside: without product ids,
+    say, the lines of an order would be taken for repeats of each other.
+    """
+    landed = read_table(spark, data_dir, RAW_LINES)
+    if "file_id" in landed.columns and exists(spark, table_path(data_dir, INGEST_REPORT)):
+        incomplete = read_table(spark, data_dir, INGEST_REPORT).where(f"status = '{PASSED}' AND absent_columns != ''")
+        for file in incomplete.orderBy("file_id").take(_FILES_LOGGED):
+            log.warning("%s set aside, it lacks: %s", file.path, file.absent_columns)
+        landed = lookup(landed, incomplete.select("file_id"), ["file_id"], "anti")
+    return as_raw_lines(landed)
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, size_kb) of every data file in the raw zone, from the listing alone."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -107,7 +131,7 @@ def land_by_month(raw: DataFrame, data_dir: str) -> DataFrame:
 def _log_report(report: DataFrame) -> None:
     """Log the files that most need attention; the report table has all of them."""
     urgency = [F.expr(f"status = '{PASSED}'"), F.expr("high_null_headers = ''"), "file_id"]
-    for file in report.orderBy(*urgency).take(FILES_LOGGED):
+    for file in report.orderBy(*urgency).take(_FILES_LOGGED):
         log.info("%s: %d rows, %d columns\n%s", file.path, file.n_rows, file.n_cols, file.first_rows or "")
         if file.status != PASSED:
             log.warning("%s rejected: %s %s", file.path, file.status, file.missing_headers)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.ingest.landing import ingest_exports, land_by_month
+from tillstar.ingest.landing import ingest_exports, inspect_exports, land_by_month
 from tillstar.ingest.validation import header_fields, judge_files, warn_of_missing_values
-from tillstar.sources.exports import archived_files, archived_lines, read_exports, unpack_archive
-from tillstar.sources.scratch import copy_folder, scratch_path, stage
+from tillstar.sources.exports import archived_files, archived_lines, read_exports, unpacked_inbox
+from tillstar.sources.scratch import copy_folder, stage
 from tillstar.sources.tables import EXPORT_LINES, read_raw_zone, read_table
 
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every export as twenty text columns, each file read by its own header."""
-    inbox = scratch_path(spark, "inbox")
-    unpack_archive(read_table(spark, data_dir, EXPORT_LINES), inbox)
-    return read_exports(spark, inbox).rows()
+    return read_exports(spark, unpacked_inbox(spark, data_dir)).rows()
+
+
+def preview_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingest: each export's shape, verdict, absent columns and first three lines."""
+    report = inspect_exports(read_exports(spark, unpacked_inbox(spark, data_dir)))
+    return report.select("file_id", "n_rows", "n_cols", "status", "absent_columns", "first_rows")
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +35,8 @@ def normalize_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the exports, land the accepted ones with audit tags, and return the verified raw zone."""
-    inbox = scratch_path(spark, "inbox")
-    unpack_archive(read_table(spark, data_dir, EXPORT_LINES), inbox)
-    return ingest_exports(spark, inbox, copy_folder(spark, data_dir, out_dir)).raw_zone
+    inbox = unpacked_inbox(spark, data_dir)
+    return ingest_exports(spark, inbox, copy_folder(spark, data_dir, out_dir), allow_empty=True).raw_zone
 
 
 def landing_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

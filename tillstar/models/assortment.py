@@ -44,7 +44,7 @@ def suggest_sub_categories(products: DataFrame) -> DataFrame:
 
     This is a decision list (Yarowsky, 1994). It consists of counts, so taking a product's own count
     back out gives exactly the model that never saw it. That can only promote a word's second label,
-    which is why two are kept. Every name also has the empty word, which points to the commonest label.
+    which is why two are kept. A name of unknown words falls back on the empty word, which all names have.
     """
     words = rf"regexp_extract_all({fold_case_and_accents('product_name')}, r'\p{{L}}{{2,}}', 0)"
     mentions = stage(
@@ -64,12 +64,13 @@ def suggest_sub_categories(products: DataFrame) -> DataFrame:
         .selectExpr(
             "product_key",
             "label",
+            "word = '' AS is_fallback",
             "n_label - int(sub_category <=> label) AS n_label",
             "n_word - int(sub_category IS NOT NULL) AS n_word",
         )
         .where("n_label > 0")
         .groupBy("product_key")
-        .agg(F.expr("min(struct(-n_label / (n_word + 2) AS doubt, label)).label AS suggested"))
+        .agg(F.expr("min(struct(is_fallback, -n_label / (n_word + 2) AS doubt, label)).label AS suggested"))
     )
     return products.join(suggestions, "product_key", "left").selectExpr(
         "product_key", "sub_category", "suggested", "suggested = sub_category AS agrees"

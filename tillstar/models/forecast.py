@@ -52,11 +52,12 @@ def _calendar_months(star: Star) -> DataFrame:
     months = stage(monthly_revenue(star, "category").where("category IS NOT NULL"))
     span = months.selectExpr("struct(min(month_start) AS first, year(max(month_start)) AS latest)").scalar()
     months = months.withColumn("span", span)
+    every_month = "sequence(span.first, make_date(span.latest, 12, 1), INTERVAL 1 MONTH)"
     zeros = (
         months.where("year(month_start) < span.latest")
         .select("category", "span")
         .distinct()
-        .selectExpr("*", "explode(sequence(span.first, make_date(span.latest, 12, 1), INTERVAL 1 MONTH)) AS month_start")
+        .selectExpr("*", f"explode({every_month}) AS month_start")
     )
     series = zeros.join(months.drop("span"), ["category", "month_start"], "left").selectExpr(
         "category",

@@ -60,7 +60,8 @@ def loss_probabilities(star: Star) -> DataFrame:
     those are counted once, with a weight, so the iterations never touch the fact.
     """
     lines = (
-        star.lines("order_date", optional=["sub_category"])
+        star.numbered()
+        .lines("order_date", optional=["sub_category"])
         .where("order_date IS NOT NULL AND profit IS NOT NULL")
         .selectExpr(
             "fact_id",

@@ -18,7 +18,7 @@ from tillstar.sources.scratch import stage
 from tillstar.warehouse.star import Star
 
 # A customer who buys nothing but one sub-category scores its products up to this much higher.
-_TASTE_BOOST = 2.0
+_TASTE_BOOST = 2
 
 # A long list of candidates is generated in pages, so that no single task has to make it.
 _PAGE = 1000
@@ -45,7 +45,7 @@ def recommend(star: Star, k: int = 5) -> DataFrame:
     candidates = (
         lookup(wanted, stage(charts.select("chart", "place", "product_key", "buyers")), ["chart", "place"])
         .groupBy("customer_key", "product_key")
-        .agg(F.expr("max(buyers * taste) AS score"))
+        .agg(F.expr("max(buyers * (breadth + boost) / breadth) AS score"))
         .join(pairs, ["customer_key", "product_key"], "left")
         .where(f"first_bought IS NULL OR year(first_bought) = {held_out}")
     )
@@ -55,17 +55,18 @@ def recommend(star: Star, k: int = 5) -> DataFrame:
 
 
 def _places_to_consider(purchases: DataFrame, k: int) -> DataFrame:
-    """(customer_key, chart, taste, place) for the first ``n + k`` places of each chart a customer bought from."""
-    # The window holds one row per sub-category; the largest count is that of the whole range.
-    share = "n_bought / (max(n_bought) OVER (PARTITION BY customer_key) + 1)"
+    """The first ``n + k`` places of each chart that a customer bought ``n`` products from.
+
+    Taste is ``boost / breadth``. Both stay integers, so that equal scores are exactly equal.
+    """
     return (
         purchases.selectExpr("customer_key", _CHARTS)
         .groupBy("customer_key", "chart")
-        .agg(F.expr("count(*) AS n_bought"))
-        .selectExpr(
-            "customer_key", "chart", f"IF(chart = '', 1D, 1 + {_TASTE_BOOST} * {share}) AS taste", f"n_bought + {k} AS depth"
-        )
-        .selectExpr("*", f"explode(sequence(1L, depth, {_PAGE})) AS page")
+        .agg(F.expr("count(*) AS n"))
+        # The window holds one row per sub-category; the largest count is that of the whole range.
+        .selectExpr("*", "max(n) OVER (PARTITION BY customer_key) + 1 AS breadth")
+        .selectExpr("*", f"IF(chart = '', 0, {_TASTE_BOOST} * n) AS boost")
+        .selectExpr("*", f"explode(sequence(1L, n + {k}, {_PAGE})) AS page")
         .repartition(shuffle_partitions(purchases.sparkSession), "customer_key", "chart", "page")
-        .selectExpr("customer_key", "chart", "taste", f"explode(sequence(page, least(page + {_PAGE - 1}, depth))) AS place")
+        .selectExpr("* EXCEPT (n, page)", f"explode(sequence(page, least(page + {_PAGE - 1}, n + {k}))) AS place")
     )

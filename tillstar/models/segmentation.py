@@ -28,7 +28,8 @@ def behavioural_clusters(star: Star, k: int = 4, seed: int = 1) -> DataFrame:
 
     scaled = [f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D" for log, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=k, seed=seed, tol=0.01).fit(in_fixed_layout(points, n_customers, "customer_key"))
+    # The default block solver fails on fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(in_fixed_layout(points, n_customers, "customer_key"))
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
     return model.transform(points).selectExpr("customer_key", *_TRAITS, f"array({numbers})[prediction] AS cluster_no")

@@ -18,7 +18,7 @@ from tillstar.sources.scratch import stage
 # Baskets of more items than this are "large"; it is also the side of a tile.
 TILE = 256
 
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 4
 
 
 @dataclass(frozen=True)
@@ -84,11 +84,12 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     else:
         home = _largest_baskets(baskets, 1)
         elsewhere = reach(baskets.members.join(home, ["basket", "item"], "anti"))
+        housed = lookup(elsewhere, home.select("item", "basket"), ["item"], "left", keys_from=baskets.members)
+        # Basket numbers are never negative: items without a large basket spread out and match nothing.
+        housed = housed.withColumn("basket", F.expr("coalesce(basket, -1 - shiftrightunsigned(xxhash64(item), 1))"))
+        at_home = words.where(f"size > {baskets.tile}")
         counts = (
-            lookup(elsewhere, home.select("item", "basket"), ["item"], "left", keys_from=baskets.members)
-            # Basket numbers are never negative: items without a large basket spread out and match nothing.
-            .withColumn("basket", F.expr("coalesce(basket, -1 - shiftrightunsigned(xxhash64(item), 1))"))
-            .join(words.where(f"size > {baskets.tile}"), ["basket", "partner"], "left")
+            lookup(housed, at_home, ["basket", "partner"], "left", keys_from=home)
             .selectExpr("item", "bit_count(reached & ~coalesce(bits, 0L)) AS size")
             .unionByName(home.select("item", "size"))
         )
@@ -110,10 +111,8 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     linked = items.where("links > 0")
 
     # A basket of its own with negative weight takes an item's offers back, which keeps the plan a chain.
-    memberships = (
-        baskets.members.where("size > 1")
-        .selectExpr("basket", "item", "1L AS weight", "size - 1 AS links")
-        .union(linked.selectExpr("own_basket", "item", "-n_baskets", "0L"))
+    memberships = linked.selectExpr("own_basket AS basket", "item", "-n_baskets AS weight", "0L AS links").union(
+        baskets.members.where("size > 1").selectExpr("basket", "item", "1L", "size - 1")
     )
 
     # Items without links all have one score, which they share out evenly.

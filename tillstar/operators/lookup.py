@@ -1,7 +1,9 @@
 """Many-to-one joins that hold up when one key, such as a walk-in account, owns much of the table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ SALT = "_salt"
 # Bounds the list of salted keys. Any key beyond it holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
-# A stream cannot be inspected in advance, so each of its keys is split this many ways.
-_STREAM_WAYS = 16
+# A stream cannot be inspected in advance, so each of its keys is split into this many pieces.
+_STREAM_PIECES = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -25,40 +27,42 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to split the hot values of a join key over ``ways`` tasks; does nothing if none is hot."""
+    """Into how many pieces to split each value of a join key, as a SQL expression; None if none is hot."""
 
-    is_hot: str | None
-    ways: int
+    pieces: str | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys that would fill half a shuffle partition alone, in one pass without a shuffle."""
+        """Split the keys that would fill half a shuffle partition alone into eighths of a partition.
+
+        A frequent-items sketch finds them in one pass over the key columns, without shuffling those.
+        """
         if rows.isStreaming:
-            return cls("true", _STREAM_WAYS)
-        ways = shuffle_partitions(rows.sparkSession)
+            return cls(str(_STREAM_PIECES))
+        partitions = shuffle_partitions(rows.sparkSession)
         key_hash = f"xxhash64({', '.join(keys)})"
         total, frequent = rows.selectExpr(
-            "count(*)", f"approx_top_k({key_hash}, {min(2 * ways, _MAX_HOT_KEYS)}, {4 * _MAX_HOT_KEYS})"
+            "count(*)", f"approx_top_k({key_hash}, {min(2 * partitions, _MAX_HOT_KEYS)}, {4 * _MAX_HOT_KEYS})"
         ).first()
-        hot = [f"{item}L" for item, count in frequent if 2 * ways * count > total]
-        return cls(f"{key_hash} IN ({', '.join(hot)})" if hot else None, ways)
+        tiers = defaultdict(list)
+        for item, count in frequent:
+            if 2 * partitions * count > total:
+                tiers[2 ** ceil(log2(8 * partitions * count / total))].append(f"{item}L")
+        cases = " ".join(f"WHEN {key_hash} IN ({', '.join(items)}) THEN {pieces}" for pieces, items in tiers.items())
+        return cls(f"CASE {cases} ELSE 1 END" if tiers else None)
 
     @property
     def columns(self) -> list[str]:
         """What to add to the join key."""
-        return [SALT] if self.is_hot else []
+        return [SALT] if self.pieces else []
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the many side by input partition, which a retried task reproduces and ``rand`` would not."""
-        if not self.is_hot:
-            return rows
-        return rows.selectExpr("*", f"IF({self.is_hot}, spark_partition_id() % {self.ways}, 0) AS {SALT}")
+        return rows.selectExpr("*", f"spark_partition_id() % {self.pieces} AS {SALT}") if self.pieces else rows
 
     def replicate(self, members: DataFrame) -> DataFrame:
-        """Copy each hot row of the one side to every salt."""
-        if not self.is_hot:
-            return members
-        return members.selectExpr("*", f"explode(sequence(0, IF({self.is_hot}, {self.ways - 1}, 0))) AS {SALT}")
+        """Copy each row of the one side to every piece of its key."""
+        return members.selectExpr("*", f"explode(sequence(0, {self.pieces} - 1)) AS {SALT}") if self.pieces else members
 
 
 def lookup(

@@ -55,7 +55,7 @@ def running_sums(
     so_far = Window.partitionBy("_range", *groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col(f"_before_{name}") + F.sum(F.expr(value)).over(so_far) for name, value in values.items()}
     return (
-        lookup(ranged, offsets, ["_range", *groups], null_safe=True)
+        lookup(ranged, stage(offsets), ["_range", *groups], null_safe=True)
         .withColumns(sums)
         .drop("_range", *[f"_before_{name}" for name in values])
     )

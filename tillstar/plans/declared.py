@@ -15,7 +15,6 @@ from tillstar.session import in_parallel
 from tillstar.sources.catalog import Database
 from tillstar.sources.tables import replace_table
 from tillstar.warehouse.journal import Journal
-from tillstar.warehouse.modelling import with_fact_id
 from tillstar.warehouse.star import Star
 
 LOADED = "loaded"
@@ -26,22 +25,20 @@ def load_declared(star: Star, database: Database) -> DataFrame:
 
     Returns the number and key range of the rows per table and outcome, as read back.
     """
+    star = star.numbered()
 
-    def store(table: str, judged: DataFrame) -> DataFrame:
+    def load(table: str) -> DataFrame:
+        key, offered = PRIMARY_KEYS[table], star[table]
+        judged = _judge_facts(offered, database) if table == FACT else _judge_members(offered, table)
+        rejected = replace_table(judged.where(f"outcome != '{LOADED}'"), database.location, f"quarantine_{table}")
         database.create_declared(table)
-        writes = (
-            lambda: database.fill_declared(table, judged.where(f"outcome = '{LOADED}'")).withColumn("outcome", F.lit(LOADED)),
-            lambda: replace_table(judged.where(f"outcome != '{LOADED}'"), database.location, f"quarantine_{table}"),
-        )
-        return union_all(
-            stored.selectExpr(f"'{table}' AS table_name", "outcome", f"{PRIMARY_KEYS[table]} AS key")
-            for stored in in_parallel(database.spark, lambda write: write(), writes).values()
-        )
+        loaded = database.fill_declared(table, offered.join(rejected.select(key), key, "anti"))
+        outcomes = loaded.selectExpr(f"'{LOADED}' AS outcome", f"{key} AS key").union(rejected.select("outcome", key))
+        return outcomes.selectExpr(f"'{table}' AS table_name", "*")
 
     with Journal(database.spark, database.location).loading("declared"):
-        tables = [dimension.table for dimension in DIMENSIONS]
-        stored = in_parallel(database.spark, lambda table: store(table, _judge_members(star[table], table)), tables)
-        stored[FACT] = store(FACT, _judge_facts(with_fact_id(star[FACT]), database))
+        stored = in_parallel(database.spark, load, [dimension.table for dimension in DIMENSIONS])
+        stored[FACT] = load(FACT)
     return (
         union_all(stored.values())
         .groupBy("table_name", "outcome")

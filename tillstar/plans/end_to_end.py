@@ -1,34 +1,27 @@
 """The whole flow in one job: CSV exports, raw zone, star schema, dashboard reports."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
-from tillstar.ingest.landing import DEFAULT_SOURCE, FILES_LOGGED, INGEST_REPORT, ingest_exports
-from tillstar.ingest.validation import DEFAULT_RULES, PASSED, Rules
-from tillstar.operators.lookup import lookup
+from tillstar.ingest.landing import DEFAULT_SOURCE, complete_lines, ingest_exports
+from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.plans.publishing import publish_reports
 from tillstar.plans.refresh import refresh_star
 from tillstar.sources.catalog import Database
 from tillstar.warehouse.star import Star
 
-log = logging.getLogger(__name__)
-
 
 def run_all(
-    inbox: str, database: Database, source_label: str = DEFAULT_SOURCE, rules: Rules = DEFAULT_RULES
+    inbox: str,
+    database: Database,
+    source_label: str = DEFAULT_SOURCE,
+    rules: Rules = DEFAULT_RULES,
+    allow_empty: bool = False,
 ) -> dict[str, DataFrame]:
     """Ingest, refresh and report, keeping every table in the database's folder; return the reports.
 
-    A file can pass validation and still lack one of the twenty columns. It is landed, but set aside:
-    without product ids, say, its lines would be taken for repeats of each other.
+    Each step reads what the one before has stored. Files that are rejected or set aside are logged
+    and listed in the table ``ingest_report``.
     """
-    landing = ingest_exports(database.spark, inbox, database.location, source_label, rules)
-
-    incomplete = landing.report.where(f"status = '{PASSED}' AND absent_columns != ''")
-    for file in incomplete.orderBy("file_id").take(FILES_LOGGED):
-        log.warning("%s set aside, it lacks: %s (see %s)", file.path, file.absent_columns, INGEST_REPORT)
-    usable = lookup(landing.raw_zone, incomplete.select("file_id"), ["file_id"], "anti")
-
-    refresh_star(usable, database)
+    ingest_exports(database.spark, inbox, database.location, source_label, rules, allow_empty)
+    refresh_star(complete_lines(database.spark, database.location), database)
     return publish_reports(Star(database.table), database.location)

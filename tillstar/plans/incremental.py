@@ -13,7 +13,7 @@ from tillstar.sources.scratch import scratch_scope, stage
 from tillstar.sources.tables import read_table, replace_table, stored_name, table_path
 from tillstar.warehouse.journal import Journal
 from tillstar.warehouse.merging import apply_changes, upsert_facts
-from tillstar.warehouse.modelling import greatest_key, unseen_members, with_fact_id, with_keys
+from tillstar.warehouse.modelling import greatest_key, unseen_members, with_keys
 from tillstar.warehouse.star import Star, read_star
 
 MONTHLY_SUMMARY = "monthly_summary"
@@ -42,7 +42,7 @@ def load_increment(star: Star, raw: DataFrame, out_dir: str) -> Star:
 
         with Journal(spark, out_dir).loading("increment"):
             dimensions = in_parallel(spark, extend, DIMENSIONS)
-            fact = upsert_facts(with_fact_id(star[FACT]), star[PRODUCT.table], with_keys(lines, dimensions))
+            fact = upsert_facts(star.numbered()[FACT], star[PRODUCT.table], with_keys(lines, dimensions))
             replace_table(fact, out_dir, stored_name(FACT))
     return read_star(spark, out_dir)
 

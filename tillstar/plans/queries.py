@@ -17,13 +17,14 @@ from tillstar.plans.declared import load_declared
 from tillstar.plans.end_to_end import run_all
 from tillstar.plans.refresh import refresh_star, require_matching_keys
 from tillstar.quality.audits import column_profile
+from tillstar.reports.dashboard import kpi_summary
 from tillstar.schema import FACT
 from tillstar.sources.catalog import Database, create_database
-from tillstar.sources.exports import unpack_archive
+from tillstar.sources.exports import unpacked_inbox
 from tillstar.sources.files import require_distinct
 from tillstar.sources.jdbc import Connection, embedded_database
 from tillstar.sources.scratch import copy_folder, scratch_path
-from tillstar.sources.tables import EXPORT_LINES, FACT_CHANGES, read_raw_zone, read_table
+from tillstar.sources.tables import FACT_CHANGES, read_raw_zone, read_table
 from tillstar.warehouse.star import Star, read_star
 
 
@@ -75,9 +76,7 @@ def files_to_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Take the archived exports through raw zone, star and reports, and return the monthly trend."""
-    inbox = scratch_path(spark, "inbox")
-    unpack_archive(read_table(spark, data_dir, EXPORT_LINES), inbox)
-    reports = run_all(inbox, _database(spark, database, out_dir))
+    reports = run_all(unpacked_inbox(spark, data_dir), _database(spark, database, out_dir), allow_empty=True)
     return reports["monthly_trend"].orderBy("order_year", "order_month")
 
 
@@ -92,10 +91,18 @@ def load_declared_schema(
 
 def publish_star_to_database(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
     """Replace the star in a relational database, by default an embedded one, and profile it there."""
-    connection = connection or embedded_database(spark, "tillstar")
+    connection = connection or embedded_database(spark)
     return column_profile(publishing.publish_to_database(read_star(spark, data_dir), connection))
 
 
+def refresh_into_database(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+    """Rebuild the star from the raw zone into a relational database, and read the headline figures there."""
+    rebuilt = _database(spark, None, None)
+    refresh_star(read_raw_zone(spark, data_dir), rebuilt)
+    connection = connection or embedded_database(spark)
+    return kpi_summary(publishing.publish_to_database(Star(rebuilt.table), connection))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the eight dashboard reports as tables, and list the rows of them all."""
     reports = publishing.publish_reports(read_star(spark, data_dir), out_dir or scratch_path(spark, "reports"))
@@ -109,7 +116,8 @@ def export_wide_order_lines(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def write_clustered_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the star sorted by the columns it is filtered on, and summarize the copy's fact by date key."""
-    clustered = publishing.write_clustered(read_star(spark, data_dir), copy_folder(spark, data_dir, out_dir))
+    star = read_star(spark, data_dir).numbered()
+    clustered = publishing.write_clustered(star, copy_folder(spark, data_dir, out_dir))
     return clustered.fact.groupBy("date_key").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("min(fact_id) AS min_fact_id"),

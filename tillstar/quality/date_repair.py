@@ -9,8 +9,11 @@ can be read only one way, and each ambiguous line then takes its more probable r
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import parse_date, utc_date
+from tillstar.functions.dates import month_start, parse_date, utc_date
+from tillstar.functions.numbers import exact_money
+from tillstar.warehouse.cleaning import clean_lines
 
 _DELAYS = ("shipping", "upload")
 
@@ -46,11 +49,34 @@ def with_repaired_dates(raw: DataFrame) -> DataFrame:
     return _weigh_readings(raw).selectExpr(*[f"{rewritten.get(name, name)} AS {name}" for name in raw.columns])
 
 
+def monthly_corrections(raw: DataFrame) -> DataFrame:
+    """Per order month, the clean lines and revenue that repairing the dates would move in and out.
+
+    Lines whose date is lost without the repair leave the null month.
+    """
+    lines = clean_lines(with_repaired_dates(raw.selectExpr("*", f"{parse_date('order_date')} AS misread")))
+    moves = (
+        f"inline(array(struct({month_start('order_date')} AS month_start, true AS enters),"
+        f" struct({month_start('misread')} AS month_start, false AS enters)))"
+    )
+    return (
+        lines.where("NOT order_date <=> misread")
+        .selectExpr(moves, f"coalesce({exact_money('sales')}, 0) AS sales")
+        .groupBy("month_start")
+        .agg(
+            F.expr("count_if(enters) AS lines_in"),
+            F.expr("count_if(NOT enters) AS lines_out"),
+            F.expr("double(sum(IF(enters, sales, -sales))) AS revenue_change"),
+        )
+    )
+
+
 def _weigh_readings(raw: DataFrame) -> DataFrame:
     """Add both readings, the probability of the month-first one, and the ``chosen`` one (naive Bayes)."""
     dated = raw.selectExpr("*", f"{_dates(True)} AS day_first", f"{_dates(False)} AS month_first")
     lines = dated.selectExpr(
-        "* EXCEPT (day_first, month_first)", *[f"{_with_delays(name)} AS {name}" for name in ("day_first", "month_first")]
+        "* EXCEPT (day_first, month_first)",
+        *[f"{_with_delays(name)} AS {name}" for name in ("day_first", "month_first")],
     )
 
     # At most two rows per pair of bins, whatever the size of the input.

@@ -43,14 +43,15 @@ def lookalike_customers(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """Every stored customer and every landed spelling of one, with the buyer that it stands for.
 
     Ids are compared without case, punctuation and zero padding; names without case, accents, word
-    order and legal form. Beyond that, the name that uses an id most holds it, and a record joins
+    order and legal form. Beyond that, the name that uses an id most holds it, and ``matched_by`` tells
+    why a record joined another:
 
-    * its id's holder, if it has no name or one that is nearly the holder's;
-    * else the only holder of its name, if its id is missing or held by someone else;
-    * and a holder that is not stored joins a stronger namesake whose id is one keystroke away.
+    * 'id': it has no name, or nearly that of its id's holder;
+    * 'name': its id is missing or held by someone else, and exactly one holder has its name;
+    * 'miskeyed_id': it is not stored, and a stronger namesake has an id one keystroke away.
 
-    Namesakes with ids of their own stay apart, as do strangers under one id. Records of one buyer
-    share ``buyer``, and the merged columns show its stored or else its most used record.
+    Namesakes with ids of their own stay apart, as do strangers under one id. The records of a buyer
+    share ``buyer``, the lowest of their stored keys, and the id and name that the others matched.
     """
     records = stage(_customer_records(stored, raw))
     identities = stage(
@@ -58,21 +59,24 @@ def lookalike_customers(stored: DataFrame, raw: DataFrame) -> DataFrame:
             F.expr("sum(n_lines) AS n_lines"), F.expr("bool_or(customer_key IS NOT NULL) AS is_stored")
         )
     )
-    groups = stage(
-        lookup(records, connected_components(_lookalike_links(identities)), ["node"], "left").withColumn(
-            "component", F.expr("coalesce(component, node)")
-        )
+    links = stage(_lookalike_links(identities).where("node != neighbour"))
+    merged = stage(connected_components(links.drop("matched_by")).join(links, "node", "left"))
+    groups = stage(lookup(records, merged, ["node"], "left").withColumn("component", F.coalesce("component", "node")))
+
+    precedence = "matched_by IS NOT NULL, customer_key IS NULL, -n_lines, customer_key"
+    buyers = groups.groupBy("component").agg(
+        F.expr(f"min(struct({precedence}, customer_id, customer_name, node)) AS survivor"),
+        F.expr("min(customer_key) AS merged_customer_key"),
     )
-    precedence = "id_key IS NULL, name_key IS NULL, customer_key IS NULL, -n_lines, customer_key, customer_id, customer_name"
-    survivors = groups.groupBy("component").agg(F.expr(f"min(struct({precedence}, node)) AS survivor"))
-    return lookup(groups, survivors, ["component"]).selectExpr(
+    return lookup(groups, buyers, ["component"]).selectExpr(
         "IF(customer_key IS NULL, 'landed', 'stored') AS origin",
         "customer_key",
         "customer_id",
         "customer_name",
         "n_lines",
+        "matched_by",
         "md5(survivor.node) AS buyer",
-        "survivor.customer_key AS merged_customer_key",
+        "merged_customer_key",
         "survivor.customer_id AS merged_customer_id",
         "survivor.customer_name AS merged_customer_name",
     )
@@ -102,7 +106,7 @@ def _customer_records(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _lookalike_links(identities: DataFrame) -> DataFrame:
-    """At most one (node, neighbour) link per identity, so a doubtful record cannot bridge two buyers."""
+    """At most one (node, neighbour, matched_by) per identity, so a doubtful one cannot bridge two buyers."""
     claim = "struct(name_key IS NOT NULL AS is_named, n_lines, is_stored, name_key, node)"
     holders = stage(identities.where("id_key IS NOT NULL").groupBy("id_key").agg(F.expr(f"max({claim}) AS holder")))
     named_holders = holders.selectExpr("id_key", "holder.*").where("is_named")
@@ -113,9 +117,11 @@ def _lookalike_links(identities: DataFrame) -> DataFrame:
         "name_key IS NULL OR levenshtein(name_key, holder.name_key, int(least(2, length(name_key) div 6))) >= 0"
         f" OR size(array_intersect({mine}, {theirs})) = least(size({mine}), size({theirs}))"
     )
-    beside_holder = lookup(identities, holders, ["id_key"], "left")
+    beside_holder = lookup(identities, holders, ["id_key"], "left").selectExpr(
+        "*", f"holder IS NOT NULL AND ({nearly_holder}) AS is_holder"
+    )
     by_id_or_name = lookup(beside_holder, sole_holders, ["name_key"], "left", keys_from=identities).selectExpr(
-        "node", f"IF(holder IS NOT NULL AND ({nearly_holder}), holder.node, namesake) AS neighbour"
+        "node", "IF(is_holder, holder.node, namesake) AS neighbour", "IF(is_holder, 'id', 'name') AS matched_by"
     )
     return by_id_or_name.union(_miskeyed_links(named_holders))
 
@@ -130,5 +136,5 @@ def _miskeyed_links(holders: DataFrame) -> DataFrame:
     return (
         lookup(variants.where("NOT claim.is_stored"), strongest, ["name_key", "variant"])
         .groupBy("claim.node")
-        .agg(F.expr("max(strongest).node AS neighbour"))
+        .agg(F.expr("max(strongest).node AS neighbour"), F.expr("'miskeyed_id' AS matched_by"))
     )

@@ -24,7 +24,8 @@ def null_rates(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return (
         missing_counts(raw, "source_label")
         .selectExpr("source_label", row_per_column(LINE_COLUMNS, n_rows="n_rows", n_missing="{column}"))
-        .selectExpr("*", "100 * n_missing / n_rows AS null_pct", f"{rules.mostly_missing('n_missing', 'n_rows')} AS high")
+        .selectExpr("*", "100 * n_missing / n_rows AS null_pct")
+        .selectExpr("*", f"{rules.mostly_missing('n_missing', 'n_rows')} AS high")
     )
 
 
@@ -67,7 +68,8 @@ def column_cardinality(raw: DataFrame) -> DataFrame:
     present = raw.selectExpr(*[f"{missing_to_null(column)} AS {column}" for column in LINE_COLUMNS])
     summary = present.selectExpr(
         *[
-            f"struct(count({column}) AS n, max(length({column})) AS longest, {distinct_sketch(column)} AS seen) {column}"
+            f"struct(count({column}) AS n, max(length({column})) AS longest, {distinct_sketch(column)} AS seen)"
+            f" AS {column}"
             for column in LINE_COLUMNS
         ]
     )

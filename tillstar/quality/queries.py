@@ -79,11 +79,21 @@ def audit_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.oversized_values(read_star(spark, data_dir))
 
 
+def audit_repeated_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that the stored fact holds more than once, and the revenue they add to reports."""
+    return audits.repeated_lines(read_star(spark, data_dir))
+
+
 def repair_ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's most probable dates, correcting month-first ones that cleaning swaps or loses."""
     return date_repair.date_readings(read_raw_zone(spark, data_dir))
 
 
+def date_repair_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that each month would gain and lose if month-first dates were repaired."""
+    return date_repair.monthly_corrections(read_raw_zone(spark, data_dir))
+
+
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids linked through shared names, which the dimension keeps apart and reports merge."""
     return identities.product_clusters(read_raw_zone(spark, data_dir))

@@ -23,7 +23,9 @@ def stage_counts(raw: DataFrame) -> DataFrame:
         .agg(F.expr(f"CASE {table} END AS dimension"), F.expr("count(*) AS n_lines"))
     )
     # Only locations have a place; the members of each other dimension fall into one group.
-    places = members.groupBy("dimension", *PLACE).agg(F.expr("count(*) AS n_members"), F.expr("sum(n_lines) AS n_lines"))
+    places = members.groupBy("dimension", *PLACE).agg(
+        F.expr("count(*) AS n_members"), F.expr("sum(n_lines) AS n_lines")
+    )
 
     def total(value: str, table: str) -> str:
         return f"coalesce(sum({value}) FILTER (WHERE dimension = '{table}'), 0)"
@@ -61,17 +63,22 @@ def dropped_duplicates(raw: DataFrame) -> DataFrame:
 
 def attribute_conflicts(lines: DataFrame) -> DataFrame:
     """Customers and products whose clean lines disagree on an attribute, and the lines that lose."""
+    dimensions = (CUSTOMER, PRODUCT)
+    descriptions = lines.groupingSets(
+        [list(dimension.attributes) for dimension in dimensions], *CUSTOMER.attributes, *PRODUCT.attributes
+    ).agg(F.expr("min(src_pos) AS first_seen"), F.expr("count(*) AS n_lines"))
+    # In a description of one dimension the other's id is null, which drops the claims that do not apply.
     claims = ", ".join(
         f"struct('{attribute}' AS attribute, {dimension.identity[0]} AS natural_id, {attribute} AS value)"
-        for dimension in (CUSTOMER, PRODUCT)
+        for dimension in dimensions
         for attribute in dimension.attributes
         if attribute not in dimension.identity
     )
     return (
-        lines.selectExpr("src_pos", f"inline(array({claims}))")
+        descriptions.selectExpr("first_seen", "n_lines", f"inline(array({claims}))")
         .where("natural_id IS NOT NULL")
         .groupBy("attribute", "natural_id", "value")
-        .agg(F.expr("min(src_pos) AS first_seen"), F.expr("count(*) AS n_lines"))
+        .agg(F.expr("min(first_seen) AS first_seen"), F.expr("sum(n_lines) AS n_lines"))
         .groupBy("attribute", "natural_id")
         .agg(
             F.expr("min_by(value, first_seen) AS kept_value"),

@@ -35,21 +35,28 @@ def filter_cube(star: Star) -> DataFrame:
     """Exact figures for every combination of the dashboard's filters.
 
     ``totalled`` adds 8 if the year is totalled, 4 for category, 2 for region and 1 for segment. A plain
-    ``cube`` with a distinct count would shuffle sixteen copies of the fact. Here the copies are made
-    after the cells of an order have come together, so they are counted where they are.
+    ``cube`` with a distinct count would shuffle sixteen copies of the fact. But orders that touch the
+    same cells count alike in every total, so they are pooled first, and only the pools are copied.
     """
     bits = {"order_year": 8, "category": 4, "region": 2, "segment": 1}
     sums = [F.expr("sum(revenue) AS revenue"), F.expr("sum(profit) AS profit")]
-    cells = star.lines(optional=list(bits)).withColumnRenamed("sales", "revenue").groupBy("order_id", *bits).agg(*sums)
-    return (
-        # However many lines an order has, it is down to one row per combination by now.
-        cells.repartition("order_id")
-        .selectExpr("*", "explode(sequence(0, 15)) AS totalled")
-        .groupBy(
-            "order_id", "totalled", *[F.expr(f"IF(totalled & {bit} = 0, {name}, NULL) {name}") for name, bit in bits.items()]
-        )
+    # However many lines an order has, this window holds one row per combination of the four labels.
+    touched = f"collect_list(struct({', '.join(bits)})) OVER (PARTITION BY xxhash64(order_id), order_id)"
+    pools = (
+        star.lines(optional=list(bits))
+        .withColumnRenamed("sales", "revenue")
+        .groupBy("order_id", *bits)
         .agg(*sums)
-        .groupBy("totalled", *bits)
+        .selectExpr("*", f"sort_array({touched}) AS cells")
+        .groupBy("cells", *bits)
         .agg(*sums, F.expr("count(order_id) AS orders"))
+    )
+    shown = [F.expr(f"IF(totalled & {bit} = 0, {name}, NULL) AS {name}") for name, bit in bits.items()]
+    return (
+        pools.selectExpr("*", "explode(sequence(0, 15)) AS totalled")
+        .groupBy("cells", "totalled", *shown)
+        .agg(*sums, F.expr("max(orders) AS orders"))
+        .groupBy("totalled", *bits)
+        .agg(*sums, F.expr("sum(orders) AS orders"))
         .selectExpr("totalled", *bits, *REVENUE_PROFIT_MARGIN, "orders")
     )

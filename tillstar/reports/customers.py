@@ -50,7 +50,8 @@ def shipping_times(star: Star) -> DataFrame:
         star.totals("ship_mode", "region", "days_to_ship")
         .selectExpr("ship_mode", "region", "n_lines", "IF(days_to_ship >= 0, days_to_ship, NULL) AS days")
         .selectExpr("*", "IF(days IS NULL, 0, n_lines) AS n_valid")
-        .selectExpr("*", f"sum(n_valid) OVER ({group} ORDER BY days) AS so_far", f"sum(n_valid) OVER ({group}) AS whole")
+        .selectExpr("*", f"sum(n_valid) OVER ({group} ORDER BY days) AS so_far")
+        .selectExpr("*", f"sum(n_valid) OVER ({group}) AS whole")
         .groupBy("ship_mode", "region")
         .agg(
             F.expr("sum(n_lines) AS n_lines"),

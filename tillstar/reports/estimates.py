@@ -76,8 +76,9 @@ def sample_orders(star: Star, one_in: int = 10, seed: int = 1) -> DataFrame:
     A hash of the order id decides, so the sample needs no shuffle and is stable as the fact grows.
     """
     draw = f"shiftrightunsigned(xxhash64({seed}, order_id), 1)"
+    shown = ("fact_id", "order_id", *FOREIGN_KEYS, "sales", "profit")
     return star.fact.where(f"order_id IS NOT NULL AND {draw} <= {(2**63 - 1) // one_in}").selectExpr(
-        *[column for column in star.fact.columns if column in ("fact_id", "order_id", *FOREIGN_KEYS, "sales", "profit")],
+        *[column for column in star.fact.columns if column in shown],
         f"{one_in} AS weight",
     )
 

@@ -28,7 +28,9 @@ def quarterly_seasonality(star: Star) -> DataFrame:
     return (
         star.totals("category", "order_quarter")
         .selectExpr("*", "sum(revenue) OVER (PARTITION BY category) AS whole")
-        .selectExpr("category", "order_quarter", *as_doubles("revenue"), f"{rounded_pct('revenue', 'whole')} AS share_pct")
+        .selectExpr(
+            "category", "order_quarter", *as_doubles("revenue"), f"{rounded_pct('revenue', 'whole')} AS share_pct"
+        )
     )
 
 
@@ -37,7 +39,8 @@ def month_over_month(star: Star, attribute: str = "sub_category") -> DataFrame:
     series = f"PARTITION BY {attribute} ORDER BY month_start"
     return (
         monthly_revenue(star, attribute)
-        .selectExpr("*", f"lag(month_start) OVER ({series}) AS previous_month", f"lag(revenue) OVER ({series}) AS previous")
+        .selectExpr("*", f"lag(month_start) OVER ({series}) AS previous_month")
+        .selectExpr("*", f"lag(revenue) OVER ({series}) AS previous")
         .selectExpr(
             attribute,
             "month_start",

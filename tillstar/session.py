@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Call-site capture costs several JVM calls for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh alone generates more than the default of 100 classes, and evicted ones start cold again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -37,7 +39,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many ways to split work that AQE cannot resize: as configured, or else to suit the cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if configured:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

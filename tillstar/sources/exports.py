@@ -17,7 +17,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstar.functions.text import csv_fields, decode_latin1, literals, normalize_header
 from tillstar.operators.lookup import lookup
 from tillstar.schema import LINE_COLUMNS
-from tillstar.sources.scratch import stage
+from tillstar.sources.scratch import scratch_path, stage
+from tillstar.sources.tables import EXPORT_LINES, read_table
 
 _EXPORT_PATH = r"regexp_replace(path, r'(/file_id=-?[0-9]+)/[^/]+$', '$1')"
 _EXPORT_NUMBER = r"regexp_extract(export, r'/(?:file_id=)?(-?[0-9]+)(?:\.[^/0-9][^/]*)?$', 1)"
@@ -36,10 +37,10 @@ class Exports:
 
     def rows(self) -> DataFrame:
         """file_id, row_no and the twenty columns as unchanged text; empty and absent fields are null."""
-        return self.lines.selectExpr("file_id", "row_no", "positions", f"{csv_fields('line')} AS fields").selectExpr(
-            "file_id",
-            "row_no",
-            *[f"nullif(get(fields, positions[{index}]), '') AS {name}" for index, name in enumerate(LINE_COLUMNS)],
+        return (
+            self.lines.selectExpr("file_id", "row_no", "positions", f"{csv_fields('line')} AS fields")
+            .selectExpr("file_id", "row_no", "transform(positions, at -> nullif(get(fields, at), '')) AS picked")
+            .selectExpr("file_id", "row_no", *[f"picked[{index}] AS {name}" for index, name in enumerate(LINE_COLUMNS)])
         )
 
 
@@ -69,7 +70,9 @@ def index_exports(scanned: DataFrame) -> Exports:
     clash = "raise_error(concat('two exports are numbered ', file_id))"
     splits = (
         lines.groupBy("path", "split_start")
-        .agg(F.expr("count(serial) AS n_lines"), F.expr("min(serial) AS serial"), F.expr("min_by(line, serial) AS line"))
+        .agg(
+            F.expr("count(serial) AS n_lines"), F.expr("min(serial) AS serial"), F.expr("min_by(line, serial) AS line")
+        )
         .selectExpr("*", f"{_EXPORT_PATH} AS export")
         .selectExpr("*", f"coalesce(try_cast({_EXPORT_NUMBER} AS BIGINT), xxhash64(export)) AS file_id")
         .selectExpr(
@@ -133,6 +136,13 @@ def unpack_archive(archive: DataFrame, folder: str, *subfolders: str) -> None:
     text.write.partitionBy(*subfolders, "file_id").text(str(folder))
 
 
+def unpacked_inbox(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder that holds the exports archived in a data folder, as files."""
+    inbox = scratch_path(spark, "inbox")
+    unpack_archive(read_table(spark, data_dir, EXPORT_LINES), inbox)
+    return inbox
+
+
 def _with_header(df: DataFrame) -> DataFrame:
     """Replace column ``header_line`` by ``header`` and ``names``; both are empty without a header."""
     return df.selectExpr(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstar.functions.text import literals, normalize_header
 from tillstar.schema import LINE_COLUMNS
 
 RAW_LINES = "raw_order_lines"
@@ -39,6 +40,23 @@ def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_raw_lines(read_table(spark, data_dir, RAW_LINES))
 
 
+def read_raw_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
+    """A raw zone that someone else keeps as CSV files with one common header.
+
+    ``multi_line`` allows line breaks inside quotes, at the price that a file is read by a single task.
+    """
+    text = spark.read.csv(
+        str(path), header=True, encoding=encoding, escape='"', multiLine=multi_line, enforceSchema=False
+    )
+    names = spark.sql(f"SELECT transform(array({literals(text.columns)}), h -> {normalize_header('h')})").first()[0]
+    clashing = [name for name in LINE_COLUMNS if names.count(name) > 1]
+    if clashing:
+        raise ValueError(f"several headers of {path} stand for: {', '.join(clashing)}")
+    split = "_metadata.file_path AS path, _metadata.file_block_start AS split_start"
+    placed = text.selectExpr(f"struct({split}, monotonically_increasing_id() AS serial)", "*").toDF("src_pos", *names)
+    return as_raw_lines(placed.select("src_pos", *[name for name in names if name in LINE_COLUMNS]))
+
+
 def as_raw_lines(landed: DataFrame) -> DataFrame:
     """Check that all twenty columns are there, and make sure that ``src_pos`` orders the lines.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import read_table, table_path
 
@@ -68,9 +69,10 @@ class StreamJob(ABC):
     @contextmanager
     def _own_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so the session can have its own back."""
-        unset = [key for key in self.settings if self.spark.conf.get(key, None) is None]
+        wanted = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark)), **self.settings}
+        unset = [key for key in wanted if self.spark.conf.get(key, None) is None]
         for key in unset:
-            self.spark.conf.set(key, self.settings[key])
+            self.spark.conf.set(key, wanted[key])
         try:
             yield
         finally:

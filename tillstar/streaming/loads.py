@@ -65,9 +65,9 @@ class _FirstVersionStream(StreamJob):
     @staticmethod
     def first_versions(batch: DataFrame) -> DataFrame:
         """The batch's new first versions, cleaned; ``supersedes`` if their line has had other versions."""
-        named = batch.selectExpr(
-            "* EXCEPT (n_versions)", "lead(n_versions) OVER (PARTITION BY src_pos ORDER BY n_versions) > 1 AS supersedes"
-        )
+        # A state entry sorts after the raw row with its position, and after any redelivered copies.
+        n_versions = "lead(n_versions) OVER (PARTITION BY src_pos ORDER BY n_versions)"
+        named = batch.selectExpr("* EXCEPT (n_versions)", f"{n_versions} > 1 AS supersedes")
         return clean_values(named.where("supersedes IS NOT NULL"))
 
     def current(self, table: str, key: Sequence[str]) -> DataFrame:

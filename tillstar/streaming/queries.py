@@ -39,7 +39,7 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue, profit and exact order counts current as fact rows arrive."""
     star = read_star(spark, data_dir)
     job = MonthlyTrendStream(spark, scratch_path(spark, "stream"), star[DATE.table])
-    replay_table(job, star[FACT])
+    replay_table(job, star.numbered()[FACT])
     return job.report()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from tillstar.functions.numbers import exact_money
 from tillstar.operators.lookup import fits_broadcast, lookup
+from tillstar.operators.ordering import number_rows
 from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, LOCATION, PRODUCT, STAR_TABLES, Dimension
 from tillstar.sources.tables import read_table, stored_name
 from tillstar.warehouse.journal import Journal
@@ -83,6 +84,12 @@ class Star:
     def with_fact(self, fact: DataFrame) -> "Star":
         return Star(lambda table: fact if table == FACT else self[table])
 
+    def numbered(self) -> "Star":
+        """The star with a ``fact_id``. A full refresh leaves none, so rows are counted in key order."""
+        if "fact_id" in self[FACT].columns:
+            return self
+        return self.with_fact(number_rows(self[FACT], "fact_id", ["order_id", "product_key", "location_key"]))
+
     def lines(self, *attributes: str, optional: Sequence[str] = ()) -> DataFrame:
         """Fact rows with the named dimension attributes; naming a key only asks for the match.
 
