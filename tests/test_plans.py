@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, data_files, records, rows_of
-from tests.tables import NEW_YEAR, date_member, write_tables
+from tests.tables import NEW_YEAR, date_member, raw_line, write_tables
 from tillstar.plans import incremental, publishing
 from tillstar.plans.declared import load_declared
 from tillstar.plans.refresh import refresh_star, require_matching_keys
@@ -102,6 +102,13 @@ def test_an_increment_uses_fresh_keys_and_loading_it_again_changes_nothing(spark
         assert_same_rows(twice[table], once[table])
 
 
+def test_an_increment_widens_a_column_rather_than_lose_a_value(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", raw_order_lines=[raw_line(1, sales="5e13")])
+    star = incremental.load_increment(read_star(spark, data_dir), read_raw_zone(spark, data_dir), tmp_path / "out")
+    assert rows_of(star[FACT].select("sales", "profit")) == [(5 * 10**13, 25)]
+    assert dict(star[FACT].dtypes)["profit"] == "decimal(14,2)"
+
+
 def test_merging_customers_or_changes_again_changes_nothing(spark, awkward_dir):
     star, lines = read_star(spark, awkward_dir), clean_lines(read_raw_zone(spark, awkward_dir))
     customers = merge_customers(star["dim_customer"], lines).drop("outcome")

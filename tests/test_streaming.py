@@ -1,5 +1,6 @@
 """Streams under late rows, restarts, and batches that fail after their tables were written."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from tests.tables import NEW_YEAR, date_member, export, raw_line, write_tables
 from tillstar.ingest.validation import Rules
 from tillstar.schema import DIMENSIONS, FOREIGN_KEYS
 from tillstar.sources.exports import scan_lines
+from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import ON_DISK_STATE
 from tillstar.streaming.loads import CleanLineStream, IngestStream, StarStream
 from tillstar.streaming.monitors import CategoryTotalsStream, MonthlyTrendStream
@@ -44,7 +46,7 @@ def arrive(spark, tmp_path):
     def deliver(table: str, *rows):
         written = Path(write_tables(tmp_path / "outbox", **{table: rows}), f"{table}.parquet")
         written.rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return spark.readStream.schema(spark.read.parquet(str(inbox)).schema).parquet(str(inbox))
+        return stream_folder(spark, inbox)
 
     return deliver
 
@@ -80,11 +82,13 @@ def test_the_streamed_star_holds_exactly_the_clean_lines(spark, awkward_dir):
         assert len(pairs) == len({pair[0] for pair in pairs} - {None}) == len({pair[1:] for pair in pairs})
 
 
-def test_each_export_is_landed_once(spark, tmp_path):
+def test_each_export_is_landed_once_however_old_its_file(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for file_id, size, crash in ((1, 3, True), (2, 1, False), (3, 2, False)):
         (inbox / f"{file_id}.csv").write_bytes(b"\n".join(export(raw_line(n // 2) for n in range(size))))
+        if file_id == 3:
+            os.utime(inbox / "3.csv", (1e9, 1e9))
         job = run(IngestStream(spark, tmp_path, rules=Rules(min_rows=2)), scan_lines(spark.readStream, inbox), crash)
     assert_same_rows(job.verdicts(), [(1, "passed", 3, 3, 2), (2, "too_few_rows", 1, 0, 0), (3, "passed", 2, 2, 1)])
 

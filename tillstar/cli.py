@@ -26,7 +26,7 @@ from tillstar.sources.catalog import create_database
 from tillstar.sources.exports import scan_lines
 from tillstar.sources.files import require_distinct
 from tillstar.sources.jdbc import Connection
-from tillstar.sources.tables import read_raw_csv
+from tillstar.sources.tables import read_raw_csv, stream_folder
 from tillstar.streaming import loads, monitors
 from tillstar.warehouse.star import Filters, read_star
 
@@ -122,11 +122,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = monitors.CategoryTotalsStream(spark, args.out_dir, read_star(spark, args.star_dir))
 
-    if args.job == "ingest":
-        source = scan_lines(spark.readStream, args.source)
-    else:
-        schema = spark.read.parquet(args.source, recursiveFileLookup=True).schema
-        source = spark.readStream.schema(schema).parquet(args.source, recursiveFileLookup=True)
+    source = scan_lines(spark.readStream, args.source) if args.job == "ingest" else stream_folder(spark, args.source)
     job.start(source, args.every).awaitTermination()
 
 

@@ -80,7 +80,7 @@ def accepted_rows(exports: Exports, report: DataFrame, source_label: str) -> Dat
     """The rows of the files that passed, tagged with their source and the present time."""
     passed = report.where(f"status = '{PASSED}'").select("file_id")
     tags = {"source_label": F.lit(source_label), "uploaded_at": F.lit(datetime.now(timezone.utc))}
-    return lookup(exports.rows(), passed, ["file_id"], "semi").withColumns(tags)
+    return exports.only(passed).rows().withColumns(tags)
 
 
 def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import lookup
+from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 
@@ -56,6 +57,7 @@ def running_sums(
     sums = {name: F.col(f"_before_{name}") + F.sum(F.expr(value)).over(so_far) for name, value in values.items()}
     return (
         lookup(ranged, stage(offsets), ["_range", *groups], null_safe=True)
+        .repartitionById(shuffle_partitions(df.sparkSession), "_range")
         .withColumns(sums)
         .drop("_range", *[f"_before_{name}" for name in values])
     )

@@ -2,7 +2,7 @@
 
 An export is a file, or a folder ``file_id=<n>`` of parts that follow each other in name order. A
 numbered export (``12.csv``, ``file_id=12``) has that number as its ``file_id``; any other is
-identified by a hash of its path. Files of zero bytes are not seen.
+identified by a hash of its path. Files of zero bytes are not seen, nor is a byte-order mark.
 
 Spark's CSV reader applies one header to all files, so exports are scanned as lines, in splits like
 any text, and each line's fields are picked by the header of its own file.
@@ -18,22 +18,44 @@ from tillstar.functions.text import csv_fields, decode_latin1, literals, normali
 from tillstar.operators.lookup import lookup
 from tillstar.schema import LINE_COLUMNS
 from tillstar.sources.scratch import scratch_path, stage
-from tillstar.sources.tables import EXPORT_LINES, read_table
+from tillstar.sources.tables import EXPORT_LINES, INBOX_OPTIONS, read_table
 
+_WHOLE_FILE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EXPORT_PATH = r"regexp_replace(path, r'(/file_id=-?[0-9]+)/[^/]+$', '$1')"
 _EXPORT_NUMBER = r"regexp_extract(export, r'/(?:file_id=)?(-?[0-9]+)(?:\.[^/0-9][^/]*)?$', 1)"
 
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of exports.
+    """A set of exports: their scanned ``text``, and the file, header and first row number of its ``splits``."""
 
-    ``files`` has file_id, path, n_rows, header (its fields as spelled) and names (the same, normalized).
-    ``lines`` has file_id, n_cols and line for every data line, and what ``rows`` needs to place it.
-    """
+    text: DataFrame
+    splits: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """file_id, path, n_rows, header (its fields as spelled) and names (the same, normalized)."""
+        return self.splits.groupBy("file_id", F.expr("export AS path"), "header", "names").agg(
+            F.expr("greatest(sum(n_lines) - 1, 0) AS n_rows")
+        )
 
-    files: DataFrame
-    lines: DataFrame
+    @property
+    def lines(self) -> DataFrame:
+        """file_id, row_no and line of every data line, with its file's n_cols and column positions."""
+        positions = f"transform(array({literals(LINE_COLUMNS)}), name -> int(array_position(names, name)) - 1)"
+        layouts = self.splits.selectExpr(
+            "path", "split_start", "file_id", "shift", "size(header) AS n_cols", f"{positions} AS positions"
+        )
+        # No key of this join is hot: a split is bounded by spark.sql.files.maxPartitionBytes.
+        return (
+            self.text.join(layouts, ["path", "split_start"])
+            .selectExpr("file_id", "serial + shift AS row_no", "line", "n_cols", "positions")
+            .where("row_no > 0")
+        )
+
+    def only(self, files: DataFrame) -> "Exports":
+        """The exports whose file_id is among ``files``."""
+        return Exports(self.text, self.splits.join(files, "file_id", "semi"))
 
     def rows(self) -> DataFrame:
         """file_id, row_no and the twenty columns as unchanged text; empty and absent fields are null."""
@@ -51,7 +73,7 @@ def read_exports(spark: SparkSession, folder: str) -> Exports:
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The undecoded lines under ``folder`` and the split that each is in, as a batch or a stream."""
-    return reader.text(str(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+    return reader.options(**INBOX_OPTIONS).text(str(folder), lineSep="\n").selectExpr(
         "value", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
     )
 
@@ -82,26 +104,10 @@ def index_exports(scanned: DataFrame) -> Exports:
             "n_lines",
             f"IF(export = first(export) OVER ({in_order}), export, {clash}) AS export",
             f"sum(n_lines) OVER ({in_order}) - n_lines - serial AS shift",
-            f"first(line, true) OVER ({in_order}) AS header_line",
+            f"first(line, true) OVER ({in_order} {_WHOLE_FILE}) AS header_line",
         )
     )
-    splits = stage(_with_header(splits))
-
-    files = splits.groupBy("file_id").agg(
-        F.expr("max(export) AS path"),
-        F.expr("greatest(sum(n_lines) - 1, 0) AS n_rows"),
-        F.expr("max(header) AS header"),
-        F.expr("max(names) AS names"),
-    )
-    positions = f"transform(array({literals(LINE_COLUMNS)}), name -> int(array_position(names, name)) - 1)"
-    layouts = splits.selectExpr(
-        "path", "split_start", "file_id", "shift", "size(header) AS n_cols", f"{positions} AS positions"
-    )
-    # No key of this join is hot: a split is bounded by spark.sql.files.maxPartitionBytes.
-    placed = lines.join(layouts, ["path", "split_start"]).selectExpr(
-        "file_id", "serial + shift AS row_no", "n_cols", "positions", "line"
-    )
-    return Exports(files, placed.where("row_no > 0"))
+    return Exports(lines, stage(_with_header(splits)))
 
 
 def archived_files(archive: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ RAW_LINES = "raw_order_lines"
 EXPORT_LINES = "export_lines"
 FACT_CHANGES = "fact_order_changes"
 
+# By default a stream ignores a file that was last modified a week before the newest one it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -28,6 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the Parquet files arriving under a folder; by default with the schema of those now there."""
+    schema = schema or spark.read.options(**INBOX_OPTIONS).parquet(str(folder)).schema
+    return spark.readStream.options(**INBOX_OPTIONS).schema(schema).parquet(str(folder))
+
+
 def replace_table(df: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's whole contents with ``df`` and return it as stored."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

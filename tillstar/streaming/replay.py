@@ -1,7 +1,8 @@
 """Feeding stored history through a streaming job, to backfill it or to check it against the batch jobs.
 
 The history is cut into waves by hash, so versions of a row arrive out of order. The job is stopped
-after each wave and resumed from its checkpoint for the next.
+after each wave and resumed from its checkpoint for the next. The first wave is delivered even if it
+is empty, so that the job always creates its tables.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillstar.sources.exports import scan_lines, unpack_archive
 from tillstar.sources.files import exists, make_folder, move
 from tillstar.sources.scratch import scratch_path
+from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import StreamJob
 
 WAVES = 3
@@ -17,18 +19,20 @@ WAVES = 3
 def replay_table(job: StreamJob, history: DataFrame, waves: int = WAVES) -> None:
     """Stream every row of ``history`` into ``job``; the first column decides a row's wave."""
     waiting, inbox = _folders(job)
-    _in_waves(history, history.columns[0], waves).write.partitionBy("wave").parquet(waiting)
-    # An empty file gives the stream a first batch, and the job its tables, even without any history.
-    history.limit(0).write.parquet(f"{inbox}/start")
-    source = job.spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
-    _deliver(job, source, waiting, inbox, waves)
+    rows = _in_waves(history, history.columns[0], waves)
+    # Rebalancing gives each wave files of even size, so that a batch is read in parallel too.
+    rows.hint("rebalance", history.columns[0]).write.partitionBy("wave").parquet(waiting)
+    if not exists(job.spark, f"{waiting}/wave=0"):
+        history.where("false").write.parquet(f"{waiting}/wave=0")
+    _deliver(job, stream_folder(job.spark, inbox, history.schema), waiting, inbox, waves)
 
 
 def replay_exports(job: StreamJob, archive: DataFrame, waves: int = WAVES) -> None:
     """Stream every archived export into ``job``, each arriving whole."""
     waiting, inbox = _folders(job)
     unpack_archive(_in_waves(archive, "file_id", waves), waiting, "wave")
-    job.spark.range(0).selectExpr("''").write.text(f"{inbox}/start")
+    if not exists(job.spark, f"{waiting}/wave=0"):
+        archive.where("false").selectExpr("string(content)").write.text(f"{waiting}/wave=0")
     _deliver(job, scan_lines(job.spark.readStream, inbox), waiting, inbox, waves)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.numbers import exact_money
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.rows import first_per_key
-from tillstar.schema import CUSTOMER, FACT_COLUMNS, LINE_KEY, PRODUCT
+from tillstar.schema import CUSTOMER, FACT_COLUMNS, PRODUCT
 from tillstar.sources.scratch import stage
 from tillstar.warehouse.modelling import build_dimension, first_appearances, greatest_key, unseen_members
 
@@ -54,24 +55,41 @@ def upsert_facts(fact: DataFrame, products: DataFrame, keyed_lines: DataFrame) -
     A stored row names its product through ``products``; rows that name none always stay. Loaded rows
     get unused fact ids and remember their ``src_pos``, so a line that is loaded again is left alone.
     """
-    reloading = "src_pos" in fact.columns
-    if not reloading:
-        fact = fact.withColumn("src_pos", F.lit(None).cast(keyed_lines.schema["src_pos"].dataType))
     columns = [*FACT_COLUMNS, "src_pos"]
-    types = dict(fact.dtypes)
-    incoming = keyed_lines.selectExpr(
-        *[f"try_cast({column} AS {types[column]}) AS {column}" for column in FACT_COLUMNS], "src_pos", "product_id"
-    )
-    if reloading:
+    exact = {column: exact_money(column) for column, kind in fact.dtypes if kind.startswith("decimal")}
+    incoming = keyed_lines.selectExpr(*[f"{exact.get(column, column)} AS {column}" for column in columns])
+    if "src_pos" in fact.columns:
         unchanged = " AND ".join(f"incoming.{column} <=> stored.{column}" for column in columns)
         loaded_before = fact.where("src_pos IS NOT NULL").alias("stored")
         incoming = incoming.alias("incoming").join(loaded_before, F.expr(unchanged), "anti")
     added = number_rows(incoming, "fact_id", ["src_pos"], after=greatest_key("fact_id", fact))
 
-    named = lookup(fact, products.selectExpr("product_key", "product_id", "true AS named"), ["product_key"], "left")
-    replaced = added.selectExpr(*LINE_KEY, "true AS named")
-    kept = lookup(named, replaced, [*LINE_KEY, "named"], "anti", null_safe=True, keys_from=fact)
-    return kept.selectExpr("fact_id", *columns).unionByName(added.drop("product_id"))
+    # Incoming lines carry the lowest key of their product id. Translating the few other keys to that
+    # one spares the stored fact a join with the whole product dimension.
+    comparable = lookup(fact, _product_aliases(products), ["product_key"], "left").withColumn(
+        "lowest_key", F.coalesce("lowest_key", "product_key")
+    )
+    replaced = added.selectExpr("order_id", "product_key AS lowest_key")
+    kept = lookup(comparable, replaced, ["order_id", "lowest_key"], "anti", null_safe=True, keys_from=fact)
+    return kept.drop("lowest_key").unionByName(_in_stored_types(added, fact), allowMissingColumns=True)
+
+
+def _product_aliases(products: DataFrame) -> DataFrame:
+    """(product_key, lowest_key) for the members whose product id also stands under a lower key."""
+    lowest = products.groupBy("product_id").agg(F.expr("min(product_key) AS lowest_key"))
+    aliases = lookup(products, lowest, ["product_id"], null_safe=True).where("product_key > lowest_key")
+    return stage(aliases.select("product_key", "lowest_key"))
+
+
+def _in_stored_types(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each column its stored type if all values fit; the others stay wide rather than lose any."""
+    stored_types = dict(stored.dtypes)
+    differing = [name for name, kind in rows.dtypes if stored_types.get(name, kind) != kind]
+    casts = {name: f"try_cast({name} AS {stored_types[name]})" for name in differing}
+    if not casts:
+        return rows
+    lost = rows.selectExpr(*[f"count({name}) - count({cast}) AS {name}" for name, cast in casts.items()]).first()
+    return rows.withColumns({name: F.expr(cast) for name, cast in casts.items() if not lost[name]})
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:

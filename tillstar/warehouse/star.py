@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from tillstar.functions.numbers import exact_money
 from tillstar.operators.lookup import fits_broadcast, lookup
 from tillstar.operators.ordering import number_rows
-from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, LOCATION, PRODUCT, STAR_TABLES, Dimension
+from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, FOREIGN_KEYS, LOCATION, PRODUCT, STAR_TABLES, Dimension
 from tillstar.sources.tables import read_table, stored_name
 from tillstar.warehouse.journal import Journal
 
@@ -78,6 +78,10 @@ class Star:
         fact = self[FACT]
         for dimension, condition in filters.conditions().items():
             members = self[dimension.table].where(condition).select(dimension.key)
+            if dimension == DATE:
+                # The key range reaches the scan, which then skips most of a fact stored in date order.
+                bounds = [members.selectExpr(f"{end}({DATE.key})").scalar() for end in ("min", "max")]
+                fact = fact.where(F.col(DATE.key).between(*bounds))
             fact = lookup(fact, members, [dimension.key], "semi", keys_from=self[FACT])
         return self.with_fact(fact)
 
@@ -118,11 +122,15 @@ class Star:
 
         rows = self.fact.selectExpr(*grain, *[f"{value} AS {name}" for name, value in measures.items()])
         for dimension, members in dimensions.items():
-            if fits_broadcast(members):
-                rows = rows.join(F.broadcast(members), dimension.key)
-            else:
-                rows = rows.groupBy(*grain).agg(*sums).join(members, dimension.key)
+            is_large = not fits_broadcast(members)
+            if is_large:
+                rows = rows.groupBy(*grain).agg(*sums)
             grain.remove(dimension.key)
+            # While another surrogate key is in the grain, a hot member may still have many rows.
+            if is_large and set(grain).isdisjoint(FOREIGN_KEYS):
+                rows = rows.join(members, dimension.key)
+            else:
+                rows = lookup(rows, members, [dimension.key], keys_from=self.fact)
             grain += [group for group in groups if group in dimension.columns]
         return rows.groupBy(*groups).agg(*sums)
 
