@@ -10,7 +10,7 @@ from tillstar.registry import named_queries, sql_statements
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
-SORTED = {*CHARTS, "top_products_loose_names"}
+SORTED = {*CHARTS, "top_products_loose_names", "files_to_dashboard"}
 
 # The awkward tables also take the code paths of large ones, in a time zone far from UTC.
 SETTINGS = {

@@ -1,6 +1,7 @@
 """Reading exports and CSV, and the shared scratch space. All file contents are made up."""
 
 import gzip
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,11 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import assert_same_rows, data_files, rows_of, settings
 from tests.tables import HEADER, archive, export, raw_line, write_tables
 from tillstar.session import in_parallel
+from tillstar.sources.catalog import create_database
 from tillstar.sources.exports import read_exports, unpacked_inbox
 from tillstar.sources.jdbc import Connection, embedded_database
 from tillstar.sources.scratch import copy_folder, scratch_scope, shared_folder, stage
-from tillstar.sources.tables import read_raw_csv
+from tillstar.sources.tables import read_raw_csv, read_table
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
 
@@ -100,6 +102,12 @@ def test_tables_are_not_replaced_while_they_are_read(spark, tmp_path):
         copy_folder(spark, str(tmp_path), f"file://{tmp_path}/")
 
 
+def test_a_relative_database_location_means_the_same_as_any_other_path(spark, tmp_path):
+    location = os.path.relpath(tmp_path / "with space")
+    create_database(spark, "relative", location).replace("dim_date", spark.range(3))
+    assert read_table(spark, location, "wh_dim_date").count() == 3
+
+
 def test_a_connection_does_not_print_its_credentials():
     # The login is made up for this test.
     assert "made-up" not in repr(Connection("jdbc:mysql://host/sales?password=made-up", {"password": "made-up"}))

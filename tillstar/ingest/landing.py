@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import utc_date
 from tillstar.ingest.validation import DEFAULT_RULES, PASSED, Rules, judge_files, warn_of_missing_values
 from tillstar.operators.lookup import lookup
+from tillstar.operators.sizing import spread_if_small
 from tillstar.sources.exports import Exports, read_exports
 from tillstar.sources.files import exists
 from tillstar.sources.scratch import scratch_scope, stage
@@ -107,10 +108,10 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_by_month(raw: DataFrame, data_dir: str) -> DataFrame:
     """Replace the raw zone of ``data_dir`` with one folder per UTC upload month; return its manifest.
 
-    Lines arrive roughly in upload order, so each task meets few months and no shuffle is needed.
+    Lines arrive roughly in upload order, so a large raw zone needs no shuffle: each task meets few months.
     """
     tagged = raw.selectExpr("*", f"date_format({utc_date('uploaded_at')}, 'yyyy-MM') AS upload_month")
-    stored = replace_table(tagged, data_dir, RAW_LINES, partition_by=["upload_month"])
+    stored = replace_table(spread_if_small(tagged, "upload_month"), data_dir, RAW_LINES, partition_by=["upload_month"])
 
     expected = tagged.groupBy("upload_month").agg(F.expr("count(*) AS n_expected"))
     rows = stored.groupBy("upload_month").agg(

@@ -8,6 +8,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.session import shuffle_partitions
 
 SALT = "_salt"
@@ -19,12 +20,6 @@ _MAX_HOT_KEYS = 1000
 _STREAM_PIECES = 16
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 @dataclass(frozen=True)
 class Salting:
     """Into how many pieces to split each value of a join key, as a SQL expression; None if none is hot."""

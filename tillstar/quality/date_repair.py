@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, parse_date, utc_date
 from tillstar.functions.numbers import exact_money
+from tillstar.operators.sizing import spread_if_small
 from tillstar.warehouse.cleaning import clean_lines
 
 _DELAYS = ("shipping", "upload")
@@ -73,7 +74,9 @@ def monthly_corrections(raw: DataFrame) -> DataFrame:
 
 def _weigh_readings(raw: DataFrame) -> DataFrame:
     """Add both readings, the probability of the month-first one, and the ``chosen`` one (naive Bayes)."""
-    dated = raw.selectExpr("*", f"{_dates(True)} AS day_first", f"{_dates(False)} AS month_first")
+    dated = spread_if_small(raw, "src_pos").selectExpr(
+        "*", f"{_dates(day_first=True)} AS day_first", f"{_dates(day_first=False)} AS month_first"
+    )
     lines = dated.selectExpr(
         "* EXCEPT (day_first, month_first)",
         *[f"{_with_delays(name)} AS {name}" for name in ("day_first", "month_first")],

@@ -11,6 +11,7 @@ from tillstar.functions.text import fold_case_and_accents, literals, missing_to_
 from tillstar.operators.components import connected_components
 from tillstar.operators.lookup import lookup
 from tillstar.sources.scratch import stage
+from tillstar.warehouse.cleaning import present_values
 
 # Words that say what kind of buyer a name belongs to, not which one.
 LEGAL_FORMS = ("and", "co", "company", "corp", "gmbh", "inc", "limited", "llc", "ltd", "partners", "plc", "sons")
@@ -19,7 +20,8 @@ LEGAL_FORMS = ("and", "co", "company", "corp", "gmbh", "inc", "limited", "llc",
 def product_clusters(raw: DataFrame) -> DataFrame:
     """Each product id's cluster: all the ids that a chain of shared names links it to."""
     namings = stage(
-        raw.selectExpr(f"{missing_to_null('product_id')} AS node", f"{missing_to_null('product_name')} AS name")
+        present_values(raw, "product_id", "product_name")
+        .selectExpr("product_id AS node", "product_name AS name")
         .where("node IS NOT NULL")
         .distinct()
     )
@@ -85,7 +87,7 @@ def lookalike_customers(stored: DataFrame, raw: DataFrame) -> DataFrame:
 def _customer_records(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """Stored rows and landed spellings with their comparison keys; equal keys make one ``node``."""
     landed = (
-        raw.selectExpr(*[f"{missing_to_null(column)} AS {column}" for column in ("customer_id", "customer_name")])
+        present_values(raw, "customer_id", "customer_name")
         .groupBy("customer_id", "customer_name")
         .agg(F.expr("count(*) AS n_lines"))
     )

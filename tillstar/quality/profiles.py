@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import parse_date
 from tillstar.functions.numbers import is_finite, parse_number, whole_number
 from tillstar.functions.sketches import distinct_estimate, distinct_sketch
-from tillstar.functions.text import is_missing, missing_to_null, standard_label
+from tillstar.functions.text import is_missing, standard_label
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.rows import row_per_column
+from tillstar.operators.sizing import spread_if_small
 from tillstar.schema import AMOUNT_COLUMNS, DATE_COLUMNS, LABEL_COLUMNS, LINE_COLUMNS
+from tillstar.warehouse.cleaning import present_values
 
 
 def missing_counts(raw: DataFrame, *groups: str) -> DataFrame:
@@ -32,7 +34,7 @@ def null_rates(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """The dates and numbers that are present but that cleaning would turn into nulls, with the reason."""
     numbers = (*AMOUNT_COLUMNS, "quantity")
-    parsed = raw.selectExpr(
+    parsed = spread_if_small(raw, "src_pos").selectExpr(
         "src_pos",
         *DATE_COLUMNS,
         *numbers,
@@ -65,8 +67,7 @@ def label_variants(raw: DataFrame) -> DataFrame:
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """Per column, the number of values present, their greatest length and about how many are distinct."""
-    present = raw.selectExpr(*[f"{missing_to_null(column)} AS {column}" for column in LINE_COLUMNS])
-    summary = present.selectExpr(
+    summary = present_values(spread_if_small(raw, "src_pos"), *LINE_COLUMNS).selectExpr(
         *[
             f"struct(count({column}) AS n, max(length({column})) AS longest, {distinct_sketch(column)} AS seen)"
             f" AS {column}"
@@ -86,8 +87,7 @@ def heavy_hitters(raw: DataFrame, share: float = 0.005) -> DataFrame:
     """
     columns = ("product_id", "customer_id")
     reported, tracked = round(2 / share), round(40 / share)
-    present = raw.selectExpr(*[f"{missing_to_null(column)} AS {column}" for column in columns])
-    sketches = present.selectExpr(
+    sketches = present_values(raw, *columns).selectExpr(
         *[
             f"struct(count({column}) AS n, approx_top_k({column}, {reported}, {tracked})"
             f" FILTER (WHERE {column} IS NOT NULL) AS top) AS {column}"

@@ -10,7 +10,7 @@ from tillstar.operators.lookup import lookup
 from tillstar.operators.rows import row_per_column
 from tillstar.schema import CUSTOMER, DIMENSIONS, FACT, LINE_COLUMNS, LINE_KEY, LOCATION, PLACE, PRODUCT
 from tillstar.sources.scratch import stage
-from tillstar.warehouse.cleaning import clean_lines, clean_values, with_line_key
+from tillstar.warehouse.cleaning import clean_lines, clean_values, present_values
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def dropped_duplicates(raw: DataFrame) -> DataFrame:
 
     Repeated keys are found on three columns; only the few rows that have one are compared in full.
     """
-    keyed = with_line_key(raw)
+    keyed = present_values(raw, *LINE_KEY)
     repeated = keyed.groupBy(*LINE_KEY).agg(F.expr("min(src_pos) AS kept_src_pos"), F.expr("count(*) AS n_versions"))
     content = f"array({', '.join(missing_to_null(column) for column in LINE_COLUMNS)})"
     versions = stage(

@@ -26,7 +26,7 @@ def sql_statements() -> dict[str, str]:
     """By query name, a DuckDB statement over the tables of a data folder that gives the same rows.
 
     The statements lie in each package's ``sql`` folder and are written for clarity, not speed. A line
-    ``-- uses: a, b`` makes the statements of those names available as tables.
+    ``-- uses: a, b AS c`` makes the statements ``a`` and ``b`` available as tables ``a`` and ``c``.
     """
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
@@ -34,12 +34,16 @@ def sql_statements() -> dict[str, str]:
         for file in (files("tillstar") / package / "sql").iterdir()
     }
 
-    def needed_by(name: str) -> list[str]:
-        direct = [part for line in re.findall(r"^-- uses: (.*)$", texts[name], re.M) for part in line.split(", ")]
-        return list(dict.fromkeys(needed for part in direct for needed in (*needed_by(part), part)))
+    def tables_used(name: str) -> dict[str, str]:
+        tables = {}
+        for line in re.findall(r"^-- uses: (.*)$", texts[name], re.MULTILINE):
+            for used, _, alias in (entry.partition(" AS ") for entry in line.split(", ")):
+                tables.update(tables_used(used))
+                tables[alias or used] = texts[used]
+        return tables
 
     def statement(name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in needed_by(name))
-        return f"WITH {parts}\nSELECT * FROM (\n{texts[name]})" if parts else texts[name]
+        tables = ",\n".join(f"{table} AS (\n{text})" for table, text in tables_used(name).items())
+        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})" if tables else texts[name]
 
     return {name: statement(name) for name in named_queries() if name in texts}

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.text import csv_fields, decode_latin1, literals, normalize_header
 from tillstar.operators.lookup import lookup
+from tillstar.operators.sizing import spread_if_small
 from tillstar.schema import LINE_COLUMNS
 from tillstar.sources.scratch import scratch_path, stage
 from tillstar.sources.tables import EXPORT_LINES, INBOX_OPTIONS, read_table
@@ -124,8 +125,9 @@ def archived_files(archive: DataFrame) -> DataFrame:
 
 def archived_lines(archive: DataFrame, files: DataFrame) -> DataFrame:
     """file_id, n_cols and line of the data lines in an archive, given its ``archived_files``."""
+    headers = files.selectExpr("file_id", "header_id", "size(header) AS n_cols")
     return (
-        lookup(archive, files.selectExpr("file_id", "header_id", "size(header) AS n_cols"), ["file_id"])
+        lookup(spread_if_small(archive, "line_id"), headers, ["file_id"])
         .where("line_id > header_id AND length(content) > 0")
         .selectExpr("file_id", "n_cols", f"{decode_latin1('content')} AS line")
     )

@@ -14,10 +14,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location in full, with its file system."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require_distinct(spark: SparkSession, source: str, target: str) -> None:
     """Refuse to replace tables in the folder they are read from: Spark would empty them first."""
-    resolved = [hadoop_path(spark, path) for path in (source, target)]
-    if len({system.makeQualified(location).toString() for system, location in resolved}) == 1:
+    if absolute(spark, source) == absolute(spark, target):
         raise ValueError(f"cannot replace tables in {target} while reading them; name another folder")
 
 

@@ -13,7 +13,7 @@ from tillstar.sources.exports import index_exports
 from tillstar.sources.scratch import stage
 from tillstar.sources.tables import RAW_LINES, as_raw_lines
 from tillstar.streaming.job import ON_DISK_STATE, StreamJob
-from tillstar.warehouse.cleaning import CLEAN_COLUMNS, clean_values, with_line_key
+from tillstar.warehouse.cleaning import CLEAN_COLUMNS, clean_values, present_values
 from tillstar.warehouse.modelling import build_dimension, greatest_key, unseen_members, with_keys
 from tillstar.warehouse.star import Star
 
@@ -58,7 +58,7 @@ class _FirstVersionStream(StreamJob):
     settings = ON_DISK_STATE
 
     def transform(self, source: DataFrame) -> DataFrame:
-        rows = with_line_key(as_raw_lines(source).selectExpr("src_pos", *LINE_COLUMNS))
+        rows = present_values(as_raw_lines(source).selectExpr("src_pos", *LINE_COLUMNS), *LINE_KEY)
         firsts = rows.groupBy(*LINE_KEY).agg(F.expr("min(src_pos) AS src_pos"), F.expr("count(*) AS n_versions"))
         return rows.unionByName(firsts, allowMissingColumns=True)
 

@@ -5,11 +5,12 @@ after each wave and resumed from its checkpoint for the next. The first wave is
 is empty, so that the job always creates its tables.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.sizing import spread_if_small
 from tillstar.sources.exports import scan_lines, unpack_archive
 from tillstar.sources.files import exists, make_folder, move
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import scratch_path, scratch_scope
 from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import StreamJob
 
@@ -18,28 +19,28 @@ WAVES = 3
 
 def replay_table(job: StreamJob, history: DataFrame, waves: int = WAVES) -> None:
     """Stream every row of ``history`` into ``job``; the first column decides a row's wave."""
-    waiting, inbox = _folders(job)
-    rows = _in_waves(history, history.columns[0], waves)
-    # Rebalancing gives each wave files of even size, so that a batch is read in parallel too.
-    rows.hint("rebalance", history.columns[0]).write.partitionBy("wave").parquet(waiting)
-    if not exists(job.spark, f"{waiting}/wave=0"):
-        history.where("false").write.parquet(f"{waiting}/wave=0")
-    _deliver(job, stream_folder(job.spark, inbox, history.schema), waiting, inbox, waves)
+    spark, key = job.spark, history.columns[0]
+    with scratch_scope(spark):
+        waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
+        _in_waves(spread_if_small(history, key), key, waves).write.partitionBy("wave").parquet(waiting)
+        history.where("false").write.mode("ignore").parquet(f"{waiting}/wave=0")
+        _deliver(job, stream_folder(spark, inbox, history.schema), waiting, inbox, waves)
 
 
 def replay_exports(job: StreamJob, archive: DataFrame, waves: int = WAVES) -> None:
     """Stream every archived export into ``job``, each arriving whole."""
-    waiting, inbox = _folders(job)
-    unpack_archive(_in_waves(archive, "file_id", waves), waiting, "wave")
-    if not exists(job.spark, f"{waiting}/wave=0"):
-        archive.where("false").selectExpr("string(content)").write.text(f"{waiting}/wave=0")
-    _deliver(job, scan_lines(job.spark.readStream, inbox), waiting, inbox, waves)
+    spark = job.spark
+    with scratch_scope(spark):
+        waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
+        unpack_archive(_in_waves(archive, "file_id", waves), waiting, "wave")
+        archive.where("false").selectExpr("string(content)").write.mode("ignore").text(f"{waiting}/wave=0")
+        _deliver(job, scan_lines(spark.readStream, inbox), waiting, inbox, waves)
 
 
-def _folders(job: StreamJob) -> tuple[str, str]:
-    folder = scratch_path(job.spark, "replay")
-    make_folder(job.spark, f"{folder}/inbox")
-    return f"{folder}/waiting", f"{folder}/inbox"
+def _new_inbox(spark: SparkSession) -> str:
+    inbox = scratch_path(spark, "inbox")
+    make_folder(spark, inbox)
+    return inbox
 
 
 def _in_waves(history: DataFrame, column: str, waves: int) -> DataFrame:
@@ -50,4 +51,4 @@ def _deliver(job: StreamJob, source: DataFrame, waiting: str, inbox: str, waves:
     for wave in range(waves):
         if exists(job.spark, f"{waiting}/wave={wave}"):
             move(job.spark, f"{waiting}/wave={wave}", f"{inbox}/wave-{wave}")
-        job.start(source).awaitTermination()
+            job.start(source).awaitTermination()

@@ -28,14 +28,14 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return clean_values(first_versions(raw))
 
 
-def with_line_key(raw: DataFrame) -> DataFrame:
-    """Make missing order and product ids null, so that all their spellings are one key."""
-    return _rewrite(raw, {column: missing_to_null(column) for column in LINE_KEY})
+def present_values(raw: DataFrame, *columns: str) -> DataFrame:
+    """Make the missing values of some columns null, so that all their spellings are equal."""
+    return _rewrite(raw, {column: missing_to_null(column) for column in columns})
 
 
 def first_versions(raw: DataFrame) -> DataFrame:
     """The earliest raw row per order and product. Later ones are dropped, not summed."""
-    return first_per_key(with_line_key(raw), LINE_KEY, "src_pos")
+    return first_per_key(present_values(raw, *LINE_KEY), LINE_KEY, "src_pos")
 
 
 def clean_values(raw: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillstar.functions.numbers import exact_money
-from tillstar.operators.lookup import fits_broadcast, lookup
+from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
+from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, FOREIGN_KEYS, LOCATION, PRODUCT, STAR_TABLES, Dimension
 from tillstar.sources.tables import read_table, stored_name
 from tillstar.warehouse.journal import Journal
