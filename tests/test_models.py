@@ -42,6 +42,22 @@ def test_the_forecast_beats_the_flat_mean_without_seeing_the_year(spark, large_s
     assert_same_rows(blind.drop("actual_revenue"), forecast.drop("actual_revenue"))
 
 
+def test_a_freak_month_does_not_disturb_steady_growth_and_season(spark, tmp_path):
+    months = [date(year, month, 1) for year in range(2019, 2023) for month in range(1, 13)]
+    facts = [
+        {"fact_id": key, "date_key": key, "product_key": 1, "sales": 1000 * day.month * 1.1 ** (day.year - 2019)}
+        for key, day in enumerate(months)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        wh_fact_orders=[*facts, {**facts[15], "fact_id": 99, "sales": 9_000_000}],
+        wh_dim_date=[date_member(key, day) for key, day in enumerate(months)],
+        wh_dim_product=[{"product_key": 1, "category": "Gadgets"}],
+    )
+    forecast = records(queries.forecast_monthly_revenue(spark, data_dir))
+    assert [month["forecast_revenue"] - month["actual_revenue"] for month in forecast] == [0] * 12
+
+
 def test_forecast_rows_count_empty_months_as_zero(spark, awkward_dir):
     expected = f"""
         WITH lines AS (FROM {DATED} JOIN wh_dim_product USING (product_key) WHERE category IS NOT NULL)

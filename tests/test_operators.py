@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings
 from tillstar.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
 from tillstar.operators.components import connected_components
 from tillstar.operators.lookup import lookup
@@ -42,8 +42,10 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how, null
     assert_same_rows(lookup(skewed, members, ["key"], how, null_safe=null_safe), plain)
 
 
-def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_large):
-    joined = lookup(skewed, spark.range(501).selectExpr("nullif(id, 500) AS key"), ["key"], null_safe=True)
+@pytest.mark.parametrize("split_size", ["128m", "8k"], ids=["counted", "sampled"])
+def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_large, split_size):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        joined = lookup(skewed, spark.range(501).selectExpr("nullif(id, 500) AS key"), ["key"], null_safe=True)
     assert "Broadcast" not in plan_of(joined)
     assert largest_partition(joined) < 4_000
 
@@ -133,11 +135,11 @@ def test_page_rank_equals_iteration_over_links(baskets, orders):
 
 
 def test_a_huge_order_is_never_paired_up(spark):
-    """Its 200,000 products would make twenty billion pairs."""
-    bulk = spark.range(200_000).selectExpr("-1L AS name", "id AS product")
+    """Its million products would make half a trillion pairs."""
+    bulk = spark.range(1_000_000).selectExpr("-1L AS name", "id AS product")
     baskets = Baskets.of(bulk.union(spark.range(4).selectExpr("id div 2", "id % 2")), "name", "product")
     assert_same_rows(frequent_pairs(baskets, 3), [(0, 1, 3, 3, 3)])
-    assert_same_rows(partner_counts(baskets).groupBy("n_partners").count(), [(199_999, 200_000)])
+    assert_same_rows(partner_counts(baskets).groupBy("n_partners").count(), [(999_999, 1_000_000)])
 
 
 def test_co_purchase_rank_equals_brute_force(spark, awkward_dir):

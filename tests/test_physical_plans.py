@@ -36,10 +36,11 @@ def test_cleaning_takes_a_single_shuffle(spark, sample_dir):
     assert len(shuffle_keys(named_queries()["clean_order_lines"](spark, sample_dir))) == 1
 
 
-def test_filters_reach_the_dimension_scans(spark, sample_dir):
+def test_filters_reach_the_scans(spark, sample_dir):
     star = read_star(spark, sample_dir).where(Filters(first_date=date(2022, 1, 1), regions=["Highmoor"]))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(dashboard.kpi_summary(star))))
     assert "EqualTo(region,Highmoor)" in pushed and "GreaterThanOrEqual(order_date,2022-01-01)" in pushed
+    assert "GreaterThanOrEqual(date_key," in pushed
 
 
 def test_the_fact_is_summed_before_it_meets_a_large_dimension(spark, sample_dir, as_if_large):

@@ -1,7 +1,11 @@
-"""Distinct-count sketches: 16 KB at most, mergeable, with a standard error below one percent."""
+"""Mergeable sketches. A distinct-count sketch takes 16 KB at most, for a standard error below one percent."""
 
 _LOG2_REGISTERS = 14
 
+# Every input task emits its own sketches, and a large scan has too many tasks for one reducer to merge.
+# Grouping by this column first merges them 256 at a time.
+MERGE_GROUP = "spark_partition_id() div 256 AS merge_group"
+
 
 def distinct_sketch(value: str) -> str:
     """Aggregate the non-null values of a group. They are hashed first, or empty text would be skipped."""

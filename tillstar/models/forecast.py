@@ -1,4 +1,4 @@
-"""A year of monthly revenue per category, forecast as trend times season."""
+"""A year of monthly revenue per category, forecast from growth and season."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,66 +11,68 @@ from tillstar.warehouse.star import Star
 # and those of all categories together for the rest.
 _OWN_WEIGHT = 0.25
 
+# Growth is not extrapolated beyond halving or doubling in a year, nor over more years than this.
+_MAX_YEARS_OF_GROWTH = 10
+
 
 def forecast_latest_year(star: Star) -> DataFrame:
     """The latest year's months as forecast from the years before, beside the actual and the flat mean.
 
-    Growth is the least-squares change per year within calendar months, so a late-year peak is not
-    mistaken for a trend. The season is each calendar month's mean over the overall mean.
+    Growth is the median ratio of a month to the same month a year earlier, so a late-year peak is not
+    mistaken for a trend. Every earlier year is grown to the latest, and each month takes the median
+    of those. With medians, one freak month does not carry into the forecast.
     """
     of_category, of_month = "OVER (PARTITION BY category)", "OVER (PARTITION BY month_start)"
-    fitted = (
-        _calendar_months(star)
+    training = "FILTER (WHERE years_ago > 0)"
+    grown = f"revenue * pow(growth, least(years_ago, {_MAX_YEARS_OF_GROWTH}))"
+    usual_season = f"coalesce(try_divide(sum(projected) {of_month}, sum(level) {of_month}), 1)"
+    return (
+        _filled_series(star)
+        .selectExpr("*", "lag(revenue) OVER (PARTITION BY category, month_start ORDER BY years_ago DESC) AS earlier")
+        .selectExpr("*", "IF(years_ago > 0 AND revenue > 0 AND earlier > 0, double(revenue) / earlier, NULL) AS ratio")
+        .selectExpr("*", f"least(greatest(coalesce(median(ratio) {of_category}, 1), 0.5), 2) AS own")
+        .selectExpr("*", f"{_blend('own', 'avg(own) OVER (PARTITION BY month_start, years_ago)')} AS growth")
+        .groupBy("category", "month_start")
+        .agg(
+            F.expr("double(sum(revenue) FILTER (WHERE years_ago = 0)) AS actual_revenue"),
+            F.expr(f"sum(revenue) {training} AS total"),
+            F.expr(f"count(*) {training} AS n_years"),
+            F.expr(f"median({grown}) {training} AS projected"),
+        )
+        .selectExpr("*", f"avg(projected) {of_category} AS level")
+        .selectExpr("*", f"double(sum(total) {of_category}) / sum(n_years) {of_category} AS baseline_revenue")
         .selectExpr(
-            "*",
-            f"try_divide(double(sum(total) {of_category}), sum(n_years) {of_category}) AS baseline_revenue",
-            f"coalesce(try_divide(sum(co_spread) {of_category}, sum(spread) {of_category}), 0) AS yearly_change",
-            f"-try_divide(sum(year_sum) {of_category}, sum(n_years) {of_category}) AS years_ahead",
+            "category",
+            "month_start",
+            "actual_revenue",
+            "baseline_revenue",
+            f"round({_blend('coalesce(projected, level)', f'level * {usual_season}')}, 2) AS forecast_revenue",
         )
-        .selectExpr("*", "coalesce(try_divide(double(total), n_years), baseline_revenue) AS usual")
     )
 
-    def relative(value: str) -> str:
-        pooled = f"try_divide(sum({value}) {of_month}, sum(baseline_revenue) {of_month})"
-        return f"({_OWN_WEIGHT} * try_divide({value}, baseline_revenue) + {1 - _OWN_WEIGHT} * {pooled})"
 
-    trend = f"greatest(1 + years_ahead * {relative('yearly_change')}, 0)"
-    return fitted.selectExpr(
-        "category",
-        "month_start",
-        "actual_revenue",
-        "baseline_revenue",
-        f"round(baseline_revenue * coalesce({trend} * {relative('usual')}, 1), 2) AS forecast_revenue",
-    )
+def _blend(own: str, pooled: str) -> str:
+    return f"{_OWN_WEIGHT} * {own} + {1 - _OWN_WEIGHT} * {pooled}"
 
 
-def _calendar_months(star: Star) -> DataFrame:
-    """Per category and month of the latest year: its revenue, and sums over that month's earlier years.
+def _filled_series(star: Star) -> DataFrame:
+    """The revenue ``years_ago`` before each month of the latest year, zero for months without sales.
 
-    Years are counted from the latest, so training years are negative. Months without sales are zeros.
+    Categories that first appear in the latest year have nothing to learn from and are left out.
     """
     months = stage(monthly_revenue(star, "category").where("category IS NOT NULL"))
     span = months.selectExpr("struct(min(month_start) AS first, year(max(month_start)) AS latest)").scalar()
-    months = months.withColumn("span", span)
     every_month = "sequence(span.first, make_date(span.latest, 12, 1), INTERVAL 1 MONTH)"
-    zeros = (
-        months.where("year(month_start) < span.latest")
-        .select("category", "span")
-        .distinct()
+    calendar = (
+        months.groupBy("category")
+        .agg(F.expr("year(min(month_start)) AS first_year"))
+        .withColumn("span", span)
+        .where("first_year < span.latest")
         .selectExpr("*", f"explode({every_month}) AS month_start")
     )
-    series = zeros.join(months.drop("span"), ["category", "month_start"], "left").selectExpr(
+    return calendar.join(months, ["category", "month_start"], "left").selectExpr(
         "category",
         "make_date(span.latest, month(month_start), 1) AS month_start",
-        "year(month_start) - span.latest AS year",
+        "span.latest - year(month_start) AS years_ago",
         "coalesce(revenue, 0) AS revenue",
     )
-    training = "FILTER (WHERE year < 0)"
-    return series.groupBy("category", "month_start").agg(
-        F.expr("double(sum(revenue) FILTER (WHERE year = 0)) AS actual_revenue"),
-        F.expr(f"sum(revenue) {training} AS total"),
-        F.expr(f"count(*) {training} AS n_years"),
-        F.expr(f"sum(year) {training} AS year_sum"),
-        F.expr(f"regr_sxx(revenue, year) {training} AS spread"),
-        F.expr(f"regr_sxy(revenue, year) {training} AS co_spread"),
-    )

@@ -40,6 +40,15 @@ class Baskets:
         n_baskets, largest = sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first()
         return cls(stage(lookup(named, sizes, ["name"]).select("basket", "size", "item")), n_baskets, largest, tile)
 
+    @property
+    def has_large(self) -> bool:
+        return self.largest > self.tile
+
+    @property
+    def large(self) -> DataFrame:
+        """The members of the large baskets."""
+        return self.members.where(f"size > {self.tile}")
+
 
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """All pairs item < partner in ``min_shared`` baskets or more, with n_shared, n_item and n_partner.
@@ -48,22 +57,30 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Those are therefore held back, and checked
     only for the pairs that turn up elsewhere.
     """
-    support = stage(baskets.members.groupBy("item").agg(F.expr("count(*) AS n_item")).where(f"n_item >= {min_shared}"))
-    members = lookup(baskets.members.where("size > 1"), support, ["item"], "semi")
-
-    def count_pairs(rows: DataFrame) -> DataFrame:
-        met = _meet(baskets, rows, rows.withColumnRenamed("item", "partner"))
-        return met.where("item < partner").groupBy("item", "partner").agg(F.expr("count(*) AS n_shared"))
-
-    if baskets.largest <= baskets.tile:
-        pairs = count_pairs(members)
-    else:
-        held = _largest_baskets(baskets, min_shared - 1)
-        pairs = stage(count_pairs(members.join(held, ["basket", "item"], "anti")))
-        pairs = _add_held_baskets(pairs, held, baskets.members.where(f"size > {baskets.tile}"))
+    support = stage(
+        baskets.members.groupBy("item")
+        .agg(F.expr("count(*) AS n_item"), F.expr(f"max(size) > {baskets.tile} AS has_large"))
+        .where(f"n_item >= {min_shared}")
+    )
+    members = lookup(baskets.members.where("size > 1"), support.drop("n_item"), ["item"])
+    held = _largest_baskets(baskets, min_shared - 1) if baskets.has_large else None
+    if held is not None:
+        members = members.join(held, ["basket", "item"], "anti")
+
+    partners = members.withColumnsRenamed({"item": "partner", "has_large": "partner_has_large"})
+    pairs = stage(
+        _meet(baskets, members, partners)
+        .where("item < partner")
+        .groupBy("item", "partner", F.expr("has_large AND partner_has_large AS may_grow"))
+        .agg(F.expr("count(*) AS n_shared"))
+        .where(f"n_shared >= {min_shared} OR may_grow")
+        .drop("may_grow")
+    )
+    if held is not None:
+        pairs = stage(_add_held_baskets(pairs, held, baskets.large).where(f"n_shared >= {min_shared}"))
 
-    pairs = stage(pairs.where(f"n_shared >= {min_shared}"))
-    return lookup(lookup(pairs, support, ["item"]), support.toDF("partner", "n_partner"), ["partner"], keys_from=pairs)
+    counts = support.select("item", "n_item")
+    return lookup(lookup(pairs, counts, ["item"]), counts.toDF("partner", "n_partner"), ["partner"], keys_from=pairs)
 
 
 def partner_counts(baskets: Baskets) -> DataFrame:
@@ -79,7 +96,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     def reach(rows: DataFrame) -> DataFrame:
         return _meet(baskets, rows, words).groupBy("item", "partner").agg(F.expr("bit_or(bits) AS reached"))
 
-    if baskets.largest <= baskets.tile:
+    if not baskets.has_large:
         counts = reach(baskets.members).selectExpr("item", "bit_count(reached) AS size")
     else:
         home = _largest_baskets(baskets, 1)
@@ -152,21 +169,30 @@ class _Pinned:
 
 def _largest_baskets(baskets: Baskets, per_item: int) -> DataFrame:
     """The memberships of each item in its largest baskets, counting only large ones."""
-    large = baskets.members.where(f"size > {baskets.tile}")
-    return stage(top_per_key(large, ["item"], [F.desc("size"), "basket"], per_item, "_rank").drop("_rank"))
+    return stage(top_per_key(baskets.large, ["item"], [F.desc("size"), "basket"], per_item, "_rank").drop("_rank"))
 
 
 def _meet(baskets: Baskets, items: DataFrame, partners: DataFrame) -> DataFrame:
     """Match ``item`` rows with the ``partner`` rows of their basket; a large basket is cut into tiles."""
-    if baskets.largest <= baskets.tile:
-        return items.join(partners.drop("size"), "basket")
-    strips = f"ceil(size / {baskets.tile})"
-    every_strip = f"explode(sequence(0L, {strips} - 1))"
-    tile = ["basket", "_row", "_column"]
-    rows = items.selectExpr("*", f"pmod(xxhash64(item), {strips}) AS _row", f"{every_strip} AS _column")
-    columns = partners.selectExpr("*", f"{every_strip} AS _row", f"pmod(xxhash64(partner), {strips}) AS _column")
-    # A fixed partition count: tiles are small going in, and AQE would merge them on that evidence.
-    return rows.repartition(shuffle_partitions(items.sparkSession), *tile).join(columns.drop("size"), tile)
+    is_small = f"size <= {baskets.tile}"
+    in_small = items.where(is_small).join(partners.where(is_small).drop("size"), "basket")
+    if not baskets.has_large:
+        return in_small
+
+    # Tiles are cut from the rows that are there, which may be few or none of a huge basket's.
+    items, partners = stage(items.where(f"NOT {is_small}")), stage(partners.where(f"NOT {is_small}").drop("size"))
+    strips = f"ceil(count(*) / {baskets.tile})"
+    heights = items.groupBy("basket").agg(F.expr(f"{strips} AS height"))
+    grids = stage(heights.join(partners.groupBy("basket").agg(F.expr(f"{strips} AS width")), "basket"))
+    rows = lookup(items, grids, ["basket"]).selectExpr(
+        *items.columns, "pmod(xxhash64(item), height) AS y", "explode(sequence(0L, width - 1)) AS x"
+    )
+    columns = lookup(partners, grids, ["basket"]).selectExpr(
+        *partners.columns, "explode(sequence(0L, height - 1)) AS y", "pmod(xxhash64(partner), width) AS x"
+    )
+    # Spark cannot foresee how much a tile yields; left alone it would broadcast or merge them.
+    tile, tasks = ["basket", "y", "x"], shuffle_partitions(items.sparkSession)
+    return in_small.unionByName(rows.repartition(tasks, *tile).join(columns.hint("merge"), tile).drop("y", "x"))
 
 
 def _add_held_baskets(pairs: DataFrame, held: DataFrame, large: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast, thin_out
 from tillstar.session import shuffle_partitions
 
 SALT = "_salt"
@@ -30,18 +30,19 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Split the keys that would fill half a shuffle partition alone into eighths of a partition.
 
-        A frequent-items sketch finds them in one pass over the key columns, without shuffling those.
+        A sample of the key columns finds them. It only guides the layout: the join loses no row by it.
         """
         if rows.isStreaming:
             return cls(str(_STREAM_PIECES))
         partitions = shuffle_partitions(rows.sparkSession)
         key_hash = f"xxhash64({', '.join(keys)})"
-        total, frequent = rows.selectExpr(
-            "count(*)", f"approx_top_k({key_hash}, {min(2 * partitions, _MAX_HOT_KEYS)}, {4 * _MAX_HOT_KEYS})"
-        ).first()
+        # The rollup's grand total has the highest count, so it comes along with the frequent keys.
+        counts = thin_out(rows.selectExpr(f"{key_hash} AS item")).rollup("item").count()
+        frequent = dict(counts.orderBy(F.desc("count"), "item").take(_MAX_HOT_KEYS + 1))
+        total = frequent.pop(None, 0)
         tiers = defaultdict(list)
-        for item, count in frequent:
-            if 2 * partitions * count > total:
+        for item, count in frequent.items():
+            if count > 1 and 2 * partitions * count > total:
                 tiers[2 ** ceil(log2(8 * partitions * count / total))].append(f"{item}L")
         cases = " ".join(f"WHEN {key_hash} IN ({', '.join(items)}) THEN {pieces}" for pieces, items in tiers.items())
         return cls(f"CASE {cases} ELSE 1 END" if tiers else None)

@@ -18,6 +18,12 @@ def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def thin_out(df: DataFrame) -> DataFrame:
+    """A random sample to take statistics from: about one split's worth of rows, but a thousandth at least."""
+    share = _settings(df).filesMaxPartitionBytes() / max(_estimated_bytes(df), 1)
+    return df if share >= 1 else df.sample(max(share, 0.001), seed=1)
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -1,11 +1,13 @@
 """Profiles of the raw lines. Every row counts, repeats included, and each profile is a single scan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_date
 from tillstar.functions.numbers import is_finite, parse_number, whole_number
-from tillstar.functions.sketches import distinct_estimate, distinct_sketch
+from tillstar.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
 from tillstar.functions.text import is_missing, standard_label
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.rows import row_per_column
@@ -67,16 +69,22 @@ def label_variants(raw: DataFrame) -> DataFrame:
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """Per column, the number of values present, their greatest length and about how many are distinct."""
-    summary = present_values(spread_if_small(raw, "src_pos"), *LINE_COLUMNS).selectExpr(
-        *[
-            f"struct(count({column}) AS n, max(length({column})) AS longest, {distinct_sketch(column)} AS seen)"
-            f" AS {column}"
-            for column in LINE_COLUMNS
-        ]
+    present = present_values(spread_if_small(raw, "src_pos"), *LINE_COLUMNS)
+    summaries = [
+        F.expr(f"struct(count({name}) AS n, max(length({name})) AS longest, {distinct_sketch(name)} AS seen) AS {name}")
+        for name in LINE_COLUMNS
+    ]
+    return (
+        _in_merge_groups(present, LINE_COLUMNS)
+        .agg(*summaries)
+        .selectExpr(row_per_column(LINE_COLUMNS, summary="{column}"))
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(summary.n) AS n_values"),
+            F.expr("max(summary.longest) AS max_length"),
+            F.expr(f"{distinct_estimate('hll_union_agg(summary.seen)')} AS approx_distinct"),
+        )
     )
-    return summary.selectExpr(
-        row_per_column(LINE_COLUMNS, n_values="{column}.n", max_length="{column}.longest", seen="{column}.seen")
-    ).selectExpr("* EXCEPT (seen)", f"{distinct_estimate('seen')} AS approx_distinct")
 
 
 def heavy_hitters(raw: DataFrame, share: float = 0.005) -> DataFrame:
@@ -87,15 +95,27 @@ def heavy_hitters(raw: DataFrame, share: float = 0.005) -> DataFrame:
     """
     columns = ("product_id", "customer_id")
     reported, tracked = round(2 / share), round(40 / share)
-    sketches = present_values(raw, *columns).selectExpr(
-        *[
-            f"struct(count({column}) AS n, approx_top_k({column}, {reported}, {tracked})"
-            f" FILTER (WHERE {column} IS NOT NULL) AS top) AS {column}"
-            for column in columns
-        ]
-    )
+    summaries = [
+        F.expr(
+            f"struct(count({name}) AS n,"
+            f" approx_top_k_accumulate({name}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS seen) AS {name}"
+        )
+        for name in columns
+    ]
     return (
-        sketches.selectExpr(row_per_column(columns, top="{column}.top", total_lines="{column}.n"))
-        .selectExpr("column_name", "inline(top) AS (id_value, approx_lines)", "total_lines")
+        _in_merge_groups(present_values(raw, *columns), columns)
+        .agg(*summaries)
+        .selectExpr(row_per_column(columns, summary="{column}"))
+        .groupBy("column_name")
+        .agg(F.expr("sum(summary.n) AS total_lines"), F.expr(f"approx_top_k_combine(summary.seen, {tracked}) AS seen"))
+        .selectExpr(
+            "column_name", f"inline(approx_top_k_estimate(seen, {reported})) AS (id_value, approx_lines)", "total_lines"
+        )
         .where(f"approx_lines >= {0.75 * share} * total_lines")
     )
+
+
+def _in_merge_groups(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Some columns grouped for sketching. A row of nulls makes sure of a group even without input."""
+    nulls = rows.sparkSession.sql(f"SELECT 0, {', '.join('NULL' for _ in columns)}")
+    return rows.selectExpr(MERGE_GROUP, *columns).union(nulls).groupBy("merge_group")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.sketches import distinct_estimate, distinct_sketch
+from tillstar.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
 from tillstar.schema import FOREIGN_KEYS
 from tillstar.warehouse.star import Star
 
@@ -13,8 +13,8 @@ _ESTIMATES = (
     f"{distinct_estimate('customers')} AS approx_customers",
 )
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# With this size, a KLL sketch misses a quantile's rank by less than a thousandth of the rows.
+_QUANTILE_SKETCH_SIZE = 4000
 
 
 def distinct_cube(star: Star) -> DataFrame:
@@ -25,7 +25,7 @@ def distinct_cube(star: Star) -> DataFrame:
     """
     attributes = ("order_year", "category", "region")
     return (
-        _sketch(star.lines(optional=attributes), *attributes)
+        _sketch(star.lines(optional=attributes).selectExpr("*", MERGE_GROUP), *attributes, "merge_group")
         .cube(*attributes)
         .agg(F.expr("int(grouping_id()) AS totalled"), *_merged())
         .selectExpr("totalled", *attributes, *_ESTIMATES)
@@ -54,17 +54,28 @@ def quarterly_counts(sketches: DataFrame) -> DataFrame:
 
 
 def sales_percentiles(star: Star) -> DataFrame:
-    """The exact range and estimated median, 90th and 99th percentile of line sales per sub-category."""
+    """The exact range and estimated median, 90th and 99th percentile of line sales per sub-category.
+
+    The sketch is randomized, so the estimates of a large group vary a little from run to run.
+    """
+    merged = f"kll_merge_agg_double(seen, {_QUANTILE_SKETCH_SIZE})"
     return (
         star.lines("sub_category")
         .where("sales IS NOT NULL")
-        .selectExpr("sub_category", "double(sales) AS sales")
-        .groupBy("sub_category")
+        .selectExpr("sub_category", "double(sales) AS sales", MERGE_GROUP)
+        .groupBy("sub_category", "merge_group")
         .agg(
             F.expr("count(*) AS n_lines"),
             F.expr("min(sales) AS min_sales"),
             F.expr("max(sales) AS max_sales"),
-            F.expr(f"percentile_approx(sales, array(0.5, 0.9, 0.99), {_RANK_ACCURACY}) AS at"),
+            F.expr(f"kll_sketch_agg_double(sales, {_QUANTILE_SKETCH_SIZE}) AS seen"),
+        )
+        .groupBy("sub_category")
+        .agg(
+            F.expr("sum(n_lines) AS n_lines"),
+            F.expr("min(min_sales) AS min_sales"),
+            F.expr("max(max_sales) AS max_sales"),
+            F.expr(f"kll_sketch_get_quantile_double({merged}, array(0.5D, 0.9D, 0.99D)) AS at"),
         )
         .selectExpr("* EXCEPT (at)", "at[0] AS p50_sales", "at[1] AS p90_sales", "at[2] AS p99_sales")
     )

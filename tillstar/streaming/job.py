@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     # Session settings for this stream, wherever the session does not choose its own.
-    settings: dict[str, str] = {}
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark

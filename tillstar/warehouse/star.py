@@ -81,8 +81,8 @@ class Star:
             members = self[dimension.table].where(condition).select(dimension.key)
             if dimension == DATE:
                 # The key range reaches the scan, which then skips most of a fact stored in date order.
-                bounds = [members.selectExpr(f"{end}({DATE.key})").scalar() for end in ("min", "max")]
-                fact = fact.where(F.col(DATE.key).between(*bounds))
+                lowest, highest = members.selectExpr(f"min({DATE.key})", f"max({DATE.key})").first()
+                fact = fact.where(F.col(DATE.key).between(lowest, highest))
             fact = lookup(fact, members, [dimension.key], "semi", keys_from=self[FACT])
         return self.with_fact(fact)
 
