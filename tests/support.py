@@ -84,7 +84,9 @@ def plan_of(df: DataFrame) -> str:
 
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew on every write."""
-    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+    folder = Path(str(folder).removeprefix("file:"))
+    assert folder.is_dir(), f"there is no folder {folder}"
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
 
 
 def _as_table(result: Result) -> pa.Table:

@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, rows_of
 from tests.tables import HEADER, export, raw_line
 from tillstar.cli import main
-from tillstar.plans.publishing import CHARTS, read_published_star
+from tillstar.plans.publishing import CHARTS, read_published_star, write_clustered
 from tillstar.reports.dashboard import kpi_summary
 from tillstar.sources.jdbc import embedded_database
 from tillstar.sources.tables import read_table
@@ -137,7 +137,8 @@ def test_the_landed_lines_stream_into_a_star(spark, inbox, tmp_path):
     (tmp_path / "inbox" / "sales.csv").write_bytes((inbox / "9.csv").read_bytes())
     run("stream", tmp_path / "inbox", tmp_path, "--job", "ingest", "--min-rows", 2)
     run("stream", tmp_path / "raw_order_lines.parquet", tmp_path, "--job", "star")
-    assert rows_of(kpi_summary(StarStream(spark, tmp_path).star())) == KPI_WITH_ONE_ROW_PER_LINE
+    write_clustered(StarStream(spark, tmp_path).star(), tmp_path / "snapshot")
+    assert rows_of(kpi_summary(read_star(spark, tmp_path / "snapshot"))) == KPI_WITH_ONE_ROW_PER_LINE
 
 
 def test_named_queries_and_sql_from_the_command_line(spark, data_dir, tmp_path, capsys):

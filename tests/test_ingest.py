@@ -69,9 +69,10 @@ def test_ingest_reports_files_and_keeps_the_raw_zone_if_all_are_rejected(spark,
     assert "2.csv rejected: too_few_rows" in caplog.text
     assert "1.csv lacks many values in: Postal Code" in caplog.text
 
+    before = data_files(data_dir)
     with pytest.raises(ValueError, match="no export"):
         ingest_exports(spark, inbox, data_dir)
-    assert data_files(data_dir / "raw_order_lines.parquet") == stored
+    assert data_files(data_dir) == before | data_files(data_dir / "failed_ingest_report.parquet")
 
 
 def test_manifest_agrees_with_the_input_and_the_storage(spark, sample_dir, awkward_dir, tmp_path):

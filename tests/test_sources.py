@@ -3,6 +3,7 @@
 import gzip
 import os
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -90,6 +91,17 @@ def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
+def test_parallel_jobs_do_not_share_their_job_properties(spark):
+    both_set = Barrier(2)
+
+    def label(name: str) -> str:
+        spark.sparkContext.setLocalProperty("label", name)
+        both_set.wait(60)
+        return spark.sparkContext.getLocalProperty("label")
+
+    assert in_parallel(spark, label, ["a", "b"]) == {"a": "a", "b": "b"}
+
+
 def test_a_cluster_never_falls_back_to_one_machine():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(CLUSTER)

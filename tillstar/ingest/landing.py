@@ -51,11 +51,15 @@ def ingest_exports(
     """
     with scratch_scope(spark):
         exports = read_exports(spark, inbox)
-        report = replace_table(inspect_exports(exports, rules), data_dir, INGEST_REPORT)
+        passed = judge_files(exports.files, rules).where(f"status = '{PASSED}'")
+        n_expected = passed.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+        failed = not n_expected and not allow_empty
+        # A failed ingest must not replace the report that describes the raw zone it leaves in place.
+        report_name = f"failed_{INGEST_REPORT}" if failed else INGEST_REPORT
+        report = replace_table(inspect_exports(exports, rules), data_dir, report_name)
         _log_report(report)
-        n_expected = report.where(f"status = '{PASSED}'").selectExpr("coalesce(sum(n_rows), 0)").first()[0]
-        if not n_expected and not allow_empty:
-            raise ValueError(f"no export in {inbox} passed validation; see {table_path(data_dir, INGEST_REPORT)}")
+        if failed:
+            raise ValueError(f"no export in {inbox} passed validation; see {table_path(data_dir, report_name)}")
         raw_zone = replace_table(accepted_rows(exports, report, source_label), data_dir, RAW_LINES)
 
     stored_kb = landed_files(spark, data_dir).selectExpr("sum(size_kb)").scalar()

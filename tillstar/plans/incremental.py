@@ -18,6 +18,9 @@ from tillstar.warehouse.star import Star, read_star
 
 MONTHLY_SUMMARY = "monthly_summary"
 
+# The summary is one tiny file per month, so creating files is all that its writers do.
+_WRITERS = 8
+
 _SUMMARY_SCHEMA = (
     "n_lines bigint, orders bigint, revenue decimal(38,2), profit decimal(38,2), touched boolean, month_start date"
 )
@@ -50,7 +53,7 @@ def load_increment(star: Star, raw: DataFrame, out_dir: str) -> Star:
 def write_monthly_summary(star: Star, out_dir: str) -> None:
     """Replace the summary of lines, orders, revenue and profit by month; undated rows form a null month."""
     summary = _summarize(_by_month(star)).selectExpr("*", "false AS touched")
-    replace_table(summary, out_dir, MONTHLY_SUMMARY, partition_by=["month_start"])
+    replace_table(summary.repartition(_WRITERS, "month_start"), out_dir, MONTHLY_SUMMARY, partition_by=["month_start"])
 
 
 def update_monthly_summary(star: Star, changes: DataFrame, out_dir: str) -> None:
@@ -69,8 +72,8 @@ def update_monthly_summary(star: Star, changes: DataFrame, out_dir: str) -> None
     rows = months.selectExpr(
         "coalesce(n_lines, 0) AS n_lines", "orders", "revenue", "profit", "true AS touched", "touched.month_start"
     )
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path(out_dir, MONTHLY_SUMMARY), partitionBy="month_start")
+    writer = rows.repartition(_WRITERS, "month_start").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path(out_dir, MONTHLY_SUMMARY), mode="overwrite", partitionBy="month_start")
 
 
 def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:

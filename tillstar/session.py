@@ -49,7 +49,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit ``job`` for every item at once, so that small Spark jobs do not leave the cluster idle."""
-    target = inheritable_thread_target(spark)(job)
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(copy_context().run, target, item) for item in items}
+        # Wrapped anew for each item: threads that shared a wrapper would share its job properties too.
+        futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
-from tillstar.functions.numbers import as_doubles, exact_money
+from tillstar.functions.numbers import exact_money
 from tillstar.functions.text import literals
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.lookup import lookup
@@ -17,7 +17,7 @@ from tillstar.schema import LINE_COLUMNS
 from tillstar.sources.scratch import stage
 from tillstar.sources.tables import read_table, replace_table
 from tillstar.streaming.job import ON_DISK_STATE, StreamJob
-from tillstar.warehouse.cleaning import clean_values
+from tillstar.warehouse.cleaning import typed_values
 from tillstar.warehouse.merging import deciding_changes
 from tillstar.warehouse.star import Star
 
@@ -45,7 +45,7 @@ class RollingWeekStream(_ReportStream):
     table = "rolling_week_revenue"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        days = clean_values(source).groupBy(F.expr(f"{utc_date('uploaded_at')} AS day"), "category")
+        days = typed_values(source).groupBy(F.expr(f"{utc_date('uploaded_at')} AS day"), "category")
         return days.agg(F.expr("count(*) AS n_lines"), F.expr(f"sum({exact_money('sales')}) AS revenue"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +119,7 @@ class CategoryTotalsStream(StreamJob):
     """
 
     _APPLIED = "applied_changes"
-    _MOVEMENTS = "category_movements"
+    _TOTALS = "category_totals"
     _VALUES = ("product_key", "sales", "profit")
 
     def __init__(self, spark: SparkSession, out_dir: str, star: Star):
@@ -133,34 +133,17 @@ class CategoryTotalsStream(StreamJob):
         replaced = self._current_versions(arrived, batch_id).selectExpr("fact_id", "struct(*) AS replaced")
         newer = arrived.join(replaced, "fact_id", "left").where("(change_id > replaced.change_id) IS NOT FALSE")
         applied = self.append(self._APPLIED, newer, batch_id)
-
-        versions = applied.selectExpr(*self._VALUES, "1 AS sign").union(
-            applied.selectExpr(*[f"replaced.{column}" for column in self._VALUES], "-1")
-        )
-        if batch_id == 0:
-            versions = versions.union(self.star.fact.selectExpr(*self._VALUES, "1"))
-        movements = self.star.with_fact(versions).totals(
-            "category",
-            n_lines="sign",
-            revenue="sign * sales",
-            profit="sign * profit",
-            n_sales="IF(sales IS NULL, 0, sign)",
-            n_profits="IF(profit IS NULL, 0, sign)",
-        )
-        self.append(self._MOVEMENTS, movements, batch_id)
+        self.append(self._TOTALS, self._totals_after(applied, batch_id), batch_id)
 
     def report(self) -> DataFrame:
-        """The totals as they stand. A sum whose values have all been retracted is null again, not zero."""
-        return (
-            self.appended(self._MOVEMENTS)
-            .groupBy("category")
-            .agg(
-                F.expr("sum(n_lines) AS n_lines"),
-                F.expr("IF(sum(n_sales) > 0, sum(revenue), NULL) AS revenue"),
-                F.expr("IF(sum(n_profits) > 0, sum(profit), NULL) AS profit"),
-            )
-            .where("n_lines > 0")
-            .selectExpr("category", "n_lines", *as_doubles("revenue", "profit"))
+        """The totals after the latest batch."""
+        totals = self.appended(self._TOTALS)
+        latest = totals.where(F.col("batch_id") == totals.selectExpr("max(batch_id)").scalar())
+        return latest.where("n_lines > 0").selectExpr(
+            "category",
+            "n_lines",
+            "IF(n_sales > 0, double(revenue), NULL) AS revenue",
+            "IF(n_profits > 0, double(profit), NULL) AS profit",
         )
 
     def _current_versions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
@@ -171,3 +154,24 @@ class CategoryTotalsStream(StreamJob):
         lowest, highest = arrived.selectExpr("min(fact_id)", "max(fact_id)").first()
         nearby = versions.where(F.col("fact_id").between(lowest, highest))
         return first_per_key(nearby.join(arrived, "fact_id", "semi"), ["fact_id"], F.desc("change_id"))
+
+    def _totals_after(self, applied: DataFrame, batch_id: int) -> DataFrame:
+        """The previous totals, at first those of the stored fact, moved by the changes just applied."""
+        versions = applied.selectExpr(*self._VALUES, "1 AS sign").union(
+            applied.selectExpr(*[f"replaced.{column}" for column in self._VALUES], "-1")
+        )
+        if batch_id == 0:
+            versions = versions.union(self.star.fact.selectExpr(*self._VALUES, "1"))
+        # Values are counted too: a sum whose values have all been retracted is null again, not zero.
+        measures = {
+            "n_lines": "sign",
+            "revenue": exact_money("sign * sales"),
+            "profit": exact_money("sign * profit"),
+            "n_sales": "IF(sales IS NULL, 0, sign)",
+            "n_profits": "IF(profit IS NULL, 0, sign)",
+        }
+        totals = self.star.with_fact(versions).totals("category", **measures)
+        if batch_id > 0:
+            previous = self.appended(self._TOTALS).where(f"batch_id = {batch_id - 1}")
+            totals = totals.unionByName(previous.drop("batch_id"))
+        return totals.groupBy("category").agg(*[F.expr(f"sum({name}) AS {name}") for name in measures])

@@ -39,14 +39,14 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue, profit and exact order counts current as fact rows arrive."""
     star = read_star(spark, data_dir)
     job = MonthlyTrendStream(spark, scratch_path(spark, "stream"), star[DATE.table])
-    replay_table(job, star.numbered()[FACT])
+    replay_table(job, star.numbered()[FACT].select("fact_id", "order_id", "date_key", "sales", "profit"))
     return job.report()
 
 
 def stream_rolling_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's landed lines and revenue over a rolling seven-day window."""
     job = RollingWeekStream(spark, scratch_path(spark, "stream"))
-    replay_table(job, read_raw_zone(spark, data_dir))
+    replay_table(job, read_raw_zone(spark, data_dir).select("src_pos", "uploaded_at", "category", "sales"))
     return job.report()
 
 

@@ -39,7 +39,17 @@ def first_versions(raw: DataFrame) -> DataFrame:
 
 
 def clean_values(raw: DataFrame) -> DataFrame:
-    """Type and standardize the twenty columns of every row and add the derived ones."""
+    """``typed_values`` of every row, with shipping days, calendar columns and margin added."""
+    return typed_values(raw).selectExpr(
+        "*",
+        "datediff(ship_date, order_date) AS days_to_ship",
+        *calendar_columns("order_date"),
+        f"{profit_margin('profit', 'sales')} AS profit_margin",
+    )
+
+
+def typed_values(raw: DataFrame) -> DataFrame:
+    """Parse, standardize and round whichever of the twenty columns ``raw`` has."""
     parsed = _rewrite(
         raw,
         {
@@ -49,19 +59,13 @@ def clean_values(raw: DataFrame) -> DataFrame:
             **{column: parse_number(column) for column in (*AMOUNT_COLUMNS, "quantity")},
         },
     )
-    rounded = _rewrite(
+    return _rewrite(
         parsed,
         {
             **{column: f"IF({is_finite(column)}, {round_measure(column)}, NULL)" for column in AMOUNT_COLUMNS},
             "quantity": whole_number("quantity"),
         },
     )
-    return rounded.selectExpr(
-        "*",
-        "datediff(ship_date, order_date) AS days_to_ship",
-        *calendar_columns("order_date"),
-        f"{profit_margin('profit', 'sales')} AS profit_margin",
-    )
 
 
 def _rewrite(df: DataFrame, rules: dict[str, str]) -> DataFrame:
