@@ -27,6 +27,12 @@ def test_reports_read_only_the_columns_they_need(spark, sample_dir):
     assert scanned_columns(report) == [{"date_key", "sales"}, {"date_key", "order_year"}]
 
 
+def test_salting_does_not_stop_column_pruning(spark, awkward_dir, as_if_large):
+    report = dashboard.segment_breakdown(read_star(spark, awkward_dir))
+    assert "customer_key, _salt" in shuffle_keys(report)
+    assert scanned_columns(report) == [{"order_id", "customer_key", "sales", "profit"}, {"customer_key", "segment"}]
+
+
 def test_cleaning_is_pruned_to_the_columns_used_after_it(spark, sample_dir):
     [columns] = scanned_columns(named_queries()["late_line_restatement"](spark, sample_dir))
     assert columns == {"src_pos", "order_id", "product_id", "order_date", "sales", "uploaded_at"}

@@ -60,6 +60,16 @@ def test_a_refresh_starts_over_if_lines_were_landed_since_it_stopped(spark, awkw
     require_matching_keys(read_star(spark, database.location))
 
 
+def test_a_resumed_refresh_stays_hidden_if_its_keys_do_not_match(spark, awkward_dir, database):
+    raw = read_raw_zone(spark, awkward_dir)
+    with pytest.raises(InterruptedError):
+        refresh_star(raw, database, before_fact=stop)
+    with pytest.raises(RuntimeError, match="no dimension member"):
+        refresh_star(raw.withColumn("customer_id", raw.city), database, resume=True)
+    with pytest.raises(RuntimeError, match="interrupted"):
+        read_star(spark, database.location)
+
+
 def test_a_refresh_names_absent_columns_before_writing(spark, awkward_dir, database):
     with pytest.raises(ValueError, match="city, product_id"):
         refresh_star(read_raw_zone(spark, awkward_dir).drop("product_id", "city"), database)

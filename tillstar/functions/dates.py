@@ -24,6 +24,7 @@ def calendar_columns(date: str) -> list[str]:
 
 
 def utc_date(timestamp: str) -> str:
+    """The day on which an instant falls in UTC; a cast would use the session's zone."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
 
 

@@ -47,6 +47,7 @@ def rounded_ratio(dividend: str, divisor: str) -> str:
 
 
 def rounded_pct(part: str, whole: str) -> str:
+    """``part`` as a percentage of ``whole``, rounded like ``rounded_ratio``."""
     return rounded_ratio(f"({part}) * 100", whole)
 
 

@@ -94,6 +94,7 @@ def _accent_table() -> tuple[str, str]:
 
 
 def decode_latin1(content: str) -> str:
+    """Bytes as text. They may come typed as a string, since Spark's text source leaves them undecoded."""
     return f"decode(CAST({content} AS BINARY), 'ISO-8859-1')"
 
 

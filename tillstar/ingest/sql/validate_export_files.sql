@@ -13,7 +13,8 @@ WITH shapes AS (
                    'Category', 'Sub-Category', 'Sales', 'Quantity', 'Discount', 'Profit'
                ] IF NOT list_contains(header, required)
            ], ','), '') AS missing_headers,
-           CASE WHEN missing_headers <> '' THEN 'missing_columns' WHEN n_rows < 1000 THEN 'too_few_rows' ELSE 'passed' END AS status
+           CASE WHEN missing_headers <> '' THEN 'missing_columns'
+                WHEN n_rows < 1000 THEN 'too_few_rows' ELSE 'passed' END AS status
     FROM shapes
 ), high AS (
     SELECT file_id, field_no, raw_header

@@ -77,6 +77,7 @@ def update_monthly_summary(star: Star, changes: DataFrame, out_dir: str) -> None
 
 
 def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored summary, without the months that changes have emptied."""
     return read_table(spark, out_dir, MONTHLY_SUMMARY, _SUMMARY_SCHEMA).where("n_lines > 0")
 
 

@@ -5,7 +5,8 @@ FROM (
     SELECT 'kpi_summary', 1, NULL::VARCHAR, NULL::VARCHAR, total_revenue, total_profit, total_orders, overall_margin_pct
     FROM kpi_summary
     UNION ALL
-    SELECT 'monthly_trend', row_number() OVER (ORDER BY order_year NULLS FIRST, order_month NULLS FIRST, order_month_name NULLS FIRST),
+    SELECT 'monthly_trend',
+           row_number() OVER (ORDER BY order_year NULLS FIRST, order_month NULLS FIRST, order_month_name NULLS FIRST),
            order_year::VARCHAR, order_month::VARCHAR, monthly_revenue, monthly_profit, monthly_orders, NULL
     FROM monthly_trend
     UNION ALL

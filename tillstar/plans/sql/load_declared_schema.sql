@@ -10,7 +10,8 @@ WITH too_large AS (
     GROUP BY ALL
 ), members AS (
     SELECT table_name, row_key,
-           coalesce(fault, CASE WHEN natural_key IS NOT NULL AND row_key > min(row_key) OVER rivals THEN 'unique' ELSE 'loaded' END) AS outcome
+           coalesce(fault, CASE WHEN natural_key IS NOT NULL AND row_key > min(row_key) OVER rivals
+                                THEN 'unique' ELSE 'loaded' END) AS outcome
     FROM checked
     WHERE table_name <> 'fact_orders'
     WINDOW rivals AS (PARTITION BY table_name, natural_key, fault)

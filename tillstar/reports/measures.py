@@ -22,4 +22,5 @@ def sums_and_orders() -> list[Column]:
 
 
 def growth_pct(value: str, previous: str) -> str:
+    """The rounded percentage change from ``previous``; null if that is null or zero."""
     return rounded_pct(f"{value} - {previous}", previous)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets AQE hash a dimension's partitions when they turn out small, instead of sorting the fact.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Call-site capture costs several JVM calls for every column expression built.

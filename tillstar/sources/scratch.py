@@ -15,7 +15,7 @@ from tillstar.session import is_local
 from tillstar.sources.files import hadoop_path, make_folder, require_distinct
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +37,7 @@ def _new_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    application = (spark.sparkContext.applicationId, shared_folder(spark))
     if application not in _application_folders:
         folder = _new_folder(spark)
         system, location = hadoop_path(spark, folder)

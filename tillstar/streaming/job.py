@@ -37,6 +37,7 @@ class StreamJob(ABC):
         self._schemas: dict[str, StructType] = {}
 
     def transform(self, source: DataFrame) -> DataFrame:
+        """The streaming part of the job, including whatever state Spark keeps for it."""
         return source
 
     @abstractmethod

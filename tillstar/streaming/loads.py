@@ -71,12 +71,15 @@ class _FirstVersionStream(StreamJob):
         return clean_values(named.where("supersedes IS NOT NULL"))
 
     def current(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table without the rows that a later batch superseded. Only a few rows supersede any."""
+        """A table without the rows that a later batch superseded.
+
+        Few rows supersede any. Staging their keys shows the join how few, which spares the table a shuffle.
+        """
         rows = self.appended(table)
+        later = stage(rows.where("supersedes").select(*key, "batch_id")).alias("later")
         same_line = " AND ".join(f"kept.{column} <=> later.{column}" for column in key)
         replaced = F.expr(f"{same_line} AND kept.batch_id < later.batch_id")
-        standing = rows.alias("kept").join(rows.where("supersedes").alias("later"), replaced, "anti")
-        return standing.drop("supersedes", "batch_id")
+        return rows.alias("kept").join(later, replaced, "anti").drop("supersedes", "batch_id")
 
 
 class CleanLineStream(_FirstVersionStream):
@@ -86,6 +89,7 @@ class CleanLineStream(_FirstVersionStream):
         self.append(CLEAN_LINES, self.first_versions(batch).selectExpr(*CLEAN_COLUMNS, "supersedes"), batch_id)
 
     def lines(self) -> DataFrame:
+        """The clean lines as they stand."""
         return self.current(CLEAN_LINES, LINE_KEY)
 
 

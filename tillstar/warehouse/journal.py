@@ -38,6 +38,7 @@ class Journal:
         return progress if recorded_id == load_id else None
 
     def require_consistent(self) -> None:
+        """Raise if a load was begun and not completed. A star without a note is taken as sound."""
         note = read_note(self.spark, self._path)
         if note is not None and not note.strip().endswith(COMPLETE):
             raise RuntimeError(f"a load of the star in {self.data_dir} is running or was interrupted")

@@ -87,6 +87,7 @@ class Star:
         return self.with_fact(fact)
 
     def with_fact(self, fact: DataFrame) -> "Star":
+        """These dimensions around another fact."""
         return Star(lambda table: fact if table == FACT else self[table])
 
     def numbered(self) -> "Star":
