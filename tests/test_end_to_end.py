@@ -144,6 +144,8 @@ def test_the_landed_lines_stream_into_a_star(spark, inbox, tmp_path):
 def test_named_queries_and_sql_from_the_command_line(spark, data_dir, tmp_path, capsys):
     run("query", "kpi_summary", data_dir, "--save", tmp_path / "kpi.parquet")
     assert rows_of(read_table(spark, tmp_path, "kpi")) == REPORTS["kpi_summary"]
+    run("query", "export_wide_order_lines", data_dir, "--out-dir", tmp_path)
+    assert read_table(spark, tmp_path, "wide_order_lines").count() == 10
     run("sql", data_dir, "SELECT sum(sales) FROM fact_orders JOIN dim_product USING (product_key) GROUP BY category")
     run("list")
     printed = capsys.readouterr().out

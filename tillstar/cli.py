@@ -98,9 +98,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run the named query over DATA_DIR; see the list command."""
-    if args.name not in named_queries():
+    query = named_queries().get(args.name)
+    if not query:
         raise SystemExit(f"there is no query {args.name}; see the list command")
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    if args.out_dir and "out_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --out-dir; use --save to keep its result")
+    options = {"out_dir": args.out_dir} if args.out_dir else {}
+    _deliver(query(spark, args.data_dir, **options), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     for asking in (query, sql):
         asking.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
         asking.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
+    query.add_argument("--out-dir", help="where a query that writes tables keeps them, instead of scratch space")
 
     reading = refresh.add_mutually_exclusive_group()
     reading.add_argument("--csv", action="store_true", help="RAW_DIR is CSV with one common header")

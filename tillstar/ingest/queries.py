@@ -10,7 +10,7 @@ from tillstar.sources.tables import EXPORT_LINES, read_raw_zone, read_table
 
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data row of every export as twenty text columns, each file read by its own header."""
+    """All export rows lined up under the twenty standard columns, whatever layout each branch used."""
     return read_exports(spark, unpacked_inbox(spark, data_dir)).rows()
 
 
@@ -21,7 +21,7 @@ def preview_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export's verdict: required headers, minimum rows, and columns that are mostly missing."""
+    """Which exports ingest would accept, why it would turn the others down, and what it would warn of."""
     archive = read_table(spark, data_dir, EXPORT_LINES)
     files = stage(judge_files(archived_files(archive)))
     verdicts = warn_of_missing_values(files, archived_lines(archive, files))
@@ -29,16 +29,16 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export's headers mapped to standard names, exposing unknown, respelled and clashing ones."""
+    """How each header field will be understood, so that a branch's layout change is noticed early."""
     return header_fields(archived_files(read_table(spark, data_dir, EXPORT_LINES)))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the exports, land the accepted ones with audit tags, and return the verified raw zone."""
+    """Fill the raw zone from the exports that pass validation, and return it once it is verified."""
     inbox = unpacked_inbox(spark, data_dir)
     return ingest_exports(spark, inbox, copy_folder(spark, data_dir, out_dir), allow_empty=True).raw_zone
 
 
 def landing_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the raw lines in monthly folders and list the rows, files and size of each."""
+    """Store the raw zone by upload month and account for the rows, files and kilobytes of each folder."""
     return land_by_month(read_raw_zone(spark, data_dir), copy_folder(spark, data_dir, out_dir))

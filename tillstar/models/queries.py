@@ -8,12 +8,12 @@ from tillstar.warehouse.star import read_star
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue forecast a year ahead, beside what the latest year brought."""
+    """What the earlier years predicted for each category's latest twelve months, and what came."""
     return forecast.forecast_latest_year(read_star(spark, data_dir))
 
 
 def fit_discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How margin falls with discount in each sub-category, and the discount that breaks even."""
+    """Per sub-category, a line of margin against discount and the discount at which profit ends."""
     return margins.discount_lines(read_star(spark, data_dir))
 
 
@@ -23,20 +23,20 @@ def predict_loss_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four behavioural customer groups, learned from recency, order count and revenue."""
+    """Customers sorted into four groups by how recently, how often and how much they buy."""
     return segmentation.behavioural_clusters(read_star(spark, data_dir))
 
 
 def frequent_sub_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All combinations of sub-categories that are often ordered together."""
+    """The sets of sub-categories that at least one order in two hundred contains."""
     return assortment.frequent_sets(read_star(spark, data_dir))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new products for each customer, learned from earlier years and tested on the latest."""
+    """Five products to offer each customer next, and whether the latest year saw them bought."""
     return recommendations.recommend(read_star(spark, data_dir))
 
 
 def suggest_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sub-category for each product, learned from names, to fill gaps and flag misfiled products."""
+    """Where each product's name says it belongs; a disagreement hints at a filing mistake."""
     return assortment.suggest_sub_categories(read_star(spark, data_dir)[PRODUCT.table])

@@ -82,14 +82,14 @@ def files_to_dashboard(
 def load_declared_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Load the stored rows that meet the declared constraints, quarantine the rest, and count both."""
+    """Split the stored star into a copy that keeps every declared constraint and a quarantine."""
     target = _database(spark, database, out_dir)
     require_distinct(spark, data_dir, target.location)
     return load_declared(read_star(spark, data_dir), target)
 
 
 def publish_star_to_database(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
-    """Replace the star in a relational database, by default an embedded one, and profile it there."""
+    """Copy the star into a relational database, by default an embedded one, and profile it there."""
     connection = connection or embedded_database(spark)
     return column_profile(publishing.publish_to_database(read_star(spark, data_dir), connection))
 
@@ -103,13 +103,13 @@ def refresh_into_database(spark: SparkSession, data_dir: str, connection: Connec
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the eight dashboard reports as tables, and list the rows of them all."""
+    """Store the dashboard's eight reports as tables of their own, and list the rows of them all."""
     reports = publishing.publish_reports(read_star(spark, data_dir), out_dir or scratch_path(spark, "reports"))
     return publishing.report_overview(reports)
 
 
 def export_wide_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the fact joined to all four dimensions as one flat table for self-service analysis."""
+    """Store every fact row with its members' attributes beside it, for tools that cannot join."""
     return publishing.publish_wide_lines(read_star(spark, data_dir), out_dir or scratch_path(spark, "wide"))
 
 
@@ -126,7 +126,7 @@ def write_clustered_star(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed lines into a copy of the stored star, and show where each fact row came from."""
+    """Add the landed lines to a copy of the stored star, and show where each fact row came from."""
     stored, raw = read_star(spark, data_dir), read_raw_zone(spark, data_dir)
     star = incremental.load_increment(stored, raw, copy_folder(spark, data_dir, out_dir))
     attributes = ("order_date", "customer_id", "segment", "product_id", "category", "city", "region")
@@ -140,7 +140,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a monthly summary of the fact, then rewrite only the months that captured changes touch."""
+    """Store a summary by month, then recount just the months that the change log affects."""
     star, out_dir = read_star(spark, data_dir), out_dir or scratch_path(spark, "summary")
     incremental.write_monthly_summary(star, out_dir)
     incremental.update_monthly_summary(star, read_table(spark, data_dir, FACT_CHANGES), out_dir)

@@ -10,72 +10,72 @@ from tillstar.warehouse.star import read_star
 
 
 def profile_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing values in each raw column per source, flagged above 20 percent."""
+    """Which source leaves which raw column empty how often; over 20 percent is marked as high."""
     return profiles.null_rates(read_raw_zone(spark, data_dir))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates and numbers that cleaning would silently turn into nulls, for sources to correct."""
+    """Every date and number that cleaning would lose, with the reason, to be sent back to its source."""
     return profiles.unreadable_values(read_raw_zone(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw spelling of the five label columns, with its standard form and frequency."""
+    """The spellings that cleaning folds into each label, and how often each occurs."""
     return profiles.label_variants(read_raw_zone(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw column's estimated distinct values and greatest length, to size a load beforehand."""
+    """About how many values each raw column has and how long they get, for planning a load."""
     return profiles.column_cardinality(read_raw_zone(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and customers that dominate the raw lines, with estimated counts."""
+    """The ids that stand on half a percent of the raw lines or more: best sellers and catch-all accounts."""
     return profiles.heavy_hitters(read_raw_zone(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A refresh's row counts: read, duplicates removed, cleaned, and built per star table."""
+    """How many rows a refresh would have at each of its steps, without running it."""
     return reconciliation.stage_counts(read_raw_zone(spark, data_dir))
 
 
 def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines that deduplication drops, telling exact copies from conflicting versions."""
+    """Each line that loses to an earlier one; those that are not exact copies may be lost corrections."""
     return reconciliation.dropped_duplicates(read_raw_zone(spark, data_dir))
 
 
 def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products whose lines disagree, and how many lines the first one overrules."""
+    """The names and labels that a dimension stores although later lines contradict them."""
     return reconciliation.attribute_conflicts(clean_lines(read_raw_zone(spark, data_dir)))
 
 
 def location_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places under several regions or countries, and the rows and revenue they add to the fact."""
+    """The places that make a refresh count lines more than once, and by how much."""
     return reconciliation.location_fanout(clean_lines(read_raw_zone(spark, data_dir)))
 
 
 def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw revenue bridged to fact revenue per month, through dropped and multiplied lines."""
+    """Why a month's revenue in the fact differs from the raw zone's: what was dropped, what was doubled."""
     return reconciliation.revenue_bridge(read_raw_zone(spark, data_dir))
 
 
 def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in every mandatory column of the stored star."""
+    """How often each column that is declared mandatory is null all the same."""
     return audits.null_counts(read_star(spark, data_dir))
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that break a declared primary or unique key of the stored star."""
+    """Keys and ids that the stored star holds more than once although they are declared unique."""
     return audits.repeated_keys(read_star(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose keys point to no member, and the revenue that reports lose through them."""
+    """Per dimension, the facts that match no member and so fall out of its reports, with their revenue."""
     return audits.orphaned_facts(read_star(spark, data_dir))
 
 
 def audit_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored values that do not fit their declared length, integer range or decimal precision."""
+    """Per column, how many stored values are too long or too large for the declared type."""
     return audits.oversized_values(read_star(spark, data_dir))
 
 
@@ -95,10 +95,10 @@ def date_repair_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product ids linked through shared names, which the dimension keeps apart and reports merge."""
+    """Ids that may be one product because a chain of common names connects them."""
     return identities.product_clusters(read_raw_zone(spark, data_dir))
 
 
 def merge_lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored and landed customers that are one buyer under miskeyed ids or varying names."""
+    """Every stored and landed customer record assigned to its buyer, despite typos in id or name."""
     return identities.lookalike_customers(read_star(spark, data_dir)[CUSTOMER.table], read_raw_zone(spark, data_dir))

@@ -9,162 +9,162 @@ from tillstar.warehouse.star import read_star
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures: revenue, profit, orders, average line value and overall margin."""
+    """The dashboard's cards: total revenue, profit and orders, the mean line value and the margin."""
     return dashboard.kpi_summary(read_star(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit and orders per calendar month."""
+    """The trend chart: what each month sold, earned and took in orders, oldest first."""
     return dashboard.monthly_trend(read_star(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit, margin and orders per product category."""
+    """How much each category sells and how profitably, largest first."""
     return dashboard.revenue_by_category(read_star(spark, data_dir))
 
 
 def top_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sub-categories with the highest revenue, with their profit."""
+    """The ten best-selling sub-categories, and what they earn."""
     return dashboard.top_sub_categories(read_star(spark, data_dir))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit, margin and orders per shipping region."""
+    """How much each region buys and how profitably, largest first."""
     return dashboard.revenue_by_region(read_star(spark, data_dir))
 
 
 def segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and margin per customer segment."""
+    """How the business divides among the kinds of customer, largest first."""
     return dashboard.segment_breakdown(read_star(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual revenue and its percentage change from the year before."""
+    """How fast revenue grows from one year to the next."""
     return dashboard.yoy_growth(read_star(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable products, by name and category, with their revenue."""
+    """The ten product names that earn the most."""
     return dashboard.top_products(read_star(spark, data_dir))
 
 
 def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures under each saved set of date, category, region and segment filters."""
+    """The dashboard's cards as each saved combination of filters shows them."""
     return dashboard.kpi_by_view(read_star(spark, data_dir), dashboard.SAVED_VIEWS)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's, region's and segment's share of revenue."""
+    """The slices of the three pie charts: revenue in percent by category, by region and by segment."""
     return cubes.revenue_share(read_star(spark, data_dir))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit, margin and orders from the grand total down to region, state and city."""
+    """Totals at four depths, from everywhere down to the city, for drilling into a map."""
     return cubes.geography_rollup(read_star(spark, data_dir))
 
 
 def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact figures for every combination of year, category, region and segment, totals included."""
+    """Exact answers to every setting of the four filters, so that a click need not scan the fact."""
     return cubes.filter_cube(read_star(spark, data_dir))
 
 
 def quarterly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per category and calendar quarter over all years, which shows the seasonal peak."""
+    """Which quarters each category depends on, all years taken together."""
     return trends.quarterly_seasonality(read_star(spark, data_dir))
 
 
 def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sub-category's monthly revenue and its change from the previous month with sales."""
+    """How each sub-category's revenue moved against its last month with sales."""
     return trends.month_over_month(read_star(spark, data_dir))
 
 
 def region_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions ranked within each year, to show which lead and which fall behind."""
+    """A yearly league table of the regions, with the gap to the top and the places won or lost."""
     return trends.region_ranks(read_star(spark, data_dir))
 
 
 def daily_revenue_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily revenue series per region, with a four-week mean and year-to-date totals."""
+    """Every region's revenue on every calendar day, smoothed over 28 days and summed over the year."""
     return trends.daily_running_revenue(read_star(spark, data_dir))
 
 
 def revenue_trend_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether monthly sales are trending up or down for each region and category."""
+    """A straight line through the months of each region and category, and which way it points."""
     return trends.trend_direction(read_star(spark, data_dir))
 
 
 def loss_making_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sub-categories that sell at a negative margin."""
+    """The parts of the range that cost more than they bring in."""
     return products.low_margin_sub_categories(read_star(spark, data_dir))
 
 
 def discount_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How margin and the share of loss-making lines change with the discount, per sub-category."""
+    """What each level of discount does to a sub-category's margin, and how often it ends in a loss."""
     return products.discount_profitability(read_star(spark, data_dir))
 
 
 def top_products_loose_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable products, with names grouped regardless of case and accents."""
+    """The top ten as a database that ignores case and accents would rank them."""
     return products.top_products_loose_names(read_star(spark, data_dir))
 
 
 def top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most profitable products in every state."""
+    """Each state's own top ten by profit, for deciding what to stock where."""
     return products.top_products_per_state(read_star(spark, data_dir))
 
 
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product ranked by revenue with its cumulative share: how few carry the business."""
+    """Products from best-selling down, with the running share of revenue, to see where the tail begins."""
     return products.revenue_pareto(read_star(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share orders, and how much more often than by chance."""
+    """Product pairs found in three orders or more, with their lift: candidates for bundles."""
     return products.bought_together(read_star(spark, data_dir))
 
 
 def co_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among products bought together: the anchors of the range."""
+    """PageRank over products that share orders; high scores pull other sales along."""
     return products.co_purchase_rank(read_star(spark, data_dir))
 
 
 def order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True order values per customer segment, which the headline per-line average does not give."""
+    """What a whole order is worth in each segment: mean, exact median and maximum."""
     return customers.order_values(read_star(spark, data_dir))
 
 
 def shipping_time_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and slow shipping times per ship mode and region."""
+    """How many days each service takes to each region, on average and in the slowest cases."""
     return customers.shipping_times(read_star(spark, data_dir))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's orders, revenue, profit, recency and longest pause between purchases."""
+    """A lifetime record per customer, from which the valuable and the lapsing can be picked."""
     return customers.customer_values(read_star(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For customers grouped by first purchase month, the share that buys in each later month."""
+    """How many of each month's new customers come back one, two or more months later."""
     return customers.cohort_retention(read_star(spark, data_dir))
 
 
 def approx_distinct_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated orders and customers for every combination of year, category and region."""
+    """Order and customer counts from sketches, at every level of year, category and region."""
     return estimates.distinct_cube(read_star(spark, data_dir))
 
 
 def approx_sales_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of line sales per sub-category."""
+    """What a typical, a large and an exceptional line is worth in each sub-category, from sketches."""
     return estimates.sales_percentiles(read_star(spark, data_dir))
 
 
 def sample_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable ten percent sample of whole orders, for previews whose order counts still hold."""
+    """One order in ten with all its lines, always the same ones, for trying out reports cheaply."""
     return estimates.sample_orders(read_star(spark, data_dir))
 
 
 def mergeable_order_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store small daily sketches, and estimate each quarter's orders and customers from them alone."""
+    """Store a sketch per day and category, then count each quarter's orders and customers from those."""
     sketches = estimates.daily_sketches(read_star(spark, data_dir))
     stored = replace_table(sketches, out_dir or scratch_path(spark, "sketches"), "daily_sketches")
     return estimates.quarterly_counts(stored)

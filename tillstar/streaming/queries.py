@@ -13,21 +13,21 @@ from tillstar.warehouse.star import read_star
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and land exports as they arrive, each exactly once; one row per file."""
+    """Ingest as a stream: each file's verdict, and the rows that were landed from it."""
     job = IngestStream(spark, scratch_path(spark, "stream"))
     replay_exports(job, read_table(spark, data_dir, EXPORT_LINES))
     return job.verdicts()
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate lines continuously, keeping each line's first version however late it comes."""
+    """Cleaning as a stream, which ends with the same lines as the batch job in any order of arrival."""
     job = CleanLineStream(spark, scratch_path(spark, "stream"))
     replay_table(job, read_raw_zone(spark, data_dir))
     return job.lines()
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the star from arriving lines, with keys that never change; the fact with its members."""
+    """The star load as a stream: the final fact with its members and their permanent keys."""
     job = StarStream(spark, scratch_path(spark, "stream"))
     replay_table(job, read_raw_zone(spark, data_dir))
     attributes = ("order_date", "customer_id", "product_id", *LOCATION.attributes)
@@ -36,7 +36,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly revenue, profit and exact order counts current as fact rows arrive."""
+    """The trend chart as a stream; an order counts once even if its lines come in different batches."""
     star = read_star(spark, data_dir)
     job = MonthlyTrendStream(spark, scratch_path(spark, "stream"), star[DATE.table])
     replay_table(job, star.numbered()[FACT].select("fact_id", "order_id", "date_key", "sales", "profit"))
@@ -44,21 +44,21 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rolling_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each category's landed lines and revenue over a rolling seven-day window."""
+    """What was landed per category in every seven-day span, to notice a drop without waiting for a load."""
     job = RollingWeekStream(spark, scratch_path(spark, "stream"))
     replay_table(job, read_raw_zone(spark, data_dir).select("src_pos", "uploaded_at", "category", "sales"))
     return job.report()
 
 
 def stream_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each source's daily upload for low row counts and mostly missing columns."""
+    """A health check of every source's uploads by day: their size and their emptiest column."""
     job = UploadQualityStream(spark, scratch_path(spark, "stream"))
     replay_table(job, read_raw_zone(spark, data_dir))
     return job.report()
 
 
 def stream_revenue_under_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue and profit per category current while inserts, updates and deletes stream in."""
+    """Category totals that follow the change log without the fact being summed again."""
     job = CategoryTotalsStream(spark, scratch_path(spark, "stream"), read_star(spark, data_dir))
     replay_table(job, read_table(spark, data_dir, FACT_CHANGES))
     return job.report()

@@ -12,7 +12,7 @@ from tillstar.warehouse.star import read_star
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines typed, standardized and deduplicated, with calendar columns and margin."""
+    """The order lines that every load starts from: typed, tidied, and one per order and product."""
     return clean_lines(read_raw_zone(spark, data_dir)).selectExpr(*CLEAN_COLUMNS)
 
 
@@ -37,34 +37,34 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_numbered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with exactly one numbered row per order line, so that revenue cannot be inflated."""
+    """A fact whose totals equal those of the clean lines: one row each, numbered in source order."""
     return numbered_fact(read_raw_zone(spark, data_dir))
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly landed customers into a copy of the stored dimension, keeping existing keys."""
+    """Bring a copy of the customer dimension up to date without breaking the facts that point to it."""
     stored = read_star(spark, data_dir)[CUSTOMER.table]
     merged = merging.merge_customers(stored, clean_lines(read_raw_zone(spark, data_dir)))
     return replace_table(merged, copy_folder(spark, data_dir, out_dir), stored_name(CUSTOMER.table))
 
 
 def apply_fact_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the captured inserts, updates and deletes to a copy of the stored fact."""
+    """A copy of the fact as it stands once the change log has been played, the latest change deciding."""
     changed = merging.apply_changes(read_star(spark, data_dir)[FACT], read_table(spark, data_dir, FACT_CHANGES))
     return replace_table(changed, copy_folder(spark, data_dir, out_dir), stored_name(FACT))
 
 
 def product_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a full refresh of the product dimension: additions, removals, changes and moved keys."""
+    """What would happen to each product id and its key, to be read before allowing a full refresh."""
     stored = read_star(spark, data_dir)[PRODUCT.table]
     return merging.product_changes(stored, clean_lines(read_raw_zone(spark, data_dir)))
 
 
 def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segment changes as dated versions, with the revenue earned under each."""
+    """Which segment each customer was in and when, so that revenue is credited to the right one."""
     return history.segment_versions(clean_lines(read_raw_zone(spark, data_dir)))
 
 
 def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each order month's revenue grew as its lines were landed."""
+    """How complete a month's revenue was after each month of uploads, and so when it can be closed."""
     return history.restatements(clean_lines(read_raw_zone(spark, data_dir)))
