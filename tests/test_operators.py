@@ -50,6 +50,17 @@ def test_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_l
     assert largest_partition(joined) < 4_000
 
 
+def test_a_salted_lookup_survives_losing_its_shuffle_midway(spark, skewed, as_if_large):
+    members = spark.range(501).selectExpr("nullif(id, 500) AS key")
+    joined = lookup(skewed.repartition(7, "id"), members, ["key"], null_safe=True)
+    environment, seen = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    for row in joined.toLocalIterator():
+        seen.append(row.id)
+        if len(seen) % 1000 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(seen) == list(range(12_000))
+
+
 def test_lookup_broadcasts_small_members(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, spark.range(500).toDF("key"), ["key"]))
 
