@@ -3,10 +3,10 @@
 Only folders created here, under a random name, are ever removed.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from tempfile import gettempdir
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,12 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return gettempdir()
 
 
 def _new_folder(spark: SparkSession) -> str:
@@ -81,3 +79,12 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free every table that it staged on the way there."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
