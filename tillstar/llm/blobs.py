@@ -1,0 +1,31 @@
+"""Binary files that tasks stream themselves, on any file system that PyArrow reaches."""
+
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Resolve a path in the full form that Hadoop prints."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def open_blob(path: str) -> pa.NativeFile:
+    system, location = _locate(path)
+    return system.open_input_file(location)
+
+
+@contextmanager
+def create_blob(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and rename it when whole, so that a lost task leaves no half file."""
+    system, location = _locate(path)
+    draft = posixpath.join(posixpath.dirname(location), f".draft-{uuid4().hex}")
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, location)
