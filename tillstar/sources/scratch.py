@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.session import is_local
+from tillstar.session import is_local, setting
 from tillstar.sources.files import hadoop_path, make_folder, require_distinct
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -82,9 +82,9 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``build`` returns, and free every table that it staged on the way there."""
+    """Stage what ``build`` returns, and free the tables and shuffle files that it made on the way there."""
     path = scratch_path(spark, "stage")
-    with scratch_scope(spark):
+    with scratch_scope(spark), setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         result = build()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)
