@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.columns import utf8
 from tillstar.llm.decontamination import find_contamination
+from tillstar.llm.embedding_dedup import find_similar_embeddings
+from tillstar.llm.jaccard_join import Similarity, near_duplicate_groups
 from tillstar.llm.language_id import identify_languages, train_language_model
+from tillstar.llm.licences import example_paragraphs, scan_licences, train_licence_model
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.sharding import assign_shards
+from tillstar.llm.spans import bytes_outside
+from tillstar.llm.substring_dedup import find_repeats
 from tillstar.llm.token_store import read_tokens, write_tokens
 from tillstar.llm.tokenizing import Vocabulary
 from tillstar.llm.warc import assemble_captures, metadata_value, resolve_revisits, write_pages
 from tillstar.llm.warc_files import read_records
+from tillstar.operators.sizing import spread_if_small
 from tillstar.sources.scratch import scratch_path, stage
 from tillstar.sources.tables import read_table
 
@@ -62,6 +68,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence that each document states, with the classifier's and the templates' evidence for it."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_licences(spread_if_small(docs), train_licence_model(example_paragraphs(docs)))
+    evidence = F.filter("notices", lambda notice: notice["confirmed"] & (notice["family"] == F.col("licence")))
+    return scanned.select(
+        "doc_id",
+        "licence",
+        F.round(F.array_max(evidence["probability"]), 3).alias("probability"),
+        F.round(F.array_max(evidence["similarity"]), 3).alias("template_similarity"),
+        F.array_min(evidence["paragraph"]).alias("paragraph"),
+        F.array_join("families", ",").alias("families"),
+        F.size(F.filter("notices", lambda notice: ~notice["confirmed"])).alias("n_unconfirmed"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word phrase of the benchmark, and the items it quotes."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -76,6 +98,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that lie within a cosine of 0.98, and keep one of each group."""
+    return find_similar_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each document loses when every 100-byte string that occurred earlier is removed."""
+    found = find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=100)
+    return found.select(
+        "doc_id",
+        F.octet_length(utf8()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(bytes_outside(utf8(), F.col("spans")), 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a network that never saw the held-out fifth of them."""
     docs = read_table(spark, data_dir, "documents")

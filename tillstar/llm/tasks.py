@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,8 +107,11 @@ def map_groups(
         if parts:
             yield from function(_drain(parts))
 
-    grouped = df.repartition(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys, *order_by)
-    return map_batches(grouped, each_group, schema)
+    n_tasks = shuffle_partitions(df.sparkSession)
+    # A single key numbers buckets of about equal size, which are dealt in turn: hashing would pile some up.
+    in_turn = F.pmod(keys[0], F.lit(n_tasks)).cast("int")
+    dealt = df.repartitionById(n_tasks, in_turn) if len(keys) == 1 else df.repartition(n_tasks, *keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order_by), each_group, schema)
 
 
 def runs(batch: pa.RecordBatch, run_starts: np.ndarray) -> Batches:
