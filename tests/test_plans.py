@@ -13,6 +13,8 @@ from tillstar.plans.declared import load_declared
 from tillstar.plans.refresh import refresh_star, require_matching_keys
 from tillstar.quality import audits
 from tillstar.quality.reconciliation import stage_counts
+from tillstar.registry import named_queries
+from tillstar.reports.dashboard import kpi_summary
 from tillstar.schema import DIMENSIONS, FACT, STAR_TABLES
 from tillstar.sources.catalog import create_database
 from tillstar.sources.tables import FACT_CHANGES, read_raw_zone, read_table
@@ -112,11 +114,27 @@ def test_an_increment_uses_fresh_keys_and_loading_it_again_changes_nothing(spark
         assert_same_rows(twice[table], once[table])
 
 
-def test_an_increment_widens_a_column_rather_than_lose_a_value(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", raw_order_lines=[raw_line(1, sales="5e13")])
+@pytest.mark.parametrize(("sales", "kind"), [("5e13", "decimal(28,2)"), ("2e26", "double"), ("3e200", "double")])
+def test_an_increment_widens_a_column_rather_than_lose_a_value(spark, tmp_path, caplog, sales, kind):
+    data_dir = write_tables(tmp_path / "data", raw_order_lines=[raw_line(1, sales=sales)])
     star = incremental.load_increment(read_star(spark, data_dir), read_raw_zone(spark, data_dir), tmp_path / "out")
-    assert rows_of(star[FACT].select("sales", "profit")) == [(5 * 10**13, 25)]
+    assert rows_of(star[FACT].select("sales", "profit")) == [(float(sales), 25)]
     assert dict(star[FACT].dtypes)["profit"] == "decimal(14,2)"
+    assert f"sales do not fit decimal(14,2), so the column becomes {kind}" in caplog.text
+    assert_same_rows(kpi_summary(star), [(float(sales), 25.0, 1, float(sales), 0.0)])
+
+
+def test_an_amount_beyond_any_decimal_still_counts_in_sums_of_cleaned_money(spark, tmp_path):
+    lines = [raw_line(1, sales="2e26"), raw_line(2, sales="5", region="Saltcoast")]
+    data_dir = write_tables(tmp_path, raw_order_lines=lines)
+    for query, column in {
+        "reconcile_raw_to_fact": "raw_revenue",
+        "location_fanout_audit": "extra_revenue",
+        "customer_segment_history": "revenue",
+        "late_line_restatement": "known_revenue",
+        "stream_rolling_week_revenue": "revenue",
+    }.items():
+        assert named_queries()[query](spark, data_dir).first()[column] == pytest.approx(2e26)
 
 
 def test_merging_customers_or_changes_again_changes_nothing(spark, awkward_dir):

@@ -1,5 +1,11 @@
 """Rules for numbers: reading them from text, rounding line measures and exact report arithmetic."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The widest decimal that Spark can sum with ten digits to spare.
+EXACT_MONEY = "decimal(28,2)"
+
 _DECIMAL_LITERAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -31,19 +37,39 @@ def profit_margin(profit: str, sales: str) -> str:
 
 
 def exact_money(amount: str) -> str:
-    """A rounded double as a decimal, whose sum does not depend on how the rows are partitioned."""
-    return f"try_cast({amount} AS DECIMAL(28, 2))"
+    """A rounded double as a decimal, whose sum does not depend on how the rows are partitioned.
+
+    It is null from 1e26 on. To sum amounts that may be so large, use ``money_parts``.
+    """
+    return f"try_cast({amount} AS {EXACT_MONEY})"
+
+
+def money_parts(amount: str, name: str) -> dict[str, str]:
+    """An amount as two terms: ``name`` holds it exactly if it can, and else ``<name>_excess`` as a double."""
+    return {name: exact_money(amount), f"{name}_excess": f"IF({exact_money(amount)} IS NULL, double({amount}), NULL)"}
+
+
+def money_sums(name: str, amount: str | None = None) -> list[Column]:
+    """Aggregates of both ``money_parts`` of ``amount``; without one, of the two partial sums called ``name``."""
+    return [F.expr(f"sum({term if amount else part}) AS {part}") for part, term in money_parts(amount, name).items()]
+
+
+def whole_money(name: str, total: str = "{}") -> str:
+    """One double from both ``money_sums``, with ``total`` applied to each. Null only if there was no amount."""
+    exact, excess = f"double({total.format(name)})", total.format(f"{name}_excess")
+    return f"coalesce({exact} + ({excess}), {exact}, {excess})"
 
 
 def rounded_ratio(dividend: str, divisor: str) -> str:
     """The quotient of two exact numbers to two places, halves away from zero; null for a zero divisor.
 
     Decimal division rounds its own result, and rounding twice can cross a half. So the quotient is
-    first cut to whole thousandths, which is exact and keeps the one digit that decides.
+    first cut to whole thousandths, which is exact and keeps the one digit that decides. Numbers too
+    large for that are divided as doubles.
     """
-    scaled = f"(CAST({dividend} AS DECIMAL(32, 2)) * 1000)"
+    scaled = f"(try_cast({dividend} AS DECIMAL(32, 2)) * 1000)"
     thousandths = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor})"
-    return f"(double(round({thousandths}, -1)) / 1000)"
+    return f"coalesce(double(round({thousandths}, -1)) / 1000, round(try_divide(double({dividend}), {divisor}), 2))"
 
 
 def rounded_pct(part: str, whole: str) -> str:

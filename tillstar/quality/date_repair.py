@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, parse_date, utc_date
-from tillstar.functions.numbers import exact_money
+from tillstar.functions.numbers import money_parts, whole_money
 from tillstar.operators.sizing import spread_if_small
 from tillstar.warehouse.cleaning import clean_lines
 
@@ -62,12 +62,12 @@ def monthly_corrections(raw: DataFrame) -> DataFrame:
     )
     return (
         lines.where("NOT order_date <=> misread")
-        .selectExpr(moves, f"coalesce({exact_money('sales')}, 0) AS sales")
+        .selectExpr(moves, *[f"{term} AS {part}" for part, term in money_parts("coalesce(sales, 0)", "sales").items()])
         .groupBy("month_start")
         .agg(
             F.expr("count_if(enters) AS lines_in"),
             F.expr("count_if(NOT enters) AS lines_out"),
-            F.expr("double(sum(IF(enters, sales, -sales))) AS revenue_change"),
+            F.expr(whole_money("sales", "sum(IF(enters, {0}, -{0}))")).alias("revenue_change"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
-from tillstar.functions.numbers import exact_money
+from tillstar.functions.numbers import money_sums, whole_money
 from tillstar.functions.text import missing_to_null
 from tillstar.operators.lookup import lookup
 from tillstar.operators.rows import row_per_column
@@ -94,13 +94,13 @@ def location_fanout(lines: DataFrame) -> DataFrame:
     """Places listed under several countries or regions, and the rows and revenue that adds to the fact."""
     return (
         lines.groupBy(*LOCATION.identity)
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"sum({exact_money('sales')}) AS revenue"))
+        .agg(F.expr("count(*) AS n_lines"), *money_sums("revenue", "sales"))
         .groupBy(*PLACE)
         .agg(
             F.expr("count(*) AS n_locations"),
             F.expr("sum(n_lines) AS n_lines"),
             F.expr("sum(n_lines) * (count(*) - 1) AS extra_rows"),
-            F.expr("double(sum(revenue) * (count(*) - 1)) AS extra_revenue"),
+            F.expr(whole_money("revenue", "sum({}) * (count(*) - 1)")).alias("extra_revenue"),
         )
         .where("n_locations > 1")
     )
@@ -109,7 +109,7 @@ def location_fanout(lines: DataFrame) -> DataFrame:
 def revenue_bridge(raw: DataFrame) -> DataFrame:
     """Per order month, in lines and revenue: raw - dropped as repeats + added by locations = fact."""
     month = F.expr(f"{month_start('order_date')} AS month_start")
-    measures = [F.expr("count(*) AS lines"), F.expr(f"sum({exact_money('sales')}) AS revenue")]
+    measures = [F.expr("count(*) AS lines"), *money_sums("revenue", "sales")]
     landed = clean_values(raw).groupBy(month).agg(*measures)
     kept = stage(clean_lines(raw).groupBy(month, *LOCATION.identity).agg(*measures))
     listings = kept.groupBy(*PLACE).agg(F.expr("count(DISTINCT struct(country, region)) AS n_locations"))
@@ -117,11 +117,12 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     # How often each row of the two aggregates counts towards each step of the bridge.
     weighted = landed.selectExpr("*", "1 AS raw", "1 AS dropped", "0 AS added", "0 AS fact").union(
         lookup(kept, listings, PLACE, null_safe=True).selectExpr(
-            "month_start", "lines", "revenue", "0", "-1", "n_locations - 1", "n_locations"
+            *landed.columns, "0", "-1", "n_locations - 1", "n_locations"
         )
     )
     totals = []
     for step in ("raw", "dropped", "added", "fact"):
         totals.append(F.expr(f"sum({step} * lines) AS {step}_lines"))
-        totals.append(F.expr(f"double(coalesce(sum({step} * revenue), 0)) AS {step}_revenue"))
+        revenue = whole_money("revenue", f"sum({step} * {{}})")
+        totals.append(F.expr(f"coalesce({revenue}, 0) AS {step}_revenue"))
     return weighted.groupBy("month_start").agg(*totals)

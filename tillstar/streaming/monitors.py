@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
-from tillstar.functions.numbers import exact_money
+from tillstar.functions.numbers import exact_money, money_sums, whole_money
 from tillstar.functions.text import literals
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.lookup import lookup
@@ -46,14 +46,14 @@ class RollingWeekStream(_ReportStream):
 
     def transform(self, source: DataFrame) -> DataFrame:
         days = typed_values(source).groupBy(F.expr(f"{utc_date('uploaded_at')} AS day"), "category")
-        return days.agg(F.expr("count(*) AS n_lines"), F.expr(f"sum({exact_money('sales')}) AS revenue"))
+        return days.agg(F.expr("count(*) AS n_lines"), *money_sums("revenue", "sales"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Daily totals are spread over their seven windows; a sliding window would copy every line instead.
         weeks = (
             batch.selectExpr("*", "explode(sequence(0, 6)) AS age")
             .groupBy(F.expr("date_sub(day, age) AS window_start"), "category")
-            .agg(F.expr("sum(n_lines) AS n_lines"), F.expr("double(sum(revenue)) AS revenue"))
+            .agg(F.expr("sum(n_lines) AS n_lines"), F.expr(whole_money("revenue", "sum({})")).alias("revenue"))
         )
         super().commit(weeks, batch_id)
 
@@ -103,11 +103,12 @@ class MonthlyTrendStream(_ReportStream):
             .drop("run")
             .distinct()
         )
-        measures = lines.selectExpr(*MONTH, *[f"{exact_money(name)} AS {name}" for name in ("sales", "profit")])
+        measures = lines.select(*MONTH, "sales", "profit")
         return as_monthly_trend(
             measures.unionByName(new_orders, allowMissingColumns=True)
             .groupBy(*MONTH)
-            .agg(F.expr("sum(sales) AS revenue"), F.expr("sum(profit) AS profit"), F.expr("count(order_id) AS orders"))
+            .agg(*money_sums("revenue", "sales"), *money_sums("profit", "profit"), F.expr("count(order_id) AS orders"))
+            .withColumns({name: F.expr(whole_money(name)) for name in ("revenue", "profit")})
         )
 
 

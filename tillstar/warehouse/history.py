@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, months_apart, utc_date
-from tillstar.functions.numbers import as_doubles, exact_money
+from tillstar.functions.numbers import money_sums, whole_money
 
 
 def segment_versions(lines: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def segment_versions(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("max_by(segment, IF(segment IS NULL, NULL, src_pos)) AS segment"),
             F.expr("count(*) AS n_lines"),
-            F.expr(f"sum({exact_money('sales')}) AS revenue"),
+            *money_sums("revenue", "sales"),
         )
         .where("customer_id IS NOT NULL AND order_date IS NOT NULL")
     )
@@ -32,7 +32,7 @@ def segment_versions(lines: DataFrame) -> DataFrame:
             F.expr("max(segment) AS segment"),
             F.expr("min(order_date) AS valid_from"),
             F.expr("sum(n_lines) AS n_lines"),
-            F.expr("sum(revenue) AS revenue"),
+            *money_sums("revenue"),
         )
     )
     return versions.selectExpr(
@@ -42,7 +42,7 @@ def segment_versions(lines: DataFrame) -> DataFrame:
         "valid_from",
         "lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version_no) AS valid_to",
         "n_lines",
-        *as_doubles("revenue"),
+        f"{whole_money('revenue')} AS revenue",
     )
 
 
@@ -54,16 +54,16 @@ def restatements(lines: DataFrame) -> DataFrame:
             F.expr(f"{month_start('order_date')} AS month_start"),
             F.expr(f"{months_apart(utc_date('uploaded_at'), 'order_date')} AS lag_months"),
         )
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"coalesce(sum({exact_money('sales')}), 0) AS revenue"))
+        .agg(F.expr("count(*) AS n_lines"), *money_sums("revenue", "sales"))
     )
+    totals = {
+        "revenue": "{}",
+        "known_revenue": "sum({}) OVER (PARTITION BY month_start ORDER BY lag_months)",
+        "final_revenue": "sum({}) OVER (PARTITION BY month_start)",
+    }
     return arrivals.selectExpr(
-        "*",
-        "sum(revenue) OVER (PARTITION BY month_start ORDER BY lag_months) AS known_revenue",
-        "sum(revenue) OVER (PARTITION BY month_start) AS final_revenue",
-    ).selectExpr(
         "month_start",
         "lag_months",
         "n_lines",
-        *as_doubles("revenue", "known_revenue"),
-        "100 * try_divide(double(known_revenue), double(final_revenue)) AS complete_pct",
-    )
+        *[f"coalesce({whole_money('revenue', total)}, 0) AS {name}" for name, total in totals.items()],
+    ).selectExpr("* EXCEPT (final_revenue)", "100 * try_divide(known_revenue, final_revenue) AS complete_pct")

@@ -1,9 +1,11 @@
 """Merging new lines and captured changes into stored tables, keeping the keys already given."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import exact_money
+from tillstar.functions.numbers import EXACT_MONEY
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.rows import first_per_key
@@ -11,6 +13,8 @@ from tillstar.schema import CUSTOMER, FACT_COLUMNS, PRODUCT
 from tillstar.sources.scratch import stage
 from tillstar.warehouse.modelling import build_dimension, first_appearances, greatest_key, unseen_members
 
+log = logging.getLogger(__name__)
+
 
 def merge_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The customer dimension after taking in clean ``lines``, with each row's ``outcome``.
@@ -56,8 +60,7 @@ def upsert_facts(fact: DataFrame, products: DataFrame, keyed_lines: DataFrame) -
     get unused fact ids and remember their ``src_pos``, so a line that is loaded again is left alone.
     """
     columns = [*FACT_COLUMNS, "src_pos"]
-    exact = {column: exact_money(column) for column, kind in fact.dtypes if kind.startswith("decimal")}
-    incoming = keyed_lines.selectExpr(*[f"{exact.get(column, column)} AS {column}" for column in columns])
+    incoming = keyed_lines.select(*columns)
     if "src_pos" in fact.columns:
         unchanged = " AND ".join(f"incoming.{column} <=> stored.{column}" for column in columns)
         loaded_before = fact.where("src_pos IS NOT NULL").alias("stored")
@@ -82,14 +85,26 @@ def _product_aliases(products: DataFrame) -> DataFrame:
 
 
 def _in_stored_types(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give each column its stored type if all values fit; the others stay wide rather than lose any."""
-    stored_types = dict(stored.dtypes)
-    differing = [name for name, kind in rows.dtypes if stored_types.get(name, kind) != kind]
-    casts = {name: f"try_cast({name} AS {stored_types[name]})" for name in differing}
-    if not casts:
+    """Give each column its stored type if all values fit. The others are widened, with a warning, and lose none."""
+    stored_types, own_types = dict(stored.dtypes), dict(rows.dtypes)
+    choices = {
+        name: [stored_types[name], EXACT_MONEY] if stored_types[name].startswith("decimal") else [stored_types[name]]
+        for name, kind in own_types.items()
+        if stored_types.get(name, kind) != kind
+    }
+    if not choices:
         return rows
-    lost = rows.selectExpr(*[f"count({name}) - count({cast}) AS {name}" for name, cast in casts.items()]).first()
-    return rows.withColumns({name: F.expr(cast) for name, cast in casts.items() if not lost[name]})
+
+    def losses(name: str) -> str:
+        return ", ".join(f"count({name}) - count(try_cast({name} AS {kind}))" for kind in choices[name])
+
+    lost = rows.selectExpr(*[f"array({losses(name)}) AS {name}" for name in choices]).first()
+    for name, kinds in choices.items():
+        kind = next((kind for kind, n_lost in zip(kinds, lost[name]) if not n_lost), own_types[name])
+        if lost[name][0]:
+            log.warning("%d values of %s do not fit %s, so the column becomes %s", lost[name][0], name, kinds[0], kind)
+        rows = rows.withColumn(name, F.expr(f"try_cast({name} AS {kind})"))
+    return rows
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:

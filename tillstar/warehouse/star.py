@@ -1,5 +1,6 @@
 """Reading a star schema: its tables, the fact seen through dimension attributes, and dashboard filters."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, FOREIGN_KEYS, LOCA
 from tillstar.sources.tables import read_table, stored_name
 from tillstar.warehouse.journal import Journal
 
+log = logging.getLogger(__name__)
+
 # The fact is not listed: its measures are doubles after a refresh and decimals in a declared star.
 _STORED_SCHEMAS = {
     DATE.table: (
@@ -69,10 +72,20 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact with sales and profit as decimals, so that every sum of them is exact."""
+        """The fact with sales and profit as decimals, so that every sum of them is exact.
+
+        A column with an amount that no such decimal can hold stays a double: its sums lose cents, not that amount.
+        """
         fact = self[FACT]
         inexact = [name for name in ("sales", "profit") if not isinstance(fact.schema[name].dataType, DecimalType)]
-        return fact.withColumns({name: F.expr(exact_money(name)) for name in inexact}) if inexact else fact
+        if not inexact:
+            return fact
+        # Parquet's statistics answer this filter without any row being read.
+        huge = fact.where(" OR ".join(f"{name} >= 1e25 OR {name} <= -1e25" for name in inexact))
+        lost = huge.selectExpr(*[f"count({name}) - count({exact_money(name)}) AS {name}" for name in inexact]).first()
+        for name in filter(lost.__getitem__, inexact):
+            log.warning("%d values of %s are too large for exact sums, so it is summed as doubles", lost[name], name)
+        return fact.withColumns({name: F.expr(exact_money(name)) for name in inexact if not lost[name]})
 
     def where(self, filters: Filters) -> "Star":
         """The same star with only the fact rows that pass all filters; any report can run on it."""
