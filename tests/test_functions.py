@@ -61,6 +61,11 @@ def test_folding_ignores_case_and_accents_only(check):
     check(text.fold_case_and_accents("x"), cases)
 
 
+def test_folding_reaches_sharp_s_and_every_script(check):
+    cases = {**dict.fromkeys(["Straße", "STRASSE", "STRAẞE"], "strasse"), "\u30ac": "\u30ab", "\u30ab\u3099": "\u30ab"}
+    check(text.fold_case_and_accents("x"), {**cases, "한": "한", "\U0001109a": "\U00011099"})
+
+
 def test_literals_survive_quoting(check):
     values = ["it's", "back\\slash", '"', ""]
     check(f"array({text.literals(values)})", {"": values})

@@ -1,5 +1,6 @@
 """Rules for text: missing values, labels, header names, loose comparison and CSV fields."""
 
+import sys
 import unicodedata
 from collections.abc import Iterable
 from functools import cache
@@ -79,17 +80,20 @@ def normalize_header(text: str) -> str:
 
 def fold_case_and_accents(text: str) -> str:
     """A key under which ``Café`` equals ``CAFE``, while white space and punctuation still matter."""
-    accented, plain = _accent_table()
-    unaccented = rf"regexp_replace(translate({text}, '{accented}', '{plain}'), r'\p{{Mn}}+', '')"
-    return f"lower(upper({unaccented}))"
+    accented, plain = (literals([characters]) for characters in _accent_table())
+    # Upper-casing turns ß into SS. It comes first because Catalyst would drop it directly inside ``lower``.
+    capitals = f"upper(replace({text}, 'ẞ', 'ß'))"
+    return rf"lower(regexp_replace(translate({capitals}, {accented}, {plain}), r'\p{{Mn}}+', ''))"
 
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """Every composed letter of the alphabetic Unicode blocks, and the base letter of each."""
-    letters = filter(str.isalpha, map(chr, range(0xC0, 0x2200)))
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    composed = {letter: base for letter, base in bases.items() if base != letter}
+    """Every character that Unicode composes of one base and any combining accents, and the base of each."""
+    bases = {
+        character: [part for part in unicodedata.normalize("NFD", character) if unicodedata.category(part) != "Mn"]
+        for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    }
+    composed = {character: base[0] for character, base in bases.items() if len(base) == 1 and base != [character]}
     return "".join(composed), "".join(composed.values())
 
 
