@@ -42,10 +42,11 @@ def test_the_forecast_beats_the_flat_mean_without_seeing_the_year(spark, large_s
     assert_same_rows(blind.drop("actual_revenue"), forecast.drop("actual_revenue"))
 
 
-def test_a_freak_month_does_not_disturb_steady_growth_and_season(spark, tmp_path):
+@pytest.mark.parametrize("growth", [1.1, 3])
+def test_a_freak_month_does_not_disturb_steady_growth_and_season(spark, tmp_path, growth):
     months = [date(year, month, 1) for year in range(2019, 2023) for month in range(1, 13)]
     facts = [
-        {"fact_id": key, "date_key": key, "product_key": 1, "sales": 1000 * day.month * 1.1 ** (day.year - 2019)}
+        {"fact_id": key, "date_key": key, "product_key": 1, "sales": 1000 * day.month * growth ** (day.year - 2019)}
         for key, day in enumerate(months)
     ]
     data_dir = write_tables(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.numbers import is_finite
 from tillstar.reports.trends import monthly_revenue
 from tillstar.sources.scratch import stage
 from tillstar.warehouse.star import Star
@@ -11,9 +12,6 @@ from tillstar.warehouse.star import Star
 # and those of all categories together for the rest.
 _OWN_WEIGHT = 0.25
 
-# Growth is not extrapolated beyond halving or doubling in a year, nor over more years than this.
-_MAX_YEARS_OF_GROWTH = 10
-
 
 def forecast_latest_year(star: Star) -> DataFrame:
     """The latest year's months as forecast from the years before, beside the actual and the flat mean.
@@ -23,21 +21,23 @@ def forecast_latest_year(star: Star) -> DataFrame:
     of those. With medians, one freak month does not carry into the forecast.
     """
     of_category, of_month = "OVER (PARTITION BY category)", "OVER (PARTITION BY month_start)"
+    of_all = "OVER (PARTITION BY month_start, years_ago)"
     training = "FILTER (WHERE years_ago > 0)"
-    grown = f"revenue * pow(growth, least(years_ago, {_MAX_YEARS_OF_GROWTH}))"
+    grown = "revenue * exp(growth * years_ago)"
     usual_season = f"coalesce(try_divide(sum(projected) {of_month}, sum(level) {of_month}), 1)"
     return (
         _filled_series(star)
         .selectExpr("*", "lag(revenue) OVER (PARTITION BY category, month_start ORDER BY years_ago DESC) AS earlier")
         .selectExpr("*", "IF(years_ago > 0 AND revenue > 0 AND earlier > 0, double(revenue) / earlier, NULL) AS ratio")
-        .selectExpr("*", f"least(greatest(coalesce(median(ratio) {of_category}, 1), 0.5), 2) AS own")
-        .selectExpr("*", f"{_blend('own', 'avg(own) OVER (PARTITION BY month_start, years_ago)')} AS growth")
+        .selectExpr("*", f"median(ln(ratio)) {of_category} AS own", f"count(ratio) {of_category} AS n_ratios")
+        .selectExpr("*", f"coalesce(try_divide(sum(own * n_ratios) {of_all}, sum(n_ratios) {of_all}), 0) AS usual")
+        .selectExpr("*", f"{_blend('coalesce(own, usual)', 'usual')} AS growth")
         .groupBy("category", "month_start")
         .agg(
             F.expr("double(sum(revenue) FILTER (WHERE years_ago = 0)) AS actual_revenue"),
             F.expr(f"sum(revenue) {training} AS total"),
             F.expr(f"count(*) {training} AS n_years"),
-            F.expr(f"median({grown}) {training} AS projected"),
+            F.expr(f"median({grown}) FILTER (WHERE years_ago > 0 AND {is_finite(grown)}) AS projected"),
         )
         .selectExpr("*", f"avg(projected) {of_category} AS level")
         .selectExpr("*", f"double(sum(total) {of_category}) / sum(n_years) {of_category} AS baseline_revenue")

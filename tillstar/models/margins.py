@@ -53,11 +53,11 @@ def discount_lines(star: Star) -> DataFrame:
     )
 
 
-def loss_probabilities(star: Star) -> DataFrame:
+def loss_probabilities(star: Star, partitions: int = 4) -> DataFrame:
     """Score the latest year's lines with a logistic regression fitted on the years before.
 
     It sees sub-category, discount and whether the line is a sale, a gift or a return. Lines alike in
-    those are counted once, with a weight, so the iterations never touch the fact.
+    those are counted once, with a weight, so the iterations, in ``partitions`` tasks, never touch the fact.
     """
     lines = (
         star.numbered()
@@ -76,11 +76,10 @@ def loss_probabilities(star: Star) -> DataFrame:
     training = cells.where(f"year(year_start) < {held_out}").selectExpr("*", "double(is_loss) AS label")
     tested = lines.where(f"year(year_start) = {held_out}")
 
-    n_cells = training.count()
-    if not n_cells:
+    if training.isEmpty():
         return tested.selectExpr("fact_id", "is_loss", "0.5D AS loss_probability")
     hasher = FeatureHasher(inputCols=list(_LOSS_FEATURES), outputCol="features", numFeatures=1 << 14)
     learner = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
-    model = learner.fit(hasher.transform(in_fixed_layout(training, n_cells, *cell)))
+    model = learner.fit(hasher.transform(in_fixed_layout(training, partitions, *cell)))
     probability = F.round(vector_to_array("probability")[1], 9).alias("loss_probability")
     return model.transform(hasher.transform(tested)).select("fact_id", "is_loss", probability)

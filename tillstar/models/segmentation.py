@@ -13,10 +13,11 @@ from tillstar.warehouse.star import Star
 _TRAITS = ("recency_days", "orders", "revenue")
 
 
-def behavioural_clusters(star: Star, k: int = 4, seed: int = 1) -> DataFrame:
+def behavioural_clusters(star: Star, k: int = 4, seed: int = 1, partitions: int = 16) -> DataFrame:
     """K-means over each customer's recency, orders and revenue, on a standardized log scale.
 
-    Clusters are numbered by their centre's revenue, from 0 for the lowest.
+    Clusters are numbered by their centre's revenue, from 0 for the lowest. The fit runs in ``partitions`` tasks
+    at every size; raise it for a large cluster. The same seed and partitions give the same clusters.
     """
     customers = _traits(star)
     logs = [f"ln(1 + greatest({trait}, 0))" for trait in _TRAITS]
@@ -29,7 +30,7 @@ def behavioural_clusters(star: Star, k: int = 4, seed: int = 1) -> DataFrame:
     scaled = [f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D" for log, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
     # The default block solver fails on fewer distinct points than clusters.
-    model = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(in_fixed_layout(points, n_customers, "customer_key"))
+    model = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(in_fixed_layout(points, partitions, "customer_key"))
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
     return model.transform(points).selectExpr("customer_key", *_TRAITS, f"array({numbers})[prediction] AS cluster_no")

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-_ROWS_PER_PARTITION = 500_000
 
-
-def in_fixed_layout(df: DataFrame, n_rows: int, *key: str) -> DataFrame:
+def in_fixed_layout(df: DataFrame, partitions: int, *key: str) -> DataFrame:
     """Partition and sort by ``key`` alone: seeded MLlib fits still depend on how the rows are laid out."""
-    return df.repartition(n_rows // _ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key)
+    return df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
 def latest_year(dated: DataFrame, date: str) -> int:
