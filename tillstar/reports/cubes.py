@@ -41,7 +41,10 @@ def filter_cube(star: Star) -> DataFrame:
     bits = {"order_year": 8, "category": 4, "region": 2, "segment": 1}
     sums = [F.expr("sum(revenue) AS revenue"), F.expr("sum(profit) AS profit")]
     # However many lines an order has, this window holds one row per combination of the four labels.
-    touched = f"collect_list(struct({', '.join(bits)})) OVER (PARTITION BY xxhash64(order_id), order_id)"
+    # Lines without an order id count no order, so each of their cells stands alone.
+    cell = f"struct({', '.join(bits)})"
+    order = f"xxhash64(order_id), order_id, IF(order_id IS NULL, {cell}, NULL)"
+    touched = f"collect_list({cell}) OVER (PARTITION BY {order})"
     pools = (
         star.lines(optional=list(bits))
         .withColumnRenamed("sales", "revenue")
