@@ -12,6 +12,7 @@ from tillstar.plans import incremental, publishing
 from tillstar.plans.declared import load_declared
 from tillstar.plans.refresh import refresh_star, require_matching_keys
 from tillstar.quality import audits
+from tillstar.quality.date_repair import with_repaired_dates
 from tillstar.quality.reconciliation import stage_counts
 from tillstar.registry import named_queries
 from tillstar.reports.dashboard import kpi_summary
@@ -66,12 +67,20 @@ def test_a_resumed_refresh_stays_hidden_if_its_keys_do_not_match(spark, awkward_
     raw = read_raw_zone(spark, awkward_dir)
     with pytest.raises(InterruptedError):
         refresh_star(raw, database, before_fact=stop)
+    database.replace("dim_customer", read_star(spark, awkward_dir)["dim_customer"].limit(1))
     with pytest.raises(RuntimeError, match="no dimension member"):
-        refresh_star(raw.withColumn("customer_id", raw.city), database, resume=True)
+        refresh_star(raw, database, resume=True)
     with pytest.raises(RuntimeError, match="interrupted"):
         read_star(spark, database.location)
 
 
+def test_resuming_with_repaired_dates_rebuilds_a_finished_star(spark, tmp_path, database):
+    raw = read_raw_zone(spark, write_tables(tmp_path, raw_order_lines=[raw_line(1, order_date="12/25/2024")]))
+    refresh_star(raw, database)
+    refresh_star(with_repaired_dates(raw), database, resume=True)
+    assert rows_of(database.table("dim_date").select("order_date")) == [(date(2024, 12, 25),)]
+
+
 def test_a_refresh_names_absent_columns_before_writing(spark, awkward_dir, database):
     with pytest.raises(ValueError, match="city, product_id"):
         refresh_star(read_raw_zone(spark, awkward_dir).drop("product_id", "city"), database)
