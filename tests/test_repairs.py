@@ -66,6 +66,34 @@ def test_verdicts_and_the_revenue_they_move(spark, tmp_path):
     )
 
 
+def test_the_lines_of_an_order_get_one_date(spark, tmp_path):
+    usual = [dated_line(n, date(2024, 1, 13 + n % 10), n % 5, 1) for n in range(10, 200)]
+    days = [(date(2024, 3, 10), True), (date(2024, 3, 10), True), (date(2024, 10, 3), False)]
+    order = [{**dated_line(n, day, 2, 1, month_first), "order_id": "O1"} for n, (day, month_first) in enumerate(days)]
+    readings = queries.repair_ambiguous_dates(spark, write_tables(tmp_path, raw_order_lines=usual + order))
+    assert rows_of(readings.where("order_id = 'O1'").select("order_date")) == [(date(2024, 3, 10),)] * 3
+
+
+def test_ids_merge_across_one_slip_and_never_across_two(spark, tmp_path):
+    rng, accounts = random.Random(7), []
+    for buyer in range(60):
+        digits, at = "".join(rng.sample("12345678", 6)), rng.randrange(4)
+        slipped = [
+            f"{digits[:at]}9{digits[at + 1 :]}",
+            f"{digits[:at]}9{digits[at:]}",
+            f"{digits[:at]}{digits[at + 1 :]}",
+            f"{digits[:at]}{digits[at + 1]}{digits[at]}{digits[at + 2 :]}",
+        ][buyer % 4]
+        # A namesake whose id is shifted by one place, and one a further slip away from the miskeyed id.
+        spellings = [(digits, 9, digits), (slipped, 2, digits), (f"{digits[1:]}0", 1, None), (f"{slipped}X", 1, None)]
+        accounts += [(f"C{key}", f"Kim Roe{buyer}", n, f"C{truth or key}") for key, n, truth in spellings]
+    accounts += [(key, "Kim Roe", n, key) for key, n in (("C00001234", 60), ("C00002345", 50), ("C00003456", 40))]
+    landed = [(key, name) for key, name, n_lines, _ in accounts for _ in range(n_lines)]
+    lines = [raw_line(n, customer_id=key, customer_name=name) for n, (key, name) in enumerate(landed)]
+    merged = queries.merge_lookalike_customers(spark, write_tables(tmp_path, raw_order_lines=lines))
+    assert_same_rows(merged.select("customer_id", "customer_name", "n_lines", "merged_customer_id"), accounts)
+
+
 def test_lookalikes_merge_while_namesakes_and_strangers_stay_apart(spark, tmp_path):
     stored = [
         (1, "C00001234", "Renée Ashdown"),

@@ -3,7 +3,8 @@
 Cleaning reads ``3/10/2024`` as 3 October. If the till meant 10 March nothing fails; the revenue just
 moves to another month. But the wrong reading also makes the line ship months after, or be uploaded
 months before, it was ordered. How long those two delays really are is learned from the lines that
-can be read only one way, and each ambiguous line then takes its more probable reading.
+can be read only one way, and the lines of an order that share an ambiguous date then take its more
+probable reading together.
 """
 
 from collections import Counter
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start, parse_date, utc_date
 from tillstar.functions.numbers import money_parts, whole_money
+from tillstar.functions.text import is_missing
+from tillstar.operators.lookup import lookup
 from tillstar.operators.sizing import spread_if_small
+from tillstar.sources.scratch import stage
 from tillstar.warehouse.cleaning import clean_lines
 
 _DELAYS = ("shipping", "upload")
@@ -103,9 +107,19 @@ def _weigh_readings(raw: DataFrame) -> DataFrame:
         densities = " * ".join(_lines_per_day(f"{reading}.{delay}", tallies[delay]) for delay in _DELAYS)
         return f"IF({reading}.ordered IS NULL, 0D, {prior}D * {densities})"
 
+    weighed = lines.selectExpr("*", f"{weight('day_first')} AS against", f"{weight('month_first')} AS in_favour")
+    # The lines of an order mostly repeat each other's evidence, so their odds are averaged, not multiplied.
+    orders = stage(
+        weighed.where(f"NOT {is_missing('order_id')} AND day_first.ordered != month_first.ordered")
+        .selectExpr("order_id", "order_date", "ln(in_favour / against) AS log_odds")
+        .groupBy("order_id", "order_date")
+        .agg(F.expr("round(avg(log_odds), 9) AS pooled"), F.expr("min(log_odds) < max(log_odds) AS disputed"))
+        .where("disputed")
+    )
+    probability = "coalesce(1 / (1 + exp(-pooled)), try_divide(in_favour, in_favour + against))"
     return (
-        lines.selectExpr("*", f"{weight('day_first')} AS against", f"{weight('month_first')} AS in_favour")
-        .selectExpr("*", "try_divide(in_favour, in_favour + against) AS month_first_probability")
+        lookup(weighed, orders, ["order_id", "order_date"], "left", keys_from=raw)
+        .selectExpr("*", f"{probability} AS month_first_probability")
         .selectExpr("*", "IF(month_first_probability > 0.5, month_first, day_first) AS chosen")
     )
 

@@ -50,7 +50,7 @@ def lookalike_customers(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
     * 'id': it has no name, or nearly that of its id's holder;
     * 'name': its id is missing or held by someone else, and exactly one holder has its name;
-    * 'miskeyed_id': it is not stored, and a stronger namesake has an id one keystroke away.
+    * 'miskeyed_id': it is not stored, and a stronger namesake that keeps its id has one a keystroke away.
 
     Namesakes with ids of their own stay apart, as do strangers under one id. The records of a buyer
     share ``buyer``, the lowest of their stored keys, and the id and name that the others matched.
@@ -129,14 +129,27 @@ def _lookalike_links(identities: DataFrame) -> DataFrame:
 
 
 def _miskeyed_links(holders: DataFrame) -> DataFrame:
-    """Link namesakes whose ids agree once a character is left out: one wrong, extra, lost or swapped."""
-    shortened = "transform(sequence(0, length(id_key)), at -> concat(left(id_key, at), substr(id_key, at + 2)))"
+    """Link namesakes whose ids differ by one wrong, extra or lost character, or by one swap of neighbours.
+
+    Each id is written with a blank in place of each character, with a blank in each gap, and with each pair of
+    neighbours in sorted order. Two ids share such a pattern only if they are exactly one slip apart. An id that
+    is itself absorbed takes in no other, or a chain of slips would join ids that are far apart.
+    """
+    head, here, following = "left(id_key, at)", "substr(id_key, at + 1, 1)", "substr(id_key, at + 2, 1)"
+    slips = (
+        f"concat({head}, '?', substr(id_key, at + 2))",
+        f"concat({head}, '?', substr(id_key, at + 1))",
+        f"concat({head}, '~', least({here}, {following}), greatest({here}, {following}), substr(id_key, at + 3))",
+    )
+    patterns = f"array_distinct(flatten(transform(sequence(0, length(id_key)), at -> array({', '.join(slips)}))))"
     variants = stage(
-        holders.selectExpr("struct(is_stored, n_lines, node) AS claim", "name_key", f"explode({shortened}) AS variant")
+        holders.selectExpr("struct(is_stored, n_lines, node) AS claim", "name_key", f"explode({patterns}) AS variant")
     )
-    strongest = variants.groupBy("name_key", "variant").agg(F.expr("max(claim) AS strongest"))
-    return (
-        lookup(variants.where("NOT claim.is_stored"), strongest, ["name_key", "variant"])
+    shared = variants.groupBy("name_key", "variant").agg(F.expr("max(claim) AS strongest"), F.expr("count(*) AS n"))
+    links = stage(
+        lookup(variants.where("NOT claim.is_stored"), stage(shared.where("n > 1")), ["name_key", "variant"])
         .groupBy("claim.node")
         .agg(F.expr("max(strongest).node AS neighbour"), F.expr("'miskeyed_id' AS matched_by"))
+        .where("node != neighbour")
     )
+    return links.join(links.selectExpr("node AS absorbed"), F.expr("neighbour = absorbed"), "anti")
