@@ -1,8 +1,8 @@
 """Exact statistics of items that share baskets, computed without pairing up a huge basket.
 
 A basket of n items stands for n * n pairs, so one bulk order could outweigh all the others. PageRank
-never forms pairs. The two counts leave each item's largest baskets unexpanded and account for them
-by lookup; what remains is matched in tiles of bounded size.
+never forms pairs. The two counts account for the largest baskets by bits, without expanding them;
+what remains is matched in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import Salting, lookup
-from tillstar.operators.rows import top_per_key
+from tillstar.operators.ordering import number_rows
 from tillstar.session import shuffle_partitions
 from tillstar.sources.scratch import stage
 
 # Baskets of more items than this are "large"; it is also the side of a tile.
 TILE = 256
 
+# The bits of a positive long. Any further huge baskets are matched in tiles like the rest.
+_MAX_GIANTS = 63
+
 _ITERATIONS_PER_PLAN = 4
 
 
@@ -53,62 +56,58 @@ class Baskets:
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """All pairs item < partner in ``min_shared`` baskets or more, with n_shared, n_item and n_partner.
 
-    Such a pair must share a basket that is not among the ``min_shared - 1`` largest of either item
-    (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Those are therefore held back, and checked
-    only for the pairs that turn up elsewhere.
+    Pairs are counted in one aggregate and never stored. Baskets that dwarf the rest are not paired up for it:
+    every item carries one bit for each of them, and a pair adds the bits that both have. A pair that meets
+    nowhere else needs ``min_shared`` of those bits, so it is looked for only in the last of them, among the
+    items that have enough before it (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     """
+    bits = " ".join(f"WHEN {basket} THEN {1 << place}L" for place, basket in enumerate(_giants(baskets)))
+    marked = baskets.members.selectExpr("*", f"CASE basket {bits} ELSE 0L END AS bit" if bits else "0L AS bit")
     support = stage(
-        baskets.members.groupBy("item")
-        .agg(F.expr("count(*) AS n_item"), F.expr(f"max(size) > {baskets.tile} AS has_large"))
+        marked.groupBy("item")
+        .agg(F.expr("count(*) AS n_item"), F.expr("bit_or(bit) AS giants"))
         .where(f"n_item >= {min_shared}")
     )
-    members = lookup(baskets.members.where("size > 1"), support.drop("n_item"), ["item"])
-    held = _largest_baskets(baskets, min_shared - 1) if baskets.has_large else None
-    if held is not None:
-        members = members.join(held, ["basket", "item"], "anti")
-
-    partners = members.withColumnsRenamed({"item": "partner", "has_large": "partner_has_large"})
-    pairs = stage(
+    members = lookup(marked.where("size > 1"), support, ["item"])
+    members = members.where(f"bit = 0 OR bit_count(giants & (bit - 1)) >= {min_shared - 1}")
+    partners = members.selectExpr("basket", "size", "item AS partner", "n_item AS n_partner", "giants AS also_in")
+    return (
         _meet(baskets, members, partners)
         .where("item < partner")
-        .groupBy("item", "partner", F.expr("has_large AND partner_has_large AS may_grow"))
-        .agg(F.expr("count(*) AS n_shared"))
-        .where(f"n_shared >= {min_shared} OR may_grow")
-        .drop("may_grow")
+        .groupBy("item", "partner", "n_item", "n_partner")
+        .agg(F.expr("count_if(bit = 0) + max(bit_count(giants & also_in)) AS n_shared"))
+        .where(f"n_shared >= {min_shared}")
+        .select("item", "partner", "n_shared", "n_item", "n_partner")
     )
-    if held is not None:
-        pairs = stage(_add_held_baskets(pairs, held, baskets.large).where(f"n_shared >= {min_shared}"))
-
-    counts = support.select("item", "n_item")
-    return lookup(lookup(pairs, counts, ["item"]), counts.toDF("partner", "n_partner"), ["partner"], keys_from=pairs)
 
 
 def partner_counts(baskets: Baskets) -> DataFrame:
     """(item, n_partners) for every item: how many other items it shares a basket with.
 
-    A basket travels as a bitmap, 64 items to a word. An item's largest basket adds its size outright,
-    and its other baskets add only the bits that this one lacks.
+    A basket travels as a bitmap, 64 items to a word. Items that lie in the same large baskets form a class,
+    whose union of those baskets is formed once. Each item's small baskets then add the bits that this lacks.
     """
-    words = baskets.members.groupBy("basket", "size", F.expr("shiftright(item, 6) AS partner")).agg(
-        F.expr("bit_or(shiftleft(1L, int(item & 63))) AS bits")
-    )
 
-    def reach(rows: DataFrame) -> DataFrame:
+    def reach(rows: DataFrame, words: DataFrame) -> DataFrame:
         return _meet(baskets, rows, words).groupBy("item", "partner").agg(F.expr("bit_or(bits) AS reached"))
 
+    def bitmaps(members: DataFrame, number: str) -> DataFrame:
+        word = F.expr(f"shiftright({number}, 6) AS partner")
+        return members.groupBy("basket", "size", word).agg(F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS bits"))
+
     if not baskets.has_large:
-        counts = reach(baskets.members).selectExpr("item", "bit_count(reached) AS size")
+        counts = reach(baskets.members, bitmaps(baskets.members, "item")).selectExpr("item", "bit_count(reached) size")
     else:
-        home = _largest_baskets(baskets, 1)
-        elsewhere = reach(baskets.members.join(home, ["basket", "item"], "anti"))
-        housed = lookup(elsewhere, home.select("item", "basket"), ["item"], "left", keys_from=baskets.members)
-        # Basket numbers are never negative: items without a large basket spread out and match nothing.
-        housed = housed.withColumn("basket", F.expr("coalesce(basket, -1 - shiftrightunsigned(xxhash64(item), 1))"))
-        at_home = words.where(f"size > {baskets.tile}")
+        items = _classes(baskets)
+        members = stage(lookup(baskets.members, items, ["item"]))
+        words, is_large = stage(bitmaps(members, "number")), F.col("size") > baskets.tile
+        unions = stage(reach(members.where(is_large).where("item = leader"), words).toDF("leader", "partner", "known"))
+        sizes = stage(unions.groupBy("leader").agg(F.expr("sum(bit_count(known)) AS size")))
+        elsewhere = stage(lookup(reach(members.where(~is_large), words), items, ["item"], keys_from=members))
         counts = (
-            lookup(housed, at_home, ["basket", "partner"], "left", keys_from=home)
-            .selectExpr("item", "bit_count(reached & ~coalesce(bits, 0L)) AS size")
-            .unionByName(home.select("item", "size"))
+            lookup(elsewhere, unions, ["leader", "partner"], "left")
+            .selectExpr("item", "bit_count(reached & ~coalesce(known, 0L)) AS size")
+            .union(lookup(items, sizes, ["leader"]).select("item", "size"))
         )
     return counts.groupBy("item").agg(F.expr("sum(size) - 1 AS n_partners"))
 
@@ -167,9 +166,31 @@ class _Pinned:
         return self._rows.join(self._salting.replicate(values).hint("shuffle_hash"), self._keys)
 
 
-def _largest_baskets(baskets: Baskets, per_item: int) -> DataFrame:
-    """The memberships of each item in its largest baskets, counting only large ones."""
-    return stage(top_per_key(baskets.large, ["item"], [F.desc("size"), "basket"], per_item, "_rank").drop("_rank"))
+def _giants(baskets: Baskets) -> list[int]:
+    """The largest baskets, down to the last that makes more pairs than all smaller ones together."""
+    if not baskets.has_large:
+        return []
+    remaining = baskets.members.selectExpr("sum(double(size))").first()[0]
+    largest = baskets.large.select("basket", "size").distinct().orderBy(F.desc("size"), "basket").take(_MAX_GIANTS)
+    n_giants = 0
+    for place, (_, size) in enumerate(largest, start=1):
+        remaining -= size * size
+        if size * size > remaining:
+            n_giants = place
+    return [basket for basket, _ in largest[:n_giants]]
+
+
+def _classes(baskets: Baskets) -> DataFrame:
+    """(number, item, leader): the leader is the first item in the same large baskets, or the item if it is in none.
+
+    Numbers are gapless and keep a class together, so that bitmaps are dense whatever the items' own values.
+    """
+    # Two sums of hashes identify a set of baskets without listing it.
+    signature = {f"hash_{seed}": f"sum(CAST(xxhash64({seed}, basket) AS DECIMAL(20, 0)))" for seed in (1, 2)}
+    signed = stage(baskets.large.groupBy("item").agg(*[F.expr(f"{sql} AS {name}") for name, sql in signature.items()]))
+    leaders = stage(signed.groupBy(*signature).agg(F.expr("min(item) AS leader")))
+    items = baskets.members.select("item").distinct().join(lookup(signed, leaders, list(signature)), "item", "left")
+    return number_rows(items.selectExpr("item", "coalesce(leader, item) AS leader"), "number", ["leader", "item"])
 
 
 def _meet(baskets: Baskets, items: DataFrame, partners: DataFrame) -> DataFrame:
@@ -193,19 +214,3 @@ def _meet(baskets: Baskets, items: DataFrame, partners: DataFrame) -> DataFrame:
     # Spark cannot foresee how much a tile yields; left alone it would broadcast or merge them.
     tile, tasks = ["basket", "y", "x"], shuffle_partitions(items.sparkSession)
     return in_small.unionByName(rows.repartition(tasks, *tile).join(columns.hint("merge"), tile).drop("y", "x"))
-
-
-def _add_held_baskets(pairs: DataFrame, held: DataFrame, large: DataFrame) -> DataFrame:
-    """Raise each pair's n_shared by the baskets, held back for either item, that hold both."""
-    lists = stage(held.groupBy("item").agg(F.expr("collect_list(basket) AS held")))
-    both = lookup(lookup(pairs, lists, ["item"]), lists.toDF("partner", "also_held"), ["partner"], keys_from=pairs)
-    checks = stage(both.selectExpr("item", "partner", "explode(array_union(held, also_held)) AS basket"))
-    found = checks
-    for side in ("item", "partner"):
-        present = large.selectExpr("basket", f"item AS {side}")
-        found = lookup(found, present, ["basket", side], "semi", keys_from=checks)
-    return (
-        pairs.union(found.selectExpr("item", "partner", "1L"))
-        .groupBy("item", "partner")
-        .agg(F.expr("sum(n_shared) AS n_shared"))
-    )
