@@ -5,10 +5,11 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Result = DataFrame | pa.Table
 
@@ -82,6 +83,19 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plan of every table that is staged or stored as Parquet during the block, in any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew on every write."""
     folder = Path(str(folder).removeprefix("file:"))

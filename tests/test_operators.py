@@ -4,16 +4,19 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, run_sql, settings
 from tillstar.operators.baskets import Baskets, frequent_pairs, page_rank, partner_counts
+from tillstar.operators.bloom import without_keys
 from tillstar.operators.components import connected_components
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows, running_sums
 from tillstar.operators.rows import first_per_key
 from tillstar.reports.queries import co_purchase_rank
+from tillstar.sources.scratch import shared_folder
 
 
 @pytest.fixture
@@ -92,6 +95,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert all(component in nodes for component, nodes in groups.items())
 
 
+def test_removing_keys_moves_hardly_more_rows_than_it_removes(spark, as_if_large):
+    rows = spark.range(50_000).selectExpr("id", "nullif(string(id), '7') AS key")
+    keys, before = rows.where("id < 500").select("key"), data_files(shared_folder(spark))
+    assert_same_rows(without_keys(rows, keys, ["key"]).selectExpr("min(id)", "count(*)"), [(500, 49_500)])
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(shared_folder(spark)) - before) < 700
+
+
 @pytest.fixture(scope="module")
 def orders() -> dict[str, set[int]]:
     """Small orders with a best seller, five overlapping bulk orders, and products that are only sold alone."""
@@ -153,6 +163,26 @@ def test_a_huge_order_is_never_paired_up(spark):
     assert_same_rows(partner_counts(baskets).groupBy("n_partners").count(), [(999_999, 1_000_000)])
 
 
+def test_two_overlapping_huge_orders_with_sparse_keys_are_never_paired_up(spark):
+    """Pairing their products would make twenty billion rows."""
+    bulks = [spark.range(first, first + 100_000).selectExpr(f"{first}L AS name", "64 * id AS product") for first in (0, 40_000)]
+    small = spark.createDataFrame([(-1, 0), (-1, 64 * 139_999), (-1, 7), (-2, 64 * 50_000), (-2, 64 * 60_000)])
+    baskets = Baskets.of(bulks[0].union(bulks[1]).union(small), "name", "product")
+    expected = [(99_999, 79_998), (100_001, 2), (139_999, 60_000), (2, 1)]
+    assert_same_rows(partner_counts(baskets).groupBy("n_partners").count(), expected)
+    assert_same_rows(frequent_pairs(baskets, 3), [(64 * 50_000, 64 * 60_000, 3, 3, 3)])
+
+
+def test_many_large_orders_store_no_candidate_pairs(spark):
+    rng = random.Random(6)
+    orders = [rng.sample(range(2000), 40) for _ in range(100)]
+    lines = spark.createDataFrame([(name, product) for name, order in enumerate(orders) for product in order])
+    baskets, before = Baskets.of(lines, "_1", "_2", tile=16), data_files(shared_folder(spark))
+    pairs = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
+    assert frequent_pairs(baskets, 3).count() == sum(n >= 3 for n in pairs.values())
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(shared_folder(spark)) - before) < 3 * 4000
+
+
 def test_co_purchase_rank_equals_brute_force(spark, awkward_dir):
     listed = "SELECT list(product_key) FROM wh_fact_orders WHERE order_id || product_key IS NOT NULL GROUP BY order_id"
     orders = [set(products) for (products,) in rows_of(run_sql(awkward_dir, listed))]

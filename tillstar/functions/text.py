@@ -102,6 +102,11 @@ def decode_latin1(content: str) -> str:
     return f"decode(CAST({content} AS BINARY), 'ISO-8859-1')"
 
 
+def without_line_end(line: str) -> str:
+    """A line without the one carriage return that may stand before its line feed."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def csv_fields(line: str) -> str:
     """The fields of one CSV line as an array, unquoted.
 

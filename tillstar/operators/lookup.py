@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, log2
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _MAX_HOT_KEYS = 1000
 # A stream cannot be inspected in advance, so each of its keys is split into this many pieces.
 _STREAM_PIECES = 16
 
+# By DataFrame, the saltings already measured for it, so that many joins of one table sample each key once.
+_measured: WeakKeyDictionary = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -34,7 +38,13 @@ class Salting:
         """
         if rows.isStreaming:
             return cls(str(_STREAM_PIECES))
-        partitions = shuffle_partitions(rows.sparkSession)
+        layout, known = (tuple(keys), shuffle_partitions(rows.sparkSession)), _measured.setdefault(rows, {})
+        if layout not in known:
+            known[layout] = cls._from_sample(rows, *layout)
+        return known[layout]
+
+    @classmethod
+    def _from_sample(cls, rows: DataFrame, keys: Sequence[str], partitions: int) -> "Salting":
         key_hash = f"xxhash64({', '.join(keys)})"
         # The rollup's grand total has the highest count, so it comes along with the frequent keys.
         counts = thin_out(rows.selectExpr(f"{key_hash} AS item")).rollup("item").count()

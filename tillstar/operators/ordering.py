@@ -1,6 +1,6 @@
-"""Row numbers and running sums over a total order, without moving the rows into one task.
+"""Row numbers, running sums and running states over a total order, without moving the rows into one task.
 
-Both cut the order into ranges, work inside each range, and add what the earlier ranges hold. Range
+All cut the order into ranges, work inside each range, and add what the earlier ranges hold. Range
 bounds come from a sample, so the ranges are staged: a second evaluation could cut them elsewhere.
 """
 
@@ -61,3 +61,36 @@ def running_sums(
         .withColumns(sums)
         .drop("_range", *[f"_before_{name}" for name in values])
     )
+
+
+def running_switch(df: DataFrame, order_by: str, groups: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: whether a switch that starts off in each group is on when a row is reached.
+
+    Each row's boolean columns ``from_off`` and ``from_on`` say how it leaves the switch if it finds it off or on.
+    """
+
+    def chained(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
+        """Add ``before_off`` and ``before_on``, the joint effect of the earlier rows of each partition."""
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        # A row sets the switch, flips it or leaves it. The last setting and the flips since then decide.
+        return (
+            rows.selectExpr("*", f"count_if(from_off AND NOT from_on) {earlier} % 2 = 1 AS _flipped")
+            .selectExpr("*", f"last(IF(from_off = from_on, from_on != _flipped, NULL), true) {earlier} AS _set")
+            .selectExpr(
+                "* EXCEPT (_flipped, _set)",
+                "coalesce(_set, false) != _flipped AS before_off",
+                "coalesce(_set, true) != _flipped AS before_on",
+            )
+        )
+
+    ranged = df.repartitionByRange(*groups, order_by).selectExpr("*", "spark_partition_id() AS _range")
+    local = stage(chained(ranged, ["_range", *groups], order_by))
+    per_range = local.groupBy("_range", *groups).agg(
+        *[F.expr(f"max_by(IF(before_{state}, from_on, from_off), {order_by}) AS from_{state}") for state in ("off", "on")]
+    )
+    entering = stage(chained(per_range, groups, "_range").selectExpr("_range", *groups, "before_off AS _entered_on"))
+    return lookup(local, entering, ["_range", *groups], null_safe=True).selectExpr(
+        *[column for column in df.columns if column not in ("from_off", "from_on")],
+        f"IF(_entered_on, before_on, before_off) AS {name}",
+    )

@@ -1,12 +1,15 @@
 """Building a Spark session, and running independent jobs on it side by side."""
 
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -29,6 +32,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -70,3 +75,17 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
         # Wrapped anew for each item: threads that shared a wrapper would share its job properties too.
         futures = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, so that its Python tasks need no install."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-source.zip")
+    with _shipping:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))

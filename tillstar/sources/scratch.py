@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import is_local, setting
-from tillstar.sources.files import hadoop_path, make_folder, require_distinct
+from tillstar.sources.files import absolute, hadoop_path, make_folder, require_distinct
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -69,6 +69,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+@contextmanager
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """An unused, hidden path under ``parent``. It is freed if the block succeeds, and else kept to recover from."""
+    folder = absolute(spark, f"{parent}/_recovery-{uuid4().hex}")
+    yield folder
+    system, location = hadoop_path(spark, folder)
+    system.delete(location, True)
+
+
 def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and return that table.
 

@@ -44,6 +44,12 @@ def replace_table(df: DataFrame, data_dir: str, name: str, partition_by: Sequenc
     return read_table(df.sparkSession, data_dir, name, df.schema)
 
 
+def replace_partitions(df: DataFrame, data_dir: str, name: str, partition_by: Sequence[str]) -> None:
+    """Replace just those partitions of a table for which ``df`` has rows."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path(data_dir, name), partitionBy=list(partition_by))
+
+
 def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order lines of a data folder, uncleaned."""
     return as_raw_lines(read_table(spark, data_dir, RAW_LINES))
