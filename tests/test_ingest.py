@@ -1,15 +1,24 @@
-"""Validating and landing exports."""
+"""Validating, landing, archiving and compacting exports. All file contents, sound or broken, are made up."""
 
-from datetime import datetime, timezone
+import logging
+import random
+from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 
 import pytest
 
 from tests.support import assert_same_rows, data_files, records, rows_of, run_sql, settings
-from tests.tables import HEADER, archive, export, raw_line, write_tables
+from tests.tables import HEADER, NEW_YEAR, archive, export, raw_line, write_tables
 from tillstar.ingest import queries
+from tillstar.ingest.archive import archive_exports, restore_exports
+from tillstar.ingest.compaction import compact_months, land_by_day
 from tillstar.ingest.landing import ingest_exports
 from tillstar.ingest.validation import Rules
 from tillstar.registry import sql_statements
+from tillstar.sources.tables import read_table
+from tillstar.streaming.queries import stream_ingest_files
+
+MARK = b"\xef\xbb\xbf"
 
 
 def lines(count: int, without_postal_code: int = 0) -> list[dict]:
@@ -62,12 +71,18 @@ def test_ingest_reports_files_and_keeps_the_raw_zone_if_all_are_rejected(spark,
     inbox.mkdir()
     (inbox / "1.csv").write_bytes(b"\n".join(export(lines(4, without_postal_code=1))))
     (inbox / "2.csv").write_bytes(b"\n".join(export(lines(1))))
+    (inbox / "3.csv").touch()
+    (inbox / "4.csv").write_bytes(b'Note\n"two\nlines"')
 
+    caplog.set_level(logging.INFO, "tillstar")
     landing = ingest_exports(spark, inbox, data_dir, rules=Rules(min_rows=2))
     stored = data_files(data_dir / "raw_order_lines.parquet")
     assert (landing.n_rows, landing.size_kb) == (4, sum(file.stat().st_size for file in stored) / 1024)
     assert "2.csv rejected: too_few_rows" in caplog.text
     assert "1.csv lacks many values in: Postal Code" in caplog.text
+    assert "3.csv rejected: missing_columns" in caplog.text
+    assert "4.csv has 2 lines with unbalanced quotes" in caplog.text
+    assert "2 missing_columns, 1 passed, 1 too_few_rows; all are listed in" in caplog.text
 
     before = data_files(data_dir)
     with pytest.raises(ValueError, match="no export"):
@@ -88,3 +103,123 @@ def test_manifest_agrees_with_the_input_and_the_storage(spark, sample_dir, awkwa
         assert (month["n_files"], month["size_kb"]) == (len(files), sum(file.stat().st_size for file in files) / 1024)
     landed = spark.read.parquet(f"{tmp_path}/raw_order_lines.parquet").drop("upload_month")
     assert_same_rows(landed, spark.read.parquet(f"{awkward_dir}/raw_order_lines.parquet"))
+
+
+def test_every_reader_agrees_on_byte_order_marks_and_carriage_returns(spark, tmp_path):
+    header, *rows = export(lines(1000))
+    exports = {
+        1: [MARK + header, *rows],
+        2: [line + b"\r" for line in (b"", header, *rows, b"")],
+        3: [line + b"\r\r" for line in (header, *rows)],
+        4: [MARK, header, *rows],
+        5: [MARK + b"," + header, *[MARK + b"," + row for row in rows]],
+    }
+    data_dir = write_tables(tmp_path, export_lines=archive(exports))
+    verdicts = ["missing_columns", "passed", "missing_columns", "missing_columns", "passed"]
+    expected = [(file_id, 1001 if file_id == 4 else 1000, verdict) for file_id, verdict in zip(exports, verdicts)]
+    for query in (queries.validate_export_files, queries.preview_export_files, stream_ingest_files):
+        assert_same_rows(query(spark, data_dir).select("file_id", "n_rows", "status"), expected)
+    landed = queries.ingest_export_files(spark, data_dir).groupBy("file_id", "profit").count()
+    assert_same_rows(landed, [(2, "25", 1000), (5, "25", 1000)])
+    assert_same_rows(queries.read_export_csv(spark, data_dir), run_sql(data_dir, sql_statements()["read_export_csv"]))
+
+
+def test_an_archived_inbox_is_restored_byte_for_byte(spark, tmp_path):
+    files = {
+        "1.csv": MARK + b"\r\n".join(export(lines(1000))),
+        "2.csv": b"",
+        "3.csv": MARK,
+        "4.csv": b"\n\n\r",
+        "north/every byte.csv": bytes(range(256)) * 300 + b"\n",
+        "south/1.csv": MARK + b"\n" + MARK + b"\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
+        archived = archive_exports(spark, tmp_path / "inbox", tmp_path)
+    restore_exports(spark, tmp_path, tmp_path / "restored")
+    assert {name: (tmp_path / "restored" / name).read_bytes() for name in files} == files
+
+    expected = []
+    for file_id, content in enumerate(files.values(), start=1):
+        contents = content.removesuffix(b"\n").split(b"\n") if content else []
+        offsets = accumulate((len(line) + 1 for line in contents), initial=0)
+        expected += [(file_id, n, offset, line) for n, (line, offset) in enumerate(zip(contents, offsets), start=1)]
+    assert rows_of(archived.orderBy("line_id").select("file_id", "line_no", "byte_offset", "content")) == expected
+    assert archived.select("line_id").distinct().count() == len(expected)
+    assert queries.validate_export_files(spark, str(tmp_path)).where("file_id = 1").first().missing_headers == "Order ID"
+
+
+def test_unpacking_and_archiving_gives_back_every_line(spark, awkward_dir, as_if_large):
+    in_order = "PARTITION BY file_id ORDER BY line_id"
+    expected = read_table(spark, awkward_dir, "export_lines").selectExpr(
+        "file_id",
+        f"bigint(row_number() OVER ({in_order})) AS line_no",
+        f"sum(length(content) + 1) OVER ({in_order}) - length(content) - 1 AS byte_offset",
+        "decode(content, 'ISO-8859-1') AS line",
+        "'branch-export' AS source_label",
+    )
+    assert_same_rows(queries.archive_export_files(spark, awkward_dir).drop("uploaded_at"), expected)
+
+
+def plain_records(text: str) -> list[tuple]:
+    """The text, lines, fields and status of each record after the header, character by character."""
+    found, start, n_fields, state = [], 0, 1, "field start"
+    for at, character in enumerate([*text, None]):
+        if character is None or character == "\n" and state != "quoted":
+            if record := text[start:at].removesuffix("\r"):
+                found.append((record, record.count("\n") + 1, n_fields, state == "quoted"))
+            start, n_fields, state = at + 1, 1, "field start"
+        elif state == "quoted":
+            state = "just closed" if character == '"' else state
+        elif character == ",":
+            n_fields, state = n_fields + 1, "field start"
+        else:
+            state = "quoted" if character == '"' and state != "plain" else "plain"
+    return [
+        (*record, n, "unclosed_quote" if unclosed else "ok" if n == found[0][2] else "short" if n < found[0][2] else "long")
+        for *record, n, unclosed in found[1:]
+    ]
+
+
+def test_records_and_their_verdicts_equal_a_reading_character_by_character(spark, tmp_path, as_if_large):
+    rng = random.Random(8)
+    texts = {n: "".join(rng.choices('"""\n\n,,,\r\\aé\x85', k=4000 if n == 7 else rng.randint(0, 30))) for n in range(150)}
+    exports = {file_id: text.encode("latin-1").split(b"\n") for file_id, text in texts.items()}
+    stored = queries.quarantine_malformed_records(spark, write_tables(tmp_path, export_lines=archive(exports)), tmp_path)
+    expected = [(file_id, n, *record) for file_id, text in texts.items() for n, record in enumerate(plain_records(text), 1)]
+    assert_same_rows(stored, expected)
+    assert read_table(spark, tmp_path, "export_records").count() == sum(row[-1] == "ok" for row in expected)
+    report = read_table(spark, tmp_path, "record_report").selectExpr("count(*)", "sum(n_multi_line)", "sum(n_quarantined)")
+    assert rows_of(report) == [(150, sum(row[3] > 1 for row in expected), sum(row[-1] != "ok" for row in expected))]
+
+
+def test_a_stopped_compaction_is_recovered_and_finished_months_are_left_alone(spark, tmp_path):
+    def stop() -> None:
+        raise InterruptedError
+
+    uploads = [raw_line(n, uploaded_at=NEW_YEAR + timedelta(days=6 * (n % 12))) for n in range(600)]
+    raw = read_table(spark, write_tables(tmp_path / "source", raw_order_lines=uploads), "raw_order_lines")
+    land_by_day(raw, tmp_path)
+    zone = tmp_path / "raw_order_lines.parquet"
+    january, march = zone / "upload_month=2025-01", data_files(zone / "upload_month=2025-03")
+    target = sum(file.stat().st_size for file in data_files(january)) // 2 + 1
+
+    with pytest.raises(InterruptedError):
+        compact_months(spark, tmp_path, target, before_swap=stop)
+    # The worst moment to die: a month has lost its old files and not yet got its new ones.
+    raw.limit(0).write.parquet(str(january), mode="overwrite")
+    assert compact_months(spark, tmp_path, target) == ["2025-01", "2025-02"]
+    assert_same_rows(spark.read.parquet(str(zone)).drop("upload_month"), raw)
+    assert len(data_files(january)) == 2 and march < data_files(zone)
+
+    compacted = data_files(zone)
+    assert compact_months(spark, tmp_path, target) == [] and data_files(zone) == compacted
+
+
+def test_compaction_accounts_for_every_month(spark, awkward_dir, tmp_path):
+    months = """SELECT strftime(day, '%Y-%m') AS month, month = '2025-03', count(*), count(DISTINCT day), count(DISTINCT day), 1
+                FROM (SELECT make_timestamp(epoch_us(uploaded_at))::DATE AS day FROM raw_order_lines) GROUP BY month"""
+    assert_same_rows(queries.compact_raw_zone(spark, awkward_dir, str(tmp_path)), rows_of(run_sql(awkward_dir, months)))
+    assert data_files(tmp_path) == data_files(tmp_path / "raw_order_lines.parquet")

@@ -5,9 +5,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import data_files, plan_of, settings, written_plans
+from tillstar.ingest.landing import inspect_exports
+from tillstar.plans import incremental, publishing
 from tillstar.registry import named_queries
 from tillstar.reports import dashboard
+from tillstar.sources.exports import read_exports, unpacked_inbox
+from tillstar.sources.scratch import shared_folder
+from tillstar.sources.tables import read_table
 from tillstar.warehouse.star import Filters, read_star
 
 # The JVM interprets any longer method forever.
@@ -63,3 +68,36 @@ def test_wide_projections_stay_within_the_jit_limit(spark, awkward_dir, capsys,
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         named_queries()[name](spark, awkward_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
+
+
+def test_inspecting_exports_shuffles_no_text_and_landing_shuffles_it_once(spark, awkward_dir, as_if_large):
+    def text_shuffles(df) -> int:
+        return len(re.findall(r"\) Exchange\nInput .*\b(?:line|fields)#", plan_of(df)))
+
+    exports = read_exports(spark, unpacked_inbox(spark, awkward_dir))
+    assert (text_shuffles(inspect_exports(exports)), text_shuffles(exports.rows())) == (0, 1)
+
+
+def test_the_dashboard_takes_six_scans_of_the_fact(spark, sample_dir, tmp_path):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        publishing.publish_reports(read_star(spark, sample_dir), tmp_path)
+    assert "".join(plans).count("wh_fact_orders.parquet") == 6
+
+
+def test_one_change_reads_only_its_id_and_its_month_of_the_fact(spark, sample_dir, tmp_path):
+    star = read_star(spark, sample_dir)
+    line = star.lines("order_date").where("order_date = DATE'2020-06-15'").first()
+    keys = star["dim_date"].where("trunc(order_date, 'MM') = DATE'2020-06-01'").selectExpr("min(date_key)", "max(date_key)")
+    change = read_table(spark, sample_dir, "wh_fact_orders").where(f"fact_id = {line.fact_id}")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        incremental.update_monthly_summary(star, change.selectExpr("*", "1L change_id", "'delete' change_kind"), tmp_path)
+    _, finding, recounting = [re.findall(r"wh_fact_orders.*PushedFilters: (.*), ReadSchema", plan) for plan in plans]
+    assert f"GreaterThanOrEqual(fact_id,{line.fact_id})" in finding[0]
+    first, last = keys.first()
+    assert f"GreaterThan(date_key,{first - 1})" in recounting[0] and f"LessThan(date_key,{last + 1})" in recounting[0]
+
+
+def test_only_the_table_behind_a_result_stays_in_scratch(spark, awkward_dir):
+    before = data_files(shared_folder(spark))
+    named_queries()["products_bought_together"](spark, awkward_dir)
+    assert len({file.parent for file in data_files(shared_folder(spark)) - before}) == 1

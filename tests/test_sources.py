@@ -7,7 +7,6 @@ from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, data_files, rows_of, settings
 from tests.tables import HEADER, archive, export, raw_line, write_tables
@@ -42,11 +41,16 @@ def test_files_of_any_name_stay_apart(spark, tmp_path):
     assert_same_rows(read_exports(spark, tmp_path).files.select("n_rows"), [(1,)] * 4)
 
 
-def test_two_exports_with_one_number_are_refused(spark, tmp_path):
-    for name in ("1.csv", "01.csv"):
-        (tmp_path / name).write_bytes(b"\n".join(export([raw_line(1)])))
-    with pytest.raises(SparkRuntimeException, match="two exports are numbered 1"):
-        read_exports(spark, tmp_path)
+def test_exports_without_a_free_number_follow_in_path_order_wherever_the_inbox_is(spark, tmp_path):
+    names = ["north/20240101.csv", "sales 2024+01.csv", "sales-2024-02.csv", "sales-2024-03.csv", "south/20240101.csv"]
+    for inbox in (tmp_path / "inbox", tmp_path / "moved elsewhere" / "é"):
+        for number, name in enumerate(names):
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_bytes(b"\n".join(export([raw_line(number)])))
+        exports = read_exports(spark, inbox)
+        assert_same_rows(exports.files.select("file_id", "path"), list(enumerate(names, start=20240101)))
+        assert rows_of(exports.rows().orderBy("file_id").select("order_id")) == [(f"O{n}",) for n in range(5)]
+    assert rows_of(read_exports(spark, inbox / names[1]).files.select("path", "n_rows")) == [(names[1], 1)]
 
 
 def test_a_large_export_is_unpacked_in_parts_with_its_bytes_unchanged(spark, tmp_path, as_if_large):

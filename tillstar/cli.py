@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.ingest.archive import archive_exports, restore_exports
+from tillstar.ingest.compaction import compact_months
 from tillstar.ingest.landing import DEFAULT_SOURCE, complete_lines, ingest_exports
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.plans.declared import load_declared
@@ -18,13 +20,14 @@ from tillstar.plans.end_to_end import run_all
 from tillstar.plans.incremental import load_increment
 from tillstar.plans.publishing import publish_reports, publish_to_database
 from tillstar.plans.refresh import refresh_star
+from tillstar.plans.repair import repair_star
 from tillstar.quality.date_repair import with_repaired_dates
 from tillstar.registry import named_queries
 from tillstar.schema import DATE, LOCATION, PLACE
 from tillstar.session import build_session
 from tillstar.sources.catalog import create_database
-from tillstar.sources.exports import scan_lines
 from tillstar.sources.files import require_distinct
+from tillstar.sources.inbox import scan_lines
 from tillstar.sources.jdbc import Connection
 from tillstar.sources.tables import read_raw_csv, stream_folder
 from tillstar.streaming import loads, monitors
@@ -55,9 +58,28 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_exports(spark, args.inbox, args.data_dir, args.source_label, Rules(min_rows=args.min_rows))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive every file in INBOX as the table export_lines of ARCHIVE_DIR, and verify that it restores."""
+    archive_exports(spark, args.inbox, args.archive_dir, args.source_label)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Write the files archived in ARCHIVE_DIR into the new folder OUT_DIR."""
+    restore_exports(spark, args.archive_dir, args.out_dir)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in the closed months of DATA_DIR's raw zone. Run it again if it was stopped."""
+    print("compacted:", *compact_months(spark, args.data_dir, args.target_mb << 20))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star in STAR_DIR from the raw zone of RAW_DIR; the two may be one folder."""
-    raw = read_raw_csv(spark, args.raw_dir) if args.csv else complete_lines(spark, args.raw_dir)
+    raw = (
+        read_raw_csv(spark, args.raw_dir, multi_line=args.multi_line)
+        if args.csv or args.multi_line
+        else complete_lines(spark, args.raw_dir)
+    )
     refresh_star(
         with_repaired_dates(raw) if args.repair_dates else raw,
         create_database(spark, args.database, args.star_dir),
@@ -90,6 +112,12 @@ def _load_declared(spark: SparkSession, args: Namespace) -> None:
     load_declared(read_star(spark, args.star_dir), create_database(spark, args.database, args.out_dir)).show()
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Copy the star of STAR_DIR to OUT_DIR without duplicate members, orphaned keys and repeated lines."""
+    require_distinct(spark, args.star_dir, args.out_dir)
+    repair_star(read_star(spark, args.star_dir), args.out_dir)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the five star tables in the relational database at JDBC_URL."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
@@ -151,18 +179,23 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     ingest = command("ingest", _ingest, "inbox", "data_dir")
+    archive = command("archive", _archive, "inbox", "archive_dir")
+    command("restore", _restore, "archive_dir", "out_dir")
+    compact = command("compact", _compact, "data_dir")
     refresh = command("refresh", _refresh, "raw_dir", "star_dir")
     reports = command("reports", _reports, "star_dir", "out_dir")
     everything = command("run-all", _run_all, "inbox", "data_dir")
     command("load-increment", _load_increment, "star_dir", "raw_dir", "out_dir")
     declared = command("load-declared", _load_declared, "star_dir", "out_dir")
+    command("repair", _repair, "star_dir", "out_dir")
     publish = command("publish", _publish, "star_dir", "jdbc_url")
     query = command("query", _query, "name", "data_dir")
     sql = command("sql", _sql, "star_dir", "statement")
     stream = command("stream", _stream, "source", "out_dir")
 
+    for tagging in (ingest, archive, everything, stream):
+        tagging.add_argument("--source-label", default=DEFAULT_SOURCE, help="audit tag of the stored rows")
     for landing in (ingest, everything, stream):
-        landing.add_argument("--source-label", default=DEFAULT_SOURCE, help="audit tag of the landed rows")
         landing.add_argument("--min-rows", type=int, default=DEFAULT_RULES.min_rows, help="smallest accepted export")
     for loading, default in ((refresh, "sales"), (everything, "sales"), (declared, "sales_declared")):
         loading.add_argument("--database", default=default, help=f"catalog database of the tables (default {default})")
@@ -171,8 +204,11 @@ def _parser() -> argparse.ArgumentParser:
         asking.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
     query.add_argument("--out-dir", help="where a query that writes tables keeps them, instead of scratch space")
 
+    compact.add_argument("--target-mb", type=int, default=128, help="size of the merged files")
+
     reading = refresh.add_mutually_exclusive_group()
     reading.add_argument("--csv", action="store_true", help="RAW_DIR is CSV with one common header")
+    reading.add_argument("--multi-line", action="store_true", help="like --csv, with line breaks inside quotes")
     reading.add_argument("--repair-dates", action="store_true", help="correct month-first dates before cleaning")
     refresh.add_argument("--one-row-per-line", action="store_true", help="match locations on all five attributes")
     refresh.add_argument("--resume", action="store_true", help="keep what an interrupted run finished")

@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 INGEST_REPORT = "ingest_report"
 DEFAULT_SOURCE = "branch-export"
 
+# How many files the log names one by one. It also gives the totals, and the report table lists them all.
 _FILES_LOGGED = 50
-_PREVIEW_ROWS = 3
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def ingest_exports(
         # A failed ingest must not replace the report that describes the raw zone it leaves in place.
         report_name = f"failed_{INGEST_REPORT}" if failed else INGEST_REPORT
         report = replace_table(inspect_exports(exports, rules), data_dir, report_name)
-        _log_report(report)
+        _log_report(report, table_path(data_dir, report_name))
         if failed:
             raise ValueError(f"no export in {inbox} passed validation; see {table_path(data_dir, report_name)}")
         raw_zone = replace_table(accepted_rows(exports, report, source_label), data_dir, RAW_LINES)
@@ -72,13 +72,7 @@ def ingest_exports(
 
 def inspect_exports(exports: Exports, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per export: its shape, verdict, warnings and first three lines."""
-    previews = (
-        exports.lines.where(f"row_no <= {_PREVIEW_ROWS}")
-        .groupBy("file_id")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(row_no, line))).line, '\n') AS first_rows"))
-    )
-    verdicts = warn_of_missing_values(judge_files(exports.files, rules), exports.lines, rules)
-    return verdicts.join(previews, "file_id", "left").drop("header", "names")
+    return warn_of_missing_values(judge_files(exports.files, rules), exports.gaps, rules).drop("header", "names")
 
 
 def accepted_rows(exports: Exports, report: DataFrame, source_label: str) -> DataFrame:
@@ -97,8 +91,11 @@ def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, RAW_LINES)
     if "file_id" in landed.columns and exists(spark, table_path(data_dir, INGEST_REPORT)):
         incomplete = read_table(spark, data_dir, INGEST_REPORT).where(f"status = '{PASSED}' AND absent_columns != ''")
-        for file in incomplete.orderBy("file_id").take(_FILES_LOGGED):
+        named = incomplete.orderBy("file_id").take(_FILES_LOGGED)
+        for file in named:
             log.warning("%s set aside, it lacks: %s", file.path, file.absent_columns)
+        if len(named) == _FILES_LOGGED:
+            log.warning("%d files are set aside in all; see %s", incomplete.count(), table_path(data_dir, INGEST_REPORT))
         landed = lookup(landed, incomplete.select("file_id"), ["file_id"], "anti")
     return as_raw_lines(landed)
 
@@ -109,23 +106,32 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reader.load(table_path(data_dir, RAW_LINES)).selectExpr("path", "length / 1024 AS size_kb")
 
 
+def month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(upload_month, n_files, size_kb) of a raw zone that is kept by month, from the listing alone."""
+    return (
+        landed_files(spark, data_dir)
+        .groupBy(F.expr("regexp_extract(path, 'upload_month=([^/]+)/[^/]+$', 1) AS upload_month"))
+        .agg(F.expr("count(*) AS n_files"), F.expr("sum(size_kb) AS size_kb"))
+    )
+
+
+def with_upload_month(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("upload_month", F.expr(f"date_format({utc_date('uploaded_at')}, 'yyyy-MM')"))
+
+
 def land_by_month(raw: DataFrame, data_dir: str) -> DataFrame:
     """Replace the raw zone of ``data_dir`` with one folder per UTC upload month; return its manifest.
 
     Lines arrive roughly in upload order, so a large raw zone needs no shuffle: each task meets few months.
     """
-    tagged = raw.selectExpr("*", f"date_format({utc_date('uploaded_at')}, 'yyyy-MM') AS upload_month")
+    tagged = with_upload_month(raw)
     stored = replace_table(spread_if_small(tagged, "upload_month"), data_dir, RAW_LINES, partition_by=["upload_month"])
 
     expected = tagged.groupBy("upload_month").agg(F.expr("count(*) AS n_expected"))
     rows = stored.groupBy("upload_month").agg(
         F.expr("count(*) AS n_rows"), F.expr("min(src_pos) AS min_src_pos"), F.expr("max(src_pos) AS max_src_pos")
     )
-    files = (
-        landed_files(raw.sparkSession, data_dir)
-        .groupBy(F.expr("regexp_extract(path, 'upload_month=([^/]+)/[^/]+$', 1) AS upload_month"))
-        .agg(F.expr("count(*) AS n_files"), F.expr("sum(size_kb) AS size_kb"))
-    )
+    files = month_folders(raw.sparkSession, data_dir)
     manifest = stage(expected.join(rows, "upload_month", "full").join(files, "upload_month", "full"))
     faulty = manifest.where("NOT n_rows <=> n_expected OR size_kb IS NULL").first()
     if faulty:
@@ -133,12 +139,16 @@ def land_by_month(raw: DataFrame, data_dir: str) -> DataFrame:
     return manifest.drop("n_expected")
 
 
-def _log_report(report: DataFrame) -> None:
-    """Log the files that most need attention; the report table has all of them."""
-    urgency = [F.expr(f"status = '{PASSED}'"), F.expr("high_null_headers = ''"), "file_id"]
+def _log_report(report: DataFrame, location: str) -> None:
+    """Log the files that most need attention, then the totals of every verdict."""
+    urgency = [F.expr(f"status = '{PASSED}'"), F.expr("high_null_headers = '' AND n_unbalanced = 0"), "file_id"]
     for file in report.orderBy(*urgency).take(_FILES_LOGGED):
         log.info("%s: %d rows, %d columns\n%s", file.path, file.n_rows, file.n_cols, file.first_rows or "")
         if file.status != PASSED:
             log.warning("%s rejected: %s %s", file.path, file.status, file.missing_headers)
         elif file.high_null_headers:
             log.warning("%s lacks many values in: %s", file.path, file.high_null_headers)
+        if file.n_unbalanced:
+            log.warning("%s has %d lines with unbalanced quotes; do records span lines?", file.path, file.n_unbalanced)
+    totals = ", ".join(f"{n_files} {status}" for status, n_files in sorted(report.groupBy("status").count().collect()))
+    log.info("files by verdict: %s; all are listed in %s", totals or "none", location)

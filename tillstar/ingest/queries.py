@@ -1,12 +1,18 @@
 """Ingest queries over a data folder whose exports are archived, line by line, in ``export_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.ingest.landing import ingest_exports, inspect_exports, land_by_month
+from tillstar.functions.dates import utc_date
+from tillstar.functions.text import decode_latin1
+from tillstar.ingest.archive import archive_exports
+from tillstar.ingest.compaction import compact_months, land_by_day
+from tillstar.ingest.landing import ingest_exports, inspect_exports, land_by_month, month_folders
+from tillstar.ingest.records import quarantine_records
 from tillstar.ingest.validation import header_fields, judge_files, warn_of_missing_values
-from tillstar.sources.exports import archived_files, archived_lines, read_exports, unpacked_inbox
-from tillstar.sources.scratch import copy_folder, stage
-from tillstar.sources.tables import EXPORT_LINES, read_raw_zone, read_table
+from tillstar.sources.exports import archived_files, archived_gaps, read_exports, unpacked_inbox
+from tillstar.sources.scratch import copy_folder, scratch_path, stage
+from tillstar.sources.tables import EXPORT_LINES, RAW_LINES, read_raw_zone, read_table
 
 
 def read_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +30,7 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exports ingest would accept, why it would turn the others down, and what it would warn of."""
     archive = read_table(spark, data_dir, EXPORT_LINES)
     files = stage(judge_files(archived_files(archive)))
-    verdicts = warn_of_missing_values(files, archived_lines(archive, files))
+    verdicts = warn_of_missing_values(files, archived_gaps(archive, files))
     return verdicts.select("file_id", "n_rows", "n_cols", "missing_headers", "status", "high_null_headers")
 
 
@@ -42,3 +48,32 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def landing_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw zone by upload month and account for the rows, files and kilobytes of each folder."""
     return land_by_month(read_raw_zone(spark, data_dir), copy_folder(spark, data_dir, out_dir))
+
+
+def archive_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive an inbox line by line with audit tags, prove that it restores byte for byte, and list the lines."""
+    archive = archive_exports(spark, unpacked_inbox(spark, data_dir), copy_folder(spark, data_dir, out_dir))
+    line = f"{decode_latin1('content')} AS line"
+    return archive.selectExpr("file_id", "line_no", "byte_offset", line, "source_label", "uploaded_at")
+
+
+def quarantine_malformed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the exports into whole records, and store the short, long and unclosed ones apart from the sound."""
+    return quarantine_records(read_table(spark, data_dir, EXPORT_LINES), out_dir or scratch_path(spark, "records"))
+
+
+def compact_raw_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the raw zone in daily files, compact its closed months, and account for each month's rows and files."""
+    out_dir = copy_folder(spark, data_dir, out_dir)
+    schema = land_by_day(read_raw_zone(spark, data_dir), out_dir).schema
+    before = stage(month_folders(spark, out_dir).selectExpr("upload_month", "n_files AS files_before"))
+    compact_months(spark, out_dir)
+    after = month_folders(spark, out_dir).selectExpr("upload_month", "n_files AS files_after")
+    return (
+        read_table(spark, out_dir, RAW_LINES, schema)
+        .groupBy("upload_month")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"int(count(DISTINCT {utc_date('uploaded_at')})) AS n_days"))
+        .selectExpr("upload_month", "upload_month = max(upload_month) OVER () AS is_latest", "n_rows", "n_days")
+        .join(before, "upload_month")
+        .join(after, "upload_month")
+    )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import csv_fields, is_missing, literals
+from tillstar.functions.text import literals
 from tillstar.schema import EXPORT_HEADERS, LINE_COLUMNS
 
 PASSED = "passed"
@@ -61,15 +61,18 @@ def judge_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def warn_of_missing_values(judged: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add high_null_headers to ``judge_files``: a passed file's headers whose values are too often missing."""
+def warn_of_missing_values(judged: DataFrame, counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add high_null_headers to ``judge_files``: a passed file's headers whose values are too often missing.
+
+    ``counted`` is the files' data lines as ``count_gaps`` counts them.
+    """
+    absent = "IF(n_fields < n_cols, sequence(n_fields, n_cols - 1), array())"
     gaps = (
-        lines.where("n_cols > 0")
-        .selectExpr("file_id", "n_cols", f"{csv_fields('line')} AS fields")
-        .selectExpr("file_id", "fields", "explode(sequence(0, n_cols - 1)) AS position")
-        .where(is_missing("get(fields, position)"))
+        counted.join(judged.where(f"status = '{PASSED}'").select("file_id", "n_cols"), "file_id")
+        .selectExpr("*", f"explode(concat(missing, {absent})) AS position")
+        .where("position < n_cols")
         .groupBy("file_id", "position")
-        .count()
+        .agg(F.expr("sum(n_lines) AS count"))
         .groupBy("file_id")
         .agg(F.expr("sort_array(collect_list(struct(position, count))) AS gaps"))
     )

@@ -1,18 +1,21 @@
 """Bringing stored tables up to date without rebuilding them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.operators.lookup import lookup
 from tillstar.plans.refresh import staged_lines
 from tillstar.reports.measures import sums_and_orders
-from tillstar.schema import DIMENSIONS, FACT, PRODUCT, Dimension
+from tillstar.schema import DATE, DIMENSIONS, FACT, FOREIGN_KEYS, PRODUCT, Dimension
 from tillstar.session import in_parallel
 from tillstar.sources.scratch import scratch_scope, stage
-from tillstar.sources.tables import read_table, replace_table, stored_name, table_path
+from tillstar.sources.tables import read_table, replace_partitions, replace_table, stored_name
 from tillstar.warehouse.journal import Journal
-from tillstar.warehouse.merging import apply_changes, upsert_facts
+from tillstar.warehouse.merging import apply_changes, deciding_changes, upsert_facts
 from tillstar.warehouse.modelling import greatest_key, unseen_members, with_keys
 from tillstar.warehouse.star import Star, read_star
 
@@ -21,6 +24,9 @@ MONTHLY_SUMMARY = "monthly_summary"
 # The summary is one tiny file per month, so creating files is all that its writers do.
 _WRITERS = 8
 
+# How many key ranges a scan is told to skip. Further ones are read and then dropped by the exact join.
+_PUSHED_RANGES = 32
+
 _SUMMARY_SCHEMA = (
     "n_lines bigint, orders bigint, revenue decimal(38,2), profit decimal(38,2), touched boolean, month_start date"
 )
@@ -34,19 +40,21 @@ def load_increment(star: Star, raw: DataFrame, out_dir: str) -> Star:
     """
     spark = raw.sparkSession
     with scratch_scope(spark):
-        lines = staged_lines(raw)
+        lines, fact = staged_lines(raw), star.numbered()[FACT]
+        used = fact.selectExpr(*[f"coalesce(max({key}), 0) AS {key}" for key in ("fact_id", *FOREIGN_KEYS)]).first()
 
         def extend(dimension: Dimension) -> DataFrame:
             stored = star[dimension.table].selectExpr(*dimension.columns)
-            added = unseen_members(dimension, lines, stored, after=greatest_key(dimension.key, stored, star[FACT]))
+            last_key = max(greatest_key(dimension.key, stored), used[dimension.key])
+            added = unseen_members(dimension, lines, stored, after=last_key)
             extended = replace_table(stored.unionByName(added), out_dir, stored_name(dimension.table))
             # A member that is stored under several keys gives its lines the lowest.
             return extended.groupBy(*dimension.identity).agg(F.min(dimension.key).alias(dimension.key))
 
         with Journal(spark, out_dir).loading("increment"):
             dimensions = in_parallel(spark, extend, DIMENSIONS)
-            fact = upsert_facts(star.numbered()[FACT], star[PRODUCT.table], with_keys(lines, dimensions))
-            replace_table(fact, out_dir, stored_name(FACT))
+            upserted = upsert_facts(fact, star[PRODUCT.table], with_keys(lines, dimensions), used.fact_id)
+            replace_table(upserted, out_dir, stored_name(FACT))
     return read_star(spark, out_dir)
 
 
@@ -60,20 +68,23 @@ def update_monthly_summary(star: Star, changes: DataFrame, out_dir: str) -> None
     """Rewrite only the months that hold the stored or the final version of a changed row.
 
     Distinct orders cannot be patched, so those months are counted again. One left without lines is
-    overwritten with a row of zero lines, which ``read_monthly_summary`` hides.
+    overwritten with a row of zero lines, which ``read_monthly_summary`` hides. The changed ids and the months'
+    date keys reach the scans, so on a fact stored in date order little else is read.
     """
-    final = _by_month(star.with_fact(apply_changes(star[FACT].drop("last_change_id"), changes)))
-    left = _by_month(star).join(changes.select("fact_id").distinct(), "fact_id", "semi")
-    entered = final.where("last_change_id IS NOT NULL")
-    touched = stage(left.select("month_start").union(entered.select("month_start")).distinct())
-
-    recounted = _summarize(lookup(final, touched, ["month_start"], "semi", null_safe=True)).alias("recounted")
-    months = touched.alias("touched").join(recounted, F.expr("touched.month_start <=> recounted.month_start"), "left")
-    rows = months.selectExpr(
-        "coalesce(n_lines, 0) AS n_lines", "orders", "revenue", "profit", "true AS touched", "touched.month_start"
-    )
-    writer = rows.repartition(_WRITERS, "month_start").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path(out_dir, MONTHLY_SUMMARY), mode="overwrite", partitionBy="month_start")
+    with scratch_scope(star.spark):
+        fact, deciding = star[FACT].drop("last_change_id"), stage(deciding_changes(changes))
+        lowest, highest = deciding.selectExpr("min(fact_id)", "max(fact_id)").first()
+        left = fact.where(F.col("fact_id").between(lowest, highest)).join(deciding, "fact_id", "semi")
+        keys = left.select("date_key").union(deciding.where("change_kind != 'delete'").select("date_key")).distinct()
+        calendar = star[DATE.table].selectExpr("date_key", f"{month_start('order_date')} AS month_start")
+        touched = stage(keys.join(calendar, "date_key", "left").select("month_start").distinct())
+
+        final = _by_month(star.with_fact(apply_changes(fact.where(_may_lie_in(touched, calendar)), deciding)))
+        recounted = _summarize(lookup(final, touched, ["month_start"], "semi", null_safe=True))
+        rows = lookup(touched, recounted, ["month_start"], "left", null_safe=True).selectExpr(
+            "coalesce(n_lines, 0) AS n_lines", "orders", "revenue", "profit", "true AS touched", "month_start"
+        )
+        replace_partitions(rows.repartition(_WRITERS, "month_start"), out_dir, MONTHLY_SUMMARY, ["month_start"])
 
 
 def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,6 +92,24 @@ def read_monthly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_table(spark, out_dir, MONTHLY_SUMMARY, _SUMMARY_SCHEMA).where("n_lines > 0")
 
 
+def _may_lie_in(months: DataFrame, calendar: DataFrame) -> Column:
+    """A filter on ranges of ``date_key`` that keeps at least the fact rows of ``months``.
+
+    It rules out the longest runs of keys of other months. If the null month is wanted, a gap ends a run, since
+    keys that match no date fall into that month. The calendar bounds both tables.
+    """
+    wanted = {month for (month,) in months.collect()}
+    runs = [[]]
+    for key, month in calendar.orderBy("date_key").collect():
+        if runs[-1] and (month in wanted or None in wanted and key != runs[-1][-1] + 1):
+            runs.append([])
+        if month not in wanted:
+            runs[-1].append(key)
+    longest = sorted(filter(None, runs), key=len)[-_PUSHED_RANGES:]
+    elsewhere = reduce(or_, (F.col("date_key").between(run[0], run[-1]) for run in longest), F.lit(False))
+    return F.col("date_key").isNull() | ~elsewhere if None in wanted else ~elsewhere
+
+
 def _by_month(star: Star) -> DataFrame:
     return star.lines(optional=["order_date"]).selectExpr("*", f"{month_start('order_date')} AS month_start")
 

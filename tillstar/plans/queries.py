@@ -16,9 +16,10 @@ from tillstar.plans import incremental, publishing
 from tillstar.plans.declared import load_declared
 from tillstar.plans.end_to_end import run_all
 from tillstar.plans.refresh import refresh_star
+from tillstar.plans.repair import repair_star
 from tillstar.quality.audits import column_profile
 from tillstar.reports.dashboard import kpi_summary
-from tillstar.schema import FACT
+from tillstar.schema import FACT, FOREIGN_KEYS
 from tillstar.sources.catalog import Database, create_database
 from tillstar.sources.exports import unpacked_inbox
 from tillstar.sources.files import require_distinct
@@ -149,6 +150,14 @@ def refresh_changed_months(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def repair_stored_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the star without duplicate members, orphans and repeated lines, and show what became of each fact row."""
+    repaired, dropped = repair_star(read_star(spark, data_dir), copy_folder(spark, data_dir, out_dir))
+    columns = ("fact_id", "order_id", *FOREIGN_KEYS, "sales", "profit")
+    kept = repaired[FACT].selectExpr(*columns, "IF(rekeyed, 'rekeyed', 'unchanged') AS outcome")
+    return kept.union(dropped.selectExpr(*columns, "'dropped'"))
+
+
 def _database(spark: SparkSession, name: str | None, out_dir: str | None) -> Database:
     """The named database, or else a new one for this run alone."""
     if name:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.reports import cubes, customers, dashboard, estimates, products, trends
-from tillstar.sources.scratch import scratch_path
+from tillstar.reports import cubes, customers, dashboard, drivers, estimates, products, trends
+from tillstar.sources.scratch import scratch_path, stage_result
 from tillstar.sources.tables import replace_table
 from tillstar.warehouse.star import read_star
 
@@ -120,12 +120,12 @@ def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs found in three orders or more, with their lift: candidates for bundles."""
-    return products.bought_together(read_star(spark, data_dir))
+    return stage_result(spark, lambda: products.bought_together(read_star(spark, data_dir)))
 
 
 def co_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over products that share orders; high scores pull other sales along."""
-    return products.co_purchase_rank(read_star(spark, data_dir))
+    return stage_result(spark, lambda: products.co_purchase_rank(read_star(spark, data_dir)))
 
 
 def order_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +168,8 @@ def mergeable_order_counts(spark: SparkSession, data_dir: str, out_dir: str | No
     sketches = estimates.daily_sketches(read_star(spark, data_dir))
     stored = replace_table(sketches, out_dir or scratch_path(spark, "sketches"), "daily_sketches")
     return estimates.quarterly_counts(stored)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly revenue change, split into volume, mix, price and products gained or lost."""
+    return drivers.revenue_change_drivers(read_star(spark, data_dir))

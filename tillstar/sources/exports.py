@@ -1,29 +1,26 @@
-"""Latin-1 CSV exports, each with a header of its own.
+"""Latin-1 CSV exports, each with a header of its own, in an inbox or in the archive.
 
-An export is a file, or a folder ``file_id=<n>`` of parts that follow each other in name order. A
-numbered export (``12.csv``, ``file_id=12``) has that number as its ``file_id``; any other is
-identified by a hash of its path. Files of zero bytes are not seen, nor is a byte-order mark.
-
-Spark's CSV reader applies one header to all files, so exports are scanned as lines, in splits like
-any text, and each line's fields are picked by the header of its own file.
+Spark's CSV reader applies one header to all files, so exports are scanned as lines, and each line's fields are
+picked by the header of its own file. One rule makes a line, wherever it is kept: every byte is a Latin-1
+character, a byte-order mark included, one carriage return belongs to the line's end, and empty lines are skipped.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillstar.functions.text import csv_fields, decode_latin1, literals, normalize_header
-from tillstar.operators.lookup import lookup
+from tillstar.functions.text import csv_fields, decode_latin1, is_missing, literals, normalize_header, without_line_end
 from tillstar.operators.sizing import spread_if_small
 from tillstar.schema import LINE_COLUMNS
+from tillstar.sources.inbox import BYTE_ORDER_MARK, IN_EXPORT_ORDER, scan_inbox, summarize_splits, with_file_ids
 from tillstar.sources.scratch import scratch_path, stage
-from tillstar.sources.tables import EXPORT_LINES, INBOX_OPTIONS, read_table
+from tillstar.sources.tables import EXPORT_LINES, read_table
+
+PREVIEW_ROWS = 3
 
 _WHOLE_FILE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_EXPORT_PATH = r"regexp_replace(path, r'(/file_id=-?[0-9]+)/[^/]+$', '$1')"
-_EXPORT_NUMBER = r"regexp_extract(export, r'/(?:file_id=)?(-?[0-9]+)(?:\.[^/0-9][^/]*)?$', 1)"
+_MARK = decode_latin1(BYTE_ORDER_MARK)
 
 
 @dataclass(frozen=True)
@@ -35,24 +32,23 @@ class Exports:
 
     @property
     def files(self) -> DataFrame:
-        """file_id, path, n_rows, header (its fields as spelled) and names (the same, normalized)."""
+        """file_id, path, header (its fields as spelled), names (the same, normalized), n_rows and first_rows.
+
+        ``n_unbalanced`` counts the lines with an odd number of quotes, as a quoted line break leaves them.
+        """
+        previews = "sort_array(collect_list(IF(size(preview) > 0, struct(first_row, preview), NULL))).preview"
         return self.splits.groupBy("file_id", F.expr("export AS path"), "header", "names").agg(
-            F.expr("greatest(sum(n_lines) - 1, 0) AS n_rows")
+            F.expr("greatest(sum(n_lines) - 1, 0) AS n_rows"),
+            F.expr("sum(n_unbalanced) AS n_unbalanced"),
+            F.expr(rf"nullif(array_join(flatten({previews}), '\n'), '') AS first_rows"),
         )
 
     @property
-    def lines(self) -> DataFrame:
-        """file_id, row_no and line of every data line, with its file's n_cols and column positions."""
-        positions = f"transform(array({literals(LINE_COLUMNS)}), name -> int(array_position(names, name)) - 1)"
-        layouts = self.splits.selectExpr(
-            "path", "split_start", "file_id", "shift", "size(header) AS n_cols", f"{positions} AS positions"
-        )
-        # No key of this join is hot: a split is bounded by spark.sql.files.maxPartitionBytes.
-        return (
-            self.text.join(layouts, ["path", "split_start"])
-            .selectExpr("file_id", "serial + shift AS row_no", "line", "n_cols", "positions")
-            .where("row_no > 0")
-        )
+    def gaps(self) -> DataFrame:
+        """file_id and ``count_gaps`` of the data lines. The lines are counted before they meet their file."""
+        counted = count_gaps(self.text.where("serial IS NOT NULL"), "path", "split_start")
+        places = self.splits.selectExpr("path", "split_start", "file_id", "-shift AS header_serial")
+        return _without_header(counted.join(places, ["path", "split_start"]))
 
     def only(self, files: DataFrame) -> "Exports":
         """The exports whose file_id is among ``files``."""
@@ -60,77 +56,111 @@ class Exports:
 
     def rows(self) -> DataFrame:
         """file_id, row_no and the twenty columns as unchanged text; empty and absent fields are null."""
+        positions = f"transform(array({literals(LINE_COLUMNS)}), name -> int(array_position(names, name)) - 1)"
+        layouts = self.splits.selectExpr(
+            "path", "split_start", "file_id", "shift", "first_row", "marked", f"{positions} AS positions"
+        )
+        # No key of this join is hot: a split is bounded by spark.sql.files.maxPartitionBytes.
+        lines = self.text.join(layouts, ["path", "split_start"]).selectExpr(
+            "file_id",
+            "IF(position = marked, first_row, serial + shift) AS row_no",
+            f"IF(position = marked, concat({_MARK}, line), line) AS line",
+            "positions",
+        )
         return (
-            self.lines.selectExpr("file_id", "row_no", "positions", f"{csv_fields('line')} AS fields")
+            lines.where("row_no > 0")
+            .selectExpr("file_id", "row_no", "positions", f"{csv_fields('line')} AS fields")
             .selectExpr("file_id", "row_no", "transform(positions, at -> nullif(get(fields, at), '')) AS picked")
             .selectExpr("file_id", "row_no", *[f"picked[{index}] AS {name}" for index, name in enumerate(LINE_COLUMNS)])
         )
 
 
-def read_exports(spark: SparkSession, folder: str) -> Exports:
-    """All exports in a folder and its subfolders, or the single file that ``folder`` names."""
-    return index_exports(scan_lines(spark.read, folder))
+def export_line(content: str) -> str:
+    """The bytes between two line feeds as a line of an export."""
+    return without_line_end(decode_latin1(content))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The undecoded lines under ``folder`` and the split that each is in, as a batch or a stream."""
-    return reader.options(**INBOX_OPTIONS).text(str(folder), lineSep="\n").selectExpr(
-        "value", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
-    )
+def read_exports(spark: SparkSession, folder: str) -> Exports:
+    """All exports in a folder and its subfolders, or the single file that ``folder`` names."""
+    return index_exports(scan_inbox(spark, folder))
 
 
-def index_exports(scanned: DataFrame) -> Exports:
-    """Find the header of each export in ``scan_lines``, and the place of each line in its export.
+def index_exports(scanned: DataFrame, taken: DataFrame | None = None) -> Exports:
+    """Find the id and header of each export in a scan, and the place of each line in its export.
 
-    Lines are counted within their split, and only the splits' counts are put in order, so a huge
-    export is never sorted or gathered. The scan is staged: it fixes the counts, and it guarantees
-    that what gets landed is what was validated, even if the folder changes meanwhile.
+    Lines are counted within their split, and only the splits' counts and first lines are put in order, so a
+    huge export is never sorted or gathered. The scan is staged: it fixes the counts, and it guarantees that
+    what gets landed is what was validated, even if the folder changes meanwhile. ``taken`` lists used file ids.
     """
-    decoded = scanned.selectExpr("path", "split_start", rf"rtrim('\r', {decode_latin1('value')}) AS line")
-    lines = stage(decoded.selectExpr("*", "IF(line = '', NULL, monotonically_increasing_id()) AS serial"))
-
-    in_order = "PARTITION BY file_id ORDER BY length(path), path, split_start"
-    clash = "raise_error(concat('two exports are numbered ', file_id))"
-    splits = (
-        lines.groupBy("path", "split_start")
-        .agg(
-            F.expr("count(serial) AS n_lines"), F.expr("min(serial) AS serial"), F.expr("min_by(line, serial) AS line")
+    decoded = scanned.selectExpr("* EXCEPT (value)", "octet_length(value) AS size", f"{export_line('value')} AS line")
+    lines = stage(
+        decoded.selectExpr(
+            "*",
+            "IF(line IS NOT NULL, monotonically_increasing_id(), NULL) AS position",
+            "IF(line != '', monotonically_increasing_id(), NULL) AS serial",
         )
-        .selectExpr("*", f"{_EXPORT_PATH} AS export")
-        .selectExpr("*", f"coalesce(try_cast({_EXPORT_NUMBER} AS BIGINT), xxhash64(export)) AS file_id")
+    )
+    # Serials are consecutive, so the first few lines of a split are the first of each remainder.
+    firsts = [f"min(IF(serial % {PREVIEW_ROWS + 1} = {n}, struct(serial, line), NULL))" for n in range(PREVIEW_ROWS + 1)]
+    summaries = summarize_splits(
+        lines,
+        "count(serial) AS n_lines",
+        "min(serial) AS serial",
+        "min_by(serial IS NULL, position) IS TRUE AS starts_empty",
+        f"sort_array(array_compact(array({', '.join(firsts)}))).line AS opening",
+        """count_if((octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1) AS n_unbalanced""",
+    )
+    marked = f"transform(IF(starts_empty, array('') || opening, opening), (line, at) -> IF(at = 0, {_MARK} || line, line))"
+    splits = (
+        summaries.withColumn("gained", F.expr("int(has_mark AND starts_empty)"))
+        .withColumns({"opening": F.expr(f"IF(has_mark, {marked}, opening)"), "n_lines": F.expr("n_lines + gained")})
+        .withColumn("first_row", F.expr(f"sum(n_lines) OVER ({IN_EXPORT_ORDER}) - n_lines"))
         .selectExpr(
+            "export",
             "path",
             "split_start",
-            "file_id",
             "n_lines",
-            f"IF(export = first(export) OVER ({in_order}), export, {clash}) AS export",
-            f"sum(n_lines) OVER ({in_order}) - n_lines - serial AS shift",
-            f"first(line, true) OVER ({in_order} {_WHOLE_FILE}) AS header_line",
+            "n_unbalanced",
+            "first_row",
+            "first_row + gained - serial AS shift",
+            "IF(has_mark, position, NULL) AS marked",
+            f"filter(opening, (line, at) -> first_row + at BETWEEN 1 AND {PREVIEW_ROWS}) AS preview",
+            f"first(get(opening, 0), true) OVER ({IN_EXPORT_ORDER} {_WHOLE_FILE}) AS header_line",
         )
     )
-    return Exports(lines, stage(_with_header(splits)))
+    return Exports(lines, with_file_ids(stage(_with_header(splits)), taken))
+
+
+def count_gaps(lines: DataFrame, *keys: str) -> DataFrame:
+    """Count lines by their number of fields and the positions of their missing values, of which there are few."""
+    return (
+        lines.selectExpr(*keys, "serial", f"{csv_fields('line')} AS fields")
+        .groupBy(
+            *keys,
+            F.expr("size(fields) AS n_fields"),
+            F.expr(f"array_compact(transform(fields, (field, at) -> IF({is_missing('field')}, at, NULL))) AS missing"),
+        )
+        .agg(F.expr("count(*) AS n_lines"), F.expr("min(serial) AS serial"))
+    )
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
-    """file_id, n_rows, header, names and header_id of exports kept as (line_id, file_id, content) rows."""
-    filled_id = "IF(length(content) > 0, line_id, NULL)"
+    """file_id, n_rows, header, names and header_serial of exports kept as (line_id, file_id, content) rows."""
     return _with_header(
-        archive.groupBy("file_id").agg(
-            F.expr(f"greatest(count({filled_id}) - 1, 0) AS n_rows"),
-            F.expr(f"min({filled_id}) AS header_id"),
-            F.expr(f"{decode_latin1(f'min_by(content, {filled_id})')} AS header_line"),
+        _archived_lines(archive)
+        .groupBy("file_id")
+        .agg(
+            F.expr("greatest(count(serial) - 1, 0) AS n_rows"),
+            F.expr("min(serial) AS header_serial"),
+            F.expr("min_by(line, serial) AS header_line"),
         )
     )
 
 
-def archived_lines(archive: DataFrame, files: DataFrame) -> DataFrame:
-    """file_id, n_cols and line of the data lines in an archive, given its ``archived_files``."""
-    headers = files.selectExpr("file_id", "header_id", "size(header) AS n_cols")
-    return (
-        lookup(spread_if_small(archive, "line_id"), headers, ["file_id"])
-        .where("line_id > header_id AND length(content) > 0")
-        .selectExpr("file_id", "n_cols", f"{decode_latin1('content')} AS line")
-    )
+def archived_gaps(archive: DataFrame, files: DataFrame) -> DataFrame:
+    """file_id and ``count_gaps`` of the data lines in an archive, given its ``archived_files``."""
+    counted = count_gaps(_archived_lines(spread_if_small(archive, "line_id")).where("serial IS NOT NULL"), "file_id")
+    return _without_header(counted.join(files.select("file_id", "header_serial"), "file_id"))
 
 
 def unpack_archive(archive: DataFrame, folder: str, *subfolders: str) -> None:
@@ -156,3 +186,12 @@ def _with_header(df: DataFrame) -> DataFrame:
     return df.selectExpr(
         "* EXCEPT (header_line)", f"coalesce({csv_fields('header_line')}, array()) AS header"
     ).selectExpr("*", f"transform(header, field -> {normalize_header('field')}) AS names")
+
+
+def _archived_lines(archive: DataFrame) -> DataFrame:
+    lines = archive.selectExpr("file_id", "line_id", f"{export_line('content')} AS line")
+    return lines.selectExpr("file_id", "line", "IF(line != '', line_id, NULL) AS serial")
+
+
+def _without_header(gaps: DataFrame) -> DataFrame:
+    return gaps.selectExpr("file_id", "n_fields", "missing", "n_lines - int(serial <=> header_serial) AS n_lines")

@@ -8,8 +8,9 @@ is empty, so that the job always creates its tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.sizing import spread_if_small
-from tillstar.sources.exports import scan_lines, unpack_archive
+from tillstar.sources.exports import unpack_archive
 from tillstar.sources.files import exists, make_folder, move
+from tillstar.sources.inbox import scan_lines
 from tillstar.sources.scratch import scratch_path, scratch_scope
 from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import StreamJob

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import EXACT_MONEY
+from tillstar.operators.bloom import without_keys
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.rows import first_per_key
-from tillstar.schema import CUSTOMER, FACT_COLUMNS, PRODUCT
+from tillstar.schema import CUSTOMER, FACT_COLUMNS, PRODUCT, Dimension
 from tillstar.sources.scratch import stage
 from tillstar.warehouse.modelling import build_dimension, first_appearances, greatest_key, unseen_members
 
@@ -53,11 +54,11 @@ def product_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(fact: DataFrame, products: DataFrame, keyed_lines: DataFrame) -> DataFrame:
+def upsert_facts(fact: DataFrame, products: DataFrame, keyed_lines: DataFrame, last_fact_id: int) -> DataFrame:
     """``fact`` with every row of an incoming order and product replaced by the incoming line.
 
     A stored row names its product through ``products``; rows that name none always stay. Loaded rows
-    get unused fact ids and remember their ``src_pos``, so a line that is loaded again is left alone.
+    get the ids after ``last_fact_id`` and remember their ``src_pos``, so a line loaded again is left alone.
     """
     columns = [*FACT_COLUMNS, "src_pos"]
     incoming = keyed_lines.select(*columns)
@@ -65,23 +66,23 @@ def upsert_facts(fact: DataFrame, products: DataFrame, keyed_lines: DataFrame) -
         unchanged = " AND ".join(f"incoming.{column} <=> stored.{column}" for column in columns)
         loaded_before = fact.where("src_pos IS NOT NULL").alias("stored")
         incoming = incoming.alias("incoming").join(loaded_before, F.expr(unchanged), "anti")
-    added = number_rows(incoming, "fact_id", ["src_pos"], after=greatest_key("fact_id", fact))
+    added = number_rows(incoming, "fact_id", ["src_pos"], after=last_fact_id)
 
     # Incoming lines carry the lowest key of their product id. Translating the few other keys to that
     # one spares the stored fact a join with the whole product dimension.
-    comparable = lookup(fact, _product_aliases(products), ["product_key"], "left").withColumn(
+    comparable = lookup(fact, duplicate_members(PRODUCT, products), ["product_key"], "left").withColumn(
         "lowest_key", F.coalesce("lowest_key", "product_key")
     )
     replaced = added.selectExpr("order_id", "product_key AS lowest_key")
-    kept = lookup(comparable, replaced, ["order_id", "lowest_key"], "anti", null_safe=True, keys_from=fact)
+    kept = without_keys(comparable, replaced, ["order_id", "lowest_key"])
     return kept.drop("lowest_key").unionByName(_in_stored_types(added, fact), allowMissingColumns=True)
 
 
-def _product_aliases(products: DataFrame) -> DataFrame:
-    """(product_key, lowest_key) for the members whose product id also stands under a lower key."""
-    lowest = products.groupBy("product_id").agg(F.expr("min(product_key) AS lowest_key"))
-    aliases = lookup(products, lowest, ["product_id"], null_safe=True).where("product_key > lowest_key")
-    return stage(aliases.select("product_key", "lowest_key"))
+def duplicate_members(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The key and ``lowest_key`` of the members that also stand under a lower key. Null equals null."""
+    lowest = members.groupBy(*dimension.identity).agg(F.min(dimension.key).alias("lowest_key"))
+    aliases = lookup(members, lowest, dimension.identity, null_safe=True).where(f"{dimension.key} > lowest_key")
+    return stage(aliases.select(dimension.key, "lowest_key"))
 
 
 def _in_stored_types(rows: DataFrame, stored: DataFrame) -> DataFrame:

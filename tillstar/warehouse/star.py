@@ -15,6 +15,7 @@ from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
 from tillstar.operators.sizing import fits_broadcast
 from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, FOREIGN_KEYS, LOCATION, PRODUCT, STAR_TABLES, Dimension
+from tillstar.sources.scratch import stage
 from tillstar.sources.tables import read_table, stored_name
 from tillstar.warehouse.journal import Journal
 
@@ -103,6 +104,11 @@ class Star:
         """These dimensions around another fact."""
         return Star(lambda table: fact if table == FACT else self[table])
 
+    def summed_by(self, key: str) -> "Star":
+        """The star with one staged row of sales and profit per value of ``key``, for reports that need no more."""
+        sums = self.fact.groupBy(key).agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit"))
+        return self.with_fact(stage(sums))
+
     def numbered(self) -> "Star":
         """The star with a ``fact_id``. A full refresh leaves none, so rows are counted in key order."""
         if "fact_id" in self[FACT].columns:
@@ -168,4 +174,9 @@ class Star:
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star stored in a data folder. One that a load has left half written is refused."""
     Journal(spark, data_dir).require_consistent()
-    return Star(lambda table: read_table(spark, data_dir, stored_name(table), _STORED_SCHEMAS.get(table)))
+
+    def load(table: str) -> DataFrame:
+        # A stream keeps its tables in folders by batch and part, which are no columns of the star.
+        return read_table(spark, data_dir, stored_name(table), _STORED_SCHEMAS.get(table)).drop("batch_id", "part")
+
+    return Star(load)
