@@ -4,14 +4,15 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, records, rows_of
+from tests.support import assert_same_rows, data_files, records, rows_of
 from tests.tables import NEW_YEAR, date_member, export, raw_line, write_tables
 from tillstar.ingest.validation import Rules
 from tillstar.schema import DIMENSIONS, FOREIGN_KEYS
-from tillstar.sources.exports import scan_lines
+from tillstar.sources.inbox import scan_lines
 from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import ON_DISK_STATE
 from tillstar.streaming.loads import CleanLineStream, IngestStream, StarStream
@@ -54,8 +55,8 @@ def arrive(spark, tmp_path):
 def test_a_late_first_version_replaces_the_line_kept_so_far(spark, tmp_path, arrive):
     def positions_after(*positions: int, crash: bool = False) -> list[int]:
         lines = [raw_line(position, order_id=["N/A", None, "O1"][position % 3]) for position in positions]
-        job = run(CleanLineStream(spark, tmp_path), arrive("raw_order_lines", *lines), crash)
-        return sorted(line["src_pos"] for line in records(job.lines()))
+        run(CleanLineStream(spark, tmp_path), arrive("raw_order_lines", *lines), crash)
+        return sorted(line["src_pos"] for line in records(spark.read.parquet(f"{tmp_path}/clean_order_lines.parquet")))
 
     assert positions_after(30, 32, 35) == [30, 32]
     assert positions_after(10, 38, crash=True) == [10, 32]
@@ -63,9 +64,28 @@ def test_a_late_first_version_replaces_the_line_kept_so_far(spark, tmp_path, arr
     assert all(spark.conf.get(key, None) is None for key in ON_DISK_STATE)
 
 
+def test_only_files_with_superseded_rows_are_rewritten_even_if_that_is_cut_off(spark, tmp_path, arrive, monkeypatch):
+    table = tmp_path / "clean_order_lines.parquet"
+    for lines in ([raw_line(5), raw_line(6)], [raw_line(7)]):
+        job = run(CleanLineStream(spark, tmp_path), arrive("raw_order_lines", *lines))
+    untouched, source = data_files(table / "batch_id=1"), arrive("raw_order_lines", raw_line(1, order_id="O5"))
+
+    def lose_the_old_file_and_die(rows, *_):
+        rows.drop("batch_id", "part").limit(0).write.parquet(f"{table}/batch_id=0/part=0", mode="overwrite")
+        raise InterruptedError("planned crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
+        patch.setattr("tillstar.streaming.job.replace_partitions", lose_the_old_file_and_die)
+        run(job, source)
+    run(CleanLineStream(spark, tmp_path), source)
+    assert_same_rows(spark.read.parquet(str(table)).select("src_pos"), [(1,), (6,), (7,)])
+    assert data_files(table / "batch_id=1") == untouched
+
+
 def test_streamed_keys_never_change(spark, tmp_path, arrive):
     def customers_after(*lines: dict, crash: bool = False) -> list[tuple]:
-        star = run(StarStream(spark, tmp_path), arrive("raw_order_lines", *lines), crash).star()
+        run(StarStream(spark, tmp_path), arrive("raw_order_lines", *lines), crash)
+        star = read_star(spark, tmp_path)
         return sorted(rows_of(star.lines("customer_id").select("src_pos", "customer_id", "customer_key")))
 
     assert customers_after(raw_line(5, customer_id="B"), raw_line(6, customer_id=None)) == [(5, "B", 1), (6, None, 2)]
@@ -93,6 +113,14 @@ def test_each_export_is_landed_once_however_old_its_file(spark, tmp_path):
     assert_same_rows(job.verdicts(), [(1, "passed", 3, 3, 2), (2, "too_few_rows", 1, 0, 0), (3, "passed", 2, 2, 1)])
 
 
+def test_a_later_export_with_a_number_already_landed_gets_a_new_one(spark, tmp_path):
+    for branch in ("north", "south"):
+        (tmp_path / "inbox" / branch).mkdir(parents=True)
+        (tmp_path / "inbox" / branch / "7.csv").write_bytes(b"\n".join(export([raw_line(1)])))
+        job = run(IngestStream(spark, tmp_path, rules=Rules(min_rows=1)), scan_lines(spark.readStream, tmp_path / "inbox"))
+    assert_same_rows(job.verdicts(), [(7, "passed", 1, 1, 1), (8, "passed", 1, 1, 1)])
+
+
 def test_an_order_split_across_batches_counts_once(spark, tmp_path, arrive):
     data_dir = write_tables(tmp_path / "star", wh_dim_date=[date_member(1, date(2022, 5, 9))])
     dates = read_star(spark, data_dir)["dim_date"]
@@ -116,5 +144,9 @@ def test_totals_follow_changes_and_ignore_older_ones(spark, tmp_path, arrive):
 
     moved = totals_after(5, "update", fact_id=1, product_key=2, sales=7)
     assert moved == [("New", 1, 7, None), ("Old", 1, None, None)]
+    # Later batches work from state alone: neither the stored fact nor its copy is read again.
+    for file in [Path(data_dir, "wh_fact_orders.parquet"), *data_files(tmp_path / "stored_versions")]:
+        pq.write_table(pq.read_table(file)[:0], file)
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
     assert totals_after(9, "delete", crash=True, fact_id=2) == [("New", 1, 7, None)]
     assert totals_after(8, "insert", fact_id=2, product_key=1, sales=99) == [("New", 1, 7, None)]

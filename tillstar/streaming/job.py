@@ -1,17 +1,20 @@
 """What all streaming jobs share: how they are started, and tables that a retried batch cannot double."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstar.operators.lookup import lookup
 from tillstar.session import shuffle_partitions
-from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import read_table, table_path
+from tillstar.sources.files import read_note, write_note
+from tillstar.sources.scratch import scratch_scope, stage
+from tillstar.sources.tables import read_table, replace_partitions, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -68,6 +71,44 @@ class StreamJob(ABC):
         rows = read_table(self.spark, self.out_dir, table, self._schemas.get(table))
         return rows if before is None else rows.where(f"batch_id < {before}")
 
+    def upsert(self, table: str, rows: DataFrame, superseded: DataFrame, batch_id: int) -> None:
+        """Take the earlier rows whose keys are in ``superseded`` out of a table, and add the batch's ``rows``.
+
+        Every file lies in a folder ``batch_id=/part=`` of its own, so only the files that hold such rows are
+        rewritten. Once the batch is done, a plain Parquet read gives exactly the current rows.
+        """
+        folder = f"{table_path(self.out_dir, table)}/batch_id={batch_id}"
+        self._schemas[table] = StructType([*rows.schema, *StructType.fromDDL("batch_id int, part int")])
+        if batch_id > 0:
+            self._retire(table, stage(superseded, self.spark), batch_id)
+        writer = rows.withColumn("part", F.spark_partition_id()).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy="part")
+        if batch_id == 0:
+            rows.limit(0).write.parquet(f"{folder}/part=0", mode="ignore")
+
+    def _retire(self, table: str, keys: DataFrame, batch_id: int) -> None:
+        """Replacing a file is not atomic, so its surviving rows are saved first, and a retry starts from those."""
+        saved = f"{self.out_dir}/_rewrites/{table}"
+        stored, file = self.appended(table, before=batch_id), F.expr("concat('batch_id=', batch_id, '/part=', part)")
+
+        def files_of(rows: DataFrame) -> list[str]:
+            return [name for (name,) in rows.select(file).distinct().collect()]
+
+        *touched, noted_batch = (read_note(self.spark, f"{saved}/_files") or "").split("\n")
+        if noted_batch != f"batch {batch_id}.":
+            touched = files_of(lookup(stored, keys, keys.columns, "semi", null_safe=True))
+            if not touched:
+                return
+            survivors = lookup(stored.where(file.isin(touched)), keys, keys.columns, "anti", null_safe=True)
+            survivors.write.parquet(saved, mode="overwrite")
+            write_note(self.spark, f"{saved}/_files", "\n".join([*touched, f"batch {batch_id}."]))
+
+        survivors = self.spark.read.schema(stored.schema).parquet(saved)
+        replace_partitions(survivors.repartition("batch_id", "part"), self.out_dir, table, ["batch_id", "part"])
+        nothing = survivors.drop("batch_id", "part").limit(0)
+        for emptied in set(touched) - set(files_of(survivors)):
+            nothing.write.parquet(f"{table_path(self.out_dir, table)}/{emptied}", mode="overwrite")
+
     @contextmanager
     def _own_settings(self) -> Iterator[None]:
         """A query copies the session's settings as it starts, so the session can have its own back."""

@@ -1,7 +1,5 @@
 """Streams that keep the raw zone, the clean lines and the star current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,11 @@ from tillstar.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_COLUMNS, LINE_K
 from tillstar.session import in_parallel
 from tillstar.sources.exports import index_exports
 from tillstar.sources.scratch import stage
-from tillstar.sources.tables import RAW_LINES, as_raw_lines
+from tillstar.sources.tables import RAW_LINES, as_raw_lines, stored_name
 from tillstar.streaming.job import ON_DISK_STATE, StreamJob
 from tillstar.warehouse.cleaning import CLEAN_COLUMNS, clean_values, present_values
 from tillstar.warehouse.modelling import build_dimension, greatest_key, unseen_members, with_keys
-from tillstar.warehouse.star import Star
+from tillstar.warehouse.star import Star, read_star
 
 CLEAN_LINES = "clean_order_lines"
 
@@ -23,7 +21,8 @@ CLEAN_LINES = "clean_order_lines"
 class IngestStream(StreamJob):
     """Validates and lands each arriving export once. Its source is ``scan_lines(spark.readStream, inbox)``.
 
-    An export must appear in the inbox whole, as it does when it is moved there.
+    An export must appear in the inbox whole, as it does when it is moved there. A file of zero bytes brings
+    no line to the stream, and so gets no verdict from it.
     """
 
     def __init__(
@@ -34,7 +33,8 @@ class IngestStream(StreamJob):
         self.rules = rules
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        exports = index_exports(batch)
+        taken = self.appended(INGEST_REPORT, before=batch_id).select("file_id") if batch_id else None
+        exports = index_exports(batch, taken)
         report = self.append(INGEST_REPORT, inspect_exports(exports, self.rules), batch_id)
         self.append(RAW_LINES, accepted_rows(exports, report, self.source_label), batch_id)
 
@@ -70,27 +70,17 @@ class _FirstVersionStream(StreamJob):
         named = batch.selectExpr("* EXCEPT (n_versions)", f"{n_versions} > 1 AS supersedes")
         return clean_values(named.where("supersedes IS NOT NULL"))
 
-    def current(self, table: str, key: Sequence[str]) -> DataFrame:
-        """A table without the rows that a later batch superseded.
-
-        Few rows supersede any. Staging their keys shows the join how few, which spares the table a shuffle.
-        """
-        rows = self.appended(table)
-        later = stage(rows.where("supersedes").select(*key, "batch_id")).alias("later")
-        same_line = " AND ".join(f"kept.{column} <=> later.{column}" for column in key)
-        replaced = F.expr(f"{same_line} AND kept.batch_id < later.batch_id")
-        return rows.alias("kept").join(later, replaced, "anti").drop("supersedes", "batch_id")
-
 
 class CleanLineStream(_FirstVersionStream):
     """Keeps a table of clean, deduplicated lines current from a stream of raw lines."""
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.append(CLEAN_LINES, self.first_versions(batch).selectExpr(*CLEAN_COLUMNS, "supersedes"), batch_id)
+        lines = stage(self.first_versions(batch), self.spark)
+        self.upsert(CLEAN_LINES, lines.select(*CLEAN_COLUMNS), lines.where("supersedes").select(*LINE_KEY), batch_id)
 
     def lines(self) -> DataFrame:
         """The clean lines as they stand."""
-        return self.current(CLEAN_LINES, LINE_KEY)
+        return self.appended(CLEAN_LINES).select(*CLEAN_COLUMNS)
 
 
 class StarStream(_FirstVersionStream):
@@ -103,16 +93,18 @@ class StarStream(_FirstVersionStream):
         lines = stage(self.first_versions(batch), self.spark)
 
         def extend(dimension: Dimension) -> DataFrame:
+            table = stored_name(dimension.table)
             if batch_id == 0:
-                return self.append(dimension.table, build_dimension(dimension, lines), batch_id)
-            known = self.appended(dimension.table, before=batch_id).drop("batch_id")
+                return self.append(table, build_dimension(dimension, lines), batch_id)
+            known = self.appended(table, before=batch_id).drop("batch_id")
             unseen = unseen_members(dimension, lines, known, after=greatest_key(dimension.key, known))
-            return known.union(self.append(dimension.table, unseen, batch_id))
+            return known.union(self.append(table, unseen, batch_id))
 
         keyed = with_keys(lines, in_parallel(self.spark, extend, DIMENSIONS))
-        self.append(FACT, keyed.selectExpr("src_pos", *FACT_COLUMNS, "supersedes"), batch_id)
+        facts = stage(keyed.select("src_pos", *FACT_COLUMNS, "supersedes"))
+        superseded = facts.where("supersedes").select("order_id", "product_key")
+        self.upsert(stored_name(FACT), facts.drop("supersedes"), superseded, batch_id)
 
     def star(self) -> Star:
         """The star as it stands; every report runs on it."""
-        fact = self.current(FACT, ["order_id", "product_key"])
-        return Star(lambda table: fact if table == FACT else self.appended(table).drop("batch_id"))
+        return read_star(self.spark, self.out_dir)

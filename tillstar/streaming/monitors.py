@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import utc_date
-from tillstar.functions.numbers import exact_money, money_sums, whole_money
+from tillstar.functions.numbers import money_sums, whole_money
 from tillstar.functions.text import literals
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.lookup import lookup
-from tillstar.operators.rows import first_per_key
 from tillstar.quality.profiles import missing_counts
 from tillstar.reports.dashboard import MONTH, as_monthly_trend
 from tillstar.schema import LINE_COLUMNS
+from tillstar.sources.files import exists
 from tillstar.sources.scratch import stage
-from tillstar.sources.tables import read_table, replace_table
+from tillstar.sources.tables import read_table, replace_table, stream_folder
 from tillstar.streaming.job import ON_DISK_STATE, StreamJob
+from tillstar.streaming.versions import signed_versions
 from tillstar.warehouse.cleaning import typed_values
-from tillstar.warehouse.merging import deciding_changes
 from tillstar.warehouse.star import Star
 
 
@@ -115,11 +115,12 @@ class MonthlyTrendStream(_ReportStream):
 class CategoryTotalsStream(StreamJob):
     """Lines, revenue and profit per category of a stored star, while changes to its fact stream in.
 
-    A change that is newer than anything seen for its row retracts that row's current version and adds
-    its own. Applied changes are remembered, deletes included, so that a late older one has no effect.
+    The stored fact is read once, as the first versions of its rows. From then on every row's current version
+    is in Spark's state, deleted ones included, so a batch costs as much as its changes and a late one has no effect.
     """
 
-    _APPLIED = "applied_changes"
+    settings = ON_DISK_STATE
+
     _TOTALS = "category_totals"
     _VALUES = ("product_key", "sales", "profit")
 
@@ -127,14 +128,33 @@ class CategoryTotalsStream(StreamJob):
         super().__init__(spark, out_dir)
         self.star = star
 
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
+    def transform(self, source: DataFrame) -> DataFrame:
+        seed = f"{self.out_dir}/stored_versions"
+        if not exists(self.spark, f"{seed}/_SUCCESS"):
+            self.star.fact.select("fact_id", *self._VALUES).write.parquet(seed, mode="overwrite")
         # A deleted row has no product, and so counts in no category.
         values = [f"IF(change_kind = 'delete', NULL, {column}) AS {column}" for column in self._VALUES]
-        arrived = stage(deciding_changes(batch).selectExpr("fact_id", "change_id", *values), self.spark)
-        replaced = self._current_versions(arrived, batch_id).selectExpr("fact_id", "struct(*) AS replaced")
-        newer = arrived.join(replaced, "fact_id", "left").where("(change_id > replaced.change_id) IS NOT FALSE")
-        applied = self.append(self._APPLIED, newer, batch_id)
-        self.append(self._TOTALS, self._totals_after(applied, batch_id), batch_id)
+        changes = source.selectExpr("fact_id", "change_id", *values)
+        versions = changes.unionByName(stream_folder(self.spark, seed), allowMissingColumns=True)
+        return signed_versions(versions, self._VALUES)
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        # Values are counted too: a sum whose values have all been retracted is null again, not zero.
+        measures = {
+            "n_lines": "sign",
+            "revenue": "IF(sign > 0, sales, -sales)",
+            "profit": "IF(sign > 0, profit, -profit)",
+            "n_sales": "IF(sales IS NULL, 0, sign)",
+            "n_profits": "IF(profit IS NULL, 0, sign)",
+        }
+        totals = self.star.with_fact(stage(batch, self.spark)).totals("category", **measures)
+        if batch_id > 0:
+            previous = self.appended(self._TOTALS).where(f"batch_id = {batch_id - 1}")
+            totals = totals.unionByName(previous.drop("batch_id"))
+        # Each summing would widen a decimal, so money takes the widest from the first batch on.
+        zeros = dict.fromkeys(("revenue", "profit"), "CAST(0 AS DECIMAL(38, 2))")
+        sums = [F.expr(f"coalesce(sum({name}), {zeros.get(name, 0)}) AS {name}") for name in measures]
+        self.append(self._TOTALS, totals.groupBy("category").agg(*sums), batch_id)
 
     def report(self) -> DataFrame:
         """The totals after the latest batch."""
@@ -146,33 +166,3 @@ class CategoryTotalsStream(StreamJob):
             "IF(n_sales > 0, double(revenue), NULL) AS revenue",
             "IF(n_profits > 0, double(profit), NULL) AS profit",
         )
-
-    def _current_versions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Each changed row as it was before this batch. The id range lets Parquet skip most of the fact."""
-        versions = self.star.fact.selectExpr("fact_id", "bigint(NULL) AS change_id", *self._VALUES)
-        if batch_id > 0:
-            versions = versions.union(self.appended(self._APPLIED, before=batch_id).select(*versions.columns))
-        lowest, highest = arrived.selectExpr("min(fact_id)", "max(fact_id)").first()
-        nearby = versions.where(F.col("fact_id").between(lowest, highest))
-        return first_per_key(nearby.join(arrived, "fact_id", "semi"), ["fact_id"], F.desc("change_id"))
-
-    def _totals_after(self, applied: DataFrame, batch_id: int) -> DataFrame:
-        """The previous totals, at first those of the stored fact, moved by the changes just applied."""
-        versions = applied.selectExpr(*self._VALUES, "1 AS sign").union(
-            applied.selectExpr(*[f"replaced.{column}" for column in self._VALUES], "-1")
-        )
-        if batch_id == 0:
-            versions = versions.union(self.star.fact.selectExpr(*self._VALUES, "1"))
-        # Values are counted too: a sum whose values have all been retracted is null again, not zero.
-        measures = {
-            "n_lines": "sign",
-            "revenue": exact_money("sign * sales"),
-            "profit": exact_money("sign * profit"),
-            "n_sales": "IF(sales IS NULL, 0, sign)",
-            "n_profits": "IF(profit IS NULL, 0, sign)",
-        }
-        totals = self.star.with_fact(versions).totals("category", **measures)
-        if batch_id > 0:
-            previous = self.appended(self._TOTALS).where(f"batch_id = {batch_id - 1}")
-            totals = totals.unionByName(previous.drop("batch_id"))
-        return totals.groupBy("category").agg(*[F.expr(f"sum({name}) AS {name}") for name in measures])
