@@ -108,18 +108,17 @@ def _weigh_readings(raw: DataFrame) -> DataFrame:
         return f"IF({reading}.ordered IS NULL, 0D, {prior}D * {densities})"
 
     weighed = lines.selectExpr("*", f"{weight('day_first')} AS against", f"{weight('month_first')} AS in_favour")
-    # The lines of an order mostly repeat each other's evidence, so their odds are averaged, not multiplied.
-    orders = stage(
+    weighed = weighed.selectExpr("*", "try_divide(in_favour, in_favour + against) AS alone")
+    # The lines of an order mostly repeat each other's evidence, so their verdicts are averaged, not multiplied.
+    disputed = stage(
         weighed.where(f"NOT {is_missing('order_id')} AND day_first.ordered != month_first.ordered")
-        .selectExpr("order_id", "order_date", "ln(in_favour / against) AS log_odds")
         .groupBy("order_id", "order_date")
-        .agg(F.expr("round(avg(log_odds), 9) AS pooled"), F.expr("min(log_odds) < max(log_odds) AS disputed"))
+        .agg(F.expr("round(avg(alone), 9) AS pooled"), F.expr("min(alone) <= 0.5 AND max(alone) > 0.5 AS disputed"))
         .where("disputed")
     )
-    probability = "coalesce(1 / (1 + exp(-pooled)), try_divide(in_favour, in_favour + against))"
     return (
-        lookup(weighed, orders, ["order_id", "order_date"], "left", keys_from=raw)
-        .selectExpr("*", f"{probability} AS month_first_probability")
+        lookup(weighed, disputed, ["order_id", "order_date"], "left", keys_from=raw)
+        .selectExpr("*", "coalesce(pooled, alone) AS month_first_probability")
         .selectExpr("*", "IF(month_first_probability > 0.5, month_first, day_first) AS chosen")
     )
 
