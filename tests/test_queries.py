@@ -1,10 +1,10 @@
 """Every named query against its SQL statement: on the samples, on awkward tables and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql, settings, written_plans
 from tillstar.plans.publishing import CHARTS
 from tillstar.registry import named_queries, sql_statements
 
@@ -21,7 +21,13 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def staged_plans():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, staged_plans):
     """The rows and plan of each selected case. They take mostly planning time, so several run at once."""
 
     def run(name: str, tables: str, data_dir: str):
@@ -30,7 +36,8 @@ def outcomes(request, spark):
             result = QUERIES[name](session, data_dir)
             return result.toArrow(), plan_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["tables"]))
@@ -55,6 +62,12 @@ def test_other_queries_accept_empty_tables(outcomes, name, tables):
     _assert_no_slow_operator(plan)
 
 
+def test_the_tables_written_on_the_way_have_no_slow_operator_either(outcomes, staged_plans):
+    wait(outcomes.values())
+    for plan in staged_plans:
+        _assert_no_slow_operator(plan)
+
+
 def _assert_no_slow_operator(plan: str) -> None:
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
