@@ -17,9 +17,11 @@ from tokenizers import Tokenizer
 
 from tillstar.llm.ragged import Ragged
 
-# Bytes that cannot begin white space. The four left out lead the UTF-8 of Unicode's other spaces.
+_SPECIAL_TOKEN_OPENERS = "<["
+
+# Bytes that can begin neither a special token nor white space; the last four lead the UTF-8 of Unicode's spaces.
 _BEGINS_WORD = np.arange(256) > 0x20
-_BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_BEGINS_WORD[[*_SPECIAL_TOKEN_OPENERS.encode(), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 # The split pattern of the word-level BPE tokenizers that drop white space.
@@ -124,7 +126,9 @@ def _splits_words(definition: dict) -> bool:
         return step["type"] in ("NFC", "Lowercase") or (drops_spaces and squeezes_spaces)
 
     def is_plain(token: dict) -> bool:
-        return not (set(token["content"]) & set(" \n,.") or token["lstrip"] or token["rstrip"])
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        content = token["content"]
+        return content[0] in _SPECIAL_TOKEN_OPENERS and set(content).isdisjoint(" \n,.") and not looks_around
 
     *splits, byte_level = steps("pre_tokenizer", "pretokenizers") or [{}]
     word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
