@@ -1,13 +1,10 @@
 """Running NumPy code in Spark tasks, on portions of bounded size."""
 
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillstar.llm.columns import carried, utf8
 from tillstar.llm.ragged import Ragged, changes
 from tillstar.operators.sizing import spread_if_small
-from tillstar.session import shuffle_partitions
+from tillstar.session import ship_package, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -26,7 +23,7 @@ SHARD_BYTES = 4 << 20
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each partition. It yields columns by name; any it leaves out are null."""
-    _ship_package(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     large = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(schema, prefers_large_types=large)
@@ -124,16 +121,3 @@ def _drain(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     whole = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
     parts.clear()
     return whole
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that they need no install."""
-    package = Path(__file__).parents[1]
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-source.zip")
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as sources:
-        for source in package.rglob("*.py"):
-            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
