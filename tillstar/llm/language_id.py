@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.byte_cnn import Architecture, ByteCNN, Schedule, cut_windows
 from tillstar.llm.ragged import Ragged
 from tillstar.llm.tasks import Columns, annotate
-from tillstar.operators.rows import top_per_key
+from tillstar.operators.lookup import lookup
+from tillstar.sources.scratch import stage
 
 # The ISO 639 code for a language that cannot be determined.
 UNDETERMINED = "und"
@@ -42,17 +43,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network on a bounded sample of rows (doc_id, text, lang) that have a language and a letter.
 
-    The sample holds an excerpt of ``excerpt_chars`` from at most ``documents_per_language`` documents of each
-    language and ``max_documents`` in all. Hashes choose it, so the model does not depend on partitioning.
-    The default network and schedule suit a handful of languages; raise filters and steps for more.
+    The sample holds an excerpt of ``excerpt_chars`` from about ``documents_per_language`` documents of each
+    language, and from at most ``max_documents`` in all. Hashes choose it, so the model does not depend on
+    partitioning. The default network and schedule suit a handful of languages; raise filters and steps for more.
     """
-    draw = F.xxhash64("doc_id")
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"), F.substring("text", start, excerpt_chars).alias("text"), draw.alias("draw")
-    )
-    ranked = top_per_key(excerpts, ["lang"], ["draw", "text"], documents_per_language, "rank")
-    sample = ranked.orderBy("rank", "lang").limit(max_documents).select("lang", F.col("text").cast("binary")).collect()
+    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw"))
+    rates = stage(rows.groupBy("lang").agg(F.ceil(F.count("*") / documents_per_language).alias("every")))
+    chosen = lookup(rows, rates, ["lang"]).where((F.pmod(F.xxhash64("draw"), "every") == 0) & _has_letter())
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    excerpts = chosen.select("draw", "lang", F.substring("text", start, excerpt_chars).cast("binary").alias("text"))
+    sample = excerpts.orderBy(*excerpts.columns).take(max_documents)
     if not sample:
         return LanguageModel((), None)
     languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
