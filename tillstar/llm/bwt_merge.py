@@ -1,8 +1,8 @@
 """Merging Burrows-Wheeler transforms by interleave refinement (Holt and McMillan, 2014; Egidi and Manzini, 2017).
 
 The suffixes of each shard are sorted once. The interleave says how the shards' rows alternate in the merged
-order. It starts right for the first symbol of each suffix, and every pass over the transforms makes it right
-for one more, without comparing any suffixes. The pass that first separates two neighbouring rows is the
+order. It starts right for the first few symbols of each suffix, and every pass over the transforms makes it
+right for one more, without comparing any suffixes. The pass that first separates two neighbouring rows is the
 length of their common prefix.
 """
 
@@ -12,68 +12,112 @@ from dataclasses import dataclass
 import numpy as np
 
 from tillstar.llm.ragged import changes
-from tillstar.llm.suffixes import suffix_array
+from tillstar.llm.suffixes import packed_prefixes, suffix_array
 
 # Ends each string of a shard. It sorts first and matches nothing, not even itself.
 END = 0
 
+# A symbol is a byte plus one, so a machine word holds the first seven of a suffix.
+_SYMBOL_BITS, _HEAD_SYMBOLS = 9, 7
+
 
 @dataclass(frozen=True)
 class Transform:
-    """For each suffix in sorted order, the symbol before it and the position at which it starts."""
+    """For each suffix in sorted order: the symbol before it, where it starts, and its first symbols in one word."""
 
     symbols: np.ndarray
     positions: np.ndarray
+    heads: np.ndarray
 
     @classmethod
     def of_shard(cls, text: np.ndarray, first_position: int = 0) -> "Transform":
-        """``text`` is strings of 16-bit symbols, each followed by ``END``."""
+        """``text`` is strings of 16-bit symbols from 1 to 256, each followed by ``END``."""
         suffixes = suffix_array(text)
-        return cls(text[suffixes - 1], suffixes + first_position)
+        heads = packed_prefixes(text, _SYMBOL_BITS, _HEAD_SYMBOLS)
+        return cls(text[suffixes - 1], suffixes + first_position, heads[suffixes])
 
 
 def merge(shards: Sequence[Transform], max_depth: int) -> tuple[Transform, np.ndarray]:
     """The transform of all shards, and the length of the prefix that each row shares with the one before it.
 
-    Refinement stops at ``max_depth`` symbols: longer prefixes count as that long, and their rows stay in
-    the order of the shards. A block of tied rows can only split if the block that its suffixes continue into
-    split in the pass before, so each pass reads just those rows.
+    Refinement stops at ``max_depth`` symbols; longer prefixes count as that long. A block of tied rows can only
+    split where the block that its suffixes continue into split in the pass before, so a pass reads just the
+    rows that have just left their block.
     """
-    symbols = np.concatenate([shard.symbols for shard in shards])
+    symbols, positions, heads = map(np.concatenate, zip(*[(s.symbols, s.positions, s.heads) for s in shards]))
     first_rows = np.cumsum([0] + [len(shard.symbols) for shard in shards])
     shorter = np.concatenate([np.argsort(shard.symbols, kind="stable") + row for shard, row in zip(shards, first_rows)])
-    index = np.arange(len(symbols))
     # The row, in the same shard, of the suffix that is one symbol longer.
-    longer = np.empty_like(index)
-    longer[shorter] = index
-
-    initials = symbols[shorter]
-    interleave = np.argsort(initials, kind="stable")
-    opens = changes(initials[interleave]) | (initials[interleave] == END)
-    common = np.where(opens, 0, max_depth)
-    rows, blocks = interleave.copy(), np.maximum.accumulate(index * opens)
-    # A block is known by the merged position of its first row.
-    block_of = np.empty(len(index), np.int32)
-    block_of[rows] = blocks
-
-    for depth in range(1, max_depth):
+    longer = np.empty(len(symbols), np.int64)
+    longer[shorter] = np.arange(len(symbols))
+
+    # Here and at the end, a stable sort merely merges the shards' ascending runs.
+    rows = np.argsort(heads, kind="stable")
+    interleave = _Interleave(rows, _common_heads(heads[rows]))
+    for depth in range(_HEAD_SYMBOLS, max_depth):
         before = symbols[rows]
-        by_symbol = np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]
-        rows, continuations = longer[rows[by_symbol]], blocks[by_symbol]
-        old_blocks = block_of[rows]
-        was_first = changes(old_blocks)
-        parts = changes(continuations) & ~was_first
-        if not parts.any():
+        rows = rows[np.argsort(before, kind="stable")[np.count_nonzero(before == END) :]]
+        if not len(rows):
             break
-        number = np.cumsum(was_first)
-        splits = np.zeros(number[-1] + 1, bool)
-        splits[number[parts]] = True
-        moving = np.flatnonzero(splits[number])
-        rows, was_first, parts, serial = rows[moving], was_first[moving], parts[moving], index[: len(moving)]
-        places = old_blocks[moving] + serial - np.maximum.accumulate(serial * was_first)
-        interleave[places] = rows
-        common[places[parts]] = depth
-        block_of[rows] = blocks = np.maximum.accumulate(places * (was_first | parts))
-
-    positions = np.concatenate([shard.positions for shard in shards])
-    return Transform(symbols[interleave], positions[interleave]), common
+        rows = interleave.refine(longer[rows], rows, depth)
+
+    order = interleave.order()
+    return Transform(symbols[order], positions[order], heads[order]), np.minimum(interleave.common, max_depth)
+
+
+class _Interleave:
+    """The merged order as blocks of rows that are still tied. Block ``b`` fills ``size[b]`` places from ``start[b]``."""
+
+    def __init__(self, rows: np.ndarray, common: np.ndarray):
+        opens = common < _HEAD_SYMBOLS
+        self.common = np.where(opens, common, np.int32(np.iinfo(np.int32).max))
+        self._block_of, self._start, self._size = (np.empty(len(rows), np.int64) for _ in range(3))
+        # Whether a new block lies after the part that stayed behind when it left.
+        self._is_after = np.zeros(len(rows), bool)
+        self._n_blocks = 0
+        starts = np.flatnonzero(opens)
+        self._add_blocks(rows, starts, np.diff(starts, append=len(rows)), False)
+
+    def refine(self, rows: np.ndarray, continuations: np.ndarray, depth: int) -> np.ndarray:
+        """Order ``rows``, tied on ``depth`` symbols, as their continuations are. Returns those that left their block.
+
+        One part of each block stays behind and need not be read: the rows that were not given, or else the
+        largest part (as in Hopcroft, 1971). So a copy that diverges from thousands costs one row, not thousands.
+        """
+        blocks, sources = self._block_of[rows], self._block_of[continuations]
+        first = np.flatnonzero(changes(blocks, sources))
+        sizes, is_after, opens = np.diff(first, append=len(rows)), self._is_after[sources[first]], changes(blocks[first])
+        first_part, whose = np.flatnonzero(opens), np.cumsum(opens) - 1
+        blocks = blocks[first[first_part]]
+        low, size = self._start[blocks], self._size[blocks]
+        rest = size - np.diff(first[first_part], append=len(rows))
+
+        starts = first + (low - first[first_part])[whose] + is_after * rest[whose]
+        self.common[starts[starts > low[whose]]] = depth
+        rest_start = low + np.add.reduceat(sizes * ~is_after, first_part)
+        self.common[rest_start[(rest > 0) & (rest_start > low)]] = depth
+
+        staying = np.where(rest > 0, rest << 32 | rest_start, np.maximum.reduceat(sizes << 32 | starts, first_part))
+        self._size[blocks], self._start[blocks] = staying >> 32, staying & 0xFFFFFFFF
+        side = starts - (staying & 0xFFFFFFFF)[whose]
+        leaving, rows = np.flatnonzero(side), rows[np.repeat(side != 0, sizes)]
+        self._add_blocks(rows, starts[leaving], sizes[leaving], side[leaving] > 0)
+        return rows
+
+    def order(self) -> np.ndarray:
+        return np.argsort(self._start[self._block_of], kind="stable")
+
+    def _add_blocks(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, is_after: np.ndarray | bool) -> None:
+        new = slice(self._n_blocks, self._n_blocks + len(starts))
+        self._start[new], self._size[new], self._is_after[new], self._n_blocks = starts, sizes, is_after, new.stop
+        self._block_of[rows] = np.repeat(np.arange(new.start, new.stop), sizes)
+
+
+def _common_heads(heads: np.ndarray) -> np.ndarray:
+    """How many leading symbols each of the sorted heads shares with the one before it."""
+    common, matching = np.zeros(len(heads), np.uint8), np.ones(len(heads) - 1, bool)
+    differences = heads[1:] ^ heads[:-1]
+    for place in reversed(range(0, _HEAD_SYMBOLS * _SYMBOL_BITS, _SYMBOL_BITS)):
+        matching &= (differences < 1 << place) & (heads[1:] & ((1 << _SYMBOL_BITS) - 1) << place != END)
+        common[1:] += matching
+    return common

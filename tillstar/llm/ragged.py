@@ -91,4 +91,4 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def run_ends(run_starts: np.ndarray) -> np.ndarray:
     """Whether each position ends a run, given whether it starts one."""
-    return np.roll(run_starts, -1)
+    return np.concatenate([run_starts[1:], run_starts[:1]])

@@ -6,8 +6,8 @@ be strings that occur once. So the merge is partitioned by content:
 1. Every window of ``min_bytes`` gets a fingerprint. Windows whose fingerprint is unique cannot repeat.
 2. The others are addressed to an anchor, one place where their fingerprint occurs, and neighbours with the
    same anchor travel together as a passage. All copies of a window thus meet in one bucket.
-3. A task transforms the bucket's passages shard by shard, merges the transforms, and reads the repeated
-   intervals from the common prefixes. In each, all but the earliest occurrence are removed.
+3. A task transforms the bucket's distinct passages shard by shard, merges the transforms, and reads the
+   repeated intervals from the common prefixes. In each, all but the earliest occurrence are removed.
 4. An anchor with too many passages, such as boilerplate, is split over several buckets. What survives in
    each goes round again, fingerprinted by the whole window, until nothing had to be split.
 
@@ -40,7 +40,7 @@ _RUNS = "doc_id long, start int, runs array<struct<fingerprint: long, first: int
 
 # An anchor stands for this many consecutive windows of a document, so that long documents spread out too.
 _ANCHOR_WINDOWS = 2048
-_SHARDS_PER_BUCKET = 8
+_SHARDS_PER_BUCKET = 16
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 256 << 10) -> DataFrame:
@@ -142,8 +142,21 @@ def _fingerprint(min_bytes: int, gram: int, rows: pa.RecordBatch, texts: Ragged)
     yield {"doc_id": rows["doc_id"], "start": rows["start"], "runs": listed.to_lists()}
 
 
+def _without_copies(bucket: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
+    """The earliest of each set of identical passages, which stands for them in the merge, and the others' ranges."""
+    codes = bucket["text"].dictionary_encode().indices.to_numpy()
+    firsts = np.unique(codes, return_index=True)[1]
+    doc_ids, starts = bucket["doc_id"].to_numpy(), bucket["start"].to_numpy()
+    later = (doc_ids != doc_ids[firsts[codes]]) | (starts != starts[firsts[codes]])
+    ends = starts + Ragged.of_binary(bucket["text"]).lengths
+    return bucket.take(firsts), {"doc_id": doc_ids[later], "start": starts[later], "end": ends[later]}
+
+
 def _merge_bucket(min_bytes: int, bucket: pa.RecordBatch) -> Iterator[Columns]:
     """The ranges to remove, without ``text``; then, with it, the windows of split anchors that are still open."""
+    bucket, copies = _without_copies(bucket)
+    yield copies
+
     passages, doc_ids = Ragged.of_binary(bucket["text"]), bucket["doc_id"].to_numpy()
     symbols = np.insert(passages.values.astype(np.uint16) + 1, passages.offsets[1:], END)
     strings = Ragged.of_lengths(symbols, passages.lengths + 1)

@@ -5,6 +5,15 @@ import numpy as np
 from tillstar.llm.ragged import changes, run_ends
 
 
+def packed_prefixes(symbols: np.ndarray, bits: int, depth: int) -> np.ndarray:
+    """The first ``depth`` symbols of every suffix in one integer, with zeros after the end of the text."""
+    keys = np.zeros(len(symbols), np.int64)
+    for shift in range(depth):
+        keys <<= bits
+        keys[: max(len(symbols) - shift, 0)] |= symbols[shift:]
+    return keys
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of non-negative ``symbols``, in order. A prefix sorts before what extends it.
 
@@ -14,15 +23,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     size = len(symbols)
     bits = (int(symbols.max(initial=0)) + 1).bit_length()
     depth = 63 // bits
-    padded = np.zeros(size + depth, np.int64)
-    padded[:size] = symbols
-    padded[:size] += 1
-    keys = np.zeros(size, np.int64)
-    for shift in range(depth):
-        keys <<= bits
-        keys |= padded[shift : shift + size]
-    del padded
-
+    keys = packed_prefixes(symbols.astype(np.int64) + 1, bits, depth)
     order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots = tied = np.arange(size)
     while len(tied):
