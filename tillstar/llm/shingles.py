@@ -58,26 +58,28 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
 def count_shingles(texts: DataFrame, width: int, total_bytes: int) -> DataFrame:
     """Map rows (id, binary text) to (id, n_shingles, n_own), where ``n_own`` shingles are surely in no other row.
 
-    This is the one step that moves something for every shingle of the corpus, so it moves little: a shard
-    sends each bucket one packed row with 32 bits for a shingle, and sends a shingle only once however many
-    of its documents hold it. A collision of those bits makes ``n_own`` too small, never too large.
+    This is the one step that moves something for every shingle of the corpus, so it moves little. A shard sends
+    each bucket one packed row, with 32 bits for a shingle and 16 for its document, and sends a shingle only once
+    however many of its documents hold it. The bucket answers the shard with just those that it saw elsewhere
+    too. A collision of those bits makes ``n_own`` too small, never too large. Ids must be distinct.
     """
-    n_buckets = max(ceil(total_bytes / _BUCKET_BYTES), shuffle_partitions(texts.sparkSession))
-    packed = "bucket int, once binary, holders binary, often binary, id long, n_shingles long"
-    scattered = map_shards(texts.select("id", "text"), partial(_scatter, width, n_buckets), packed)
-    counts = map_groups(scattered, ["bucket"], _count_own, "id long, n_shingles long, n_own long")
-    return counts.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.zeroifnull(F.sum("n_own")).alias("n_own"))
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    n_buckets = n_tasks * max(ceil(total_bytes / _BUCKET_BYTES / n_tasks), 1)
+    # Sorted rows make the same shards in every attempt at a task.
+    ordered, roster = texts.select("id", "text").sortWithinPartitions("id"), "shard long, roster binary"
+    sent = f"bucket int, {roster}, once binary, holders binary, often binary"
+    scattered = map_shards(ordered, partial(_scatter, width, n_buckets), sent)
+    answers = map_groups(scattered, ["bucket"], _find_shared, f"{roster}, sharers binary")
+    return map_groups(answers, ["shard"], _tally, "id long, n_shingles long, n_own long")
 
 
 def _scatter(width: int, n_buckets: int, rows: pa.RecordBatch, texts: Ragged) -> Iterator[Columns]:
-    """Each document's size in a row of its own; then for each bucket the shingles held ``once`` and ``often``."""
+    """For each bucket the shingles that the shard holds ``once`` and ``often``; then the roster of its documents."""
     sets, ids = shingle_sets(texts, width), rows["id"].to_numpy()
-    yield {"bucket": _bucket_of(ids.view(np.uint64) * _SCATTER, n_buckets), "id": ids, "n_shingles": sets.lengths}
-
     order = np.argsort(sets.values)
     opens = changes(sets.values[order])
     is_alone = opens & run_ends(opens)
-    buckets = _bucket_of(sets.values.view(np.uint64), n_buckets)
+    buckets = _bucket_of(sets.values, n_buckets)
     used = np.flatnonzero(np.bincount(buckets))
 
     def by_bucket(positions: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
@@ -85,30 +87,38 @@ def _scatter(width: int, n_buckets: int, rows: pa.RecordBatch, texts: Ragged) ->
         offsets = np.append(np.searchsorted(buckets[positions], used), len(positions))
         return [Ragged(values[positions], offsets).to_binary() for values in columns]
 
-    low_bits = sets.values.astype(np.uint32)
-    once, holders = by_bucket(np.sort(order[is_alone]), low_bits, np.repeat(ids, sets.lengths))
+    # The shard is named after its first id, scrambled one to one so that shards spread evenly over tasks.
+    shard = (ids[:1].view(np.uint64) * _SCATTER).byteswap().view(np.int64)
+    low_bits, owners, alone = sets.values.astype(np.uint32), sets.owners().astype(np.uint16), np.sort(order[is_alone])
+    once, holders = by_bucket(alone, low_bits, owners)
     [often] = by_bucket(order[opens & ~is_alone], low_bits)
-    yield {"bucket": used, "once": once, "holders": holders, "often": often}
+    yield {"bucket": used, "shard": shard.repeat(len(used)), "once": once, "holders": holders, "often": often}
 
+    roster = np.stack([ids, sets.lengths, np.bincount(owners[alone], minlength=len(ids))])
+    yield {"bucket": shard % n_buckets, "shard": shard, "roster": [roster.tobytes()]}
 
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
 
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    high_bits = hashes.view(np.uint64) >> np.uint64(32)
+    return (high_bits * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
 
-def _count_own(bucket: pa.RecordBatch) -> Iterator[Columns]:
-    sizes = bucket.select(["id", "n_shingles"]).drop_null()
-    yield {"id": sizes["id"], "n_shingles": sizes["n_shingles"]}
 
-    once, often, holders = (Ragged.of_binary(bucket[name]).values for name in ("once", "often", "holders"))
-    holders = holders.view(np.int64)
+def _find_shared(bucket: pa.RecordBatch) -> Iterator[Columns]:
+    """For each shard, the holders of those of its ``once`` shingles that another shard has too. Rosters pass on."""
+    once, often, holders = (Ragged.of_binary(bucket[name]) for name in ("once", "often", "holders"))
     # Each shingle's position rides in the low half of its key, which is much faster to sort than to argsort.
-    keys = np.concatenate([once, often]).view(np.uint32).astype(np.uint64)
+    keys = np.concatenate([once.values, often.values]).view(np.uint32).astype(np.uint64)
     keys <<= np.uint64(32)
     keys |= np.arange(len(keys), dtype=np.uint32)
     keys.sort()
     opens = changes(keys >> np.uint64(32))
-    is_own = np.zeros(len(keys), bool)
-    is_own[keys.astype(np.uint32)] = opens & run_ends(opens)
-    holders = holders[is_own[: len(holders)]]
-    firsts = np.flatnonzero(changes(holders))
-    yield {"id": holders[firsts], "n_own": np.diff(firsts, append=len(holders))}
+    shared = np.sort(keys.astype(np.uint32)[~(opens & run_ends(opens))])
+    offsets = np.searchsorted(shared, once.offsets // 4)
+    sharers = Ragged(holders.values.view(np.uint16)[shared[: offsets[-1]]], offsets)
+    yield {"shard": bucket["shard"], "roster": bucket["roster"], "sharers": sharers.to_binary()}
+
+
+def _tally(shard: pa.RecordBatch) -> Iterator[Columns]:
+    ids, n_shingles, n_alone = Ragged.of_binary(shard["roster"]).values.view(np.int64).reshape(3, -1)
+    n_shared = np.bincount(Ragged.of_binary(shard["sharers"]).values.view(np.uint16), minlength=len(ids))
+    yield {"id": ids.copy(), "n_shingles": n_shingles.copy(), "n_own": n_alone - n_shared}

@@ -20,6 +20,9 @@ Columns = Mapping[str, object]
 # Text that a task works on at a time. Its arrays take some tens of times as much memory.
 SHARD_BYTES = 4 << 20
 
+# So that 16 bits can number the rows of a shard.
+_SHARD_ROWS = 1 << 16
+
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to each partition. It yields columns by name; any it leaves out are null."""
@@ -76,7 +79,8 @@ def annotate(
 def shards(batches: Batches, shard_bytes: int = SHARD_BYTES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Runs of rows with their binary column ``text``: at most ``shard_bytes`` of it, plus one whole text."""
     for batch in batches:
-        for rows in runs(batch, changes(Ragged.of_binary(batch["text"]).offsets[:-1] // shard_bytes)):
+        starts = Ragged.of_binary(batch["text"]).offsets[:-1]
+        for rows in runs(batch, changes(starts // shard_bytes, np.arange(len(starts)) // _SHARD_ROWS)):
             yield rows, Ragged.of_binary(rows["text"])
 
 
