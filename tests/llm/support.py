@@ -22,7 +22,10 @@ CLASHING = (
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
-    columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    columns = {
+        "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
+        "text": pa.array(texts, pa.string()),
+    }
     return spark.createDataFrame(pa.table(columns))
 
 

@@ -4,7 +4,14 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, plain_overlap, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    documents,
+    plain_overlap,
+    prose,
+    with_clashing_columns,
+)
 from tillstar.llm.decontamination import find_contamination, remove_contamination
 from tillstar.llm.queries import benchmark_overlap
 
@@ -28,10 +35,21 @@ def test_dense_overlaps_and_odd_rows_match_brute_force(spark, sizes):
     rng = random.Random(1)
 
     def babble(n_words: int) -> str:
-        return "".join(rng.choice(["a", "B", "c", "É", "é", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        return "".join(
+            rng.choice(["a", "B", "c", "É", "é", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words)
+        )
 
     items = [(number % 25, babble(rng.randint(2, 9))) for number in range(30)]
-    items += [(40, None), (41, "?!"), (None, "one two"), (42, "ab ab"), (42, "ab ab"), (43, "ab AB"), (44, "absent a"), (45, "x ünïcödé")]
+    items += [
+        (40, None),
+        (41, "?!"),
+        (None, "one two"),
+        (42, "ab ab"),
+        (42, "ab ab"),
+        (43, "ab AB"),
+        (44, "absent a"),
+        (45, "x ünïcödé"),
+    ]
     texts = ODD_TEXTS * 2 + [babble(rng.randint(0, 40)) for _ in range(100)] + [prose(rng, 50_000) + " one two"]
     found = find_contamination(documents(spark, texts), benchmark(spark, items), window=4, **sizes).orderBy("doc_id")
     assert [(row.n_words, row.n_hit, row.item_ids) for row in found.collect()] == plain_overlap(texts, items, 4)

@@ -29,7 +29,9 @@ def test_every_link_is_found_once_across_cell_borders_and_tiles(spark):
     components = smallest_reachable(ids, [(ids[one], ids[other]) for one, other in np.argwhere(linked)])
 
     table = embeddings(spark, zip(ids, vectors.tolist(), labels.tolist()))
-    expected = {vec_id: (n, components[vec_id], components[vec_id] == vec_id) for vec_id, n in zip(ids, linked.sum(axis=1))}
+    expected = {
+        vec_id: (n, components[vec_id], components[vec_id] == vec_id) for vec_id, n in zip(ids, linked.sum(axis=1))
+    }
     assert result(find_similar_embeddings(table, 0.98, Cells(sample_size=200, block_rows=32))) == expected
 
 
@@ -44,7 +46,9 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
 
 
 def test_dropping_keeps_the_smallest_id_with_its_columns(spark):
-    kept = drop_similar_embeddings(with_clashing_columns(embeddings(spark, [(2, [1.0], 1), (1, [1.0], 1), (3, [-1.0], 1)])))
+    kept = drop_similar_embeddings(
+        with_clashing_columns(embeddings(spark, [(2, [1.0], 1), (1, [1.0], 1), (3, [-1.0], 1)]))
+    )
     assert sorted(row.vec_id for row in kept.collect()) == [1, 3]
     assert_clashing_columns_kept(kept)
 

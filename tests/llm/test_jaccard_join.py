@@ -59,8 +59,12 @@ def test_groups_are_exact_when_neighbourhoods_outgrow_a_block(spark, tangled):
 def test_pairs_lose_no_link_between_different_texts(spark, tangled):
     firsts = {text: doc_id for doc_id, text in sorted(tangled.items(), reverse=True)}
     expected = plain_links({doc_id: text for text, doc_id in firsts.items()}, 3, 80)
-    expected |= {(firsts[text], doc_id) for doc_id, text in tangled.items() if firsts[text] != doc_id and (text or "").split()}
-    pairs = similar_pairs(documents(spark, list(tangled.values()), list(tangled)), Similarity(3, 80, block_documents=8)).collect()
+    expected |= {
+        (firsts[text], doc_id) for doc_id, text in tangled.items() if firsts[text] != doc_id and (text or "").split()
+    }
+    pairs = similar_pairs(
+        documents(spark, list(tangled.values()), list(tangled)), Similarity(3, 80, block_documents=8)
+    ).collect()
     assert sorted(pair[:2] for pair in pairs) == sorted(expected)
     assert min(pair.jaccard for pair in pairs) == 0.8
 

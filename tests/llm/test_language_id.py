@@ -33,7 +33,9 @@ def test_held_out_documents_get_their_language_without_their_labels_being_read(s
 
 
 def test_the_whole_of_a_very_long_text_decides(spark, corpus, model):
-    english, german = (" ".join(row.text for row in corpus.where(corpus.lang == lang).collect()) for lang in ("en", "de"))
+    english, german = (
+        " ".join(row.text for row in corpus.where(corpus.lang == lang).collect()) for lang in ("en", "de")
+    )
     [row] = identify_languages(documents(spark, [english[:100_000] + german[:150_000] * 2]), model).collect()
     assert row.lang_pred == "de" and 0.6 < row.score < 0.85
 
@@ -49,7 +51,9 @@ def test_texts_without_a_letter_are_undetermined_and_repeated_rows_agree(spark,
 
 
 def test_the_model_does_not_depend_on_partitioning(corpus):
-    one, other = (train_language_model(docs, 20, schedule=Schedule(steps=5)) for docs in (corpus, corpus.repartition(7)))
+    one, other = (
+        train_language_model(docs, 20, schedule=Schedule(steps=5)) for docs in (corpus, corpus.repartition(7))
+    )
     assert all(np.array_equal(one.network.weights[name], weights) for name, weights in other.network.weights.items())
 
 

@@ -59,12 +59,18 @@ def test_every_paragraph_of_a_very_long_text_is_read(spark, model):
 def test_odd_rows_state_no_licence_and_repeated_rows_agree(spark, model):
     docs = documents(spark, ODD_TEXTS + ["All rights reserved."] * 2, [None] * len(ODD_TEXTS) + [1, 1])
     found = scan_licences(with_clashing_columns(docs).withColumn("licence", docs.doc_id), model)
-    assert [row.licence for row in found.orderBy("doc_id").collect()] == ["unknown"] * len(ODD_TEXTS) + ["proprietary"] * 2
+    assert [
+        row.licence for row in found.orderBy("doc_id").collect()
+    ] == ["unknown"] * len(ODD_TEXTS) + ["proprietary"] * 2
     assert_clashing_columns_kept(found)
 
 
 def test_scanning_neither_shuffles_nor_runs_python(spark, model, sample_dir):
-    plan = scan_licences(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)._jdf.queryExecution().executedPlan()
+    plan = (
+        scan_licences(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)
+        ._jdf.queryExecution()
+        .executedPlan()
+    )
     assert not any(word in plan.toString() for word in ("Exchange", "Python", "Arrow"))
 
 

@@ -25,7 +25,9 @@ def test_every_stage_catches_what_is_planted_for_it_and_keeps_the_rest(spark, da
     def fresh(n_words: int) -> str:
         return " ".join(rng.choices(words, k=n_words))
 
-    original, passage, question = fresh(300), fresh(60), max(pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist(), key=len)
+    original, passage, question = fresh(300), fresh(60), max(
+        pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist(), key=len
+    )
     planted = {
         1001: original,
         1002: original,
@@ -38,7 +40,9 @@ def test_every_stage_catches_what_is_planted_for_it_and_keeps_the_rest(spark, da
         **dict(enumerate(ODD_TEXTS, start=2000)),
     }
     extra = documents(spark, [*planted.values(), original, fresh(50)], [*planted, 1001, None])
-    docs = with_clashing_columns(corpus.unionByName(extra.withColumn("n_chars", F.length("text")), allowMissingColumns=True))
+    docs = with_clashing_columns(
+        corpus.unionByName(extra.withColumn("n_chars", F.length("text")), allowMissingColumns=True)
+    )
 
     texts = {}
     for name, function in corpus_pipeline.STAGES[:-1]:

@@ -37,21 +37,28 @@ def test_the_sample_corpus_fills_24_shards_evenly_without_python(spark, sample_d
 def test_a_hot_key_spans_shards_in_order_whatever_the_sample(spark):
     rng = random.Random(1)
     sources = rng.choices(["hot", "hot", None, "a", "z"], k=3000)
-    table = spark.createDataFrame(pa.table({"source": sources, "n": range(3000), "size": [int(rng.paretovariate(2)) for _ in sources]}))
+    table = spark.createDataFrame(
+        pa.table({"source": sources, "n": range(3000), "size": [int(rng.paretovariate(2)) for _ in sources]})
+    )
     rows = assign_shards(table, 10, ["source", "n"], "size").orderBy("source", "n").collect()
     assert_balanced(rows, 10)
     assert [(row.shard, row.slot) for row in rows] == sorted((row.shard, row.slot) for row in rows)
-    assert assign_shards(table.repartition(5), 10, ["source", "n"], "size", samples_per_range=1).orderBy("source", "n").collect() == rows
+    again = assign_shards(table.repartition(5), 10, ["source", "n"], "size", samples_per_range=1)
+    assert again.orderBy("source", "n").collect() == rows
 
 
 def test_overfull_ranges_are_cut_again_until_only_single_keys_are_heavy(spark):
-    keyed = spark.range(4000).select(F.struct(F.least("id", F.lit(3000))).alias("key"), F.lit(1).alias("size"), F.lit(0.02).alias("load"))
+    keyed = spark.range(4000).select(
+        F.struct(F.least("id", F.lit(3000))).alias("key"), F.lit(1).alias("size"), F.lit(0.02).alias("load")
+    )
     _, ranges = split_into_ranges(keyed, samples_per_range=1)
     assert [row.n_rows for row in ranges.where("load > 2.001").collect()] == [1000]
 
 
 def test_ties_nulls_and_clashing_names(spark):
-    table = spark.createDataFrame(pa.table({"k": [1] * 50 + [None] * 3, "size": [4] * 50 + [None, -5, 0], "shard": ["old"] * 53}))
+    table = spark.createDataFrame(
+        pa.table({"k": [1] * 50 + [None] * 3, "size": [4] * 50 + [None, -5, 0], "shard": ["old"] * 53})
+    )
     sharded = assign_shards(with_clashing_columns(table), 5, ["k"], "size")
     assert_balanced(sharded.collect(), 5)
     assert_clashing_columns_kept(sharded)

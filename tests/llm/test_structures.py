@@ -71,7 +71,9 @@ def test_every_repeated_window_lies_in_a_run_that_is_not_unique(texts, sizes):
         for run, (owner, first, end) in enumerate(zip(runs.owner, runs.first, runs.end))
         for start in range(first, end)
     ]
-    assert [content for content, _ in found] == [text[i : i + window] for text in texts for i in range(len(text) - window + 1)]
+    assert [content for content, _ in found] == [
+        text[i : i + window] for text in texts for i in range(len(text) - window + 1)
+    ]
     for (one, one_run), (other, other_run) in combinations(found, 2):
         if one == other:
             assert runs.fingerprint[one_run] == runs.fingerprint[other_run]
@@ -102,7 +104,9 @@ def test_divide_skip_finds_exactly_the_similar_pairs(sets, percent):
 
 
 @many
-@given(st.lists(st.one_of(st.none(), st.text("aAbÉ \t\n\x1c\xa0", max_size=25)), min_size=1, max_size=5), st.integers(1, 5))
+@given(
+    st.lists(st.one_of(st.none(), st.text("aAbÉ \t\n\x1c\xa0", max_size=25)), min_size=1, max_size=5), st.integers(1, 5)
+)
 def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     hashed = shingle_sets(Ragged.of_binary(pa.array(texts, pa.string()).cast(pa.binary())), width)
     plain = [plain_shingles(text, width) for text in texts]

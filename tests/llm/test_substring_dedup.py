@@ -51,7 +51,9 @@ def test_a_passage_in_most_documents_is_split_over_buckets_and_still_exact(spark
 def test_repeated_rows_are_one_document_and_null_ids_take_no_part(spark):
     text = prose(random.Random(3), 50, "abc")
     found = find_repeats(with_clashing_columns(documents(spark, [text] * 5, [None, 1, 1, 2, 2])))
-    assert sorted((row.doc_id or 0, len(row.spans)) for row in found.collect()) == [(0, 0), (1, 0), (1, 0), (2, 1), (2, 1)]
+    assert sorted(
+        (row.doc_id or 0, len(row.spans)) for row in found.collect()
+    ) == [(0, 0), (1, 0), (1, 0), (2, 1), (2, 1)]
     assert_clashing_columns_kept(found, but=["spans"])
 
 

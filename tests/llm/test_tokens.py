@@ -60,7 +60,10 @@ def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(spark, tmp_pat
 
 def test_the_store_returns_the_sample_corpus_and_its_dictionary_pays(spark, sample_dir, sample_texts, tmp_path):
     ids = plain_ids(WORD_BPE, sample_texts.values(), 1)
-    expected = [(doc_id, start, len(own), crc32(packed(own))) for doc_id, start, own in zip(sample_texts, accumulate(map(len, ids), initial=0), ids)]
+    expected = [
+        (doc_id, start, len(own), crc32(packed(own)))
+        for doc_id, start, own in zip(sample_texts, accumulate(map(len, ids), initial=0), ids)
+    ]
     assert sorted(map(tuple, token_store(spark, sample_dir, str(tmp_path)).collect())) == expected
 
     stored = sum(file.stat().st_size for file in tmp_path.glob("*.ids"))

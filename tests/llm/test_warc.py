@@ -30,7 +30,17 @@ def raw_record(name: str | None, kind: str, *concurrent: str, block: bytes = b""
 @pytest.mark.usefixtures("as_if_large")
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_page(spark, tmp_path):
     lookalike = "WARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
-    htmls = [None, "", "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, lookalike, "\r\n\r\nlong " * 900_000] + [lookalike] * 40
+    htmls = [
+        None,
+        "",
+        "",
+        "é" * 50,
+        "é" * 50,
+        "x" * 99,
+        "x" * 99,
+        lookalike,
+        "\r\n\r\nlong " * 900_000,
+    ] + [lookalike] * 40
     urls = [None, "", "http://example.com/a b\r\nWARC-Type: request", "https://example.org/é?q=1#top"]
     rows = [(20 - number, urls[number % 4], html) for number, html in enumerate(htmls)]
     pq.write_table(pages(rows + rows[3:6]), tmp_path / "pages.parquet")
@@ -68,9 +78,15 @@ def test_payloads_come_back_whole_from_records_that_are_gzip_members(spark, tmp_
 
 def test_transactions_are_assembled_across_archives_whichever_way_they_link(spark, tmp_path):
     (tmp_path / "one.warc").write_bytes(
-        raw_record("r1", "response") + raw_record("q2", "request") + raw_record("m1", "metadata", "q1") + raw_record(None, "request")
+        raw_record("r1", "response") + raw_record("q2", "request") + raw_record(
+            "m1", "metadata", "q1"
+        ) + raw_record(None, "request")
     )
-    second = [raw_record("q1", "request", "r1"), raw_record("r2", "response", "q2", "r1"), raw_record("m2", "metadata", "r2", "r1")]
+    second = [
+        raw_record("q1", "request", "r1"),
+        raw_record("r2", "response", "q2", "r1"),
+        raw_record("m2", "metadata", "r2", "r1"),
+    ]
     second += [raw_record("lost", "metadata", "absent"), raw_record("v", "revisit"), raw_record("q1", "request", "r1")]
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
 
@@ -98,11 +114,20 @@ def test_a_capture_with_very_many_members_continues_in_further_rows(spark, tmp_p
 
 def test_damage_is_reported_after_the_records_that_could_be_read(spark, tmp_path):
     sound = raw_record("r", "response", block=b"x" * 50)
-    damaged = {"cut.warc": sound + sound[:-20], "junk.warc": sound + b"junk", "cut.warc.gz": gzip.compress(sound) + gzip.compress(sound)[:30]}
+    damaged = {
+        "cut.warc": sound + sound[:-20],
+        "junk.warc": sound + b"junk",
+        "cut.warc.gz": gzip.compress(sound) + gzip.compress(sound)[:30],
+    }
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
-    found = [(Path(row.archive).name, row.record_type, row.record_offset) for row in read_records(spark, str(tmp_path)).collect()]
-    assert sorted(found) == sorted((name, *entry) for name in damaged for entry in [("response", 0), ("damaged", len(sound))])
+    found = [
+        (Path(row.archive).name, row.record_type, row.record_offset)
+        for row in read_records(spark, str(tmp_path)).collect()
+    ]
+    assert sorted(found) == sorted(
+        (name, *entry) for name in damaged for entry in [("response", 0), ("damaged", len(sound))]
+    )
 
 
 def test_an_empty_table_gives_no_captures(spark, tmp_path):

@@ -66,7 +66,7 @@ def merge(shards: Sequence[Transform], max_depth: int) -> tuple[Transform, np.nd
 
 
 class _Interleave:
-    """The merged order as blocks of rows that are still tied. Block ``b`` fills ``size[b]`` places from ``start[b]``."""
+    """The merged order as blocks of still tied rows. Block ``b`` fills ``size[b]`` places from ``start[b]``."""
 
     def __init__(self, rows: np.ndarray, common: np.ndarray):
         opens = common < _HEAD_SYMBOLS
@@ -79,24 +79,28 @@ class _Interleave:
         self._add_blocks(rows, starts, np.diff(starts, append=len(rows)), False)
 
     def refine(self, rows: np.ndarray, continuations: np.ndarray, depth: int) -> np.ndarray:
-        """Order ``rows``, tied on ``depth`` symbols, as their continuations are. Returns those that left their block.
+        """Order ``rows``, tied on ``depth`` symbols, as their continuations are. Returns those that moved.
 
         One part of each block stays behind and need not be read: the rows that were not given, or else the
         largest part (as in Hopcroft, 1971). So a copy that diverges from thousands costs one row, not thousands.
         """
+        # A part is the rows of one block whose continuations share a block. The rest is the rows not given.
         blocks, sources = self._block_of[rows], self._block_of[continuations]
         first = np.flatnonzero(changes(blocks, sources))
-        sizes, is_after, opens = np.diff(first, append=len(rows)), self._is_after[sources[first]], changes(blocks[first])
+        sizes, is_after = np.diff(first, append=len(rows)), self._is_after[sources[first]]
+        opens = changes(blocks[first])
         first_part, whose = np.flatnonzero(opens), np.cumsum(opens) - 1
         blocks = blocks[first[first_part]]
         low, size = self._start[blocks], self._size[blocks]
         rest = size - np.diff(first[first_part], append=len(rows))
 
+        # The parts keep their order, and the rest lies between those before it and those after it.
         starts = first + (low - first[first_part])[whose] + is_after * rest[whose]
         self.common[starts[starts > low[whose]]] = depth
         rest_start = low + np.add.reduceat(sizes * ~is_after, first_part)
         self.common[rest_start[(rest > 0) & (rest_start > low)]] = depth
 
+        # Size and start travel in one number, so that the greatest of them is the largest part.
         staying = np.where(rest > 0, rest << 32 | rest_start, np.maximum.reduceat(sizes << 32 | starts, first_part))
         self._size[blocks], self._start[blocks] = staying >> 32, staying & 0xFFFFFFFF
         side = starts - (staying & 0xFFFFFFFF)[whose]

@@ -87,7 +87,8 @@ class ByteCNN:
         for step, batch in enumerate(batches, start=1):
             visible = random.integers(length // 16, 3 * length, (len(batch), 1))
             gradients = self.gradients(np.where(np.arange(length) < visible, windows[batch], PADDING), labels[batch])
-            rate = schedule.learning_rate * (1 - (step - 1) / schedule.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            bias_correction = (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            rate = schedule.learning_rate * (1 - (step - 1) / schedule.steps) * bias_correction
             for name, gradient in gradients.items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.001 * (gradient**2 - squares[name])

@@ -150,12 +150,18 @@ def _compare(threshold: float, tile: pa.RecordBatch) -> Iterator[Columns]:
     # A pair is counted once: residents of one block in one order, mutual visitors in the earlier of their cells.
     visited = Ragged.of_lists(tile["visited"])
     returned = np.isin(host << 32 | home[guest], visited.owners() << 32 | visited.values)
-    counted = np.where(home[guest] == cell, (row_block != column_block) | (host < guest), ~returned | (cell < home[guest]))
+    counted = np.where(
+        home[guest] == cell, (row_block != column_block) | (host < guest), ~returned | (cell < home[guest])
+    )
     host, guest = host[counted], guest[counted]
 
     n_links = np.bincount(host, n_copies[guest], len(ids)) + np.bincount(guest, n_copies[host], len(ids))
     linked = np.flatnonzero(n_links)
-    yield {"id": ids[linked], "root": ids[_roots(len(ids), host, guest)[linked]], "n_links": n_links[linked].astype(np.int64)}
+    yield {
+        "id": ids[linked],
+        "root": ids[_roots(len(ids), host, guest)[linked]],
+        "n_links": n_links[linked].astype(np.int64),
+    }
 
 
 def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -19,9 +19,15 @@ def find_copies(rows: DataFrame) -> DataFrame:
     that share an id, that with the greatest digest counts. Rows without an id are left out.
     """
     digests = stage(rows.where("id IS NOT NULL").groupBy("id").agg(F.max("digest").alias("digest")))
-    groups = digests.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    groups = (
+        digests.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    )
     matched = lookup(digests, stage(groups.where("n > 1")), ["digest"], "left")
-    return stage(matched.selectExpr("id", "digest", "coalesce(first, id) AS representative", "coalesce(n, 1) AS n_copies"))
+    return stage(
+        matched.selectExpr("id", "digest", "coalesce(first, id) AS representative", "coalesce(n, 1) AS n_copies")
+    )
 
 
 def representatives(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -48,11 +54,17 @@ def deal_into_tiles(members: DataFrame, keys: Sequence[str], active: Column, loa
     )
     sized = lookup(members, stage(sizes.where("group_load > 1").drop("group_load")), keys, "left")
     n_active, n_passive, draw = F.col("n_active"), F.col("n_passive"), F.xxhash64("id")
-    block = F.when(n_active.isNull(), 0).when(active, F.pmod(draw, n_active)).otherwise(n_active + F.pmod(draw, n_passive))
+    block = (
+        F.when(n_active.isNull(), 0)
+        .when(active, F.pmod(draw, n_active))
+        .otherwise(n_active + F.pmod(draw, n_passive))
+    )
     n_partners = F.when(n_active.isNull(), 1).when(active, n_active + n_passive).otherwise(n_active)
     return (
         sized.where(n_partners > 0)
-        .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
+        .select(
+            *members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
+        )
         .withColumns({"row_block": F.least("block", "partner"), "column_block": F.greatest("block", "partner")})
         .drop("partner")
     )

@@ -102,7 +102,9 @@ class _Search:
         self.copies = find_copies(rows)
         self.sizes = stage(count_shingles(representatives(rows, self.copies), similarity.width, total_bytes))
         hopeful = self.sizes.where(F.col("n_shingles") - F.col("n_own") >= self._least_overlap())
-        self._sets = stage(with_shingles(representatives(rows, self.copies.join(hopeful, "id", "semi")), similarity.width))
+        self._sets = stage(
+            with_shingles(representatives(rows, self.copies.join(hopeful, "id", "semi")), similarity.width)
+        )
         self._members = stage(self._neighbourhoods(hopeful))
 
     def spanning_links(self) -> DataFrame:
@@ -124,28 +126,35 @@ class _Search:
         if heavy.isEmpty():
             return found.select("id", "root")
 
-        reached = lookup(found, heavy, ["anchor"]).selectExpr("anchor", "id", "load", "root = leader AS joined").distinct()
+        reached = (
+            lookup(found, heavy, ["anchor"])
+            .selectExpr("anchor", "id", "load", "root = leader AS joined")
+            .distinct()
+        )
         tiles = deal_into_tiles(stage(reached), ["anchor"], ~F.col("joined"), F.col("load"))
         return found.union(self._components(tiles, ["anchor", *TILE])).select("id", "root")
 
     def all_links(self) -> DataFrame:
         tiles = deal_into_tiles(self._members, ["anchor"], F.lit(True), F.col("load")).join(self._sets, "id")
         search = partial(_links_of_tile, self._similarity.percent)
-        return map_groups(tiles, ["anchor", *TILE], search, "doc_id long, other_id long, jaccard double", ["id"]).distinct()
+        links = map_groups(tiles, ["anchor", *TILE], search, "doc_id long, other_id long, jaccard double", ["id"])
+        return links.distinct()
 
     def _least_overlap(self) -> Column:
         return F.expr(f"(n_shingles * {self._similarity.percent} + 99) div 100")
 
     def _neighbourhoods(self, sizes: DataFrame) -> DataFrame:
-        """(anchor, id), with the share of a block that the document takes and how common its rarest shingles are."""
+        """(anchor, id), with the share of a block that the document takes and how common its shingles are."""
         postings = self._sets.select("id", F.explode("shingles").alias("shingle"))
         lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("id").alias("anchor"))
         # Ordering lists of equal length by their anchor lets a document count them rather than list them.
         shared = postings.join(stage(lists.where("length > 1")).hint("shuffle_hash"), "shingle")
         tiers = shared.groupBy("id", "length", "anchor").count().join(sizes, "id")
         from_commonest = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("length"), F.desc("anchor")))
-        load = F.greatest(F.col("n_shingles") / self._similarity.block_shingles, F.lit(1 / self._similarity.block_documents))
-        centrality = F.sum(F.col("count") * (1 - 1 / F.col("length"))).over(Window.partitionBy("id")) / F.col("n_shingles")
+        load = F.greatest(
+            F.col("n_shingles") / self._similarity.block_shingles, F.lit(1 / self._similarity.block_documents)
+        )
+        centrality = F.expr("sum(count * (1 - 1 / length)) OVER (PARTITION BY id) / n_shingles")
         return (
             tiers.withColumns({"in_prefix": from_commonest >= self._least_overlap(), "centrality": centrality})
             .where("in_prefix")
@@ -157,7 +166,9 @@ class _Search:
         """For each member of each group, the ``root`` it reaches there. Members marked as joined come first."""
         loaded = members.select(*keys, "id", "load", "joined").join(self._sets, "id")
         search = partial(_components_of_block, self._similarity.percent)
-        return stage(map_groups(loaded, keys, search, "anchor long, id long, load double, root long", [F.desc("joined"), "id"]))
+        return stage(
+            map_groups(loaded, keys, search, "anchor long, id long, load double, root long", [F.desc("joined"), "id"])
+        )
 
 
 def _components_of_block(percent: int, block: pa.RecordBatch) -> Iterator[Columns]:

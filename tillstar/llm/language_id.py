@@ -29,7 +29,9 @@ class LanguageModel:
     def shares(self, texts: Ragged) -> np.ndarray:
         """For each whole text, the mean over its windows of each language's probability."""
         windows, owner = cut_windows(texts, self.network.architecture.window, overlap=self.network.reach - 1)
-        sums = np.add.reduceat(self.network.predict(windows), np.searchsorted(owner, np.arange(len(texts))), dtype=float)
+        sums = np.add.reduceat(
+            self.network.predict(windows), np.searchsorted(owner, np.arange(len(texts))), dtype=float
+        )
         return sums / sums.sum(axis=1, keepdims=True)
 
 
@@ -47,7 +49,9 @@ def train_language_model(
     language, and from at most ``max_documents`` in all. Hashes choose it, so the model does not depend on
     partitioning. The default network and schedule suit a handful of languages; raise filters and steps for more.
     """
-    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw"))
+    rows = labelled.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw")
+    )
     rates = stage(rows.groupBy("lang").agg(F.ceil(F.count("*") / documents_per_language).alias("every")))
     chosen = lookup(rows, rates, ["lang"]).where((F.pmod(F.xxhash64("draw"), "every") == 0) & _has_letter())
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
@@ -70,7 +74,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     and 0. The new columns replace any of the same names; ``keep`` lists the others to return, by default all.
     An empty table gives no rows.
     """
-    return annotate(docs, partial(_predict, model), "lang_pred string, score double", keep, [_has_letter().alias("readable")])
+    return annotate(
+        docs, partial(_predict, model), "lang_pred string, score double", keep, [_has_letter().alias("readable")]
+    )
 
 
 def _has_letter() -> Column:

@@ -5,7 +5,6 @@ pairs. Its weights become a constant of the query, so scanning is one Spark SQL
 """
 
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from zlib import crc32
@@ -24,7 +23,9 @@ from tillstar.sources.scratch import scratch_scope, stage
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 
 # A paragraph with none of these is taken as an example of text that states no licence.
-_LICENCE_CUES = r"(?i)licen[cs]|copyright|rights|permi(ssion|tted)|public domain|creative commons|\bcc[ 0-]|[gm]pl|bsd|apache"
+_LICENCE_CUES = (
+    r"(?i)licen[cs]|copyright|rights|permi(ssion|tted)|public domain|creative commons|\bcc[ 0-]|[gm]pl|bsd|apache"
+)
 
 # Spark searches a constant map from end to end, so the weights are dealt into this many small maps.
 _WEIGHT_MAPS = 512
@@ -50,19 +51,23 @@ class LicenceModel:
         for gram, weights in self.weights.items():
             maps[crc32(gram.encode()) % _WEIGHT_MAPS][gram] = weights
         table = _constant(maps, "array<map<string, array<double>>>")
-        rows = F.transform(grams, lambda gram: F.try_element_at(table[(F.crc32(gram) % _WEIGHT_MAPS).cast("int")], gram))
+        rows = F.transform(
+            grams, lambda gram: F.try_element_at(table[(F.crc32(gram) % _WEIGHT_MAPS).cast("int")], gram)
+        )
         start = _constant(self.intercepts, "array<double>")
         return F.aggregate(F.array_compact(rows), start, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
 
     def template_similarity(self, family: Column, grams: Column) -> Column:
         """The largest share of any one of the family's templates' words and word pairs that ``grams`` hold."""
         texts = _constant(self.templates, "map<string, array<string>>")
-        words = F.transform(F.try_element_at(texts, family), _words)
-        shares = F.transform(F.transform(words, _grams), lambda own: F.try_divide(F.size(F.array_intersect(own, grams)), F.size(own)))
+        templates = F.transform(F.transform(F.try_element_at(texts, family), _words), _grams)
+        shares = F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(own, grams)), F.size(own)))
         return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
-def example_paragraphs(docs: DataFrame, sample_documents: int = 200, max_negatives: int = 2000, variants: int = 4) -> DataFrame:
+def example_paragraphs(
+    docs: DataFrame, sample_documents: int = 200, max_negatives: int = 2000, variants: int = 4
+) -> DataFrame:
     """Labelled rows (paragraph, family) for a corpus that has no labels of its own.
 
     They are the built-in notices, each also in ``variants`` - 1 forms that lack a random tenth of its words, and
@@ -93,13 +98,19 @@ def train_licence_model(
     the unknown class are those under which it is most likely. At most ``max_features`` words and pairs are used.
     """
     with scratch_scope(labelled.sparkSession):
-        sample = labelled.select("family", "paragraph").dropna().orderBy(F.xxhash64("paragraph"), "family").limit(max_examples)
-        sample = stage(sample.select("family", _words(F.col("paragraph")).alias("words"), F.monotonically_increasing_id().alias("serial")))
+        shuffled = labelled.select("family", "paragraph").dropna().orderBy(F.xxhash64("paragraph"), "family")
+        sample = shuffled.limit(max_examples).select("family", _words(F.col("paragraph")).alias("words"))
+        sample = stage(sample.withColumn("serial", F.monotonically_increasing_id()))
         stating = sample.where(F.col("family") != UNKNOWN).coalesce(1)
         families = [UNKNOWN, *sorted(row.family for row in stating.select("family").distinct().collect())]
         if len(families) == 1:
             raise ValueError("no example names a licence family")
-        used = stating.select(F.explode("words").alias("word")).where(~F.col("word").isin(*STOP_WORDS)).groupBy("word").count()
+        used = (
+            stating.select(F.explode("words").alias("word"))
+            .where(~F.col("word").isin(*STOP_WORDS))
+            .groupBy("word")
+            .count()
+        )
         words = [row.word for row in used.orderBy(F.desc("count"), "word").take(max_features)]
 
         examples = sample.coalesce(1).withColumn("known", _known(F.col("words"), words)).select(
@@ -107,7 +118,8 @@ def train_licence_model(
             _grams(F.col("known")).alias("grams"),
             (F.col("serial") % 5 == 4).alias("held_out"),
         )
-        model = LicenceModel(families, words, *_fit(examples.where("NOT held_out"), len(families), max_features), templates or licence_notices.templates())
+        weights, intercepts = _fit(examples.where("NOT held_out"), len(families), max_features)
+        model = LicenceModel(families, words, weights, intercepts, templates or licence_notices.templates())
         return _calibrated(model, examples.where("held_out"))
 
 
@@ -135,11 +147,12 @@ def scan_licences(
         lambda text, number: F.struct(number.alias("paragraph"), _words(text).alias("words")),
     )
     paragraphs = extended(paragraphs, known=lambda p: _known(p["words"], model.words))
+    families = F.lit(list(model.families))
     classified = extended(
         F.filter(paragraphs, lambda p: F.size(p["known"]) > 0),
         logits=lambda p: model.logits(_grams(p["known"])),
         odds=lambda p: _odds(p["logits"], F.lit(model.temperature), F.lit(model.unknown_bias)),
-        family=lambda p: F.element_at(F.lit(list(model.families)), F.array_position(p["odds"], F.array_max(p["odds"])).cast("int")),
+        family=lambda p: F.element_at(families, F.array_position(p["odds"], F.array_max(p["odds"])).cast("int")),
         probability=lambda p: F.array_max(p["odds"]) / _total(p["odds"]),
     )
     compared = extended(
@@ -151,7 +164,9 @@ def scan_licences(
     notices = F.transform(compared, lambda p: p.dropFields("words", "known", "logits", "odds", "grams"))
 
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
-    best = F.array_max(F.transform(confirmed, lambda n: F.struct(n["probability"].alias("p"), n["family"].alias("family"))))
+    best = F.array_max(
+        F.transform(confirmed, lambda n: F.struct(n["probability"].alias("p"), n["family"].alias("family")))
+    )
     return docs.select(carried(docs, None, ["notices", "families", "licence"]), notices.alias("notices")).select(
         "carried.*",
         "notices",
@@ -161,9 +176,10 @@ def scan_licences(
 
 
 def _fit(examples: DataFrame, n_classes: int, max_features: int) -> tuple[dict[str, list[float]], list[float]]:
-    vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=max_features, minDF=2, binary=True).fit(examples)
+    vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=max_features, minDF=2, binary=True)
+    vectorizer = vectorizer.fit(examples)
     nominal = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, aggregationDepth=2)
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
     fitted = regression.fit(vectorizer.transform(examples).withMetadata("label", nominal))
     weights = fitted.coefficientMatrix.toArray().T.round(3).tolist()
     return dict(zip(vectorizer.vocabulary, weights)), fitted.interceptVector.toArray().round(3).tolist()
@@ -177,7 +193,12 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
         .withColumn("odds", _odds(F.col("logits"), F.col("temperature"), F.col("unknown_bias")))
     )
     loss = F.avg(-F.log(F.get("odds", F.col("label")) / _total(F.col("odds")) + 1e-12)).alias("loss")
-    best = trials.groupBy("temperature", "unknown_bias").agg(loss).orderBy("loss", "temperature", "unknown_bias").first()
+    best = (
+        trials.groupBy("temperature", "unknown_bias")
+        .agg(loss)
+        .orderBy("loss", "temperature", "unknown_bias")
+        .first()
+    )
     return replace(model, temperature=best.temperature, unknown_bias=best.unknown_bias) if best else model
 
 
@@ -208,7 +229,9 @@ def _odds(logits: Column, temperature: Column, unknown_bias: Column) -> Column:
     """Numbers in proportion to the calibrated probabilities."""
     return F.transform(
         logits,
-        lambda logit, place: F.exp((logit - F.array_max(logits)) / temperature + F.when(place == 0, unknown_bias).otherwise(0)),
+        lambda logit, place: F.exp(
+            (logit - F.array_max(logits)) / temperature + F.when(place == 0, unknown_bias).otherwise(0)
+        ),
     )
 
 

@@ -55,7 +55,9 @@ def fingerprint_runs(texts: Ragged, window: int, gram: int) -> Runs:
     owner = texts.row_of(runs.offsets[:-1])
     whole = np.flatnonzero(runs.offsets[:-1] < window_ends[owner])
     origin = texts.offsets[owner[whole]]
-    return Runs(owner[whole], runs.offsets[whole] - origin, runs.offsets[whole + 1] - origin, runs.values[whole], recurs[whole])
+    return Runs(
+        owner[whole], runs.offsets[whole] - origin, runs.offsets[whole + 1] - origin, runs.values[whole], recurs[whole]
+    )
 
 
 def _gram_hashes(content: np.ndarray, gram: int) -> np.ndarray:

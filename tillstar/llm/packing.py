@@ -67,7 +67,9 @@ class BestFit:
             node //= 2
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024, pool_bytes: int = 32 << 20) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024, pool_bytes: int = 32 << 20
+) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids, sequence_id and offset.
 
     A pool takes the pieces of about ``pool_bytes`` of text. Pools lose little against one global packing,

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.llm.ragged import Ragged, changes, ranges, run_ends
 from tillstar.llm.tasks import Columns, map_groups, map_shards

@@ -29,7 +29,9 @@ def bytes_outside(content: Column, spans: Column) -> Column:
     """The binary ``content`` without its ordered, disjoint ``spans``."""
     kept_from = F.concat(F.array(F.lit(0)), spans["end"])
     kept_to = F.concat(spans["start"], F.array(F.octet_length(content)))
-    parts = F.zip_with(kept_from, kept_to, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+    parts = F.zip_with(
+        kept_from, kept_to, lambda start, end: F.substring(content, start + 1, end - start).cast("string")
+    )
     return F.when(F.size(spans) > 0, F.array_join(parts, "").cast("binary")).otherwise(content)
 
 

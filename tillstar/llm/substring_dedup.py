@@ -51,7 +51,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 256
     document and get the same spans; a row without an id has none and hides nothing. A column ``spans`` is
     replaced, and an empty table gives no rows. A task merges about ``bucket_bytes`` of passages at a time.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.lit(0).alias("start"), utf8().alias("text"))
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.lit(0).alias("start"), utf8().alias("text")
+    )
     spans = stage_result(docs.sparkSession, lambda: _by_document(_repeated_ranges(texts, min_bytes, bucket_bytes)))
     joined = docs.select(carried(docs, None, ["spans"]), "doc_id").join(spans, "doc_id", "left")
     return joined.select("carried.*", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
@@ -93,9 +95,9 @@ def _anchored_passages(passages: DataFrame, min_bytes: int, gram: int) -> DataFr
     shared = runs.join(stage(counted.where("n > 1").drop("n")).hint("shuffle_hash"), "fingerprint")
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "first")
-    follows = F.lag(F.struct("start", "anchor", F.col("end").alias("first"))).over(in_order) == F.struct("start", "anchor", "first")
+    expected = F.lag(F.struct("start", "anchor", F.col("end").alias("first"))).over(in_order)
     stretches = (
-        shared.withColumn("opens", ~F.coalesce(follows, F.lit(False)))
+        shared.withColumn("opens", ~F.struct("start", "anchor", "first").eqNullSafe(expected))
         .withColumn("stretch", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_PASSAGE, "stretch", "anchor")
         .agg(F.min("first").alias("first"), F.max("end").alias("end"))
@@ -138,7 +140,9 @@ def _by_document(ranges: DataFrame) -> DataFrame:
 def _fingerprint(min_bytes: int, gram: int, rows: pa.RecordBatch, texts: Ragged) -> Iterator[Columns]:
     runs = fingerprint_runs(texts, min_bytes, gram)
     fields = [runs.fingerprint, runs.first.astype(np.int32), runs.end.astype(np.int32), runs.recurs]
-    listed = Ragged.of_owners(pa.StructArray.from_arrays(fields, ["fingerprint", "first", "end", "recurs"]), runs.owner, len(texts))
+    listed = Ragged.of_owners(
+        pa.StructArray.from_arrays(fields, ["fingerprint", "first", "end", "recurs"]), runs.owner, len(texts)
+    )
     yield {"doc_id": rows["doc_id"], "start": rows["start"], "runs": listed.to_lists()}
 
 
@@ -165,17 +169,20 @@ def _merge_bucket(min_bytes: int, bucket: pa.RecordBatch) -> Iterator[Columns]:
 
     # Each symbol's place in the corpus, as one number that orders by document and then by position.
     shift = bucket["start"].to_numpy() - strings.offsets[:-1]
-    place = np.repeat((np.unique(doc_ids, return_inverse=True)[1] << 32) + shift, strings.lengths) + np.arange(len(symbols))
+    doc_rank = np.unique(doc_ids, return_inverse=True)[1]
+    place = np.repeat((doc_rank << 32) + shift, strings.lengths) + np.arange(len(symbols))
     opens, places = common < min_bytes, place[merged.positions]
     interval = np.cumsum(opens) - 1
     is_later = places > np.minimum.reduceat(places, np.flatnonzero(opens))[interval]
 
     def covered(window_starts: np.ndarray) -> tuple[np.ndarray, Columns]:
+        """The bytes under runs of windows, as extents in this bucket and as ranges of their documents."""
         marked = np.zeros(len(symbols) + 1, bool)
         marked[window_starts + 1] = True
         first, end = np.flatnonzero(marked[1:] != marked[:-1]).reshape(-1, 2).T
         owner, end = strings.row_of(first), end + min_bytes - 1
-        return np.column_stack([first, end]), {"doc_id": doc_ids[owner], "start": first + shift[owner], "end": end + shift[owner]}
+        in_corpus = {"doc_id": doc_ids[owner], "start": first + shift[owner], "end": end + shift[owner]}
+        return np.column_stack([first, end]), in_corpus
 
     yield covered(merged.positions[is_later])[1]
 

@@ -48,7 +48,9 @@ class Compression:
     sample_chars: int = 2048
 
 
-def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, compression: Compression = Compression()) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, compression: Compression = Compression()
+) -> None:
     """Encode every whole ``text`` and write a new store in ascending ``doc_id`` order.
 
     A null or empty text is the end id alone. Null ids come first, and repeated ids are all stored, in the
@@ -113,8 +115,8 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | str | None = N
 def _train_dictionary(docs: DataFrame, vocabulary: Vocabulary, id_type: str, compression: Compression) -> bytes:
     every = max(1, docs.count() // compression.sample_documents)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    openings = chosen.select(F.substring("text", 1, compression.sample_chars).alias("text")).select(utf8().alias("text"))
-    rows = openings.orderBy(F.xxhash64("text")).take(compression.sample_documents)
+    openings = chosen.select(F.substring("text", 1, compression.sample_chars).alias("text"))
+    rows = openings.select(utf8().alias("text")).orderBy(F.xxhash64("text")).take(compression.sample_documents)
     encoded = vocabulary.encode(Ragged.of_binary(pa.array([row.text for row in rows], pa.binary())))
     samples = [ids.astype(id_type).tobytes() for ids in encoded]
     try:

@@ -10,7 +10,6 @@ from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer

@@ -33,7 +33,9 @@ def write_pages(
     ``assemble_captures`` counts once. Other columns are ignored; an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
-    payloads = pages.select(F.col("page_id").cast("long"), _safe_uri(F.col("url")).alias("url"), utf8("html").alias("payload"))
+    payloads = pages.select(
+        F.col("page_id").cast("long"), _safe_uri(F.col("url")).alias("url"), utf8("html").alias("payload")
+    )
     payloads = payloads.withColumn("digest", F.sha2("payload", 256))
     # Record ids are a function of the page, so every attempt at a task writes the same ones.
     identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
@@ -41,7 +43,9 @@ def write_pages(
     with scratch_scope(spark):
         revisitable = payloads.where((F.octet_length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull())
         digests = stage(revisitable.select("digest", "page_id", identity.alias("identity")))
-        originals = digests.groupBy("digest").agg(F.min(F.struct("page_id", "identity")).alias("original"), F.count("*").alias("n"))
+        originals = digests.groupBy("digest").agg(
+            F.min(F.struct("page_id", "identity")).alias("original"), F.count("*").alias("n")
+        )
         matched = lookup(payloads, stage(originals.where("n > 1").drop("n")), ["digest"], "left", keys_from=digests)
         revisited = F.when(F.col("page_id") > F.col("original.page_id"), F.col("original.identity"))
         captures = matched.select(
@@ -153,7 +157,8 @@ def _transaction(date: str) -> list[Column]:
         }
 
     def block(template: str, *values: Column) -> Column:
-        return F.format_string(template, *[F.coalesce(value.cast("string"), F.lit("")) for value in values]).cast("binary")
+        texts = [F.coalesce(value.cast("string"), F.lit("")) for value in values]
+        return F.format_string(template, *texts).cast("binary")
 
     is_revisit = F.col("revisited").isNotNull()
     host, path = (F.regexp_extract("url", r"^(?:[^:/?#]+://([^/?#]*))?/?([^#]*)", group) for group in (1, 2))
@@ -161,10 +166,14 @@ def _transaction(date: str) -> list[Column]:
         common("request", F.lit("request"), "application/http; msgtype=request"),
         block("GET /%s HTTP/1.1\r\nHost: %s\r\n\r\n", path, host),
     )
-    status = block("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", F.col("n_bytes"))
+    status = block(
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", F.col("n_bytes")
+    )
     response = record(
         {
-            **common("response", F.when(is_revisit, "revisit").otherwise("response"), "application/http; msgtype=response"),
+            **common(
+                "response", F.when(is_revisit, "revisit").otherwise("response"), "application/http; msgtype=response"
+            ),
             "WARC-Concurrent-To": record_id("request"),
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
             "WARC-Profile": F.when(is_revisit, IDENTICAL_PAYLOAD),
@@ -173,7 +182,10 @@ def _transaction(date: str) -> list[Column]:
         F.concat(status, "stored"),
     )
     metadata = record(
-        {**common("metadata", F.lit("metadata"), "application/warc-fields"), "WARC-Concurrent-To": record_id("response")},
+        {
+            **common("metadata", F.lit("metadata"), "application/warc-fields"),
+            "WARC-Concurrent-To": record_id("response"),
+        },
         block("page-id: %s\r\n", F.col("page_id")),
     )
     return [request.alias("request"), response.alias("response"), metadata.alias("metadata")]
