@@ -148,7 +148,8 @@ def test_an_archived_inbox_is_restored_byte_for_byte(spark, tmp_path):
         expected += [(file_id, n, offset, line) for n, (line, offset) in enumerate(zip(contents, offsets), start=1)]
     assert rows_of(archived.orderBy("line_id").select("file_id", "line_no", "byte_offset", "content")) == expected
     assert archived.select("line_id").distinct().count() == len(expected)
-    assert queries.validate_export_files(spark, str(tmp_path)).where("file_id = 1").first().missing_headers == "Order ID"
+    verdicts = queries.validate_export_files(spark, str(tmp_path))
+    assert verdicts.where("file_id = 1").first().missing_headers == "Order ID"
 
 
 def test_unpacking_and_archiving_gives_back_every_line(spark, awkward_dir, as_if_large):
@@ -178,20 +179,32 @@ def plain_records(text: str) -> list[tuple]:
         else:
             state = "quoted" if character == '"' and state != "plain" else "plain"
     return [
-        (*record, n, "unclosed_quote" if unclosed else "ok" if n == found[0][2] else "short" if n < found[0][2] else "long")
+        (
+            *record,
+            n,
+            "unclosed_quote" if unclosed else "ok" if n == found[0][2] else "short" if n < found[0][2] else "long",
+        )
         for *record, n, unclosed in found[1:]
     ]
 
 
 def test_records_and_their_verdicts_equal_a_reading_character_by_character(spark, tmp_path, as_if_large):
     rng = random.Random(8)
-    texts = {n: "".join(rng.choices('"""\n\n,,,\r\\aé\x85', k=4000 if n == 7 else rng.randint(0, 30))) for n in range(150)}
+    texts = {
+        n: "".join(rng.choices('"""\n\n,,,\r\\aé\x85', k=4000 if n == 7 else rng.randint(0, 30))) for n in range(150)
+    }
     exports = {file_id: text.encode("latin-1").split(b"\n") for file_id, text in texts.items()}
-    stored = queries.quarantine_malformed_records(spark, write_tables(tmp_path, export_lines=archive(exports)), tmp_path)
-    expected = [(file_id, n, *record) for file_id, text in texts.items() for n, record in enumerate(plain_records(text), 1)]
+    stored = queries.quarantine_malformed_records(
+        spark, write_tables(tmp_path, export_lines=archive(exports)), tmp_path
+    )
+    expected = [
+        (file_id, n, *record) for file_id, text in texts.items() for n, record in enumerate(plain_records(text), 1)
+    ]
     assert_same_rows(stored, expected)
     assert read_table(spark, tmp_path, "export_records").count() == sum(row[-1] == "ok" for row in expected)
-    report = read_table(spark, tmp_path, "record_report").selectExpr("count(*)", "sum(n_multi_line)", "sum(n_quarantined)")
+    report = read_table(spark, tmp_path, "record_report").selectExpr(
+        "count(*)", "sum(n_multi_line)", "sum(n_quarantined)"
+    )
     assert rows_of(report) == [(150, sum(row[3] > 1 for row in expected), sum(row[-1] != "ok" for row in expected))]
 
 
@@ -219,7 +232,7 @@ def test_a_stopped_compaction_is_recovered_and_finished_months_are_left_alone(sp
 
 
 def test_compaction_accounts_for_every_month(spark, awkward_dir, tmp_path):
-    months = """SELECT strftime(day, '%Y-%m') AS month, month = '2025-03', count(*), count(DISTINCT day), count(DISTINCT day), 1
+    months = """SELECT strftime(day, '%Y-%m') AS month, month = '2025-03', count(*), count(DISTINCT day) AS n, n, 1
                 FROM (SELECT make_timestamp(epoch_us(uploaded_at))::DATE AS day FROM raw_order_lines) GROUP BY month"""
     assert_same_rows(queries.compact_raw_zone(spark, awkward_dir, str(tmp_path)), rows_of(run_sql(awkward_dir, months)))
     assert data_files(tmp_path) == data_files(tmp_path / "raw_order_lines.parquet")

@@ -165,7 +165,10 @@ def test_a_huge_order_is_never_paired_up(spark):
 
 def test_two_overlapping_huge_orders_with_sparse_keys_are_never_paired_up(spark):
     """Pairing their products would make twenty billion rows."""
-    bulks = [spark.range(first, first + 100_000).selectExpr(f"{first}L AS name", "64 * id AS product") for first in (0, 40_000)]
+    bulks = [
+        spark.range(first, first + 100_000).selectExpr(f"{first}L AS name", "64 * id AS product")
+        for first in (0, 40_000)
+    ]
     small = spark.createDataFrame([(-1, 0), (-1, 64 * 139_999), (-1, 7), (-2, 64 * 50_000), (-2, 64 * 60_000)])
     baskets = Baskets.of(bulks[0].union(bulks[1]).union(small), "name", "product")
     expected = [(99_999, 79_998), (100_001, 2), (139_999, 60_000), (2, 1)]

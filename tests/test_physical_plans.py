@@ -87,13 +87,15 @@ def test_the_dashboard_takes_six_scans_of_the_fact(spark, sample_dir, tmp_path):
 def test_one_change_reads_only_its_id_and_its_month_of_the_fact(spark, sample_dir, tmp_path):
     star = read_star(spark, sample_dir)
     line = star.lines("order_date").where("order_date = DATE'2020-06-15'").first()
-    keys = star["dim_date"].where("trunc(order_date, 'MM') = DATE'2020-06-01'").selectExpr("min(date_key)", "max(date_key)")
+    june = star["dim_date"].where("trunc(order_date, 'MM') = DATE'2020-06-01'")
     change = read_table(spark, sample_dir, "wh_fact_orders").where(f"fact_id = {line.fact_id}")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
-        incremental.update_monthly_summary(star, change.selectExpr("*", "1L change_id", "'delete' change_kind"), tmp_path)
+        incremental.update_monthly_summary(
+            star, change.selectExpr("*", "1L change_id", "'delete' change_kind"), tmp_path
+        )
     _, finding, recounting = [re.findall(r"wh_fact_orders.*PushedFilters: (.*), ReadSchema", plan) for plan in plans]
     assert f"GreaterThanOrEqual(fact_id,{line.fact_id})" in finding[0]
-    first, last = keys.first()
+    first, last = june.selectExpr("min(date_key)", "max(date_key)").first()
     assert f"GreaterThan(date_key,{first - 1})" in recounting[0] and f"LessThan(date_key,{last + 1})" in recounting[0]
 
 

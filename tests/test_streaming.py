@@ -117,7 +117,9 @@ def test_a_later_export_with_a_number_already_landed_gets_a_new_one(spark, tmp_p
     for branch in ("north", "south"):
         (tmp_path / "inbox" / branch).mkdir(parents=True)
         (tmp_path / "inbox" / branch / "7.csv").write_bytes(b"\n".join(export([raw_line(1)])))
-        job = run(IngestStream(spark, tmp_path, rules=Rules(min_rows=1)), scan_lines(spark.readStream, tmp_path / "inbox"))
+        job = run(
+            IngestStream(spark, tmp_path, rules=Rules(min_rows=1)), scan_lines(spark.readStream, tmp_path / "inbox")
+        )
     assert_same_rows(job.verdicts(), [(7, "passed", 1, 1, 1), (8, "passed", 1, 1, 1)])
 
 

@@ -11,7 +11,17 @@ from tillstar.registry import named_queries
 NOV_30, JAN_1, JAN_2 = date(2021, 11, 30), date(2022, 1, 1), date(2022, 1, 2)
 NOVEMBER, JANUARY, MARCH, APRIL = date(2021, 11, 1), JAN_1, date(2024, 3, 1), date(2024, 4, 1)
 
-FACT_FIELDS = ("order_id", "date_key", "customer_key", "product_key", "location_key", "ship_mode", "sales", "profit", "days_to_ship")
+FACT_FIELDS = (
+    "order_id",
+    "date_key",
+    "customer_key",
+    "product_key",
+    "location_key",
+    "ship_mode",
+    "sales",
+    "profit",
+    "days_to_ship",
+)
 
 # Date 4 is undated, and key 9 matches no member.
 FACTS = [
@@ -149,7 +159,10 @@ SHOWN = {
 def data_dir(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("worked"),
-        wh_fact_orders=[{"fact_id": n, "quantity": [2, 1, 2, 1, 4, 1, 1][n], **dict(zip(FACT_FIELDS, row))} for n, row in enumerate(FACTS)],
+        wh_fact_orders=[
+            {"fact_id": n, "quantity": [2, 1, 2, 1, 4, 1, 1][n], **dict(zip(FACT_FIELDS, row))}
+            for n, row in enumerate(FACTS)
+        ],
         wh_dim_date=[date_member(1, NOV_30), date_member(2, JAN_1), date_member(3, JAN_2), (4,)],
         wh_dim_product=[(1, "P1", "Lamp", "A", "a"), (2,)],
         wh_dim_location=[(1, "Velmarra", "Alton", "Orvon", "1", "North"), (2, "Velmarra", None, "Pel", "2", "West")],
@@ -164,10 +177,21 @@ def test_the_report_gives_the_figures_worked_out_by_hand(spark, data_dir, name):
 
 
 def test_a_revenue_change_splits_into_all_five_effects(spark, tmp_path):
-    sold = [(1, 1, 100, 10), (2, 1, 240, 20), (1, 2, 300, 10), (2, 2, 280, 10), (1, 3, 50, 1), (2, 4, 70, 1), (2, 3, 9, 0)]
+    sold = [
+        (1, 1, 100, 10),
+        (2, 1, 240, 20),
+        (1, 2, 300, 10),
+        (2, 2, 280, 10),
+        (1, 3, 50, 1),
+        (2, 4, 70, 1),
+        (2, 3, 9, 0),
+    ]
     data_dir = write_tables(
         tmp_path,
-        wh_fact_orders=[dict(zip(("fact_id", "date_key", "product_key", "sales", "quantity"), (n, *row))) for n, row in enumerate(sold)],
+        wh_fact_orders=[
+            dict(zip(("fact_id", "date_key", "product_key", "sales", "quantity"), (n, *row)))
+            for n, row in enumerate(sold)
+        ],
         wh_dim_date=[date_member(1, NOV_30), date_member(2, JAN_1)],
         wh_dim_product=[(key,) for key in range(1, 5)],
     )

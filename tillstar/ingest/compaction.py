@@ -64,7 +64,11 @@ def compact_months(
 
     closed = dict(sorted(folders().items())[:-1])
     wanted = {month: ceil(size_kb * 1024 / target_bytes) for month, (_, size_kb) in closed.items()}
-    due = {month: n for month, n in wanted.items() if n < closed[month][0] and progress["finished"].get(month) != closed[month]}
+    due = {
+        month: n
+        for month, n in wanted.items()
+        if n < closed[month][0] and progress["finished"].get(month) != closed[month]
+    }
     if due:
         with recovery_folder(spark, data_dir) as folder:
             rows = _months(spark, data_dir, due)

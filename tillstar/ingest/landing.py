@@ -95,7 +95,9 @@ def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         for file in named:
             log.warning("%s set aside, it lacks: %s", file.path, file.absent_columns)
         if len(named) == _FILES_LOGGED:
-            log.warning("%d files are set aside in all; see %s", incomplete.count(), table_path(data_dir, INGEST_REPORT))
+            log.warning(
+                "%d files are set aside in all; see %s", incomplete.count(), table_path(data_dir, INGEST_REPORT)
+            )
         landed = lookup(landed, incomplete.select("file_id"), ["file_id"], "anti")
     return as_raw_lines(landed)
 

@@ -29,7 +29,12 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
 
     empty = rows.sparkSession.range(n_words).selectExpr("int(id)", "0L")
-    words = keys.select(word.alias("word"), bits.alias("bits")).union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    words = (
+        keys.select(word.alias("word"), bits.alias("bits"))
+        .union(empty)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
     bloom = stage(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS bits")).scalar()
     suspect = F.get(bloom, word).bitwiseAND(bits) == bits
     return rows.where(~suspect).union(lookup(stage(rows.where(suspect)), keys, on, "anti", null_safe=True))

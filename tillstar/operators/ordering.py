@@ -87,7 +87,10 @@ def running_switch(df: DataFrame, order_by: str, groups: Sequence[str], name: st
     ranged = df.repartitionByRange(*groups, order_by).selectExpr("*", "spark_partition_id() AS _range")
     local = stage(chained(ranged, ["_range", *groups], order_by))
     per_range = local.groupBy("_range", *groups).agg(
-        *[F.expr(f"max_by(IF(before_{state}, from_on, from_off), {order_by}) AS from_{state}") for state in ("off", "on")]
+        *[
+            F.expr(f"max_by(IF(before_{state}, from_on, from_off), {order_by}) AS from_{state}")
+            for state in ("off", "on")
+        ]
     )
     entering = stage(chained(per_range, groups, "_range").selectExpr("_range", *groups, "before_off AS _entered_on"))
     return lookup(local, entering, ["_range", *groups], null_safe=True).selectExpr(

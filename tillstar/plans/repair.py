@@ -37,7 +37,9 @@ def repair_star(star: Star, out_dir: str) -> tuple[Star, DataFrame]:
         dimensions = in_parallel(spark, lambda dimension: _repair_dimension(star, dimension, out_dir), DIMENSIONS)
         rows = stage(_rekeyed(star.numbered()[FACT].drop("rekeyed"), dimensions))
         lines = rows.where(f"order_id IS NOT NULL AND product_key != {dimensions[PRODUCT].unknown_key}")
-        repeated = lines.groupBy("order_id", "product_key").agg(F.expr("min(fact_id) AS first_id"), F.expr("count(*) n"))
+        repeated = lines.groupBy("order_id", "product_key").agg(
+            F.expr("min(fact_id) AS first_id"), F.expr("count(*) n")
+        )
         judged = lookup(rows, stage(repeated.where("n > 1")), ["order_id", "product_key"], "left")
         is_repeat = F.expr("(fact_id > first_id) IS TRUE")
 

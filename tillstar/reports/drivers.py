@@ -37,7 +37,10 @@ def revenue_change_drivers(star: Star) -> DataFrame:
     totals = products.groupBy("category", "order_year").agg(
         F.expr("double(sum(previous_revenue)) AS previous_revenue"),
         F.expr("double(sum(revenue)) AS revenue"),
-        *[F.expr(f"coalesce(double(sum({term}) FILTER (WHERE {rows})), 0) AS {name}") for name, (term, rows) in parts.items()],
+        *[
+            F.expr(f"coalesce(double(sum({term}) FILTER (WHERE {rows})), 0) AS {name}")
+            for name, (term, rows) in parts.items()
+        ],
     )
     at_old_mix = "coalesce(try_divide(before * units_after, units_before), 0)"
     effects = {

@@ -101,7 +101,9 @@ def index_exports(scanned: DataFrame, taken: DataFrame | None = None) -> Exports
         )
     )
     # Serials are consecutive, so the first few lines of a split are the first of each remainder.
-    firsts = [f"min(IF(serial % {PREVIEW_ROWS + 1} = {n}, struct(serial, line), NULL))" for n in range(PREVIEW_ROWS + 1)]
+    firsts = [
+        f"min(IF(serial % {PREVIEW_ROWS + 1} = {n}, struct(serial, line), NULL))" for n in range(PREVIEW_ROWS + 1)
+    ]
     summaries = summarize_splits(
         lines,
         "count(serial) AS n_lines",
@@ -110,7 +112,9 @@ def index_exports(scanned: DataFrame, taken: DataFrame | None = None) -> Exports
         f"sort_array(array_compact(array({', '.join(firsts)}))).line AS opening",
         """count_if((octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1) AS n_unbalanced""",
     )
-    marked = f"transform(IF(starts_empty, array('') || opening, opening), (line, at) -> IF(at = 0, {_MARK} || line, line))"
+    # A byte-order mark goes back before the first line, which then counts even if it holds nothing else.
+    unmarked = "IF(starts_empty, array('') || opening, opening)"
+    marked = f"transform({unmarked}, (line, at) -> IF(at = 0, {_MARK} || line, line))"
     splits = (
         summaries.withColumn("gained", F.expr("int(has_mark AND starts_empty)"))
         .withColumns({"opening": F.expr(f"IF(has_mark, {marked}, opening)"), "n_lines": F.expr("n_lines + gained")})
