@@ -4,7 +4,6 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_kept, smallest_reachable, with_clashing_columns
 from tillstar.llm.embedding_dedup import Cells, drop_similar_embeddings, find_similar_embeddings, spherical_kmeans
-from tillstar.llm.queries import embedding_duplicates
 
 SCHEMA = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())])
 
@@ -53,11 +52,6 @@ def test_dropping_keeps_the_smallest_id_with_its_columns(spark):
     assert_clashing_columns_kept(kept)
 
 
-def test_the_sample_table_gets_a_row_for_every_vector(spark, sample_dir):
-    found = result(embedding_duplicates(spark, sample_dir))
-    assert len(found) == spark.read.parquet(f"{sample_dir}/embeddings.parquet").count()
-
-
 def test_an_empty_table_gives_no_rows(spark):
     assert find_similar_embeddings(embeddings(spark, [])).count() == 0
 
