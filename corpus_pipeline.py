@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns that they were given, under
 whatever names. Null and empty texts, repeated rows and empty tables are treated as each stage describes.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillstar.llm.language_id import UNDETERMINED, identify_languages, train_lan
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.substring_dedup import remove_repeats
 from tillstar.llm.tokenizing import Vocabulary
+from tillstar.session import build_session
 from tillstar.sources.scratch import stage_result
 from tillstar.sources.tables import read_table
 
@@ -83,6 +88,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a document corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents and benchmark")
+    parser.add_argument("out_dir", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out_dir)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, so that an operator's results replace none of the row's columns."""
     return docs.select(carried(docs, None, []).alias("doc"), "text")
@@ -90,3 +103,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(judged: DataFrame, keep: Column) -> DataFrame:
     return judged.where(keep).select("doc.*")
+
+
+if __name__ == "__main__":
+    main()
