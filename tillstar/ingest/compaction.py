@@ -91,9 +91,12 @@ def _in_files(rows: DataFrame, group: str, n_files: dict) -> DataFrame:
     if not n_files:
         return rows
     *firsts, total = accumulate(n_files.values(), initial=0)
-    place = F.array_position(F.lit(list(n_files)), F.expr(group)).cast("int")
-    first, count = (F.element_at(F.lit(numbers), place) for numbers in (firsts, list(n_files.values())))
-    return rows.repartitionById(total, first + F.pmod(F.hash(*rows.columns[:2]), count))
+    # A literal map from each group to its first partition and their number. The leading columns identify a line.
+    layout = F.from_json(
+        F.lit(json.dumps(dict(zip(n_files, zip(firsts, n_files.values()))))), "map<string, array<int>>"
+    )
+    own = layout[F.expr(f"string({group})")]
+    return rows.repartitionById(total, own[0] + F.pmod(F.hash(*rows.columns[:2]), own[1]))
 
 
 def _require_same_rows(expected: DataFrame, actual: DataFrame) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.models import assortment, forecast, margins, recommendations, segmentation
 from tillstar.schema import PRODUCT
+from tillstar.sources.scratch import stage_result
 from tillstar.warehouse.star import read_star
 
 
@@ -34,7 +35,7 @@ def frequent_sub_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to offer each customer next, and whether the latest year saw them bought."""
-    return recommendations.recommend(read_star(spark, data_dir))
+    return stage_result(spark, lambda: recommendations.recommend(read_star(spark, data_dir)))
 
 
 def suggest_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.quality import audits, date_repair, identities, profiles, reconciliation
 from tillstar.schema import CUSTOMER
+from tillstar.sources.scratch import stage_result
 from tillstar.sources.tables import read_raw_zone
 from tillstar.warehouse.cleaning import clean_lines
 from tillstar.warehouse.star import read_star
@@ -96,9 +97,14 @@ def date_repair_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that may be one product because a chain of common names connects them."""
-    return identities.product_clusters(read_raw_zone(spark, data_dir))
+    return stage_result(spark, lambda: identities.product_clusters(read_raw_zone(spark, data_dir)))
 
 
 def merge_lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored and landed customer record assigned to its buyer, despite typos in id or name."""
-    return identities.lookalike_customers(read_star(spark, data_dir)[CUSTOMER.table], read_raw_zone(spark, data_dir))
+    return stage_result(
+        spark,
+        lambda: identities.lookalike_customers(
+            read_star(spark, data_dir)[CUSTOMER.table], read_raw_zone(spark, data_dir)
+        ),
+    )
