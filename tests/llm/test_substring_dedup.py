@@ -33,7 +33,7 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_texts):
 def test_odd_periodic_and_very_long_texts_match_brute_force(spark):
     rng = random.Random(1)
     long, edge = prose(rng, 40_000), prose(rng, 40, "abcdef")
-    texts = ODD_TEXTS * 2 + [long, edited(rng, long, 30), "z" * 101, "y" * 100, "q" * 50_000]
+    texts = ODD_TEXTS * 2 + [long, edited(rng, long, 30), "z" * 101, "y" * 100, "qr" * 1_000_000]
     texts += [f"<{edge[:100]}>", f"[{edge[:100]}]", f"({edge[:99]})", edge[100:160], edge[160:], edge[100:]]
     ids = rng.sample(range(-(10**12), 10**12), len(texts))
     assert spans_of(find_repeats(documents(spark, texts, ids))) == plain_repeats(dict(zip(ids, texts)), 100)

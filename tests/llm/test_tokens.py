@@ -76,6 +76,7 @@ def test_odd_rows_survive_the_round_trip_with_wide_ids(spark, tmp_path):
     texts = ["no id", *ODD_TEXTS, prose(random.Random(2), 60_000), "twice", "twice"]
     docs = documents(spark, texts, [None, *range(len(texts) - 3), 99, 99])
     write_tokens(with_clashing_columns(docs).repartition(3), str(tmp_path), Vocabulary.load(spark, WORD_BPE, 70_000))
+    (tmp_path / "part-000000-abandoned.ids").write_bytes(b"made up: what a lost attempt left behind")
     rows = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
     assert [row.ids for row in rows] == list(map(packed, plain_ids(WORD_BPE, texts, 70_000)))
     assert [row.start for row in rows[1:]] == list(accumulate(row.n_tokens for row in rows[:-1]))

@@ -101,6 +101,9 @@ def _anchored_passages(passages: DataFrame, min_bytes: int, gram: int) -> DataFr
         .withColumn("stretch", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_PASSAGE, "stretch", "anchor")
         .agg(F.min("first").alias("first"), F.max("end").alias("end"))
+        # Periodic text has one anchor however long it runs.
+        .withColumn("first", F.expr(f"explode(sequence(first, end - 1, {2 * _ANCHOR_WINDOWS}))"))
+        .withColumn("end", F.least("end", F.col("first") + 2 * _ANCHOR_WINDOWS))
     )
     content = F.substring("text", F.col("first") + 1, F.col("end") - F.col("first") + (min_bytes - 1))
     return passages.join(stage(stretches).hint("shuffle_hash"), _PASSAGE).select(
