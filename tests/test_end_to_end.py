@@ -132,11 +132,25 @@ def test_an_increment_replaces_the_doubled_lines(spark, data_dir, tmp_path):
     assert rows_of(kpi_summary(read_star(spark, tmp_path))) == KPI_WITH_ONE_ROW_PER_LINE
 
 
+def test_a_repair_drops_the_doubled_lines(spark, data_dir, tmp_path):
+    run("repair", data_dir, tmp_path)
+    assert rows_of(kpi_summary(read_star(spark, tmp_path))) == KPI_WITH_ONE_ROW_PER_LINE
+    assert read_table(spark, tmp_path, "dropped_fact_orders").count() == 2
+
+
+def test_the_inbox_is_archived_and_restored(inbox, spark, tmp_path):
+    run("archive", inbox, tmp_path)
+    run("restore", tmp_path, tmp_path / "restored")
+    assert all((tmp_path / "restored" / file.name).read_bytes() == file.read_bytes() for file in inbox.iterdir())
+
+
 def test_the_landed_lines_stream_into_a_star(spark, inbox, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "sales.csv").write_bytes((inbox / "9.csv").read_bytes())
     run("stream", tmp_path / "inbox", tmp_path, "--job", "ingest", "--min-rows", 2)
     run("stream", tmp_path / "raw_order_lines.parquet", tmp_path, "--job", "star")
+    run("reports", tmp_path, tmp_path)
+    assert rows_of(read_table(spark, tmp_path, "kpi_summary")) == KPI_WITH_ONE_ROW_PER_LINE
     write_clustered(StarStream(spark, tmp_path).star(), tmp_path / "snapshot")
     assert rows_of(kpi_summary(read_star(spark, tmp_path / "snapshot"))) == KPI_WITH_ONE_ROW_PER_LINE
 

@@ -12,7 +12,6 @@ from tests.support import assert_same_rows, data_files, records, rows_of
 from tests.tables import NEW_YEAR, date_member, export, raw_line, write_tables
 from tillstar.ingest.validation import Rules
 from tillstar.schema import DIMENSIONS, FOREIGN_KEYS
-from tillstar.sources.inbox import scan_lines
 from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import ON_DISK_STATE
 from tillstar.streaming.loads import CleanLineStream, IngestStream, StarStream
@@ -105,21 +104,23 @@ def test_the_streamed_star_holds_exactly_the_clean_lines(spark, awkward_dir):
 def test_each_export_is_landed_once_however_old_its_file(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "9.csv").touch()
+    job = IngestStream(spark, tmp_path, inbox, rules=Rules(min_rows=2))
     for file_id, size, crash in ((1, 3, True), (2, 1, False), (3, 2, False)):
         (inbox / f"{file_id}.csv").write_bytes(b"\n".join(export(raw_line(n // 2) for n in range(size))))
         if file_id == 3:
             os.utime(inbox / "3.csv", (1e9, 1e9))
-        job = run(IngestStream(spark, tmp_path, rules=Rules(min_rows=2)), scan_lines(spark.readStream, inbox), crash)
-    assert_same_rows(job.verdicts(), [(1, "passed", 3, 3, 2), (2, "too_few_rows", 1, 0, 0), (3, "passed", 2, 2, 1)])
+        run(job, job.source(), crash)
+    expected = [(1, "passed", 3, 3, 2), (2, "too_few_rows", 1, 0, 0), (3, "passed", 2, 2, 1)]
+    assert_same_rows(job.verdicts(), [*expected, (9, "missing_columns", 0, 0, 0)])
 
 
 def test_a_later_export_with_a_number_already_landed_gets_a_new_one(spark, tmp_path):
     for branch in ("north", "south"):
         (tmp_path / "inbox" / branch).mkdir(parents=True)
         (tmp_path / "inbox" / branch / "7.csv").write_bytes(b"\n".join(export([raw_line(1)])))
-        job = run(
-            IngestStream(spark, tmp_path, rules=Rules(min_rows=1)), scan_lines(spark.readStream, tmp_path / "inbox")
-        )
+        job = IngestStream(spark, tmp_path, tmp_path / "inbox", rules=Rules(min_rows=1))
+        run(job, job.source())
     assert_same_rows(job.verdicts(), [(7, "passed", 1, 1, 1), (8, "passed", 1, 1, 1)])
 
 

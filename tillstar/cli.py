@@ -27,7 +27,6 @@ from tillstar.schema import DATE, LOCATION, PLACE
 from tillstar.session import build_session
 from tillstar.sources.catalog import create_database
 from tillstar.sources.files import require_distinct
-from tillstar.sources.inbox import scan_lines
 from tillstar.sources.jdbc import Connection
 from tillstar.sources.tables import read_raw_csv, stream_folder
 from tillstar.streaming import loads, monitors
@@ -144,7 +143,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the files arriving in SOURCE with a streaming job that keeps its tables in OUT_DIR."""
     if args.job == "ingest":
-        job = loads.IngestStream(spark, args.out_dir, args.source_label, Rules(min_rows=args.min_rows))
+        job = loads.IngestStream(spark, args.out_dir, args.source, args.source_label, Rules(min_rows=args.min_rows))
     elif args.job in _RAW_STREAMS:
         job = _RAW_STREAMS[args.job](spark, args.out_dir)
     elif not args.star_dir:
@@ -154,7 +153,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = monitors.CategoryTotalsStream(spark, args.out_dir, read_star(spark, args.star_dir))
 
-    source = scan_lines(spark.readStream, args.source) if args.job == "ingest" else stream_folder(spark, args.source)
+    source = job.source() if args.job == "ingest" else stream_folder(spark, args.source)
     job.start(source, args.every).awaitTermination()
 
 

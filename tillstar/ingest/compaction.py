@@ -92,10 +92,8 @@ def _in_files(rows: DataFrame, group: str, n_files: dict) -> DataFrame:
         return rows
     *firsts, total = accumulate(n_files.values(), initial=0)
     # A literal map from each group to its first partition and their number. The leading columns identify a line.
-    layout = F.from_json(
-        F.lit(json.dumps(dict(zip(n_files, zip(firsts, n_files.values()))))), "map<string, array<int>>"
-    )
-    own = layout[F.expr(f"string({group})")]
+    layout = json.dumps(dict(zip(n_files, zip(firsts, n_files.values()))))
+    own = F.from_json(F.lit(layout), "map<string, array<int>>")[F.expr(f"string({group})")]
     return rows.repartitionById(total, own[0] + F.pmod(F.hash(*rows.columns[:2]), own[1]))
 
 

@@ -102,9 +102,5 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored and landed customer record assigned to its buyer, despite typos in id or name."""
-    return stage_result(
-        spark,
-        lambda: identities.lookalike_customers(
-            read_star(spark, data_dir)[CUSTOMER.table], read_raw_zone(spark, data_dir)
-        ),
-    )
+    stored, raw = read_star(spark, data_dir)[CUSTOMER.table], read_raw_zone(spark, data_dir)
+    return stage_result(spark, lambda: identities.lookalike_customers(stored, raw))

@@ -38,9 +38,14 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def scan_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """``scan_lines`` and a row without a value for every file, so that files of zero bytes are seen too."""
     lines = scan_lines(spark.read, folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
-    files = listed.coalesce(1).select(relative_path(spark, folder, "uri"))
-    return lines.unionByName(files.selectExpr("path", "0L AS split_start", "0L AS file_size"), allowMissingColumns=True)
+    return lines.unionByName(_listed_files(lines, folder), allowMissingColumns=True)
+
+
+def empty_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``scan_inbox`` for the exports of zero bytes, which a stream of lines never shows."""
+    filled = spark.read.format("binaryFile").options(**INBOX_OPTIONS).load(str(folder))
+    paths = filled.select(relative_path(spark, folder, "_metadata.file_path"))
+    return _listed_files(filled, folder).where(f"path = {_EXPORT_PATH}").join(paths, "path", "anti")
 
 
 def relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
@@ -87,3 +92,10 @@ def with_file_ids(splits: DataFrame, taken: DataFrame | None = None) -> DataFram
         return claimed
     greatest = used.selectExpr("coalesce(max(file_id), 0)").first()[0]
     return stage(splits.join(numbered.union(number_rows(others.distinct(), "file_id", ["export"], greatest)), "export"))
+
+
+def _listed_files(scan: DataFrame, folder: str) -> DataFrame:
+    """A row for every file that a scan has listed, as an empty first split."""
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    paths = listed.coalesce(1).select(relative_path(scan.sparkSession, folder, "uri"))
+    return paths.selectExpr("path", "0L AS split_start", "0L AS file_size")

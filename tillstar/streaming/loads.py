@@ -8,6 +8,7 @@ from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_COLUMNS, LINE_KEY, Dimension
 from tillstar.session import in_parallel
 from tillstar.sources.exports import index_exports
+from tillstar.sources.inbox import empty_exports, scan_lines
 from tillstar.sources.scratch import stage
 from tillstar.sources.tables import RAW_LINES, as_raw_lines, stored_name
 from tillstar.streaming.job import ON_DISK_STATE, StreamJob
@@ -19,22 +20,33 @@ CLEAN_LINES = "clean_order_lines"
 
 
 class IngestStream(StreamJob):
-    """Validates and lands each arriving export once. Its source is ``scan_lines(spark.readStream, inbox)``.
+    """Validates and lands each export that arrives in ``inbox`` once. Start it on its own ``source()``.
 
-    An export must appear in the inbox whole, as it does when it is moved there. A file of zero bytes brings
-    no line to the stream, and so gets no verdict from it.
+    An export must appear in the inbox whole, as it does when it is moved there.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, source_label: str = DEFAULT_SOURCE, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        inbox: str,
+        source_label: str = DEFAULT_SOURCE,
+        rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, out_dir)
+        self.inbox = str(inbox)
         self.source_label = source_label
         self.rules = rules
 
+    def source(self) -> DataFrame:
+        return scan_lines(self.spark.readStream, self.inbox)
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        taken = self.appended(INGEST_REPORT, before=batch_id).select("file_id") if batch_id else None
-        exports = index_exports(batch, taken)
+        empty, taken = empty_exports(self.spark, self.inbox), None
+        if batch_id > 0:
+            taken = self.appended(INGEST_REPORT, before=batch_id).select("file_id", "path")
+            empty = empty.join(taken, "path", "anti")
+        exports = index_exports(batch.unionByName(empty, allowMissingColumns=True), taken)
         report = self.append(INGEST_REPORT, inspect_exports(exports, self.rules), batch_id)
         self.append(RAW_LINES, accepted_rows(exports, report, self.source_label), batch_id)
 

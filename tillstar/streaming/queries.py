@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.numbers import as_doubles
 from tillstar.schema import DATE, FACT, FOREIGN_KEYS, LOCATION
-from tillstar.sources.scratch import scratch_path
+from tillstar.sources.scratch import scratch_path, scratch_scope
 from tillstar.sources.tables import EXPORT_LINES, FACT_CHANGES, read_raw_zone, read_table
 from tillstar.streaming.loads import CleanLineStream, IngestStream, StarStream
 from tillstar.streaming.monitors import CategoryTotalsStream, MonthlyTrendStream, RollingWeekStream, UploadQualityStream
@@ -14,8 +14,10 @@ from tillstar.warehouse.star import read_star
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest as a stream: each file's verdict, and the rows that were landed from it."""
-    job = IngestStream(spark, scratch_path(spark, "stream"))
-    replay_exports(job, read_table(spark, data_dir, EXPORT_LINES))
+    out_dir = scratch_path(spark, "stream")
+    with scratch_scope(spark):
+        job = IngestStream(spark, out_dir, scratch_path(spark, "inbox"))
+        replay_exports(job, read_table(spark, data_dir, EXPORT_LINES))
     return job.verdicts()
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.sizing import spread_if_small
 from tillstar.sources.exports import unpack_archive
 from tillstar.sources.files import exists, make_folder, move
-from tillstar.sources.inbox import scan_lines
 from tillstar.sources.scratch import scratch_path, scratch_scope
 from tillstar.sources.tables import stream_folder
 from tillstar.streaming.job import StreamJob
+from tillstar.streaming.loads import IngestStream
 
 WAVES = 3
 
@@ -28,14 +28,15 @@ def replay_table(job: StreamJob, history: DataFrame, waves: int = WAVES) -> None
         _deliver(job, stream_folder(spark, inbox, history.schema), waiting, inbox, waves)
 
 
-def replay_exports(job: StreamJob, archive: DataFrame, waves: int = WAVES) -> None:
-    """Stream every archived export into ``job``, each arriving whole."""
+def replay_exports(job: IngestStream, archive: DataFrame, waves: int = WAVES) -> None:
+    """Stream every archived export into the inbox of ``job``, each arriving whole."""
     spark = job.spark
     with scratch_scope(spark):
-        waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
+        waiting = scratch_path(spark, "waiting")
+        make_folder(spark, job.inbox)
         unpack_archive(_in_waves(archive, "file_id", waves), waiting, "wave")
         archive.where("false").selectExpr("string(content)").write.mode("ignore").text(f"{waiting}/wave=0")
-        _deliver(job, scan_lines(spark.readStream, inbox), waiting, inbox, waves)
+        _deliver(job, job.source(), waiting, job.inbox, waves)
 
 
 def _new_inbox(spark: SparkSession) -> str:
