@@ -23,12 +23,21 @@ SHARD_BYTES = 4 << 20
 # So that 16 bits can number the rows of a shard.
 _SHARD_ROWS = 1 << 16
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
-    """Apply ``function`` to each partition. It yields columns by name; any it leaves out are null."""
-    ship_package(df.sparkSession)
+    """Apply ``function`` to each partition. It yields columns by name; any it leaves out are null.
+
+    Unless the session sets a bound of its own on Arrow batches, it gets ``SHARD_BYTES`` as one. By default a batch
+    is ten thousand documents, which the JVM and Python each hold in both directions, outside any managed memory.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SHARD_BYTES)
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-    large = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(schema, prefers_large_types=large)
 
     def run(batches: Batches) -> Batches:
@@ -36,7 +45,9 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]],
             if size := len(next(iter(columns.values()))):
                 absent = {field.name: pa.nulls(size, field.type) for field in fields if field.name not in columns}
                 yield pa.RecordBatch.from_pydict({**columns, **absent}, fields)
+        # Spark keeps the worker for other tasks, so what this one freed goes back to the system.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

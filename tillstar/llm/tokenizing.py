@@ -2,7 +2,7 @@
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -10,6 +10,8 @@ from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -26,9 +28,8 @@ _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # The split pattern of the word-level BPE tokenizers that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Bounds on what a Python worker remembers, about 90 MB. Other words are tokenized again in each shard.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+# A Python worker stops adding to the words it remembers at this size. Others are tokenized again in each shard.
+_REMEMBERED_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 128
 
@@ -68,27 +69,32 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._splits_words = _splits_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Ragged) -> Ragged:
         cuts = _word_cuts(texts) if self._splits_words else np.unique(texts.offsets)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices.to_numpy())
+        ids = Ragged.of_lists(self._ids_of(words.dictionary).take(words.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _ids_of(self, words: list[bytes]) -> Ragged:
-        packed = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            strings = [words[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                packed[index] = array("I", encoding.ids).tobytes()
-        for index in unknown[: _REMEMBERED_WORDS - len(self._known)]:
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._known[words[index]] = packed[index]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint32), lengths)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_words = words.take(unknown)
+        new_ids = pa.array(self._tokenize(new_words), self._known_ids.type)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _tokenize(self, words: pa.Array) -> Iterator[list[int]]:
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        for first in range(0, len(strings), _WORDS_PER_CALL):
+            some = strings[first : first + _WORDS_PER_CALL]
+            yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
 
 @lru_cache(maxsize=1)
