@@ -4,14 +4,12 @@ A task streams one archive at a time, so an archive may be of any size. Python o
 headers are composed and interpreted by Spark expressions.
 """
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from typing import BinaryIO
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +22,13 @@ from tillstar.sources.files import absolute, exists, make_folder, write_note
 
 _FRAMED = "archive string, record_offset long, header string, http_header string, payload binary, damage string"
 _GZIP_MAGIC = b"\x1f\x8b"
-_LONGEST_LINE = 1 << 20
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
-_HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNK_BYTES = 1 << 14
+_LONGEST_HEADER = 1 << 24
+_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)[ \t\r]*\n")
+_HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_FOLDED_LINE = re.compile(rb"\n[ \t]+")
+_LINE_ENDS = re.compile(rb"[\r\n]*")
 
 
 def record(fields: dict[str, Column], block: Column) -> Column:
@@ -56,38 +57,35 @@ def write_records(rows: DataFrame, folder: str, level: int = 3) -> None:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
-    ``payload`` is the block without any HTTP header, as stored, and ``fields`` holds the named values of a
-    metadata block. Where an archive is cut short or corrupt, its readable records are followed by one row of
+    ``payload`` is the block without any HTTP header, as stored. ``headers`` holds all named values of the record's
+    header and ``fields`` those of a metadata block, with names in lower case.
+
+    Where an archive is cut short or corrupt, its readable records are followed by one row of
     type ``damaged`` whose ``damage`` says why, and the other archives are unaffected.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
     framed = map_batches(files.load(folder).select("path"), _read_archives, _FRAMED)
 
-    def values(name: str, header: str = "header") -> Column:
-        return F.regexp_extract_all(header, F.lit(rf"(?i)\n{name}:[ \t]*<?([^\r\n]*?)>?[ \t]*(?=[\r\n]|\z)"))
+    def values(name: str, header: str = "headers") -> Column:
+        named = F.filter(header, lambda field: field["name"] == name)
+        return F.transform(named, lambda field: F.btrim(field["value"], F.lit("<>")))
 
-    def value(name: str, header: str = "header") -> Column:
+    def value(name: str, header: str = "headers") -> Column:
         return F.get(values(name, header), 0)
 
-    lines = F.regexp_extract_all(F.make_valid_utf8(F.col("payload").cast("string")), F.lit(r"[^\r\n]+"), 0)
-    fields = F.transform(
-        lines,
-        lambda line: F.struct(
-            F.trim(F.substring_index(line, ":", 1)).alias("name"),
-            F.trim(F.get(F.split(line, ":", 2), 1)).alias("value"),
-        ),
-    )
-    return framed.select(
-        value("WARC-Record-ID").alias("record_id"),
-        F.when(F.col("damage").isNull(), F.lower(value("WARC-Type"))).otherwise("damaged").alias("record_type"),
-        value("WARC-Target-URI").alias("target_uri"),
-        value("WARC-Date").try_cast("timestamp").alias("date"),
-        values("WARC-Concurrent-To").alias("concurrent_to"),
-        value("WARC-Refers-To").alias("refers_to"),
+    holds_fields = value("content-type").startswith("application/warc-fields")
+    return framed.withColumns({"headers": _named_values("header"), "http": _named_values("http_header")}).select(
+        value("warc-record-id").alias("record_id"),
+        F.when(F.col("damage").isNull(), F.lower(value("warc-type"))).otherwise("damaged").alias("record_type"),
+        value("warc-target-uri").alias("target_uri"),
+        value("warc-date").try_cast("timestamp").alias("date"),
+        values("warc-concurrent-to").alias("concurrent_to"),
+        value("warc-refers-to").alias("refers_to"),
+        "headers",
         F.regexp_extract("http_header", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("http_status"),
-        value("Content-Type", "http_header").alias("media_type"),
+        value("content-type", "http").alias("media_type"),
         "http_header",
-        F.when(value("Content-Type").startswith("application/warc-fields"), fields).alias("fields"),
+        F.when(holds_fields, _named_values(F.make_valid_utf8(F.col("payload").cast("string")))).alias("fields"),
         "payload",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
@@ -97,6 +95,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _named_values(text: Column | str) -> Column:
+    """The lines ``Name: value`` of a text as structs, with the name in lower case."""
+    pairs = F.transform(F.split(text, "\n"), lambda line: F.split(line, ":", 2))
+    return F.transform(
+        F.filter(pairs, lambda pair: F.size(pair) == 2),
+        lambda pair: F.struct(F.lower(pair[0]).alias("name"), F.btrim(pair[1], F.lit(" \t\r")).alias("value")),
+    )
+
+
 def _write_archive(folder: str, level: int, batches: Batches) -> Iterator[Columns]:
     first = next(batches, None)
     if first is None:
@@ -115,9 +122,9 @@ def _read_archives(batches: Batches) -> Iterator[Columns]:
     for archive in (path for batch in batches for path in batch["path"].to_pylist()):
         for offset, header, block, damage in _archive_records(archive):
             http_header = None
-            if _HOLDS_HTTP.search(header):
-                end = _BLANK_LINE.search(block)
-                http_header, block = block[: end.start()].decode("latin-1"), block[end.end() :]
+            if _HOLDS_HTTP.search(header.lower()):
+                head, *body = _BLANK_LINE.split(block, maxsplit=1)
+                http_header, block = head.rstrip().decode("latin-1"), b"".join(body)
             rows.append((archive, offset, header.decode(errors="replace"), http_header, block, damage))
             size += len(header) + len(block)
             if size >= SHARD_BYTES:
@@ -129,35 +136,53 @@ def _read_archives(batches: Batches) -> Iterator[Columns]:
 
 def _archive_records(archive: str) -> Iterator[tuple[int, bytes, bytes, str | None]]:
     """The uncompressed offset, header and block of each record; then, if reading had to stop, the reason."""
+    unread, offset = bytearray(), 0
+    try:
+        for chunk in _contents(archive):
+            unread += chunk
+            while unread and (framing := _next_record(unread)):
+                start, header, block, end = framing
+                yield offset + start, header, block, None
+                del unread[:end]
+                offset += end
+        if unread.strip():
+            raise EOFError("a record is cut short")
+    except (EOFError, ValueError, zlib.error) as error:
+        yield offset, b"", b"", str(error)
+
+
+def _contents(archive: str) -> Iterator[bytes]:
+    """The bytes of an archive in chunks, inflated member by member if it is gzipped."""
     with io.BufferedReader(open_blob(archive), 1 << 20) as file:
-        stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(_GZIP_MAGIC) else file
-        offset = 0
-        try:
-            while line := stream.readline(_LONGEST_LINE):
-                if line.strip():
-                    yield offset, *_read_record(line, stream), None
-                offset = stream.tell()
-        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-            yield offset, b"", b"", str(error)
-
-
-def _read_record(version: bytes, stream: BinaryIO) -> tuple[bytes, bytes]:
-    if not version.startswith(b"WARC/"):
+        chunks = iter(partial(file.read, _CHUNK_BYTES), b"")
+        if not file.peek(2).startswith(_GZIP_MAGIC):
+            yield from chunks
+        member = None
+        for chunk in chunks:
+            while chunk:
+                member = member or zlib.decompressobj(wbits=31)
+                yield member.decompress(chunk)
+                chunk, member = member.unused_data, None if member.eof else member
+        if member:
+            raise EOFError("a gzip member is cut short")
+
+
+def _next_record(unread: bytearray) -> tuple[int, bytes, bytes, int] | None:
+    """The start, header, block and end of the first record, or None if more bytes are needed."""
+    start = _LINE_ENDS.match(unread).end()
+    if not b"WARC/".startswith(unread[start : start + 5]):
         raise ValueError("a record does not start with a WARC version")
-    lines = [version]
-    while (line := stream.readline(_LONGEST_LINE)).strip(b"\r\n"):
-        if line.startswith((b" ", b"\t")):
-            line = lines.pop().rstrip() + b" " + line.lstrip(b" \t")
-        lines.append(line)
-    header = b"".join(lines)
-    declared = _CONTENT_LENGTH.search(header)
+    blank = _BLANK_LINE.search(unread, start, start + _LONGEST_HEADER)
+    if not blank:
+        if len(unread) > start + _LONGEST_HEADER:
+            raise ValueError("a record's header does not end")
+        return None
+    header = bytes(unread[start : blank.end()])
+    declared = _CONTENT_LENGTH.search(header.lower())
     if not declared:
         raise ValueError("a record has no Content-Length")
-    # Read in portions, so that a corrupt length cannot claim more memory than the archive holds.
-    portions, missing = [], int(declared[1])
-    while missing and (portion := stream.read(min(missing, SHARD_BYTES))):
-        portions.append(portion)
-        missing -= len(portion)
-    if missing:
-        raise EOFError("a record is cut short")
-    return header, b"".join(portions)
+    end = blank.end() + int(declared[1])
+    if end > len(unread):
+        return None
+    unfolded = _FOLDED_LINE.sub(b" ", header.replace(b"\r\n", b"\n"))
+    return start, unfolded, bytes(unread[blank.end() : end]), _LINE_ENDS.match(unread, end).end()
