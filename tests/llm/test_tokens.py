@@ -36,7 +36,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 def tricky_texts() -> list[str | None]:
-    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0  　", *".,.,'!-", *"abZ7éΣİ語😀́", "'s", "'re", "<|endoftext|>"]
+    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0  　", *".,.,'!-&<", *"abZ7éΣİ語😀́", "'s", "'re", "<|endoftext|>"]
     rng = random.Random(1)
     return ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(4000)]
 
@@ -47,7 +47,9 @@ def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
 
 @pytest.mark.parametrize("file", [WORD_BPE, BYTE_BPE])
 def test_tokenizing_word_by_word_equals_tokenizing_whole_texts(spark, file):
-    assert encoded(Vocabulary.load(spark, file, 1), tricky_texts()) == plain_ids(file, tricky_texts(), 1)
+    every_letter = [f"{chr(code)} {chr(code)}a{chr(code)}" for code in range(0x180)]
+    for texts in (every_letter, tricky_texts(), tricky_texts(), []):
+        assert encoded(Vocabulary.load(spark, file, 1), texts) == plain_ids(file, texts, 1)
 
 
 def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(spark, tmp_path):

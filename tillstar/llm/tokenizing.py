@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from codecs import charmap_decode
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -25,14 +26,23 @@ _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[*_SPECIAL_TOKEN_OPENERS.encode(), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
+# Punctuation that is cut off a word, so that the word is the same with or without it.
+_MARKS = ',.;:!?")&%$#*@'
+_IS_MARK = bytes(chr(code) in _MARKS for code in range(256))
+
 # The split pattern of the word-level BPE tokenizers that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Latin-1 letters after at most one space: a single piece under either split pattern, and already composed.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
+_BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(code) if code in _INVISIBLE else code) for code in range(256))
+
 # A Python worker stops adding to the words it remembers at this size. Others are tokenized again in each shard.
 _REMEMBERED_BYTES = 24 << 20
 
-_WORDS_PER_CALL = 128
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -61,6 +71,14 @@ class Vocabulary:
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.lengths + 1)
 
 
+@dataclass(frozen=True)
+class _WordRules:
+    """All that a tokenizer does to a plain word before it merges its bytes."""
+
+    lower_cases: bool
+    drops_spaces: bool
+
+
 class _Encoder:
     """Cuts texts where the tokenizer would cut them anyway, and remembers the ids of the words between."""
 
@@ -68,11 +86,11 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(definition))
+        self._word_rules, self._merge = _word_rules(json.loads(definition)), self.tokenizer.model.tokenize
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Ragged) -> Ragged:
-        cuts = _word_cuts(texts) if self._splits_words else np.unique(texts.offsets)
+        cuts = _word_cuts(texts) if self._word_rules else np.unique(texts.offsets)
         words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         ids = Ragged.of_lists(self._ids_of(words.dictionary).take(words.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
@@ -83,18 +101,21 @@ class _Encoder:
         known = places.drop_null().to_numpy()
         unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         new_words = words.take(unknown)
-        new_ids = pa.array(self._tokenize(new_words), self._known_ids.type)
+        new_ids = pa.array(map(self._tokenize, new_words.to_numpy(zero_copy_only=False)), self._known_ids.type)
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
         if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) < _REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _tokenize(self, words: pa.Array) -> Iterator[list[int]]:
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[first : first + _WORDS_PER_CALL]
-            yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def _tokenize(self, word: bytes) -> list[int]:
+        """A plain word needs no normalizing or splitting, which cost three times its merges, so it skips them."""
+        text = word.decode(errors="replace")
+        if not (self._word_rules and _PLAIN_WORD.fullmatch(text)):
+            return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        text = text.lower() if self._word_rules.lower_cases else text
+        text = text.lstrip() if self._word_rules.drops_spaces else text
+        return [token.id for token in self._merge(charmap_decode(text.encode(), "strict", _BYTE_SPELLING)[0])]
 
 
 @lru_cache(maxsize=1)
@@ -105,13 +126,13 @@ def _encoder(definition: str) -> _Encoder:
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Cut between texts, at the space before a word, around the line break before one, and at its comma or stop."""
+    """Cut between texts, at the space before a word, around the line break before one, and at its punctuation."""
     data = texts.values
     is_cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     gaps = gaps[_BEGINS_WORD[data[gaps + 1]]]
     is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
-    before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    before_marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_MARK), bool))
     is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
     # White space that ends a text does not stand before the next text's first word.
     is_cut[texts.offsets[1:] - 1] = False
@@ -119,8 +140,8 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _splits_words(definition: dict) -> bool:
-    """Whether no token or normalization can reach across one of the ``_word_cuts``. If not, texts stay uncut."""
+def _word_rules(definition: dict) -> _WordRules | None:
+    """None if a token or normalization might reach across one of the ``_word_cuts``. Texts then stay uncut."""
 
     def steps(kind: str, members: str) -> list[dict]:
         step = definition.get(kind)
@@ -133,15 +154,17 @@ def _splits_words(definition: dict) -> bool:
     def is_plain(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
         content = token["content"]
-        return content[0] in _SPECIAL_TOKEN_OPENERS and set(content).isdisjoint(" \n,.") and not looks_around
+        return content[0] in _SPECIAL_TOKEN_OPENERS and set(content).isdisjoint(" \n" + _MARKS) and not looks_around
 
     *splits, byte_level = steps("pre_tokenizer", "pretokenizers") or [{}]
     word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     drops_spaces = splits == [word_split]
-    return (
+    normalizers = steps("normalizer", "normalizers")
+    splits_words = (
         byte_level.get("type") == "ByteLevel"
         and not byte_level["add_prefix_space"]
         and (drops_spaces or (not splits and byte_level.get("use_regex", True)))
-        and all(map(is_local, steps("normalizer", "normalizers")))
+        and all(map(is_local, normalizers))
         and all(map(is_plain, definition["added_tokens"]))
     )
+    return _WordRules({"type": "Lowercase"} in normalizers, drops_spaces) if splits_words else None
