@@ -1,6 +1,6 @@
 """Value rules, written as builders of Spark SQL expressions.
 
-Each function takes SQL expressions (usually column names) and returns one, so a rule works alike in
+Each function takes SQL expressions (usually column names) and returns SQL, so a rule works alike in
 ``selectExpr``, ``F.expr`` and ``spark.sql``. All of them run inside the JVM. Text is used rather
 than ``Column`` objects because a twenty-column projection then takes one call into the JVM to build,
 not several thousand.

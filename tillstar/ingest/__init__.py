@@ -1 +1 @@
-"""Taking in branch exports: validating each file and landing the accepted ones in the raw zone."""
+"""Taking in branch exports: validating, landing and archiving them, and keeping the raw zone compact."""
