@@ -35,7 +35,8 @@ def replay_exports(job: IngestStream, archive: DataFrame, waves: int = WAVES) ->
         waiting = scratch_path(spark, "waiting")
         make_folder(spark, job.inbox)
         unpack_archive(_in_waves(archive, "file_id", waves), waiting, "wave")
-        archive.where("false").selectExpr("string(content)").write.mode("ignore").text(f"{waiting}/wave=0")
+        # An empty part starts a batch without being taken for an empty export.
+        archive.where("false").selectExpr("string(content)").write.mode("ignore").text(f"{waiting}/wave=0/file_id=0")
         _deliver(job, job.source(), waiting, job.inbox, waves)
 
 
