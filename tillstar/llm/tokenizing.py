@@ -87,7 +87,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._word_rules, self._merge = _word_rules(json.loads(definition)), self.tokenizer.model.tokenize
-        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Ragged) -> Ragged:
         cuts = _word_cuts(texts) if self._word_rules else np.unique(texts.offsets)
@@ -97,15 +97,15 @@ class _Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The list of ids of each of some distinct words."""
-        places = pc.index_in(self._known_words, words)
+        known_words, known_ids = self._known
+        places = pc.index_in(known_words, words)
         known = places.drop_null().to_numpy()
         unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         new_words = words.take(unknown)
-        new_ids = pa.array(map(self._tokenize, new_words.to_numpy(zero_copy_only=False)), self._known_ids.type)
-        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
-        if sum(part.nbytes for part in (self._known_words, self._known_ids, new_words, new_ids)) < _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        new_ids = pa.array(map(self._tokenize, new_words.to_numpy(zero_copy_only=False)), known_ids.type)
+        ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+        if sum(part.nbytes for part in (known_words, known_ids, new_words, new_ids)) < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([known_words, new_words]), pa.concat_arrays([known_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _tokenize(self, word: bytes) -> list[int]:
