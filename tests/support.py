@@ -1,10 +1,13 @@
 """Helpers for comparing results and for looking at plans."""
 
 import io
+import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -96,6 +99,33 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list[Counter]]:
+    """Once the block has ended: the bytes that each of its stages shuffled, wrote and held, from an event log."""
+    context, jvm, metrics, stages = spark.sparkContext._jsc.sc(), spark._jvm, [], defaultdict(Counter)
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield metrics
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if task := event.get("Task Metrics"):
+                stages[event["Stage ID"]].update(
+                    shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                    written_bytes=task["Output Metrics"]["Bytes Written"],
+                    memory_bytes=task["Peak Execution Memory"],
+                )
+    metrics.extend(stages.values())
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew on every write."""
     folder = Path(str(folder).removeprefix("file:"))
