@@ -67,3 +67,9 @@ def test_a_stopped_and_resumed_refresh_shuffles_few_lines_and_stores_them_once(s
     assert (counts["duplicates_removed"], counts["fact_orders"]) == (N_REPEATS, N_LINES - N_REPEATS)
     assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
     assert total(stages, "written_bytes") < 1.5 * TABLE_BYTES
+
+
+def test_the_clean_stream_shuffles_only_lines_with_several_versions(spark, wide_dir):
+    rows, stages = measured(spark, "stream_clean_lines", wide_dir, broadcast="-1")
+    assert sorted(row["src_pos"] for row in rows) == list(range(N_LINES - N_REPEATS))
+    assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2

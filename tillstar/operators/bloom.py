@@ -27,6 +27,12 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return rows.where(~suspect).union(lookup(stage(rows.where(suspect)), keys, on, "anti", null_safe=True))
 
 
+def only_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that ``without_keys`` removes, found in the same way."""
+    suspects = rows if fits_broadcast(keys) else rows.where(may_match(rows, keys, on))
+    return lookup(suspects, keys, on, "semi", null_safe=True)
+
+
 def without_repeats(rows: DataFrame, keys: Sequence[str], *order_by: Column | str) -> DataFrame:
     """``first_per_key`` for wide ``rows`` that are cheap to scan again: only those of repeated keys are sorted.
 

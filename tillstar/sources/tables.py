@@ -1,12 +1,14 @@
 """Parquet tables in a data folder, where table ``name`` is the file or folder ``name.parquet``."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.functions.text import literals, normalize_header
 from tillstar.schema import LINE_COLUMNS
+from tillstar.session import setting
 
 RAW_LINES = "raw_order_lines"
 EXPORT_LINES = "export_lines"
@@ -15,6 +17,9 @@ FACT_CHANGES = "fact_order_changes"
 # By default a stream ignores a file that was last modified a week before the newest one it has seen.
 INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# Each open Parquet file buffers a row group. A task that reaches this many folders sorts the rest of its rows.
+_OPEN_FILES = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -50,6 +55,11 @@ def replace_partitions(df: DataFrame, data_dir: str, name: str, partition_by: Se
     writer.parquet(table_path(data_dir, name), partitionBy=list(partition_by))
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """In this block, a task streams its rows into a few partition folders instead of first sorting them by folder."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+
+
 def read_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order lines of a data folder, uncleaned."""
     return as_raw_lines(read_table(spark, data_dir, RAW_LINES))

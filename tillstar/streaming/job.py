@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstar.operators.lookup import lookup
+from tillstar.operators.bloom import only_keys, without_keys
 from tillstar.session import shuffle_partitions
 from tillstar.sources.files import read_note, write_note
 from tillstar.sources.scratch import scratch_scope, stage
-from tillstar.sources.tables import read_table, replace_partitions, table_path
+from tillstar.sources.tables import read_table, replace_partitions, table_path, unsorted_writes
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -74,7 +74,7 @@ class StreamJob(ABC):
     def upsert(self, table: str, rows: DataFrame, superseded: DataFrame, batch_id: int) -> None:
         """Take the earlier rows whose keys are in ``superseded`` out of a table, and add the batch's ``rows``.
 
-        Every file lies in a folder ``batch_id=/part=`` of its own, so only the files that hold such rows are
+        Every task writes to a folder ``batch_id=/part=`` of its own, so only the folders that hold such rows are
         rewritten. Once the batch is done, a plain Parquet read gives exactly the current rows.
         """
         folder = f"{table_path(self.out_dir, table)}/batch_id={batch_id}"
@@ -82,7 +82,8 @@ class StreamJob(ABC):
         if batch_id > 0:
             self._retire(table, stage(superseded, self.spark), batch_id)
         writer = rows.withColumn("part", F.spark_partition_id()).write.option("partitionOverwriteMode", "static")
-        writer.parquet(folder, mode="overwrite", partitionBy="part")
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(folder, mode="overwrite", partitionBy="part")
         if batch_id == 0:
             rows.limit(0).write.parquet(f"{folder}/part=0", mode="ignore")
 
@@ -96,15 +97,16 @@ class StreamJob(ABC):
 
         *touched, noted_batch = (read_note(self.spark, f"{saved}/_files") or "").split("\n")
         if noted_batch != f"batch {batch_id}.":
-            touched = files_of(lookup(stored, keys, keys.columns, "semi", null_safe=True))
+            touched = files_of(only_keys(stored, keys, keys.columns))
             if not touched:
                 return
-            survivors = lookup(stored.where(file.isin(touched)), keys, keys.columns, "anti", null_safe=True)
+            survivors = without_keys(stored.where(file.isin(touched)), keys, keys.columns)
             survivors.write.parquet(saved, mode="overwrite")
             write_note(self.spark, f"{saved}/_files", "\n".join([*touched, f"batch {batch_id}."]))
 
         survivors = self.spark.read.schema(stored.schema).parquet(saved)
-        replace_partitions(survivors.repartition("batch_id", "part"), self.out_dir, table, ["batch_id", "part"])
+        with unsorted_writes(self.spark):
+            replace_partitions(survivors, self.out_dir, table, ["batch_id", "part"])
         nothing = survivors.drop("batch_id", "part").limit(0)
         for emptied in set(touched) - set(files_of(survivors)):
             nothing.write.parquet(f"{table_path(self.out_dir, table)}/{emptied}", mode="overwrite")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.ingest.landing import DEFAULT_SOURCE, INGEST_REPORT, accepted_rows, inspect_exports
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
+from tillstar.operators.bloom import only_keys, without_keys
+from tillstar.operators.rows import first_per_key
 from tillstar.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_COLUMNS, LINE_KEY, Dimension
 from tillstar.session import in_parallel
 from tillstar.sources.exports import index_exports
@@ -62,8 +64,8 @@ class _FirstVersionStream(StreamJob):
     """Follows the first version of every order line, in whatever order the versions arrive.
 
     The state holds only each line's lowest ``src_pos``, not its values. A batch carries its raw rows
-    together with the state's entries for their keys, and the rows that those entries name are the
-    new first versions. The work per batch thus depends on the batch, not on the history.
+    together with the state's entries for those of their keys that have had several versions. The new
+    first versions are the rows that the entries name and the rows without an entry, which need no shuffle.
     """
 
     output_mode = "update"
@@ -72,22 +74,24 @@ class _FirstVersionStream(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         rows = present_values(as_raw_lines(source).selectExpr("src_pos", *LINE_COLUMNS), *LINE_KEY)
         firsts = rows.groupBy(*LINE_KEY).agg(F.expr("min(src_pos) AS src_pos"), F.expr("count(*) AS n_versions"))
-        return rows.unionByName(firsts, allowMissingColumns=True)
+        return rows.unionByName(firsts.where("n_versions > 1"), allowMissingColumns=True)
 
-    @staticmethod
-    def first_versions(batch: DataFrame) -> DataFrame:
+    def first_versions(self, batch: DataFrame) -> DataFrame:
         """The batch's new first versions, cleaned; ``supersedes`` if their line has had other versions."""
-        # A state entry sorts after the raw row with its position, and after any redelivered copies.
-        n_versions = "lead(n_versions) OVER (PARTITION BY src_pos ORDER BY n_versions)"
-        named = batch.selectExpr("* EXCEPT (n_versions)", f"{n_versions} > 1 AS supersedes")
-        return clean_values(named.where("supersedes IS NOT NULL"))
+        cleaned = stage(clean_values(batch), self.spark)
+        rows = cleaned.where("n_versions IS NULL").drop("n_versions")
+        entries = stage(cleaned.where("n_versions IS NOT NULL").select("src_pos", *LINE_KEY))
+        alone = without_keys(rows, entries.select(*LINE_KEY), LINE_KEY)
+        # Redelivered copies of a row share its position.
+        named = stage(first_per_key(only_keys(rows, entries, entries.columns), LINE_KEY, "src_pos"))
+        return alone.selectExpr("*", "false AS supersedes").union(named.selectExpr("*", "true"))
 
 
 class CleanLineStream(_FirstVersionStream):
     """Keeps a table of clean, deduplicated lines current from a stream of raw lines."""
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        lines = stage(self.first_versions(batch), self.spark)
+        lines = self.first_versions(batch)
         self.upsert(CLEAN_LINES, lines.select(*CLEAN_COLUMNS), lines.where("supersedes").select(*LINE_KEY), batch_id)
 
     def lines(self) -> DataFrame:
