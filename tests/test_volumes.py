@@ -73,3 +73,9 @@ def test_the_clean_stream_shuffles_only_lines_with_several_versions(spark, wide_
     rows, stages = measured(spark, "stream_clean_lines", wide_dir, broadcast="-1")
     assert sorted(row["src_pos"] for row in rows) == list(range(N_LINES - N_REPEATS))
     assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
+
+
+def test_the_star_stream_shuffles_only_lines_with_several_versions(spark, wide_dir):
+    rows, stages = measured(spark, "stream_star_load", wide_dir)
+    assert sorted(row["src_pos"] for row in rows) == list(range(N_LINES - N_REPEATS))
+    assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillstar.ingest.landing import DEFAULT_SOURCE, INGEST_REPORT, accepted_rows, inspect_exports
 from tillstar.ingest.validation import DEFAULT_RULES, Rules
 from tillstar.operators.bloom import only_keys, without_keys
+from tillstar.operators.lookup import lookup
 from tillstar.operators.rows import first_per_key
-from tillstar.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_COLUMNS, LINE_KEY, Dimension
+from tillstar.schema import DIMENSIONS, FACT, FACT_COLUMNS, LINE_COLUMNS, LINE_KEY, PRODUCT, Dimension
 from tillstar.session import in_parallel
 from tillstar.sources.exports import index_exports
 from tillstar.sources.inbox import empty_exports, scan_lines
@@ -106,7 +107,7 @@ class StarStream(_FirstVersionStream):
     """
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        lines = stage(self.first_versions(batch), self.spark)
+        lines = self.first_versions(batch)
 
         def extend(dimension: Dimension) -> DataFrame:
             table = stored_name(dimension.table)
@@ -116,10 +117,11 @@ class StarStream(_FirstVersionStream):
             unseen = unseen_members(dimension, lines, known, after=greatest_key(dimension.key, known))
             return known.union(self.append(table, unseen, batch_id))
 
-        keyed = with_keys(lines, in_parallel(self.spark, extend, DIMENSIONS))
-        facts = stage(keyed.select("src_pos", *FACT_COLUMNS, "supersedes"))
-        superseded = facts.where("supersedes").select("order_id", "product_key")
-        self.upsert(stored_name(FACT), facts.drop("supersedes"), superseded, batch_id)
+        dimensions = in_parallel(self.spark, extend, DIMENSIONS)
+        facts = with_keys(lines, dimensions).select("src_pos", *FACT_COLUMNS)
+        products = dimensions[PRODUCT].select(PRODUCT.key, *PRODUCT.identity)
+        superseded = lookup(lines.where("supersedes"), products, PRODUCT.identity, null_safe=True)
+        self.upsert(stored_name(FACT), facts, superseded.select("order_id", "product_key"), batch_id)
 
     def star(self) -> Star:
         """The star as it stands; every report runs on it."""

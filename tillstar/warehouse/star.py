@@ -122,11 +122,13 @@ class Star:
         ``optional``; then the row stays, with nulls.
         """
         required = self._members(attributes)
+        wanted = self._members([*attributes, *optional]) if optional else required
         rows = self.fact
-        for dimension, members in (self._members([*attributes, *optional]) if optional else required).items():
+        # Every join widens the rows, so those that shuffle them come first, and of these the narrowest.
+        for dimension in sorted(wanted, key=lambda each: (fits_broadcast(wanted[each]), len(wanted[each].columns))):
             how = "inner" if dimension in required else "left"
-            rows = lookup(rows, members, [dimension.key], how, keys_from=self.fact)
-        return rows
+            rows = lookup(rows, wanted[dimension], [dimension.key], how, keys_from=self.fact)
+        return rows.select(*self.fact.columns, *[name for members in wanted.values() for name in members.columns[1:]])
 
     def totals(self, *groups: str, **more: str) -> DataFrame:
         """Exact revenue, profit and n_lines per combination of dimension attributes or fact columns.
