@@ -79,3 +79,9 @@ def test_the_star_stream_shuffles_only_lines_with_several_versions(spark, wide_d
     rows, stages = measured(spark, "stream_star_load", wide_dir)
     assert sorted(row["src_pos"] for row in rows) == list(range(N_LINES - N_REPEATS))
     assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
+
+
+def test_a_replay_cuts_its_waves_without_buffering_the_lines(spark, wide_dir):
+    rows, stages = measured(spark, "stream_upload_quality", wide_dir)
+    assert (len(rows), sum(row["n_rows"] for row in rows)) == (N_DAYS, N_LINES)
+    assert [stage["memory_bytes"] for stage in stages if stage["written_bytes"] > TABLE_BYTES / 2] == [0]

@@ -11,7 +11,7 @@ from tillstar.operators.sizing import spread_if_small
 from tillstar.sources.exports import unpack_archive
 from tillstar.sources.files import exists, make_folder, move
 from tillstar.sources.scratch import scratch_path, scratch_scope
-from tillstar.sources.tables import stream_folder
+from tillstar.sources.tables import stream_folder, unsorted_writes
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.loads import IngestStream
 
@@ -23,7 +23,8 @@ def replay_table(job: StreamJob, history: DataFrame, waves: int = WAVES) -> None
     spark, key = job.spark, history.columns[0]
     with scratch_scope(spark):
         waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
-        _in_waves(spread_if_small(history, key), key, waves).write.partitionBy("wave").parquet(waiting)
+        with unsorted_writes(history.sparkSession):
+            _in_waves(spread_if_small(history, key), key, waves).write.partitionBy("wave").parquet(waiting)
         history.where("false").write.mode("ignore").parquet(f"{waiting}/wave=0")
         _deliver(job, stream_folder(spark, inbox, history.schema), waiting, inbox, waves)
 
