@@ -6,8 +6,9 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import assert_same_rows, records, settings, stage_metrics
+from tests.support import assert_same_rows, data_files, records, settings, stage_metrics
 from tests.tables import NEW_YEAR, raw_line, write_tables
+from tillstar.ingest.compaction import land_by_day
 from tillstar.operators.bloom import without_repeats
 from tillstar.operators.rows import first_per_key
 from tillstar.plans.refresh import refresh_star
@@ -85,3 +86,16 @@ def test_a_replay_cuts_its_waves_without_buffering_the_lines(spark, wide_dir):
     rows, stages = measured(spark, "stream_upload_quality", wide_dir)
     assert (len(rows), sum(row["n_rows"] for row in rows)) == (N_DAYS, N_LINES)
     assert [stage["memory_bytes"] for stage in stages if stage["written_bytes"] > TABLE_BYTES / 2] == [0]
+
+
+def test_compaction_moves_the_lines_without_buffering_them(spark, wide_dir):
+    rows, stages = measured(spark, "compact_raw_zone", wide_dir)
+    assert (total(rows, "n_rows"), total(rows, "files_before")) == (N_LINES, N_DAYS)
+    moving = [stage for stage in stages if stage["shuffled_bytes"] + stage["written_bytes"] > TABLE_BYTES / 2]
+    assert {stage["memory_bytes"] for stage in moving} == {0}
+
+
+def test_days_that_share_a_task_keep_files_of_their_own(spark, wide_dir, tmp_path):
+    landed = land_by_day(read_raw_zone(spark, wide_dir), tmp_path, rows_per_file=6)
+    days_of_files = landed.selectExpr("_metadata.file_path", "uploaded_at").distinct()
+    assert N_DAYS < days_of_files.count() == len(data_files(tmp_path))

@@ -19,17 +19,27 @@ from tillstar.functions.dates import utc_date
 from tillstar.ingest.landing import month_folders, with_upload_month
 from tillstar.sources.files import read_note, write_note
 from tillstar.sources.scratch import recovery_folder
-from tillstar.sources.tables import RAW_LINES, read_table, replace_partitions, replace_table
+from tillstar.sources.tables import RAW_LINES, read_table, replace_partitions, replace_table, unsorted_writes
 
 log = logging.getLogger(__name__)
 
+# Spark streams a shuffle into up to this many partitions. For more, each task first buffers its whole split.
+_STREAMED_PARTITIONS = 200
+
 
 def land_by_day(raw: DataFrame, data_dir: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Replace the raw zone in the layout of nightly loads: a folder per UTC month, and own files for each day."""
     day = f"unix_date({utc_date('uploaded_at')})"
     # The calendar bounds the number of days.
-    n_files = {number: ceil(n_rows / rows_per_file) for number, n_rows in raw.groupBy(F.expr(day)).count().collect()}
-    return replace_table(_in_files(with_upload_month(raw), day, n_files), data_dir, RAW_LINES, ["upload_month"])
+    n_rows = dict(raw.groupBy(F.expr(f"{day} AS day")).count().orderBy("day").collect())
+    n_files = {number: ceil(count / rows_per_file) for number, count in n_rows.items()}
+    # With a task for every file of any 31 days in a row, no task gets two of one month, which it would merge.
+    in_order = list(n_files.values())
+    per_month = [sum(in_order[first : first + 31]) for first in range(len(in_order))]
+    n_tasks = max(_STREAMED_PARTITIONS, ceil(sum(n_rows.values()) / rows_per_file), *per_month)
+    dealt = _in_files(with_upload_month(raw), day, n_files, n_tasks)
+    with unsorted_writes(raw.sparkSession):
+        return replace_table(dealt, data_dir, RAW_LINES, ["upload_month"])
 
 
 def compact_months(
@@ -51,7 +61,9 @@ def compact_months(
 
     def swap() -> None:
         copy = spark.read.parquet(progress["copy"])
-        replace_partitions(_in_files(copy, "upload_month", progress["n_files"]), data_dir, RAW_LINES, ["upload_month"])
+        dealt = _in_files(copy, "upload_month", progress["n_files"])
+        with unsorted_writes(spark):
+            replace_partitions(dealt, data_dir, RAW_LINES, ["upload_month"])
         _require_same_rows(copy, _months(spark, data_dir, progress["n_files"]))
         progress["finished"].update({month: size for month, size in folders().items() if month in progress["n_files"]})
         write_note(spark, note, json.dumps({**progress, "copy": None}))
@@ -86,15 +98,19 @@ def _months(spark: SparkSession, data_dir: str, months: dict) -> DataFrame:
     return zone.where(F.col("upload_month").isin(list(months)))
 
 
-def _in_files(rows: DataFrame, group: str, n_files: dict) -> DataFrame:
-    """Partition ``rows`` so that each value of ``group`` is written as its number of files, or fewer."""
+def _in_files(rows: DataFrame, group: str, n_files: dict, max_tasks: int | None = None) -> DataFrame:
+    """Partition ``rows`` so that each value of ``group`` is written as its number of files, or fewer.
+
+    Each file gets a task of its own, or else ``max_tasks`` tasks take the files in turn.
+    """
     if not n_files:
         return rows
     *firsts, total = accumulate(n_files.values(), initial=0)
     # A literal map from each group to its first partition and their number. The leading columns identify a line.
     layout = json.dumps(dict(zip(n_files, zip(firsts, n_files.values()))))
     own = F.from_json(F.lit(layout), "map<string, array<int>>")[F.expr(f"string({group})")]
-    return rows.repartitionById(total, own[0] + F.pmod(F.hash(*rows.columns[:2]), own[1]))
+    n_tasks = min(total, max_tasks or total)
+    return rows.repartitionById(n_tasks, (own[0] + F.pmod(F.hash(*rows.columns[:2]), own[1])) % n_tasks)
 
 
 def _require_same_rows(expected: DataFrame, actual: DataFrame) -> None:
