@@ -99,3 +99,9 @@ def test_days_that_share_a_task_keep_files_of_their_own(spark, wide_dir, tmp_pat
     landed = land_by_day(read_raw_zone(spark, wide_dir), tmp_path, rows_per_file=6)
     days_of_files = landed.selectExpr("_metadata.file_path", "uploaded_at").distinct()
     assert N_DAYS < days_of_files.count() == len(data_files(tmp_path))
+
+
+def test_the_numbered_fact_shuffles_whole_lines_only_if_they_repeat(spark, wide_dir):
+    rows, stages = measured(spark, "build_numbered_fact", wide_dir)
+    assert {row["fact_id"]: row["order_id"] for row in rows} == {n + 1: f"O{n}" for n in range(N_LINES - N_REPEATS)}
+    assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
