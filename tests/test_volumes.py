@@ -105,3 +105,15 @@ def test_the_numbered_fact_shuffles_whole_lines_only_if_they_repeat(spark, wide_
     rows, stages = measured(spark, "build_numbered_fact", wide_dir)
     assert {row["fact_id"]: row["order_id"] for row in rows} == {n + 1: f"O{n}" for n in range(N_LINES - N_REPEATS)}
     assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_order_lines",
+    ],
+)
+def test_only_repeated_lines_are_sorted_and_shuffled(spark, wide_dir, name):
+    rows, stages = measured(spark, name, wide_dir)
+    assert len(rows) == len({row["order_id"] for row in rows}) == N_LINES - N_REPEATS
+    assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
