@@ -101,7 +101,10 @@ def written_plans() -> Iterator[list[str]]:
 
 @contextmanager
 def stage_metrics(spark: SparkSession) -> Iterator[list[Counter]]:
-    """Once the block has ended: the bytes that each of its stages shuffled, wrote and held, from an event log."""
+    """Once the block has ended: the bytes that each of its stages shuffled, wrote and held, from an event log.
+
+    ``task_rows`` is the most rows that one task of the stage received from shuffles.
+    """
     context, jvm, metrics, stages = spark.sparkContext._jsc.sc(), spark._jvm, [], defaultdict(Counter)
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -118,7 +121,9 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[Counter]]:
             log.stop()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
             if task := event.get("Task Metrics"):
-                stages[event["Stage ID"]].update(
+                stage = stages[event["Stage ID"]]
+                stage["task_rows"] = max(stage["task_rows"], task["Shuffle Read Metrics"]["Total Records Read"])
+                stage.update(
                     shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
                     written_bytes=task["Output Metrics"]["Bytes Written"],
                     memory_bytes=task["Peak Execution Memory"],

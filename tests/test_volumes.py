@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, data_files, records, settings, stage_metrics
 from tests.tables import NEW_YEAR, raw_line, write_tables
 from tillstar.ingest.compaction import land_by_day
+from tillstar.operators import sizing
 from tillstar.operators.bloom import without_repeats
 from tillstar.operators.rows import first_per_key
 from tillstar.plans.refresh import refresh_star
@@ -36,6 +37,24 @@ def wide_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("wide"), raw_order_lines=lines)
 
 
+@pytest.fixture(scope="module")
+def varied_dir(tmp_path_factory) -> str:
+    """Lines without a frequent member. Their order ids are made-up noise, so the fact is as large as they are."""
+    noise = random.Random(1)
+    lines = [
+        raw_line(
+            n,
+            order_id=noise.randbytes(NAME_BYTES // 2).hex(),
+            order_date=f"{NEW_YEAR + timedelta(days=n % N_DAYS):%d/%m/%Y}",
+            customer_id=f"C{n}",
+            product_id=f"P{n}",
+            city=f"Town {n}",
+        )
+        for n in range(N_LINES)
+    ]
+    return write_tables(tmp_path_factory.mktemp("varied"), raw_order_lines=lines)
+
+
 def measured(spark, name: str, data_dir: str, broadcast: str = "64k") -> tuple[list[dict], list[dict]]:
     """A query's rows and stage metrics, with the table too large for a broadcast or a single split."""
     sizes = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.files.maxPartitionBytes": "2m"}
@@ -119,3 +138,34 @@ def test_only_repeated_lines_are_sorted_and_shuffled(spark, wide_dir, name):
     rows, stages = measured(spark, name, wide_dir)
     assert len(rows) == len({row["order_id"] for row in rows}) == N_LINES - N_REPEATS
     assert total(stages, "shuffled_bytes") < TABLE_BYTES / 2
+
+
+def test_bounded_tasks_keep_chosen_sizes_and_restore_the_session(spark, wide_dir, monkeypatch):
+    def current() -> list[str | None]:
+        names = ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes", "shuffle.partitions")
+        return [spark.conf.get(f"spark.sql.{name}", None) for name in names]
+
+    raw, before = read_raw_zone(spark, wide_dir), current()
+    share = raw.selectExpr("_metadata.file_size").first()[0] // 20 + 1
+    monkeypatch.setattr(sizing, "_TASK_BYTES", share)
+    with pytest.raises(InterruptedError), sizing.bounded_tasks(raw), sizing.bounded_tasks(raw):
+        assert current() == [str(share), str(share), "20"]
+        raise InterruptedError
+    assert current() == before
+
+    chosen = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.shuffle.partitions": "50"}
+    with settings(spark, chosen), sizing.bounded_tasks(raw):
+        assert current() == ["1m", str(share), "50"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_order_lines",
+    ],
+)
+def test_a_table_of_many_splits_is_not_shuffled_into_few_tasks(spark, varied_dir, as_if_large, name):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}), stage_metrics(spark) as stages:
+        rows = records(named_queries()[name](spark, varied_dir))
+    assert len(rows) == len({row["order_id"] for row in rows}) == N_LINES
+    assert max(stage["task_rows"] for stage in stages) < N_LINES / 8

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import lookup
 from tillstar.operators.rows import first_per_key
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.sizing import bounded_tasks, fits_broadcast
 from tillstar.sources.scratch import stage
 
 # Bounds the filter at 16 MB. Past some ten million keys it lets more rows through to the join, and loses none.
@@ -42,7 +42,8 @@ def without_repeats(rows: DataFrame, keys: Sequence[str], *order_by: Column | st
         return first_per_key(rows, keys, *order_by)
     # As a generator's output the hash is computed once per row; a plain column would be inlined into every probe.
     hashed = rows.withColumn("_hash", F.explode(F.array(F.xxhash64(*keys))))
-    repeated = stage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    with bounded_tasks(rows):
+        repeated = stage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
     suspect = may_match(hashed, repeated, ["_hash"])
     firsts = first_per_key(hashed.where(suspect).drop("_hash"), keys, *order_by)
     return hashed.where(~suspect).drop("_hash").union(firsts)

@@ -1,7 +1,20 @@
 """Decisions that depend on how large a DataFrame is, going by the optimizer's estimate from file sizes."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from math import ceil
+
 from pyspark.sql import DataFrame
 
+from tillstar.session import setting
+
+# About a million compressed order lines, which take five to ten times as much in a sort or a hash table.
+_TASK_BYTES = 32 << 20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -24,6 +37,40 @@ def thin_out(df: DataFrame) -> DataFrame:
     return df if share >= 1 else df.sample(max(share, 0.001), seed=1)
 
 
+def more_partitions(*tables: DataFrame) -> int | None:
+    """One shuffle partition per split of the files behind ``tables``, or None if the session has that many."""
+    conf = tables[0].sparkSession.conf
+    split = _settings(tables[0]).filesMaxPartitionBytes() if conf.get(_SPLIT_SIZE, None) else _TASK_BYTES
+    splits = ceil(sum(map(_file_bytes, tables)) / split)
+    return splits if splits > int(conf.get(_PARTITIONS)) else None
+
+
+@contextmanager
+def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
+    """For the jobs that run in this block, larger ``tables`` mean more tasks instead of larger ones.
+
+    Task sizes that the session has set are kept, and its number of shuffle partitions is only ever raised.
+    """
+    spark, partitions = tables[0].sparkSession, more_partitions(*tables)
+    wanted = {_PARTITIONS: partitions} if partitions else {}
+    if sum(map(_file_bytes, tables)) > _TASK_BYTES:
+        wanted |= {name: _TASK_BYTES for name in (_SPLIT_SIZE, _MERGED_SIZE) if not spark.conf.get(name, None)}
+    with ExitStack() as settings:
+        for name, value in wanted.items():
+            settings.enter_context(setting(spark, name, str(value)))
+        yield
+
+
+def _file_bytes(df: DataFrame) -> int:
+    """The size of the files that ``df`` scans. Sources of unknown size, such as streams and databases, add nothing."""
+    if df.isStreaming:
+        return 0
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(scan.stats().sizeInBytes()) for scan in scans]
+    return sum(size for size in sizes if size != _settings(df).defaultSizeInBytes())
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
