@@ -162,6 +162,8 @@ def test_bounded_tasks_keep_chosen_sizes_and_restore_the_session(spark, wide_dir
     "name",
     [
         "clean_order_lines",
+        "star_full_refresh",
+        "build_numbered_fact",
     ],
 )
 def test_a_table_of_many_splits_is_not_shuffled_into_few_tasks(spark, varied_dir, as_if_large, name):
