@@ -31,14 +31,14 @@ class Salting:
     pieces: str | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "Salting":
         """Split the keys that would fill half a shuffle partition alone into eighths of a partition.
 
         A sample of the key columns finds them. It only guides the layout: the join loses no row by it.
         """
         if rows.isStreaming:
             return cls(str(_STREAM_PIECES))
-        layout, known = (tuple(keys), shuffle_partitions(rows.sparkSession)), _measured.setdefault(rows, {})
+        layout, known = (tuple(keys), partitions or shuffle_partitions(rows.sparkSession)), _measured.setdefault(rows, {})
         if layout not in known:
             known[layout] = cls._from_sample(rows, *layout)
         return known[layout]
@@ -79,20 +79,24 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``members``: by broadcast if those are small, else with the hot keys salted.
 
     ``how`` is inner, left, semi or anti. With ``null_safe``, null matches null. Looking for hot keys
     evaluates ``rows`` one more time; when that is costly, ``keys_from`` names a cheaper DataFrame
-    with some or all of the key columns, such as the scan that ``rows`` came from.
+    with some or all of the key columns, such as the scan that ``rows`` came from. ``partitions``
+    replaces the session's number of shuffle partitions for a join that is not ``null_safe``.
     """
     keys = list(on)
     if fits_broadcast(members):
         members = F.broadcast(members)
     else:
         measured = rows if keys_from is None else keys_from
-        salting = Salting.measure(measured, [key for key in keys if key in measured.columns])
+        salting = Salting.measure(measured, [key for key in keys if key in measured.columns], partitions)
         rows, members, keys = salting.spread(rows), salting.replicate(members), keys + salting.columns
+        if partitions and not null_safe:
+            rows, members = rows.repartition(partitions, *keys), members.repartition(partitions, *keys)
     renamed = {key: f"_member_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{key} {equals} {member_key}" for key, member_key in renamed.items())

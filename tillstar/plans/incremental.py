@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.operators.lookup import lookup
+from tillstar.operators.sizing import bounded_tasks
 from tillstar.plans.refresh import staged_lines
 from tillstar.reports.measures import sums_and_orders
 from tillstar.schema import DATE, DIMENSIONS, FACT, FOREIGN_KEYS, PRODUCT, Dimension
@@ -39,7 +40,7 @@ def load_increment(star: Star, raw: DataFrame, out_dir: str) -> Star:
     use, or a new member would inherit them. The stored star is only read, so a failure costs nothing.
     """
     spark = raw.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope(spark), bounded_tasks(raw, star[FACT]):
         lines, fact = staged_lines(raw), star.numbered()[FACT]
         used = fact.selectExpr(*[f"coalesce(max({key}), 0) AS {key}" for key in ("fact_id", *FOREIGN_KEYS)]).first()
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 from tillstar.functions.numbers import exact_money
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import number_rows
-from tillstar.operators.sizing import fits_broadcast
+from tillstar.operators.sizing import fits_broadcast, more_partitions
 from tillstar.schema import CUSTOMER, DATE, DIMENSIONS, FACT, FOREIGN_KEYS, LOCATION, PRODUCT, STAR_TABLES, Dimension
 from tillstar.sources.scratch import stage
 from tillstar.sources.tables import read_table, stored_name
@@ -123,11 +123,11 @@ class Star:
         """
         required = self._members(attributes)
         wanted = self._members([*attributes, *optional]) if optional else required
-        rows = self.fact
+        rows, partitions = self.fact, more_partitions(self.fact)
         # Every join widens the rows, so those that shuffle them come first, and of these the narrowest.
         for dimension in sorted(wanted, key=lambda each: (fits_broadcast(wanted[each]), len(wanted[each].columns))):
             how = "inner" if dimension in required else "left"
-            rows = lookup(rows, wanted[dimension], [dimension.key], how, keys_from=self.fact)
+            rows = lookup(rows, wanted[dimension], [dimension.key], how, keys_from=self.fact, partitions=partitions)
         return rows.select(*self.fact.columns, *[name for members in wanted.values() for name in members.columns[1:]])
 
     def totals(self, *groups: str, **more: str) -> DataFrame:
